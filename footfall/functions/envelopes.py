@@ -12,6 +12,8 @@ ENVELOPE = schema_of(event=TEXT, properties=schema_of(**dict.fromkeys(PROPERTIES
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_ENVELOPE_LIST = schema_of(data=ArrayType(ENVELOPE))
+_TEXT_LIST = schema_of(data=ArrayType(TEXT))
 _FRACTIONAL_FIELD = rf'("(?:{"|".join(EVENTS.names)})"\s*:\s*)(-?[0-9]++[.eE][0-9eE+-]++)'
 
 
@@ -53,11 +55,18 @@ def parse_envelope_list(body: Column) -> Column:
     One item that is no object makes Spark give up on the list, which is then read item by item.
     """
     quoted = _quote_fractions(body)
-    at_once = F.from_json(quoted, schema_of(data=ArrayType(ENVELOPE)), STRICT_JSON).data
-    items = F.from_json(quoted, schema_of(data=ArrayType(TEXT)), STRICT_JSON).data
+    at_once = F.from_json(quoted, _ENVELOPE_LIST, STRICT_JSON).data
+    items = F.from_json(quoted, _TEXT_LIST, STRICT_JSON).data
     return F.coalesce(at_once, F.transform(items, parse_envelope), F.array())
 
 
+def parse_envelope_texts(document: Column) -> Column:
+    """The items of a JSON array, each as text; null unless the document is exactly one array."""
+    wrapped = F.concat(F.lit('{"data":'), document, F.lit("}"))
+    items = F.from_json(_quote_fractions(wrapped), _TEXT_LIST, STRICT_JSON).data
+    return F.when(is_json_object(wrapped), items)
+
+
 def flatten_envelope(envelope: Column) -> Column:
     """A parsed envelope as a struct of the seven event columns. A bad time becomes null."""
     properties = envelope.properties

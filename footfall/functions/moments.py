@@ -17,9 +17,9 @@ WITH_FRACTION = WHOLE_SECONDS + r"(\.[0-9]{1,6})?"
 LOOSELY_PADDED = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 
 
-def moment(value: datetime) -> Column:
+def moment(value: datetime | None) -> Column:
     """A literal time without a zone."""
-    return F.lit(value.isoformat(" ")).cast(MOMENT)
+    return F.lit(value and value.isoformat(" ")).cast(MOMENT)
 
 
 def minutes(count: int | Column) -> Column:

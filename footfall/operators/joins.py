@@ -67,7 +67,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``members`` is too large to
     broadcast, hot keys are found by sampling ``rows``. Where those are costly to compute, pass
     ``like``, a stored table with the same keys, or ``weight``, a column of ``members`` that counts
-    each key's rows.
+    each key's rows. A stream cannot be sampled, and falls back to a plain join.
     """
     for name in on:
         if rows.schema[name].dataType.simpleString() != members.schema[name].dataType.simpleString():
@@ -75,6 +75,8 @@ def lookup(
     joined = members.drop(weight) if weight else members
     if fits_broadcast(joined):
         return rows.join(F.broadcast(joined), list(on), how)
+    if rows.isStreaming:
+        return rows.join(joined, list(on), how)
     if weight:
         return salted_join(rows, joined, find_hot_keys(members, on, weight), how)
     return salted_join(rows, joined, find_hot_keys(rows if like is None else like, on), how)

@@ -1,10 +1,11 @@
-"""Intermediate results on shared storage, where they outlive the executor that made them."""
+"""Computing things once. Results go to shared storage, where they outlive any executor."""
 
 import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,3 +44,8 @@ def snapshot(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "snapshot")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column behind a generator, so that later filters don't each get a copy of it."""
+    return rows.withColumn(name, F.explode(F.array(costly)))

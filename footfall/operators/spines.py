@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.moments import minutes, moment
-from footfall.schemas import MOMENT
 
 
 def extent(rows: DataFrame, column: Column | str) -> tuple[Any, Any]:
@@ -27,7 +26,5 @@ def time_spine(
     spark: SparkSession, first: datetime | None, last: datetime | None, step: int, name: str
 ) -> DataFrame:
     """A column with a time every ``step`` minutes from ``first`` up to ``last``."""
-    if first is None or last is None:
-        return spark.range(0).select(F.lit(None).cast(MOMENT).alias(name))
-    n_steps = max((last - first) // timedelta(minutes=step) + 1, 0)
+    n_steps = 0 if first is None or last is None else (last - first) // timedelta(minutes=step) + 1
     return spark.range(n_steps).select((moment(first) + minutes(step) * F.col("id")).alias(name))

@@ -86,6 +86,27 @@ FACTS = schema_of(
     device_key=LONG,
 )
 
+WIDE_FACTS = schema_of(
+    event=TEXT,
+    event_date_key=LONG,
+    unique_visitor_id=TEXT,
+    time=MOMENT,
+    date=DATE,
+    day=TEXT,
+    month=TEXT,
+    quarter=TEXT,
+    year=INTEGER,
+    is_holiday=FLAG,
+    ha_user_id=TEXT,
+    user_type=TEXT,
+    browser=TEXT,
+    os=TEXT,
+    device_type=TEXT,
+    country=TEXT,
+    continent=TEXT,
+    official_country_name=TEXT,
+)
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -139,4 +160,5 @@ TIMES = Dimension(
 
 # Smallest first, so that joins which need no shuffle come before those that may.
 DIMENSIONS = (DEVICES, LOCATIONS, USERS, TIMES)
+SURROGATE_KEYS = tuple(name for name in FACTS.names if name.endswith("_key"))
 OPTIONAL_KEYS = tuple(dimension.fact_key for dimension in DIMENSIONS if dimension.optional)

@@ -15,6 +15,13 @@ STAGES = ("raw", "preprocess")
 BATCH_GRAINS = {"day": 8, "hour": 11, "batch": 31}
 
 
+def _with_endpoint(batches: DataFrame) -> DataFrame:
+    """Batches that come from no API endpoint may leave ``endpoint_id`` out."""
+    if "endpoint_id" in batches.columns:
+        return batches
+    return batches.withColumn("endpoint_id", F.lit(None).cast(schemas.LONG))
+
+
 @dataclass(frozen=True)
 class Landing:
     """The source's own table of events, and the feed lines that it refused."""
@@ -81,13 +88,12 @@ class StageStore:
         """Empty one stage and leave the other alone."""
         self.stage(name).truncate()
 
-    def write_batches(self, batches: DataFrame) -> None:
-        """Store whole batches in the raw stage, each in place of any earlier one with its key.
+    def replace_raw(self, batches: DataFrame) -> None:
+        """Empty the raw stage, and store these batches in it."""
+        self.raw.overwrite(_with_endpoint(batches))
 
-        Batches that come from no API endpoint may leave ``endpoint_id`` out.
-        """
+    def write_batches(self, batches: DataFrame) -> None:
+        """Store whole batches in the raw stage, each in place of any earlier one with its key."""
         if any(len(part) != BATCH_GRAINS[self.grain] for part in self.raw.parts()):
             raise ValueError(f"the raw stage at {self.root} is not partitioned by {self.grain}")
-        if "endpoint_id" not in batches.columns:
-            batches = batches.withColumn("endpoint_id", F.lit(None).cast(schemas.LONG))
-        self.raw.replace(batches, schemas.BATCH_KEY)
+        self.raw.replace(_with_endpoint(batches), schemas.BATCH_KEY)

@@ -60,6 +60,10 @@ class Table:
         """The partitions in which the rows belong."""
         return {part for (part,) in rows.select(self._part()).distinct().collect()}
 
+    def belongs_in(self, parts: Collection[str]) -> Column:
+        """True for the rows of these partitions."""
+        return self._part().isin(sorted(parts))
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
         if parts is None:
@@ -99,10 +103,12 @@ class Table:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. Nulls in a key are equal to each other.
 
-        ``rows`` is read more than once, and the key must determine the partition.
+        ``rows`` has each key once and is read repeatedly. The key must determine the partition.
         """
+        incoming = rows.withColumn(_KEY, F.struct(*key))
         stored = self.read(self.parts_of(rows)).select(F.struct(*key).alias(_KEY))
-        self.append(rows.withColumn(_KEY, F.struct(*key)).join(stored, _KEY, "left_anti"))
+        present = lookup(stored, incoming.select(_KEY), [_KEY], "left_semi")
+        self.append(incoming.join(present, _KEY, "left_anti"))
 
     def replace(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows in place of all stored rows that share a key with any of them.
@@ -121,7 +127,7 @@ class Table:
         occupied = parts.intersection(self.parts())
         affected = self.parts_of(stored_rows(occupied, "left_semi")) if occupied else set()
         incoming = conform(rows, self.schema)
-        is_affected = self._part().isin(sorted(affected))
+        is_affected = self.belongs_in(affected)
         if affected:
             kept = stored_rows(affected, "left_anti")
             self.rewrite(kept.unionByName(incoming.where(is_affected)), affected)
