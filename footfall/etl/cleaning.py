@@ -16,7 +16,7 @@ gathers a visitor's events, so a robot's are cleaned by as many tasks as anyone
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import DataError
@@ -35,24 +35,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningSummary:
-    """What a run did, for monitoring. A stage that Spark had to repeat may be counted twice."""
+    """The distinct rows of visitors with several users, and how many of them were deleted."""
 
-    n_conflict: int = 0
-    n_deleted: int = 0
+    n_conflict: int
+    n_deleted: int
 
 
-def trace_cleaning(raw: DataFrame, countries: DataFrame, *, dedup: bool = True) -> DataFrame:
-    """Every distinct raw row as it stands after rule 5, with what the rules did to it.
+def _profiles(raw: DataFrame) -> DataFrame:
+    return materialize(visitor_profiles(raw).drop("last_seen", "latest_user_id"))
 
-    Beside the cleaned columns come ``n_copies``, ``is_unknown_country``, ``device_filled``,
-    ``user_filled``, ``has_conflict``, ``kept_user_id`` and ``is_stale`` (rule 6 deletes the row).
-    A caller that ignores repeated rows anyway saves a shuffle by turning ``dedup`` off.
-    """
+
+def _trace(raw: DataFrame, profiles: DataFrame, countries: DataFrame, dedup: bool) -> DataFrame:
     if dedup:
         rows = raw.groupBy(EVENTS.names).agg(F.count("*").alias("n_copies"))
     else:
         rows = raw.select(*EVENTS.names, F.lit(1).cast("long").alias("n_copies"))
-    profiles = materialize(visitor_profiles(raw).drop("last_seen", "latest_user_id"))
     rows = match_country(rows, country_spellings(countries))
     rows = lookup(rows, profiles, [VISITOR], weight="n_rows").withColumn("own_user_id", user_id())
 
@@ -76,21 +73,41 @@ def trace_cleaning(raw: DataFrame, countries: DataFrame, *, dedup: bool = True)
     )
 
 
+def _trace_conflicts(raw: DataFrame, profiles: DataFrame, countries: DataFrame) -> DataFrame:
+    conflicting = profiles.where("has_conflict")
+    visitors = conflicting.select(VISITOR, "n_rows")
+    their_rows = lookup(raw, visitors, [VISITOR], "left_semi", weight="n_rows")
+    return _trace(their_rows, conflicting, countries, dedup=True)
+
+
 def _survivors(traced: DataFrame) -> DataFrame:
     return traced.where("NOT is_stale").select(CLEAN_EVENTS.names)
 
 
+def trace_cleaning(raw: DataFrame, countries: DataFrame, *, dedup: bool = True) -> DataFrame:
+    """Every distinct raw row as it stands after rule 5, with what the rules did to it.
+
+    Beside the cleaned columns come ``n_copies``, ``is_unknown_country``, ``device_filled``,
+    ``user_filled``, ``has_conflict``, ``kept_user_id`` and ``is_stale`` (rule 6 deletes the row).
+    A caller that ignores repeated rows anyway saves a shuffle by turning ``dedup`` off.
+    """
+    return _trace(raw, _profiles(raw), countries, dedup)
+
+
+def trace_conflicts(raw: DataFrame, countries: DataFrame) -> DataFrame:
+    """:func:`trace_cleaning` for just the visitors with several users, whom rule 6 concerns."""
+    return _trace_conflicts(raw, _profiles(raw), countries)
+
+
 def clean(raw: DataFrame, countries: DataFrame, *, dedup: bool = True) -> DataFrame:
     """The cleaned events. Rows that only become equal through rules 2 to 5 all stay."""
     return _survivors(trace_cleaning(raw, countries, dedup=dedup))
 
 
 def stale_rows(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """The rows that rule 6 deletes. Only the visitors with several users are cleaned for it."""
-    conflicting = visitor_profiles(raw).where("has_conflict").select(VISITOR, "n_rows")
-    their_rows = lookup(raw, materialize(conflicting), [VISITOR], "left_semi", weight="n_rows")
+    """The rows that rule 6 deletes, with the user that is kept instead."""
     return (
-        trace_cleaning(materialize(their_rows), countries)
+        trace_conflicts(raw, countries)
         .where("is_stale")
         .select(*CLEAN_EVENTS.names, "kept_user_id", F.col("user_filled").alias("was_filled"))
     )
@@ -110,18 +127,11 @@ def clean_stage(
     """Replace the preprocess stage. With ``strict``, an unknown country fails the run first."""
     if strict:
         require_known_countries(raw, countries)
-    if raw.isEmpty():
-        target.truncate()
-        return CleaningSummary()
-
-    counts = Observation()
-    traced = trace_cleaning(raw, countries).observe(
-        counts,
-        F.count_if("has_conflict").alias("n_conflict"),
-        F.count_if("is_stale").alias("n_deleted"),
-    )
-    target.overwrite(_survivors(traced))
-    summary = CleaningSummary(**counts.get)
+    profiles = _profiles(raw)
+    target.overwrite(_survivors(_trace(raw, profiles, countries, dedup=True)))
+
+    conflicts = _trace_conflicts(raw, profiles, countries)
+    summary = CleaningSummary(*conflicts.agg(F.count("*"), F.count_if("is_stale")).first())
     log.info("cleaned into %s: %s", target.path, summary)
     return summary
 
