@@ -141,19 +141,16 @@ def peak_rates(raw: DataFrame) -> DataFrame:
     """
     first_start = F.col("time") - minutes(PEAK_MINUTES) + F.expr("INTERVAL 1 MICROSECOND")
     steps = F.stack(F.lit(2), first_start, F.lit(1), "time", F.lit(-1)).alias("time", "step")
-    points = (
-        distinct_events(raw)
-        .select(VISITOR, steps)
-        .groupBy(VISITOR, "time")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") < 0).alias("n_now"))
+    swept = Timeline.of(raw, VISITOR).with_running_sum(
+        distinct_events(raw).select(VISITOR, steps), "n_ahead", F.col("step"), [F.desc("step")]
     )
-    swept = Timeline.of(raw, VISITOR).with_running_sum(points, "n_ahead", F.col("step"))
 
-    busiest = F.min(F.struct((-F.col("n_now") - F.col("n_ahead")).alias("negated"), "time"))
+    # The first of the events at one time has all the others, and the next five minutes, ahead.
+    busiest = F.min(F.struct((-1 - F.col("n_ahead")).alias("negated"), "time"))
     hours = (
-        swept.where("n_now > 0")
+        swept.where("step < 0")
         .groupBy(VISITOR, hour_start(F.col("time")).alias("hour"))
-        .agg(F.sum("n_now").alias("nevents"), busiest.alias("busiest"))
+        .agg(F.count("*").alias("nevents"), busiest.alias("busiest"))
     )
     return hours.groupBy(VISITOR).agg(
         F.sum("nevents").alias("nevents"),

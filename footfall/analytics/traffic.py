@@ -42,7 +42,7 @@ def by_quarter_device_and_user(star: Star) -> DataFrame:
     labels = {
         "device_type": (DEVICES, device_type(), UNKNOWN_DEVICE),
         "user_type": (USERS, user_type(), UNAUTHENTICATED),
-        "quarter": (TIMES, quarter_label(F.col("time").cast("date")), UNKNOWN),
+        "quarter": (TIMES, quarter_label("time"), UNKNOWN),
     }
     facts = star.facts
     for name, (dimension, label, unmatched) in labels.items():
@@ -62,7 +62,7 @@ def by_quarter_device_and_user(star: Star) -> DataFrame:
 def by_day_type(star: Star) -> DataFrame:
     """Each country's events per day on federal holidays and on each ordinary weekday."""
     daily = daily_country_counts(star)
-    kind = day_type(F.col("date")).alias("day_type")
+    kind = day_type("date").alias("day_type")
     calendar = date_spine(daily.sparkSession, *extent(daily, "date"))
 
     # At most eight rows: the weekdays and holidays.

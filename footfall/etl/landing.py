@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import DataError
-from footfall.functions.envelopes import (
-    envelope_text,
-    flatten_envelope,
-    is_json_object,
-    parse_envelope,
-)
+from footfall.functions.envelopes import envelope_text, flatten_envelope, parse_envelope
 from footfall.functions.periods import Period
 from footfall.operators.constraints import enforce, null_rows, repeated_keys
 from footfall.operators.joins import lookup
@@ -20,7 +15,7 @@ from footfall.storage.stages import Landing
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every line with its seven event columns, and the ``reason`` why it is invalid, if it is."""
-    payload, envelope = F.col("payload"), F.col("envelope")
+    envelope = F.col("envelope")
     reason = (
         F.when(envelope.isNull(), "not_json_object")
         .when(F.isnull("event"), "missing_event")
@@ -29,7 +24,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         .when(F.isnull("time"), "bad_time")
     )
     return (
-        with_column_once(feed, "envelope", F.when(is_json_object(payload), parse_envelope(payload)))
+        with_column_once(feed, "envelope", parse_envelope(F.col("payload")))
         .select("*", F.inline(F.array(flatten_envelope(envelope))))
         .withColumn("reason", reason)
         .drop("envelope")

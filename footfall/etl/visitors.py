@@ -12,41 +12,56 @@ from footfall.functions.users import sighting, user_id
 from footfall.schemas import VISITOR
 
 
-def kept_user(first_user_id: Column, latest: Column, last_anonymous: Column) -> Column:
-    """The user whom cleaning leaves a visitor with, given its ``latest`` sighting.
+def tally(events: DataFrame, *by: Column | str) -> DataFrame:
+    """``n_rows``, ``first_time`` and ``last_time`` per visitor and value of ``by``."""
+    return events.groupBy(VISITOR, *by).agg(
+        F.count("*").alias("n_rows"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+
+
+def user_tallies(events: DataFrame) -> DataFrame:
+    """One tally per visitor and ``user_id``, which is null for its anonymous rows."""
+    return tally(events, user_id().alias("user_id"))
+
+
+def visitor_users() -> dict[str, Column]:
+    """Aggregates over a visitor's tallies: its first user, its latest, and the one that is kept.
 
-    Anonymous events take the first user before the latest one is chosen, so an anonymous event
-    after the last identified one hands the visitor back to its first user.
+    Cleaning gives anonymous events the first user before it chooses the latest one, so an anonymous
+    event after the last identified one hands the visitor back to its first user.
     """
-    filled = F.struct(last_anonymous.alias("time"), first_user_id.alias("user_id"))
-    return F.greatest(latest, filled).user_id
+    first = F.min(sighting("first_time", "user_id")).user_id
+    latest = F.max(sighting("last_time", "user_id"))
+    last_anonymous = F.max(F.when(F.isnull("user_id"), F.col("last_time")))
+    filled = F.struct(last_anonymous.alias("time"), first.alias("user_id"))
+    return {
+        "first_user_id": first,
+        "latest_user_id": latest.user_id,
+        "kept_user_id": F.greatest(latest, filled).user_id,
+    }
 
 
 def visitor_profiles(events: DataFrame) -> DataFrame:
-    """One row per visitor of raw events. Apart from ``n_rows``, repeated rows change nothing."""
-    seen = sighting("time", "user_id")
-    summaries = (
-        events.withColumn("user_id", user_id())
-        .groupBy(VISITOR)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("time").alias("last_seen"),
-            F.min(device_sighting()).alias("device"),
-            F.min(seen).user_id.alias("first_user_id"),
-            F.max(seen).alias("latest"),
-            F.max(F.when(F.isnull("user_id"), F.col("time"))).alias("last_anonymous"),
-            (~F.min("user_id").eqNullSafe(F.max("user_id"))).alias("has_conflict"),
-        )
-    )
-    kept = kept_user(F.col("first_user_id"), F.col("latest"), F.col("last_anonymous"))
-    return summaries.select(
-        VISITOR,
-        "n_rows",
-        "last_seen",
-        F.col("device.browser").alias("first_browser"),
-        F.col("device.os").alias("first_os"),
-        "first_user_id",
-        F.col("latest.user_id").alias("latest_user_id"),
-        kept.alias("kept_user_id"),
-        "has_conflict",
+    """One row per visitor of raw events. Apart from ``n_rows``, repeated rows change nothing.
+
+    Minima of text make Spark sort, so a table is first reduced by hashing to a few rows per
+    visitor. A stream allows only one aggregate, and each of its rows is a tally of one.
+    """
+    if events.isStreaming:
+        time = F.col("time")
+        tallies = events.withColumns({"n_rows": F.lit(1), "first_time": time, "last_time": time})
+    else:
+        tallies = tally(events, "ha_user_id", "browser", "os")
+
+    device = F.min(device_sighting("first_time"))
+    by_visitor = tallies.withColumn("user_id", user_id()).groupBy(VISITOR)
+    return by_visitor.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max("last_time").alias("last_seen"),
+        device.browser.alias("first_browser"),
+        device.os.alias("first_os"),
+        *(user.alias(name) for name, user in visitor_users().items()),
+        (~F.min("user_id").eqNullSafe(F.max("user_id"))).alias("has_conflict"),
     )

@@ -1,7 +1,7 @@
-"""Calendar attributes of a date, US federal holidays included."""
+"""Calendar attributes of a date or time column, US federal holidays included."""
 
-from functools import reduce
-from operator import or_
+from collections import defaultdict
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,50 +24,55 @@ _FLOATING_HOLIDAYS = (
 )
 
 
-def _is_fixed_holiday(date: Column) -> Column:
-    year, month_day = F.year(date), F.month(date) * 100 + F.dayofmonth(date)
-    matches = (
-        (month_day == month * 100 + day) & (year >= since) for month, day, since in _FIXED_HOLIDAYS
-    )
-    return reduce(or_, matches)
+def _observed_days() -> dict[int, list[tuple[int, int, int]]]:
+    """By first year, every ``(month, day, weekday)`` on which a holiday is observed."""
+    observed = defaultdict(list)
+    for month, day, since in _FIXED_HOLIDAYS:
+        observed[since] += [(month, day, weekday) for weekday in range(_MONDAY, _FRIDAY + 1)]
+        for shift, weekday in ((-1, _FRIDAY), (1, _MONDAY)):
+            moved = date(2001, month, day) + timedelta(shift)
+            observed[since].append((moved.month, moved.day, weekday))
+    for month, weekday, earliest, since in _FLOATING_HOLIDAYS:
+        observed[since] += [(month, day, weekday) for day in range(earliest, earliest + 7)]
+    return observed
 
 
-def is_us_holiday(date: Column) -> Column:
+def is_us_holiday(column: str) -> Column:
     """True on the day on which a federal holiday is observed.
 
     A fixed holiday on a Saturday moves to the Friday before, one on a Sunday to the Monday after.
     """
-    year, month, day, weekday = F.year(date), F.month(date), F.dayofmonth(date), F.weekday(date)
-    floating = (
-        (month == in_month) & (weekday == on) & day.between(first, first + 6) & (year >= since)
-        for in_month, on, first, since in _FLOATING_HOLIDAYS
-    )
-    return (
-        reduce(or_, floating)
-        | ((weekday <= _FRIDAY) & _is_fixed_holiday(date))
-        | ((weekday == _FRIDAY) & _is_fixed_holiday(F.date_add(date, 1)))
-        | ((weekday == _MONDAY) & _is_fixed_holiday(F.date_sub(date, 1)))
-    )
-
-
-def quarter_label(date: Column) -> Column:
+    code = f"month({column}) * 1000 + day({column}) * 10 + weekday({column})"
+    rules = []
+    for since, days in _observed_days().items():
+        codes = ", ".join(str(month * 1000 + day * 10 + weekday) for month, day, weekday in days)
+        rules.append(f"{code} IN ({codes}) AND year({column}) >= {since}")
+    return F.expr(" OR ".join(rules))
+
+
+def quarter_label(column: str) -> Column:
     """The quarter with its year, such as ``2021Q4``."""
-    return F.concat(F.year(date).cast("string"), F.lit("Q"), F.quarter(date).cast("string"))
+    return F.concat(F.year(column).cast("string"), F.lit("Q"), F.quarter(column).cast("string"))
+
+
+def weekday_name(column: str) -> Column:
+    """The English name of the weekday."""
+    return F.date_format(F.col(column).cast("date"), "EEEE")
 
 
-def day_type(date: Column) -> Column:
-    """``Holiday`` on an observed federal holiday, else the English name of the weekday."""
-    return F.when(is_us_holiday(date), HOLIDAY).otherwise(F.date_format(date, "EEEE"))
+def day_type(column: str) -> Column:
+    """``Holiday`` on an observed federal holiday, else the name of the weekday."""
+    return F.when(is_us_holiday(column), HOLIDAY).otherwise(weekday_name(column))
 
 
-def calendar_attributes(time: str = "time") -> dict[str, Column]:
+def calendar_attributes(column: str = "time") -> dict[str, Column]:
     """The descriptive columns of the date dimension, for ``DataFrame.withColumns``."""
-    date = F.col(time).cast("date")
+    day = F.col(column).cast("date")
     return {
-        "date": date,
-        "month": F.date_format(date, "MMMM"),
-        "is_holiday": is_us_holiday(date),
-        "year": F.year(date),
-        "quarter": quarter_label(date),
-        "day": F.date_format(date, "EEEE"),
+        "date": day,
+        "month": F.date_format(day, "MMMM"),
+        "is_holiday": is_us_holiday(column),
+        "year": F.year(day),
+        "quarter": quarter_label(column),
+        "day": weekday_name(column),
     }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from footfall.functions.moments import WITH_FRACTION, parse_moment
 from footfall.schemas import EVENT_DETAILS, EVENTS, TEXT, VISITOR, schema_of
@@ -14,39 +14,53 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _ENVELOPE_LIST = schema_of(data=ArrayType(ENVELOPE))
 _TEXT_LIST = schema_of(data=ArrayType(TEXT))
-_FRACTIONAL_FIELD = rf'("(?:{"|".join(EVENTS.names)})"\s*:\s*)(-?[0-9]++[.eE][0-9eE+-]++)'
 
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMERIC_FIELD = rf'("(?:{"|".join(EVENTS.names)})"\s*+:\s*+)({_JSON_NUMBER})'
+
+
+def _quote_numbers(text: Column) -> Column:
+    """Keep numbers as written; read as a double, the id ``12345678.0`` would lose its digits."""
+    return F.regexp_replace(text, _NUMERIC_FIELD, '$1"$2"')
 
-def is_json_object(text: Column) -> Column:
-    """True if the text is exactly one well-formed JSON object.
+
+def _lone_object(text: Column, schema: StructType) -> Column:
+    """The text as a struct; null unless it is exactly one JSON object that fits the schema.
 
     Spark's JSON readers ignore whatever follows the first value, so the text is read as the first
-    item of a list: only a lone object leaves the marker as the second and last item.
+    item of a list: only a lone value leaves the marker as the second and last item.
     """
-    listed = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_items":""}]}'))
+    listed = F.concat(F.lit('{"list":['), text, F.lit(',{"end_of_list":""}]}'))
     parsed = F.from_json(
         listed,
-        "items array<struct<end_of_items: string>>, malformed string",
+        schema_of(list=ArrayType(schema_of(schema, end_of_list=TEXT)), malformed=TEXT),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"},
     )
-    verdict = F.forall(
-        F.array(parsed),
-        lambda once: once.malformed.isNull()
-        & (F.size(once["items"]) == 2)
-        & F.get(once["items"], 0).isNotNull()
-        & F.get(once["items"], 1).end_of_items.isNotNull(),
-    )
-    return F.coalesce(verdict, F.lit(False))
 
+    def first_item(whole: Column) -> Column:
+        item, marker = F.get(whole.list, 0), F.get(whole.list, 1).end_of_list
+        is_lone = whole.malformed.isNull() & (F.size(whole.list) == 2) & marker.isNotNull()
+        fields = (item[name].alias(name) for name in schema.names)
+        return F.when(is_lone & item.isNotNull(), F.struct(*fields))
 
-def _quote_fractions(text: Column) -> Column:
-    """Keep numbers as written; read as a double, the id ``12345678.0`` would lose its digits."""
-    return F.regexp_replace(text, _FRACTIONAL_FIELD, '$1"$2"')
+    # Passing the value to a lambda is what keeps Spark from parsing once for each use of it.
+    return F.get(F.transform(F.array(parsed), first_item), 0)
+
+
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one well-formed JSON object."""
+    return _lone_object(text, StructType()).isNotNull()
 
 
 def parse_envelope(text: Column) -> Column:
-    """One envelope. Undeclared keys are dropped, and values that are not strings become text."""
-    return F.from_json(_quote_fractions(text), ENVELOPE, STRICT_JSON)
+    """One envelope, or null if the text is no JSON object.
+
+    Undeclared keys are dropped, and values that are not strings become text. A sound line is parsed
+    once; the others again, to tell broken JSON from ``properties`` that are merely no object.
+    """
+    quoted = _quote_numbers(text)
+    misshapen = F.when(is_json_object(text), F.from_json(quoted, ENVELOPE, STRICT_JSON))
+    return F.coalesce(_lone_object(quoted, ENVELOPE), misshapen)
 
 
 def parse_envelope_list(body: Column) -> Column:
@@ -54,17 +68,19 @@ def parse_envelope_list(body: Column) -> Column:
 
     One item that is no object makes Spark give up on the list, which is then read item by item.
     """
-    quoted = _quote_fractions(body)
+    quoted = _quote_numbers(body)
     at_once = F.from_json(quoted, _ENVELOPE_LIST, STRICT_JSON).data
-    items = F.from_json(quoted, _TEXT_LIST, STRICT_JSON).data
-    return F.coalesce(at_once, F.transform(items, parse_envelope), F.array())
+    one_by_one = F.transform(
+        F.from_json(quoted, _TEXT_LIST, STRICT_JSON).data,
+        lambda item: F.from_json(item, ENVELOPE, STRICT_JSON),
+    )
+    return F.coalesce(at_once, one_by_one, F.array())
 
 
 def parse_envelope_texts(document: Column) -> Column:
-    """The items of a JSON array, each as text; null unless the document is exactly one array."""
-    wrapped = F.concat(F.lit('{"data":'), document, F.lit("}"))
-    items = F.from_json(_quote_fractions(wrapped), _TEXT_LIST, STRICT_JSON).data
-    return F.when(is_json_object(wrapped), items)
+    """The items of a JSON array, each as text; null unless the document is a well-formed array."""
+    wrapped = F.concat(F.lit('{"data":'), _quote_numbers(document), F.lit("}"))
+    return _lone_object(wrapped, _TEXT_LIST).data
 
 
 def flatten_envelope(envelope: Column) -> Column:

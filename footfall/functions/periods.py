@@ -73,10 +73,17 @@ def timeperiod_text(start: Column, end: Column) -> Column:
     return F.concat(start.cast("string"), F.lit(SEPARATOR), end.cast("string"))
 
 
+def _compact(time: Column) -> Column:
+    """Built from integers, which is several times faster than formatting a time for every event."""
+    day = time.cast("date")
+    date_digits = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    time_digits = F.hour(time) * 10_000 + F.minute(time) * 100 + F.second(time)
+    return F.concat(F.lpad(date_digits, 8, "0"), F.lit("T"), F.lpad(time_digits, 6, "0"))
+
+
 def batch_id(start: Column, end: Column) -> Column:
     """The name of a fetched range, such as ``20220117T000000_20220117T000500``."""
-    bounds = F.concat(start.cast("string"), F.lit("_"), end.cast("string"))
-    return F.translate(bounds, " -:", "T")
+    return F.concat(_compact(start), F.lit("_"), _compact(end))
 
 
 def slice_start(time: Column) -> Column:

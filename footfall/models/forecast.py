@@ -37,7 +37,7 @@ def _site_forecast(history: DataFrame, start: date, day: Column) -> DataFrame:
         date_spine(history.sparkSession, first, start + timedelta(HORIZON_DAYS - 1))
         .join(totals, "date", "left")
         .fillna(0)
-        .withColumns({"day": day, "day_type": day_type(F.col("date"))})
+        .withColumns({"day": day, "day_type": day_type("date")})
     )
     past = calendar.where("day < 0")
     [(average,)] = past.agg(F.avg("nevents")).collect()

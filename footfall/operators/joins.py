@@ -6,7 +6,7 @@ is the usual shape here, so hot keys are split explicitly.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -20,35 +20,33 @@ _FIELD_BYTES = 8
 _SALT = "_salt"
 
 
-def _variable_bytes(field: StructField) -> Column:
-    column = F.col(field.name)
+def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
-        length = F.octet_length(column)
-    elif isinstance(field.dataType, AtomicType):
-        return F.lit(0)
-    else:
-        length = F.octet_length(column.cast("string"))
-    return F.coalesce(length, F.lit(0))
+        return f"{_FIELD_BYTES} + ifnull(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return str(_FIELD_BYTES)
+    return f"{_ROW_BYTES} + ifnull(octet_length(string(`{field.name}`)), 0)"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and tell whether they stay within ``spark.footfall.broadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
-    [(size,)] = rows.agg(F.sum(sum(map(_variable_bytes, rows.schema), fixed))).collect()
+    row_bytes = " + ".join([f"bigint({_ROW_BYTES})", *map(_field_bytes, rows.schema)])
+    [(size,)] = rows.selectExpr(f"sum({row_bytes})").collect()
     return (size or 0) <= limit
 
 
 def salted_join(rows: DataFrame, members: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
     """Shuffle join that scatters the rows of hot keys and repeats only their members.
 
-    The salt is a hash of the row, so a task that runs again sends each row to the same place.
+    The salt is a hash of the row and its partition. Even exact copies are therefore scattered, and
+    a task that runs again sends each row to the same place, which a random salt would not.
     """
     key = list(hot.columns)
     if not hot:
         return rows.join(members, key, how)
     pieces = F.when(hot.holds_row(), max(hot.pieces.values())).otherwise(1)
-    scattered = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+    scattered = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     repeated = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(repeated, [*key, _SALT], how).drop(_SALT)
 
@@ -69,9 +67,9 @@ def lookup(
     ``like``, a stored table with the same keys, or ``weight``, a column of ``members`` that counts
     each key's rows. A stream cannot be sampled, and falls back to a plain join.
     """
-    for name in on:
-        if rows.schema[name].dataType.simpleString() != members.schema[name].dataType.simpleString():
-            raise TypeError(f"the join column {name} must have the same type on both sides")
+    row_types, member_types = dict(rows.dtypes), dict(members.dtypes)
+    if any(row_types[name] != member_types[name] for name in on):
+        raise TypeError(f"the columns {list(on)} must have the same types on both sides")
     joined = members.drop(weight) if weight else members
     if fits_broadcast(joined):
         return rows.join(F.broadcast(joined), list(on), how)

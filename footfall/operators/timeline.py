@@ -21,8 +21,6 @@ _CHUNK = "_chunk"
 _CARRIED = "_carried"
 _SECONDS = "_seconds"
 
-Aggregate = Callable[[Column], Column]
-
 
 def _seconds() -> Column:
     return seconds_between(moment(datetime(2000, 1, 1)), F.col("time")).cast("double")
@@ -55,39 +53,29 @@ class Timeline:
         return self._stitch(rows, name, local, carried, F.coalesce)
 
     def with_running_sum(
-        self, rows: DataFrame, name: str, value: Column, ties: Sequence[str] = ()
+        self, rows: DataFrame, name: str, value: Column, ties: Sequence[Column | str] = ()
     ) -> DataFrame:
-        """Add the sum of the non-null ``value`` up to this row and those that tie with it."""
-        return self._running(
-            rows, name, F.sum, value, ties, lambda local, carried: local + F.zeroifnull(carried)
+        """Add the sum of the non-null ``value`` up to this row. Rows that tie come in any order."""
+        so_far = self._within_chunk(ties).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        carried = F.sum(F.sum(value)).over(self._earlier_chunks())
+        return self._stitch(
+            rows, name, F.sum(value).over(so_far), carried, lambda a, b: a + F.zeroifnull(b)
         )
 
-    def with_running_max(
-        self, rows: DataFrame, name: str, value: Column, ties: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add the largest ``value`` up to this row and those that tie with it."""
-        return self._running(rows, name, F.max, value, ties, F.greatest)
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the largest ``value`` of the key's rows at or before this row's time."""
+        carried = F.max(F.max(value)).over(self._earlier_chunks())
+        return self._stitch(rows, name, F.max(value).over(self._within_chunk()), carried, F.greatest)
 
-    def _running(
-        self,
-        rows: DataFrame,
-        name: str,
-        aggregate: Aggregate,
-        value: Column,
-        ties: Sequence[str],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        earlier_chunks = self._across_chunks().rowsBetween(Window.unboundedPreceding, -1)
-        local = aggregate(value).over(self._within_chunk(ties))
-        carried = aggregate(aggregate(value)).over(earlier_chunks)
-        return self._stitch(rows, name, local, carried, combine)
-
-    def _within_chunk(self, ties: Sequence[str]) -> WindowSpec:
+    def _within_chunk(self, ties: Sequence[Column | str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.hot.columns, _CHUNK).orderBy("time", *ties)
 
     def _across_chunks(self) -> WindowSpec:
         return Window.partitionBy(*self.hot.columns).orderBy(_CHUNK)
 
+    def _earlier_chunks(self) -> WindowSpec:
+        return self._across_chunks().rowsBetween(Window.unboundedPreceding, -1)
+
     def _stitch(
         self,
         rows: DataFrame,

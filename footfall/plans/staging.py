@@ -9,6 +9,7 @@ from footfall.etl import cleaning, report
 from footfall.operators.lineage import materialize, scratch_folder
 from footfall.operators.spines import extent
 from footfall.plans.inputs import cleaned_events, cleaning_inputs
+from footfall.schemas import CLEAN_EVENTS
 from footfall.storage.stages import STAGES, StageStore
 
 
@@ -24,6 +25,12 @@ def stale_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.stale_rows(*cleaning_inputs(spark, data_dir))
 
 
+def conflicting_visitor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events of the visitors with several users, marked by whether cleaning deletes them."""
+    conflicts = cleaning.trace_conflicts(*cleaning_inputs(spark, data_dir))
+    return conflicts.select(*CLEAN_EVENTS.names, "is_stale")
+
+
 def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest day changes in a stage that was cleaned up to the day before."""
     raw, countries = cleaning_inputs(spark, data_dir)

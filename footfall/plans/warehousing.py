@@ -20,11 +20,9 @@ from footfall.schemas import (
     SURROGATE_KEYS,
     TIMES,
     USERS,
-    WIDE_FACTS,
     Dimension,
 )
 from footfall.sources.dataset import EXPORTED_NAMES, read_dimensions, read_star, read_table
-from footfall.storage.table import Table
 from footfall.storage.warehouse import Star, Warehouse
 
 
@@ -126,7 +124,7 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denormalize_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of all facts with their dimensions' attributes, as published."""
-    table = Table(spark, scratch_folder(spark, "wide_facts"), WIDE_FACTS)
+    table = Warehouse(spark, scratch_folder(spark, "warehouse")).wide
     countries = read_table(spark, data_dir, "countries")
     table.overwrite(star.wide_facts(read_star(spark, data_dir, *DIMENSIONS), countries))
     return table.read()

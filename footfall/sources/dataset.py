@@ -29,11 +29,20 @@ TABLE_SCHEMAS = {
         for each in schemas.DIMENSIONS
     },
 }
+_JSON_TABLES = ("event_feed", "api_responses")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of the dataset, under its declared schema.
+
+    JSON text compresses so well that a table of it can have fewer splits than there are cores,
+    though parsing it is the costliest step. Only then is it spread out, by its id column.
+    """
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    n_cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and table.rdd.getNumPartitions() < n_cores:
+        return table.repartition(n_cores, table.columns[0])
+    return table
 
 
 def read_dimensions(

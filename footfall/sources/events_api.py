@@ -7,9 +7,10 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall import schemas
 from footfall.functions.moments import moment
@@ -24,10 +25,7 @@ TIMEOUT_SECONDS = 60
 # Answers a URL with its HTTP status and body; both are None if no answer came.
 Transport = Callable[[str], tuple[int | None, str | None]]
 
-_ATTEMPTS = (
-    "endpoint_id long, timeperiod string, attempt int, fetched_at timestamp_ntz, "
-    "status int, body string"
-)
+_ATTEMPTS = schemas.schema_of(schemas.RESPONSES, attempt=schemas.INTEGER)
 
 
 def http_get(url: str) -> tuple[int | None, str | None]:
@@ -69,22 +67,27 @@ def fetch_responses(
     again never polls again.
     """
 
-    def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def attempts_at(request: dict) -> Iterator[dict]:
+        query = urlencode({"timeperiod": request["timeperiod"]})
+        for attempt in range(max_attempts):
+            now = datetime.now(UTC).replace(tzinfo=None)
+            status, body = transport(f"{request['endpoint']}{EVENTS_ROUTE}?{query}")
+            yield {**request, "attempt": attempt, "fetched_at": now, "status": status, "body": body}
+            if status == 200:
+                return
+
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = to_arrow_schema(_ATTEMPTS)
         for batch in batches:
-            for endpoint_id, endpoint, timeperiod in batch.itertuples(index=False):
-                url = f"{endpoint}{EVENTS_ROUTE}?{urlencode({'timeperiod': timeperiod})}"
-                for attempt in range(max_attempts):
-                    now = datetime.now(UTC).replace(tzinfo=None)
-                    status, body = transport(url)
-                    yield pd.DataFrame([(endpoint_id, timeperiod, attempt, now, status, body)])
-                    if status == 200:
-                        break
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(attempts_at(request)), layout)
 
     n_tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
     attempts = (
         requests.select("endpoint_id", "endpoint", "timeperiod")
         .repartition(n_tasks, "endpoint_id", "timeperiod")
-        .mapInPandas(poll, _ATTEMPTS)
+        .sortWithinPartitions("endpoint_id", "timeperiod")
+        .mapInArrow(poll, _ATTEMPTS)
         .withColumn("fetch_id", F.xxhash64("endpoint_id", "timeperiod", "attempt", "fetched_at"))
     )
     return materialize(conform(attempts, schemas.RESPONSES))

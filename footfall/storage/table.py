@@ -15,24 +15,27 @@ from footfall.storage import files
 _PART = "part"
 _KEY = "_key"
 
-# How many leading characters of a time, written as text, name its partition.
-TIME_GRAINS = {"day": 10, "hour": 13}
+_TIME_PARTITIONS = {
+    "day": "string(date({0}))",
+    "hour": "concat(string(date({0})), 'T', lpad(hour({0}), 2, '0'))",
+}
 
 
 def by_time(column: str, grain: str = "day") -> str:
     """A partition expression that files rows under the day or the hour of a time column."""
-    return f"replace(left(cast({column} AS string), {TIME_GRAINS[grain]}), ' ', 'T')"
+    if grain not in _TIME_PARTITIONS:
+        raise ValueError(f"unknown grain {grain!r}; expected one of {list(_TIME_PARTITIONS)}")
+    return _TIME_PARTITIONS[grain].format(column)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns by name and give them their declared types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.select(schema.names).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select().to(schema).limit(0)
 
 
 @dataclass(frozen=True)

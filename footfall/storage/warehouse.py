@@ -57,6 +57,11 @@ class Warehouse:
         """The cleaned rows that the latest full load left out for repeating a fact's key."""
         return Table(self.spark, f"{self.root}/rejected_events", schemas.CLEAN_EVENTS)
 
+    @property
+    def wide(self) -> Table:
+        """The facts with all their attributes, as last published."""
+        return Table(self.spark, f"{self.root}/wide_facts", schemas.WIDE_FACTS)
+
     def dimension(self, dimension: Dimension) -> Table:
         """One of the dimension tables."""
         return Table(self.spark, f"{self.root}/{dimension.table}", dimension.schema)

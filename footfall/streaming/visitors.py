@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.identity import user_tallies
 from footfall.analytics.journeys import SESSION_GAP_MINUTES, number_sessions
-from footfall.etl.visitors import kept_user, visitor_profiles
+from footfall.etl.visitors import user_tallies, visitor_profiles, visitor_users
 from footfall.functions.moments import floor_minutes
 from footfall.functions.users import sighting, user_type
 from footfall.operators.lineage import materialize
@@ -46,13 +45,13 @@ class TrackIdentities(AggregateJob):
 
 def _surviving_rows(tallies: DataFrame) -> DataFrame:
     """Per visitor, how many rows cleaning would keep, and under which ``user_type``."""
-    first, latest = sighting("first_time", "user_id"), sighting("last_time", "user_id")
-    anonymous = F.max(F.when(F.isnull("user_id"), F.struct("last_time", "n_rows")))
-    first_user = F.min(first).user_id
-    kept = kept_user(first_user, F.max(latest), anonymous.last_time)
+    users = visitor_users()
+    kept, first = users["kept_user_id"], users["first_user_id"]
+    n_anonymous = F.sum(F.when(F.isnull("user_id"), F.col("n_rows")).otherwise(0))
+    n_first = F.zeroifnull(F.min_by("n_rows", sighting("first_time", "user_id")))
+    n_latest = F.max_by("n_rows", sighting("last_time", "user_id"))
 
-    n_first = F.zeroifnull(F.min_by("n_rows", first)) + F.zeroifnull(anonymous.n_rows)
-    n_kept = F.when(kept.eqNullSafe(first_user), n_first).otherwise(F.max_by("n_rows", latest))
+    n_kept = F.when(kept.eqNullSafe(first), n_first + n_anonymous).otherwise(n_latest)
     by_visitor = tallies.groupBy(VISITOR)
     return by_visitor.agg(user_type(kept).alias("user_type"), n_kept.alias("nevents")).drop(VISITOR)
 
