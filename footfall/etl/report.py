@@ -80,7 +80,8 @@ def write_report(star: Star, location: str, file_format: str = "parquet") -> str
 
 def read_report(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """A written report as one table: ``(title, row_num, label, nevents)``."""
-    sheets, options = [], _FORMAT_OPTIONS[file_format]
+    # By default, CSV reads a quoted empty label back as a missing one.
+    sheets, options = [], {**_FORMAT_OPTIONS[file_format], "nullValue": "\0"}
     for title, label in _LABEL_COLUMNS.items():
         schema = schema_of(**{ROW_NUMBER_HEADING: LONG, label: TEXT, "nevents": LONG})
         sheet = spark.read.load(_sheet_path(location, title), file_format, schema, **options)

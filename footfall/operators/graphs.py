@@ -22,11 +22,13 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*both_ways)))
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their leaders, where they have one."""
-    renames = leaders.select(F.col("node").alias(column), F.col("leader").alias("_renamed"))
-    renamed = lookup(rows, renames, [column])
-    return renamed.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns with their leaders, where they have one."""
+    followed = rows
+    for column in columns:
+        followed = lookup(followed, leaders.select("node", "leader").toDF(column, "_to"), [column], like=rows)
+        followed = followed.withColumn(column, F.coalesce("_to", column)).drop("_to")
+    return followed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,12 +55,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             _arcs(edges).groupBy("node").agg(F.min(F.least(own, other)).node.alias("leader"))
         )
         contractions.append(leaders)
-        edges = _rename(_rename(edges, "a", leaders), "b", leaders)
+        edges = _follow(edges, leaders, "a", "b")
 
     # From the smallest graph back to the first, so that each table is read once.
     components = contractions.pop()
     while contractions:
-        components = materialize(_rename(contractions.pop(), "leader", components))
+        components = materialize(_follow(contractions.pop(), components, "leader"))
     return components.select("node", "leader")
 
 

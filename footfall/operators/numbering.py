@@ -36,23 +36,21 @@ def exact_quantiles(
     Spark's ``percentile`` holds a whole group in memory. Here all rows are ranked by one
     distributed sort, and only the two around each quantile are picked out.
     """
-    ranked = number_rows(rows.select(group, value).dropna(subset=value), [group, value], "rank")
-    extents = ranked.groupBy(group).agg(F.min("rank").alias("first"), F.count("*").alias("size"))
+    values = rows.select(group, value).toDF("group", "value").where("value IS NOT NULL")
+    ranked = number_rows(values, ["group", "value"], "rank")
+    extents = ranked.groupBy("group").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
 
     neighbours = []
     for name, quantile in quantiles.items():
         position = (F.col("size") - 1) * quantile
         fraction = position - F.floor(position)
         for offset, share in ((F.floor(position), 1 - fraction), (F.ceil(position), fraction)):
-            rank = F.col("first") + offset
-            neighbours.append(
-                F.struct(F.lit(name).alias("name"), rank.alias("rank"), share.alias("share"))
-            )
-
-    picked = ranked.join(extents.select(F.inline(F.array(*neighbours))), "rank")
-    return picked.groupBy(group).agg(
-        *(
-            F.sum(F.when(F.col("name") == name, F.col(value) * F.col("share"))).alias(name)
-            for name in quantiles
-        )
+            neighbours += [F.lit(name), F.col("first") + offset, share]
+
+    wanted = F.stack(F.lit(2 * len(quantiles)), *neighbours).alias("name", "rank", "share")
+    return (
+        ranked.join(extents.select(wanted), "rank")
+        .groupBy(F.col("group").alias(group))
+        .pivot("name", list(quantiles))
+        .agg(F.sum(F.col("value") * F.col("share")))
     )
