@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.moments import floor_minutes, hour_start, minutes, seconds_between
+from footfall.functions.moments import (
+    floor_minutes,
+    hour_start,
+    microsecond,
+    minutes,
+    seconds_between,
+)
 from footfall.functions.users import is_authenticated
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
@@ -139,7 +145,7 @@ def peak_rates(raw: DataFrame) -> DataFrame:
     Spark would add a sliding frame up anew for every row, which is quadratic for a robot. Instead
     each event raises a running sum at the first start that sees it and lowers it at its own time.
     """
-    first_start = F.col("time") - minutes(PEAK_MINUTES) + F.expr("INTERVAL 1 MICROSECOND")
+    first_start = F.col("time") - minutes(PEAK_MINUTES) + microsecond()
     steps = F.stack(F.lit(2), first_start, F.lit(1), "time", F.lit(-1)).alias("time", "step")
     swept = Timeline.of(raw, VISITOR).with_running_sum(
         distinct_events(raw).select(VISITOR, steps), "n_ahead", F.col("step"), [F.desc("step")]

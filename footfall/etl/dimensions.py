@@ -42,7 +42,8 @@ def describe_members(
     if dimension == DEVICES:
         return members.withColumn("device_type", device_type())
     if dimension == TIMES:
-        return members.withColumns(calendar_attributes())
+        dated = members.withColumn("date", F.col("time").cast("date"))
+        return dated.withColumns(calendar_attributes("date"))
     if dimension == LOCATIONS:
         if countries is None:
             raise ValueError("describing locations needs the country list")

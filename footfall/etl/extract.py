@@ -37,7 +37,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         F.transform("envelopes", flatten_envelope),
         lambda row: row.event.isNotNull() & row.time.isNotNull() & row[VISITOR].isNotNull(),
     )
-    fetches = responses.withColumns(period_bounds(F.col("timeperiod"), WHOLE_SECONDS))
+    fetches = responses.select("*", period_bounds(F.col("timeperiod"), WHOLE_SECONDS))
     fetches = with_column_once(fetches, "failure", failure).withColumn("envelopes", envelopes)
     return (
         with_column_once(fetches, "events", events)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 HOLIDAY = "Holiday"
 
+# English names, looked up by number: formatting a date costs many times as much.
+_MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 _MONDAY, _THURSDAY, _FRIDAY = 0, 3, 4
 
 # Federal holidays on a fixed date: month, day, first year.
@@ -55,9 +58,14 @@ def quarter_label(column: str) -> Column:
     return F.concat(F.year(column).cast("string"), F.lit("Q"), F.quarter(column).cast("string"))
 
 
+def month_name(column: str) -> Column:
+    """The English name of the month."""
+    return F.get(F.split(F.lit(_MONTHS), " "), F.month(column) - 1)
+
+
 def weekday_name(column: str) -> Column:
     """The English name of the weekday."""
-    return F.date_format(F.col(column).cast("date"), "EEEE")
+    return F.get(F.split(F.lit(_WEEKDAYS), " "), F.weekday(column))
 
 
 def day_type(column: str) -> Column:
@@ -65,14 +73,12 @@ def day_type(column: str) -> Column:
     return F.when(is_us_holiday(column), HOLIDAY).otherwise(weekday_name(column))
 
 
-def calendar_attributes(column: str = "time") -> dict[str, Column]:
+def calendar_attributes(column: str) -> dict[str, Column]:
     """The descriptive columns of the date dimension, for ``DataFrame.withColumns``."""
-    day = F.col(column).cast("date")
     return {
-        "date": day,
-        "month": F.date_format(day, "MMMM"),
+        "month": month_name(column),
         "is_holiday": is_us_holiday(column),
-        "year": F.year(day),
+        "year": F.year(column),
         "quarter": quarter_label(column),
         "day": weekday_name(column),
     }

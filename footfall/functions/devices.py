@@ -15,7 +15,7 @@ def has_device(browser: ColumnOrName = "browser", os: ColumnOrName = "os") -> Co
     return has_text(browser) & has_text(os)
 
 
-def device_sighting(time: str = "time") -> Column:
+def device_sighting(time: str) -> Column:
     """``(time, browser, os)`` for a complete device, else null. The smallest is the first one."""
     return F.when(has_device(), F.struct(F.col(time).alias("time"), "browser", "os"))
 

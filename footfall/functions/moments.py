@@ -22,20 +22,31 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat(" ")).cast(MOMENT)
 
 
-def minutes(count: int | Column) -> Column:
+def minutes(count: int) -> Column:
     """An interval of ``count`` minutes."""
     return F.make_dt_interval(mins=F.lit(count))
 
 
+def microsecond() -> Column:
+    """The smallest interval by which two times can differ."""
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def parse_moment(text: Column, spelling: str) -> Column:
     """The moment that the whole text spells; null for other spellings and impossible dates."""
     return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(MOMENT))
 
 
+def floor_seconds(time: Column, width: int) -> Column:
+    """The start of the interval that holds ``time``, for a ``width`` that divides a day."""
+    origin = moment(datetime.min)
+    elapsed = (time - origin).cast("long")
+    return origin + (elapsed - elapsed % width).cast("interval second")
+
+
 def floor_minutes(time: Column, width: int) -> Column:
-    """The start of the ``width``-minute interval, counted from midnight, that holds ``time``."""
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    return time.cast("date").cast(MOMENT) + minutes((minute_of_day / width).cast("int") * width)
+    """:func:`floor_seconds` for a width in minutes."""
+    return floor_seconds(time, 60 * width)
 
 
 def hour_start(time: Column) -> Column:

@@ -57,15 +57,16 @@ class Period:
         return time.between(moment(self.start), moment(self.end))
 
 
-def period_bounds(timeperiod: Column, spelling: str) -> dict[str, Column]:
-    """``n_bounds``, ``start_time`` and ``end_time`` of a range; unreadable bounds are null."""
+def period_bounds(timeperiod: Column, spelling: str) -> Column:
+    """For a ``select``: ``n_bounds``, and ``start_time`` and ``end_time``, null if unreadable."""
     pieces = F.split(timeperiod, SEPARATOR)
     pair = F.when(F.size(pieces) == 2, pieces)
-    return {
-        "n_bounds": F.size(pieces),
-        "start_time": parse_moment(F.get(pair, 0), spelling),
-        "end_time": parse_moment(F.get(pair, 1), spelling),
-    }
+    bounds = F.struct(
+        F.size(pieces).alias("n_bounds"),
+        parse_moment(F.get(pair, 0), spelling).alias("start_time"),
+        parse_moment(F.get(pair, 1), spelling).alias("end_time"),
+    )
+    return F.inline(F.array(bounds))
 
 
 def timeperiod_text(start: Column, end: Column) -> Column:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.journeys import distinct_events
+from footfall.etl.visitors import tally
 from footfall.functions.devices import DESKTOP, MOBILE, UNKNOWN_DEVICE, device_sighting, device_type
 from footfall.models.training import common_events, score_out_of_fold
+from footfall.operators.lineage import materialize
 from footfall.schemas import VISITOR
 
 N_EVENT_FEATURES = 32
@@ -17,16 +19,17 @@ def _behaviour(raw: DataFrame) -> DataFrame:
 
     Their square roots are taken, which evens out the noise of shares among few events.
     """
-    events = distinct_events(raw)
-    day_part = (F.hour("time") / DAY_PART_HOURS).cast("int")
-    traits = [F.col("event") == name for name in common_events(events, N_EVENT_FEATURES)]
+    day_part = (F.hour("time") / DAY_PART_HOURS).cast("int").alias("day_part")
+    counts = materialize(distinct_events(raw).groupBy(VISITOR, "event", day_part).count())
+
+    traits = [F.col("event") == name for name in common_events(counts, N_EVENT_FEATURES)]
     traits += [F.col("day_part") == part for part in range(24 // DAY_PART_HOURS)]
+    n = F.col("count")
     shares = (
-        F.sqrt(F.count_if(trait) / F.count("*")).alias(f"trait_{place}")
+        F.sqrt(F.sum(F.when(trait, n).otherwise(0)) / F.sum(n)).alias(f"trait_{place}")
         for place, trait in enumerate(traits)
     )
-    by_visitor = events.withColumn("day_part", day_part).groupBy(VISITOR)
-    return by_visitor.agg(*shares, F.log(F.count("*")).alias("activity"))
+    return counts.groupBy(VISITOR).agg(*shares, F.log(F.sum(n)).alias("activity"))
 
 
 def infer_device_types(raw: DataFrame) -> DataFrame:
@@ -34,8 +37,9 @@ def infer_device_types(raw: DataFrame) -> DataFrame:
     behaviour = _behaviour(raw)
     reported = device_type("device.browser", "device.os")
     known = (
-        raw.groupBy(VISITOR)
-        .agg(F.min(device_sighting()).alias("device"))
+        tally(raw, "browser", "os")
+        .groupBy(VISITOR)
+        .agg(F.min(device_sighting("first_time")).alias("device"))
         .select(VISITOR, F.nullif(reported, F.lit(UNKNOWN_DEVICE)).alias("known_type"))
         .withColumn("is_mobile", F.col("known_type") == MOBILE)
     )

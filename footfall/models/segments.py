@@ -37,8 +37,7 @@ def _vectors(profiles: DataFrame) -> DataFrame:
         .groupBy(VISITOR)
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
     )
-    axes = F.sequence(F.lit(1), F.lit(n_axes))
-    dense = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("shares", axis)))
+    dense = F.array(*(F.expr(f"ifnull(shares[{axis + 1}], 0)") for axis in range(n_axes)))
     return materialize(shares.select(VISITOR, array_to_vector(dense).alias("features")))
 
 

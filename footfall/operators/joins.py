@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from footfall.operators.skew import HotKeys, find_hot_keys
+from footfall.operators.skew import HotKeys, find_hot_keys, salt
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -37,16 +37,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def salted_join(rows: DataFrame, members: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
-    """Shuffle join that scatters the rows of hot keys and repeats only their members.
-
-    The salt is a hash of the row and its partition. Even exact copies are therefore scattered, and
-    a task that runs again sends each row to the same place, which a random salt would not.
-    """
+    """Shuffle join that scatters the rows of hot keys and repeats only their members."""
     key = list(hot.columns)
     if not hot:
         return rows.join(members, key, how)
     pieces = F.when(hot.holds_row(), max(hot.pieces.values())).otherwise(1)
-    scattered = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    scattered = rows.withColumn(_SALT, salt(rows, pieces))
     repeated = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(repeated, [*key, _SALT], how).drop(_SALT)
 

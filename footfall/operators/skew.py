@@ -35,6 +35,15 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(list(self.pieces))
 
 
+def salt(rows: DataFrame, n_pieces: Column | int) -> Column:
+    """A number below ``n_pieces`` that scatters the rows evenly.
+
+    It is a hash of the row and its partition. Exact copies are therefore scattered too, and a task
+    that runs again sends each row to the same place, which a random number would not.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_pieces))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

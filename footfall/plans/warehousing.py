@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.etl import dimensions, repairs, report, slices, star
 from footfall.etl.refresh import Refresh
+from footfall.etl.visitors import visitor_profiles
 from footfall.functions.periods import Period
 from footfall.operators.concurrency import for_each
 from footfall.operators.lineage import scratch_folder
@@ -50,8 +51,9 @@ def dim_device_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user dimension: every account id that survives cleaning."""
-    return _new_dimension(spark, data_dir, USERS)
+    """The user dimension: every account id that cleaning leaves some visitor with."""
+    profiles = visitor_profiles(read_table(spark, data_dir, "raw_stage"))
+    return dimensions.build_dimension(profiles.select("kept_user_id").toDF("ha_user_id"), USERS)
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:

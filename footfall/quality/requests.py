@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.moments import LOOSELY_PADDED, moment
+from footfall.functions.moments import LOOSELY_PADDED, floor_seconds, microsecond, moment
 from footfall.functions.periods import batch_id, period_bounds
 from footfall.functions.text import null_to_blank
 from footfall.operators.joins import lookup
@@ -25,7 +25,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(end.isNull(), "bad_end")
         .otherwise("valid")
     )
-    return requests.withColumns(period_bounds(F.col("timeperiod"), LOOSELY_PADDED)).select(
+    return requests.select("*", period_bounds(F.col("timeperiod"), LOOSELY_PADDED)).select(
         *requests.columns,
         outcome.alias("outcome"),
         F.when(end.isNotNull(), start).alias("start_time"),
@@ -34,18 +34,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _microseconds(count: Column) -> Column:
-    return F.expr("INTERVAL 1 MICROSECOND") * count
-
-
 def _events_per_instant(events: DataFrame) -> DataFrame:
     """Events counted by time, under their own name and under any name.
 
     Bounds are whole seconds, so all times strictly inside one second count as the same instant.
     That leaves at most two rows per name and second, however many events there are.
     """
-    fraction = (F.date_part(F.lit("SECONDS"), "time") % 1 * 1_000_000).cast("int")
-    instant = F.col("time") - _microseconds(F.greatest(fraction - 1, F.lit(0)))
+    instant = F.least("time", floor_seconds(F.col("time"), 1) + microsecond())
     names = F.array_distinct(F.array("event", F.lit(_ANY_NAME)))
     named = events.select(instant.alias("time"), "event").withColumn("name", F.explode(names))
     return named.groupBy("name", "time").agg(F.count("*").alias("n"))
@@ -57,7 +52,7 @@ def count_matches(requests: DataFrame, events: DataFrame) -> DataFrame:
     Requests are never paired with events. A range's count is the difference between the running
     count of events at its end and just before its start, so each request costs two lookups.
     """
-    start = F.coalesce("start_time", moment(datetime.min)) - _microseconds(F.lit(1))
+    start = F.coalesce("start_time", moment(datetime.min)) - microsecond()
     end = F.coalesce("end_time", moment(datetime.max))
     probes = materialize(
         validate_requests(requests)

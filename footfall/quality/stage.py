@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.etl.cleaning import trace_cleaning
 from footfall.etl.countries import country_spellings, match_country
+from footfall.etl.visitors import tally
 from footfall.functions.devices import device_sighting, has_device
 from footfall.functions.moments import hour_start, moment
 from footfall.functions.text import has_text, null_to_blank
@@ -54,10 +55,8 @@ def user_id_usage(raw: DataFrame) -> DataFrame:
 
 def device_consistency(raw: DataFrame) -> DataFrame:
     """Each visitor's first device, and how far it strays from one complete device on all rows."""
-    pairs = raw.groupBy(VISITOR, "browser", "os").agg(
-        F.min("time").alias("time"), F.count("*").alias("n_rows")
-    )
-    first = F.min(device_sighting())
+    pairs = tally(raw, "browser", "os")
+    first = F.min(device_sighting("first_time"))
     return pairs.groupBy(VISITOR).agg(
         first.browser.alias("browser"),
         first.os.alias("os"),

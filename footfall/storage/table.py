@@ -10,10 +10,16 @@ from pyspark.sql.types import StructType
 
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.skew import salt
 from footfall.storage import files
 
 _PART = "part"
 _KEY = "_key"
+_PIECE = "_piece"
+
+# A write gathers each partition into this many pieces, so that it makes neither a file per input
+# task nor one task per partition. Spark merges the small pieces and splits the large ones further.
+_PIECES_PER_PARTITION = 8
 
 _TIME_PARTITIONS = {
     "day": "string(date({0}))",
@@ -143,8 +149,8 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         filed = conform(rows, self.schema).withColumn(_PART, self._part())
         if self.partition:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            filed = filed.hint("rebalance", _PART)
+            pieces = filed.withColumn(_PIECE, salt(filed, _PIECES_PER_PARTITION))
+            filed = pieces.hint("rebalance", _PART, _PIECE).drop(_PIECE)
         return filed.write.format("parquet").partitionBy(_PART)
 
     def _write_empty(self, folder: str) -> None:

@@ -63,11 +63,11 @@ def test_holidays_agree_with_an_independent_calendar(spark):
 
 def test_calendar_attributes(spark):
     cases = [
-        (datetime(2020, 10, 22, 9), date(2020, 10, 22), "October", False, 2020, "2020Q4", "Thursday"),
-        (datetime(2021, 12, 31, 23), date(2021, 12, 31), "December", True, 2021, "2021Q4", "Friday"),
-        (None,) * 7,
+        (date(2020, 10, 22), "October", False, 2020, "2020Q4", "Thursday"),
+        (date(2021, 12, 31), "December", True, 2021, "2021Q4", "Friday"),
+        (None,) * 6,
     ]
-    assert evaluated(spark, "time timestamp_ntz", cases, *calendar_attributes().values()) == cases
+    assert evaluated(spark, "date date", cases, *calendar_attributes("date").values()) == cases
 
 
 def test_slices_ignore_the_hour_that_the_session_zone_skips(spark):
