@@ -1,4 +1,10 @@
-"""The chance that a session goes on from an event to a goal, as an absorbing Markov chain."""
+"""The chance that a session goes on from an event to a goal, as an absorbing Markov chain.
+
+Spark reduces the events to one probability per pair of names. Iterating those equations converges
+slowly wherever sessions circle for long, as a robot's do, and that takes frequent names. So the
+most frequent names form a *core* of bounded size whose equations are solved directly, and only the
+rare ones around it, of which there may be any number, are iterated as joins.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -10,75 +16,85 @@ from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize, snapshot
 from footfall.operators.numbering import number_rows
 
-# Up to this many event names, the chain is a matrix of at most 8 MB and is solved directly.
-MAX_DIRECT_NAMES = 1_000
+# The core's matrix takes at most 8 MB.
+CORE_SIZE = 1_000
 RELATIVE_TOLERANCE = 1e-7
 
+# What is known of a state: its chance of arriving, and its chance of not being followed to the end
+# yet, which is the most that the former can still gain.
+_CHANCES = ("reach", "undecided")
+
+
+def _expected_visits(inner_moves: DataFrame, n_core: int) -> np.ndarray:
+    """How often a session that starts in one core state passes each other before it leaves."""
+    entries = inner_moves.toArrow()
+    moves = np.zeros((n_core, n_core))
+    moves[entries["state"], entries["next_state"]] = entries["probability"]
 
-def _solve_directly(chain: DataFrame, n_states: int, goal: int) -> DataFrame:
-    entries = chain.toArrow()
-    matrix = np.zeros((n_states, n_states))
-    matrix[entries["state"], entries["next_state"]] = entries["probability"]
+    # Rounding must not turn "no path" into a tiny chance.
+    connected = np.eye(n_core) + moves > 0
+    for _ in range(n_core.bit_length()):
+        connected = connected.astype(float) @ connected > 0
+    return np.linalg.inv(np.eye(n_core) - moves).clip(min=0) * connected
+
+
+def _improve(known: DataFrame, outer_moves: DataFrame, visits: np.ndarray) -> DataFrame:
+    """Follow every move outside the core once more, and then all paths within it."""
+    successors = known.withColumnRenamed("state", "next_state")
+    gathered = snapshot(
+        lookup(outer_moves, successors, ["next_state"], "inner")
+        .groupBy("state")
+        .agg(*(F.sum(F.col("probability") * F.col(name)).alias(name) for name in _CHANCES))
+    )
 
-    # States without a path to the goal are left out, so that theirs is exactly zero.
-    connected = frontier = np.arange(n_states) == goal
-    while frontier.any():
-        frontier = matrix[:, frontier].any(axis=1) & ~connected
-        connected = connected | frontier
+    in_core = F.col("state") < len(visits)
+    exits = gathered.where(in_core).toArrow()
+    on_leaving = np.zeros((len(visits), len(_CHANCES)))
+    on_leaving[exits["state"]] = np.column_stack([exits[name] for name in _CHANCES])
+    on_leaving[0] = 1, 0
 
-    states = np.flatnonzero(connected)
-    equations = np.eye(len(states)) - matrix[np.ix_(states, states)]
-    reach = np.linalg.solve(equations, (states == goal).astype(float)).clip(0, 1)
-    return chain.sparkSession.createDataFrame(pa.table({"state": states, "reach": reach}))
+    core = pa.table([np.arange(len(visits)), *(visits @ on_leaving).T], ["state", *_CHANCES])
+    return gathered.where(~in_core).unionByName(known.sparkSession.createDataFrame(core))
 
 
-def _solve_by_iteration(chain: DataFrame, states: DataFrame, goal: int) -> DataFrame:
-    """Follow all sessions one more move at a time.
+def _solve(chain: DataFrame, states: DataFrame, n_core: int) -> DataFrame:
+    """``(state, reach)`` for a chain whose states below ``n_core`` are its core, 0 the goal."""
+    inner = F.greatest("state", "next_state") < n_core
+    visits = _expected_visits(chain.where(inner), n_core)
 
-    ``undecided`` is the chance of having neither ended nor arrived yet, which is the most that
-    ``reach`` can still gain. The loop ends when that is negligible wherever the goal is in reach.
-    """
-    at_goal = F.col("state") == goal
-    known = states.select(
-        "state", at_goal.cast("double").alias("reach"), (~at_goal).cast("double").alias("undecided")
+    known = states.select("state", F.lit(0.0).alias("reach"), F.lit(1.0).alias("undecided"))
+    progress = (
+        F.count_if(F.col("undecided") > 0),
+        F.count_if(F.expr(f"reach > 0 AND undecided > {RELATIVE_TOLERANCE} * reach")),
+        F.count_if(F.col("reach") > 0),
     )
-    arrived, n_connected = known.where(at_goal), 0
+    n_connected_before = 0
     while True:
-        onward = lookup(chain, known.withColumnRenamed("state", "next_state"), ["next_state"], "inner")
-        weighted = (F.sum(F.col("probability") * F.col(name)).alias(name) for name in known.columns[1:])
-        known = snapshot(onward.groupBy("state").agg(*weighted).unionByName(arrived))
-
-        unsettled = F.col("undecided") > RELATIVE_TOLERANCE * F.col("reach")
-        progress = known.where("reach > 0").agg(F.count("*"), F.count_if(unsettled))
-        [(n_now, n_unsettled)] = progress.collect()
-        if n_now == n_connected and not n_unsettled:
+        known = _improve(known, chain.where(~inner), visits)
+        n_undecided, n_imprecise, n_connected = known.agg(*progress).first()
+        if not n_undecided or (not n_imprecise and n_connected == n_connected_before):
             return known.drop("undecided")
-        n_connected = n_now
+        n_connected_before = n_connected
 
 
 def reach_probabilities(
-    raw: DataFrame, goal: str = BOOKING_STEPS[-1], max_direct_names: int = MAX_DIRECT_NAMES
+    raw: DataFrame, goal: str = BOOKING_STEPS[-1], core_size: int = CORE_SIZE
 ) -> DataFrame:
-    """``(event, nevents, reach)`` for every event name; ``reach`` is 0 without a path to ``goal``.
-
-    The events are reduced to one probability per pair of names. How those equations are solved
-    depends on the number of names, which is checked first.
-    """
-    counted = materialize(move_counts(raw))
-    names = number_rows(counted.select("event", "nevents").distinct(), ["event"], "state", start=0)
+    """``(event, nevents, reach)`` for every event name; ``reach`` is 0 with no path to ``goal``."""
     is_goal = F.col("event") == goal
-    [(n_states, goal_state)] = names.agg(F.count("*"), F.max(F.when(is_goal, F.col("state")))).collect()
-    if goal_state is None:
+    counted = materialize(move_counts(raw))
+    by_importance = [~is_goal, F.desc("nevents"), "event"]
+    names = number_rows(counted.select("event", "nevents").distinct(), by_importance, "state", 0)
+
+    n_names, has_goal = names.agg(F.count("*"), F.bool_or(is_goal)).first()
+    if not has_goal:
         return names.select("event", "nevents", F.lit(0.0).alias("reach"))
 
     states = names.select("event", "state")
     chain = lookup(counted.where(~is_goal), states, ["event"])
     chain = lookup(chain, states.toDF("next_event", "next_state"), ["next_event"], "inner")
-    chain = chain.select("state", "next_state", "probability")
-    if n_states <= max_direct_names:
-        solved = _solve_directly(chain, n_states, goal_state)
-    else:
-        solved = _solve_by_iteration(snapshot(chain), states, goal_state)
-
-    reach = F.when(is_goal, 1.0).otherwise(F.zeroifnull("reach"))
-    return names.join(solved, "state", "left").select("event", "nevents", reach.alias("reach"))
+    chain = materialize(chain.select("state", "next_state", "probability"))
+
+    solved = names.join(_solve(chain, states, min(n_names, core_size)), "state", "left")
+    reach = F.when(is_goal, 1.0).otherwise(F.least(F.zeroifnull("reach"), F.lit(1.0)))
+    return solved.select("event", "nevents", reach.alias("reach"))

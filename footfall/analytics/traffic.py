@@ -26,7 +26,7 @@ def by_geography(star: Star, countries: DataFrame) -> DataFrame:
     audiences = star.facts.groupBy("location_key", VISITOR, "ha_user_key").count()
     placed = with_geography(with_fact_country(audiences, star), countries)
     totals = placed.rollup("continent", "country").agg(
-        F.get(F.lit(["country", "continent", "total"]), F.bit_count(F.grouping_id())).alias("level"),
+        F.get(F.lit(GEOGRAPHY_LEVELS), F.bit_count(F.grouping_id())).alias("level"),
         F.struct(*(_or_all(name).alias(name) for name in ("continent", "country"))).alias("place"),
         F.sum("count").alias("nevents"),
         F.count_distinct(VISITOR).alias("n_visitors"),
@@ -34,7 +34,8 @@ def by_geography(star: Star, countries: DataFrame) -> DataFrame:
     )
     siblings = Window.partitionBy("level", F.when(F.col("level") == "country", F.col("continent")))
     share = F.col("nevents") / F.sum("nevents").over(siblings)
-    return totals.select("level", "place.*", "nevents", "n_visitors", "n_users", share.alias("share"))
+    named = totals.select("level", "place.*", "nevents", "n_visitors", "n_users")
+    return named.withColumn("share", share)
 
 
 def by_quarter_device_and_user(star: Star) -> DataFrame:
@@ -100,7 +101,8 @@ def monthly_growth(star: Star) -> DataFrame:
 
     months = F.sequence(F.min(month), F.lit(last_month).cast("date"), F.expr("INTERVAL 1 MONTH"))
     grid = daily.groupBy("country").agg(F.explode(months).alias("month_start"))
-    counted = daily.groupBy("country", month.alias("month_start")).agg(F.sum("nevents").alias("nevents"))
+    by_month = daily.groupBy("country", month.alias("month_start"))
+    counted = by_month.agg(F.sum("nevents").alias("nevents"))
 
     history = Window.partitionBy("country").orderBy("month_start")
     previous = F.lag("nevents").over(history)

@@ -23,6 +23,8 @@ from footfall.streaming.loading import DeduplicateFeed, IngestResponses, LoadSta
 from footfall.streaming.slices import CountCountrySlices, WatchLateSlices
 from footfall.streaming.visitors import ReportUserTypes, TrackIdentities, TrackSessions
 
+Command = Callable[[SparkSession, Namespace], None]
+
 # Each streaming job with the schema of its inbox and the option that it takes, if any.
 _STREAMS = {
     "ingest": (IngestResponses, schemas.RESPONSES, "grain"),
@@ -100,7 +102,8 @@ def _truncate(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the whole raw stage into the preprocess stage."""
     store, countries = StageStore(spark, args.stages), _countries(spark, args)
-    summary = cleaning.clean_stage(store.raw.read(), countries, store.preprocess, strict=args.strict)
+    raw = store.raw.read()
+    summary = cleaning.clean_stage(raw, countries, store.preprocess, strict=args.strict)
     print(f"{summary.n_conflict} rows were in conflict and {summary.n_deleted} were deleted")
 
 
@@ -177,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(job: Callable[[SparkSession, Namespace], None], *shared: str) -> argparse.ArgumentParser:
+    def add(job: Command, *shared: str) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
         command.set_defaults(run=job)
         for name in shared:
@@ -237,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments and refused data end it with a message and a non-zero status."""
+    """Run one command. Bad arguments and refused data end it with a message and status 1."""
     args = build_parser().parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)

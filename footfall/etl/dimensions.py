@@ -62,7 +62,11 @@ def build_dimension(
 
 def within_times_of(events: DataFrame, times: DataFrame) -> DataFrame:
     """The members of the date dimension, which is as long as the history, that events can match."""
-    return times.where(F.col("time").between(*map(moment, extent(events, "time"))))
+    first, last = map(moment, extent(events, "time"))
+    if "date" in times.columns:
+        # Spark skips Parquet row groups by a date, but not by a time without a zone.
+        times = times.where(F.col("date").between(first.cast("date"), last.cast("date")))
+    return times.where(F.col("time").between(first, last))
 
 
 def _key_index(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -91,19 +95,11 @@ def look_up_keys(cleaned: DataFrame, stored: Mapping[Dimension, DataFrame]) -> D
     return keyed.select(*EVENT_KEY, *SURROGATE_KEYS, sum(missing).alias("n_missing"))
 
 
-def _last_key_used(warehouse: Warehouse, dimension: Dimension) -> int:
-    """The largest id or fact key, so that no new member adopts the facts of a lost one."""
-    _, last_id = extent(warehouse.dimension(dimension).read(), "id")
-    facts = warehouse.facts.read()
-    if last_id is not None:
-        # Parquet statistics answer this filter, so a sound fact table is not read at all.
-        facts = facts.where(F.col(dimension.fact_key) > last_id)
-    _, last_orphan = extent(facts, dimension.fact_key)
-    return next(key for key in (last_orphan, last_id, 0) if key is not None)
-
-
 def extend_dimension(
-    events: DataFrame, dimension: Dimension, warehouse: Warehouse, countries: DataFrame | None = None
+    events: DataFrame,
+    dimension: Dimension,
+    warehouse: Warehouse,
+    countries: DataFrame | None = None,
 ) -> DataFrame:
     """Append the members that cleaned events name and the warehouse lacks.
 
@@ -117,7 +113,7 @@ def extend_dimension(
     stored = within_times_of(named, table.read()) if dimension == TIMES else table.read()
     known = materialize(_key_index(lookup(stored, named.select(key), key, "left_semi"), dimension))
 
-    first_id = _last_key_used(warehouse, dimension) + 1
+    first_id = warehouse.last_key_used(dimension) + 1
     unseen = number_rows(named.join(known, key, "left_anti"), ["first_seen", *key], start=first_id)
     additions = describe_members(unseen, dimension, countries)
     index = known.withColumn("is_new", F.lit(False)).unionByName(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.envelopes import flatten_envelope, is_json_object, parse_envelope_list
 from footfall.functions.moments import WHOLE_SECONDS
-from footfall.functions.periods import Period, batch_id, period_bounds
+from footfall.functions.periods import ALL_TIME, Period, batch_id, period_bounds
 from footfall.operators.lineage import materialize, with_column_once
 from footfall.schemas import BATCH_KEY, FETCH_PROBLEMS, VISITOR
 from footfall.storage.stages import StageStore
@@ -69,7 +69,9 @@ def record_problems(fetches: DataFrame, store: StageStore) -> None:
     store.fetch_problems.append_missing(problem_fetches(fetches), ["fetched_at", "fetch_id"])
 
 
-def extract_batches(responses: DataFrame, store: StageStore, period: Period = Period()) -> DataFrame:
+def extract_batches(
+    responses: DataFrame, store: StageStore, period: Period = ALL_TIME
+) -> DataFrame:
     """Stage the responses whose range lies within ``period``, and return the problem fetches."""
     within = period.holds(F.col("start_time")) & period.holds(F.col("end_time"))
     fetches = materialize(parse_responses(responses).where(F.coalesce(within, F.lit(True))))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.etl import cleaning, report, slices, star
-from footfall.functions.periods import Period
+from footfall.functions.periods import ALL_TIME, Period
 from footfall.storage import files
 from footfall.storage.stages import STAGES, StageStore
 from footfall.storage.warehouse import Warehouse
@@ -39,7 +39,7 @@ class Refresh:
     root: str
     source: DataFrame
     countries: DataFrame
-    period: Period = Period()
+    period: Period = ALL_TIME
     grain: str = "day"
 
     @property

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.etl.extract import as_staged
 from footfall.functions.moments import minutes, moment
 from footfall.functions.periods import (
+    ALL_TIME,
     SLICE_MINUTES,
     Period,
     batch_id,
@@ -28,7 +29,7 @@ def _whole_days(events: DataFrame) -> tuple[datetime | None, datetime | None]:
     return datetime.combine(first, datetime.min.time()), datetime.combine(last, datetime.max.time())
 
 
-def slice_events(events: DataFrame, period: Period = Period()) -> DataFrame:
+def slice_events(events: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The raw-stage rows that polling every slice which overlaps ``period`` would give.
 
     A fetch includes both its ends, so an event on a boundary is in two batches. Without a start,
@@ -49,7 +50,7 @@ def slice_events(events: DataFrame, period: Period = Period()) -> DataFrame:
     return as_staged(batches.select(BATCHED_EVENTS.names))
 
 
-def backfill(events: DataFrame, store: StageStore, period: Period = Period()) -> None:
+def backfill(events: DataFrame, store: StageStore, period: Period = ALL_TIME) -> None:
     """Empty the raw stage and fill it again from the landing table."""
     store.replace_raw(slice_events(events, period))
 

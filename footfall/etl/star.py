@@ -79,7 +79,8 @@ def load_star(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse) ->
 
 def _not_loaded(events: DataFrame, star: Star) -> DataFrame:
     """The events that no stored fact stands for, under any id of their time."""
-    times = materialize(within_times_of(events, star.members(TIMES)))
+    times = within_times_of(events, star.dimensions[TIMES])
+    times = times.select(F.col("id").alias(TIMES.fact_key), "time")
     first_key, last_key = extent(times, TIMES.fact_key)
     if first_key is None:
         return events

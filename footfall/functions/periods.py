@@ -57,6 +57,9 @@ class Period:
         return time.between(moment(self.start), moment(self.end))
 
 
+ALL_TIME = Period()
+
+
 def period_bounds(timeperiod: Column, spelling: str) -> Column:
     """For a ``select``: ``n_bounds``, and ``start_time`` and ``end_time``, null if unreadable."""
     pieces = F.split(timeperiod, SEPARATOR)

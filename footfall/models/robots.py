@@ -5,6 +5,8 @@ active around the clock, going faster than hands can, keeping a steady beat, and
 than one thing. Any one of the first three can convict alone; monotony only adds to the others.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,38 +19,62 @@ from footfall.schemas import VISITOR
 
 ROBOT_SCORE = 0.5
 
-# For each sign: the value that is still human, the value that is surely not, its weight, and the
-# number of events at which half of that weight is earned.
-SIGNS = {
-    "hours_per_active_day": (8.0, 18.0, 1.0, 20),
-    "peak_slice_events": (60.0, 300.0, 1.0, 0),
-    "gap_variation": (0.4, 0.1, 1.0, 20),
-    "event_entropy": (2.0, 0.5, 0.45, 100),
-}
 
+@dataclass(frozen=True)
+class Sign:
+    """A measure that counts for nothing up to ``human`` and in full from ``automated`` on.
 
-def _measurements(raw: DataFrame) -> DataFrame:
-    events = materialize(moves(raw).drop("next_event"))
-    gap, n = F.col("gap_seconds").cast("double"), F.col("count")
+    Short visits look odd by chance, so the sign has half its ``weight`` when the ``evidence``
+    column reaches ``half_at``, and more of it beyond.
+    """
+
+    measure: str
+    human: float
+    automated: float
+    evidence: str = "nevents"
+    half_at: int = 0
+    weight: float = 1.0
+
+    def suspicion(self) -> Column:
+        """From 0 to 1; 0 where the measure is null."""
+        excess = (F.col(self.measure) - self.human) / (self.automated - self.human)
+        strength = F.least(F.greatest(excess, F.lit(0.0)), F.lit(1.0))
+        return self.weight * strength * F.col(self.evidence) / (F.col(self.evidence) + self.half_at)
+
+
+SIGNS = (
+    Sign("hours_per_active_day", human=8, automated=18, evidence="n_active_hours", half_at=24),
+    Sign("peak_slice_events", human=60, automated=300),
+    Sign("gap_variation", human=0.4, automated=0.1, evidence="n_gaps", half_at=20),
+    Sign("event_entropy", human=2.0, automated=0.5, half_at=100, weight=0.45),
+)
 
-    pace = events.groupBy(VISITOR).agg(
+
+def _pace(events: DataFrame) -> DataFrame:
+    gap = F.col("gap_seconds").cast("double")
+    return events.groupBy(VISITOR).agg(
         F.count("*").alias("nevents"),
         F.count(gap).alias("n_gaps"),
         F.try_divide(F.stddev_samp(gap), F.avg(gap)).alias("gap_variation"),
     )
-    hours = (
-        events.groupBy(VISITOR, slice_start(F.col("time")).alias("slice"))
-        .count()
-        .groupBy(VISITOR, hour_start(F.col("slice")).alias("hour"))
-        .agg(F.max(n).alias("peak"))
-    )
-    presence = hours.groupBy(VISITOR).agg(
+
+
+def _presence(events: DataFrame) -> DataFrame:
+    slices = events.groupBy(VISITOR, slice_start(F.col("time")).alias("slice")).count()
+    by_hour = slices.groupBy(VISITOR, hour_start(F.col("slice")).alias("hour"))
+    hours = by_hour.agg(F.max("count").alias("peak"))
+    return hours.groupBy(VISITOR).agg(
+        F.count("*").alias("n_active_hours"),
         (F.count("*") / F.count_distinct(F.col("hour").cast("date"))).alias("hours_per_active_day"),
         F.max("peak").alias("peak_slice_events"),
     )
+
+
+def _variety(events: DataFrame) -> DataFrame:
+    n = F.col("count")
     entropy = F.greatest(F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n), F.lit(0.0))
-    mix = events.groupBy(VISITOR, "event").count().groupBy(VISITOR)
-    return pace.join(presence, VISITOR).join(mix.agg(entropy.alias("event_entropy")), VISITOR)
+    names = events.groupBy(VISITOR, "event").count()
+    return names.groupBy(VISITOR).agg(entropy.alias("event_entropy"))
 
 
 def robot_scores(raw: DataFrame) -> DataFrame:
@@ -57,15 +83,19 @@ def robot_scores(raw: DataFrame) -> DataFrame:
     ``gap_variation`` is the spread of its pauses within sessions relative to their mean, and
     ``event_entropy`` the variety of its event names in bits.
     """
-    innocence = F.lit(1.0)
-    for name, (human, automated, weight, half_evidence) in SIGNS.items():
-        excess = (F.col(name) - human) / (automated - human)
-        strength = F.least(F.greatest(excess, F.lit(0.0)), F.lit(1.0))
-        evidence = F.col("n_gaps" if name == "gap_variation" else "nevents")
-        innocence *= 1 - weight * strength * evidence / (evidence + half_evidence)
+    events = materialize(moves(raw).drop("next_event"))
+    measured = _pace(events).join(_presence(events), VISITOR).join(_variety(events), VISITOR)
 
-    scored = _measurements(raw).select(VISITOR, "nevents", *SIGNS, (1 - innocence).alias("robot_score"))
-    return scored.withColumn("is_robot", F.col("robot_score") >= ROBOT_SCORE)
+    innocence = F.lit(1.0)
+    for sign in SIGNS:
+        innocence *= 1 - sign.suspicion()
+    return measured.select(
+        VISITOR,
+        "nevents",
+        *(sign.measure for sign in SIGNS),
+        (1 - innocence).alias("robot_score"),
+        (1 - innocence >= ROBOT_SCORE).alias("is_robot"),
+    )
 
 
 def without_robots(rows: DataFrame, scores: DataFrame) -> DataFrame:

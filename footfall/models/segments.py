@@ -45,7 +45,8 @@ def _assign(vectors: DataFrame, n_segments: int) -> DataFrame:
     """Each visitor's ``segment``, numbered by size, largest first."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, initSteps=n_segments, tol=1e-3, maxIter=50, seed=seed).fit(vectors)
+        learner = KMeans(k=n_segments, initSteps=n_segments, tol=1e-3, maxIter=50, seed=seed)
+        return learner.fit(vectors)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost

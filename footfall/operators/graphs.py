@@ -26,7 +26,8 @@ def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in some columns with their leaders, where they have one."""
     followed = rows
     for column in columns:
-        followed = lookup(followed, leaders.select("node", "leader").toDF(column, "_to"), [column], like=rows)
+        moves = leaders.select("node", "leader").toDF(column, "_to")
+        followed = lookup(followed, moves, [column], like=rows)
         followed = followed.withColumn(column, F.coalesce("_to", column)).drop("_to")
     return followed
 
@@ -67,8 +68,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _first_jumps(arcs: DataFrame) -> DataFrame:
     """Every arc as a jump of length one, with the way ``onward`` if its target has only one."""
     corridors = (
-        arcs.groupBy(F.col("node").alias("neighbour"))
-        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("x"), F.max("neighbour").alias("y"))
+        arcs.groupBy("node")
+        .agg(F.count("*"), F.min("neighbour"), F.max("neighbour"))
+        .toDF("neighbour", "degree", "x", "y")
         .where("degree = 2")
         .selectExpr("neighbour", "stack(2, x, y, y, x) AS (node, onward)")
     )

@@ -40,7 +40,7 @@ class Timeline:
         if not hot:
             return cls(hot)
         n_chunks = sum(hot.pieces.values())
-        shares = F.from_json(F.lit(str([i / n_chunks for i in range(1, n_chunks)])), "array<double>")
+        shares = [chunk / n_chunks for chunk in range(1, n_chunks)]
         quantiles = F.percentile_approx(_seconds(), shares, accuracy=10 * n_chunks)
         [(cuts,)] = sample_rows(events).where(hot.holds_row()).agg(quantiles).collect()
         return cls(hot, tuple(sorted(set(cuts or ()))))
@@ -65,7 +65,8 @@ class Timeline:
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the largest ``value`` of the key's rows at or before this row's time."""
         carried = F.max(F.max(value)).over(self._earlier_chunks())
-        return self._stitch(rows, name, F.max(value).over(self._within_chunk()), carried, F.greatest)
+        local = F.max(value).over(self._within_chunk())
+        return self._stitch(rows, name, local, carried, F.greatest)
 
     def _within_chunk(self, ties: Sequence[Column | str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.hot.columns, _CHUNK).orderBy("time", *ties)

@@ -6,6 +6,8 @@ known AS (
 )
 SELECT
     event, time, e.unique_visitor_id, coalesce(own, carried) AS user_id,
-    CASE WHEN own IS NOT NULL THEN 'own' WHEN carried IS NOT NULL THEN 'carried' ELSE 'none' END AS source,
+    CASE WHEN own IS NOT NULL THEN 'own' WHEN carried IS NOT NULL THEN 'carried' ELSE 'none' END
+        AS source,
     known_at
-FROM events e ASOF LEFT JOIN known k ON k.unique_visitor_id = e.unique_visitor_id AND time >= known_at
+FROM events e ASOF LEFT JOIN known k
+    ON k.unique_visitor_id = e.unique_visitor_id AND time >= known_at

@@ -1,6 +1,7 @@
 WITH clean AS ({clean_events}),
 acts AS (
-    SELECT user_type || if(user_type = 'Authenticated', ha_user_id, unique_visitor_id) AS person, event, time
+    SELECT user_type || if(user_type = 'Authenticated', ha_user_id, unique_visitor_id) AS person,
+        event, time
     FROM ({typed_users of clean})
 ),
 s1 AS (SELECT person, min(time) AS reached FROM acts WHERE event = 'search' GROUP BY person),

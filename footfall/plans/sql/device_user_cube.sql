@@ -10,7 +10,8 @@ WITH labelled AS (
     LEFT JOIN ({typed_users of wh_users}) users ON users.id = ha_user_key
 )
 SELECT
-    coalesce(q, 'ALL') AS quarter, coalesce(d, 'ALL') AS device_type, coalesce(u, 'ALL') AS user_type,
+    coalesce(q, 'ALL') AS quarter, coalesce(d, 'ALL') AS device_type,
+    coalesce(u, 'ALL') AS user_type,
     count(*) AS nevents, count(DISTINCT unique_visitor_id) AS n_visitors
 FROM labelled
 GROUP BY CUBE (q, d, u)

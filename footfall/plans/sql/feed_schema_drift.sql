@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT line_id, received_at, if(json_valid(payload), payload, 'null')::JSON AS doc FROM event_feed
+    SELECT line_id, received_at, if(json_valid(payload), payload, 'null')::JSON AS doc
+    FROM event_feed
 ),
 objects AS (
     SELECT line_id, received_at, 'top' AS level, doc FROM documents

@@ -7,7 +7,8 @@ FROM (
     SELECT
         *,
         (SELECT min(id) FROM wh_times t WHERE t.time = c.time) AS event_date_key,
-        (SELECT min(id) FROM wh_users u WHERE u.ha_user_id = nullif(c.ha_user_id, '')) AS ha_user_key,
+        (SELECT min(id) FROM wh_users u WHERE u.ha_user_id = nullif(c.ha_user_id, ''))
+            AS ha_user_key,
         (SELECT min(id) FROM wh_locations l WHERE l.country = c.country) AS location_key,
         (
             SELECT min(id) FROM wh_devices d

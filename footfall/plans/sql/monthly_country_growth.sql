@@ -1,4 +1,6 @@
-WITH facts AS (SELECT country, event, date_trunc('month', date)::DATE AS month_start FROM ({timed_facts})),
+WITH facts AS (
+    SELECT country, event, date_trunc('month', date)::DATE AS month_start FROM ({timed_facts})
+),
 grid AS (
     SELECT country, unnest(
         generate_series(min(month_start), (SELECT max(month_start) FROM facts), INTERVAL 1 MONTH)

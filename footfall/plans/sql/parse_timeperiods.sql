@@ -2,7 +2,8 @@ WITH cut AS (
     SELECT request_id, timeperiod, list_transform(
         string_split(timeperiod, '::'),
         lambda piece: if(
-            regexp_full_match(piece, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:[0-5]?\d') AND piece NOT LIKE '0000%',
+            regexp_full_match(piece, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:[0-5]?\d')
+                AND piece NOT LIKE '0000%',
             try_strptime(piece, '%Y-%m-%d %H:%M:%S'),
             NULL
         )

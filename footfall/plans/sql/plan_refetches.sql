@@ -17,7 +17,8 @@ gaps AS (
 )
 SELECT
     *,
-    strftime(gap_start, '%Y-%m-%d %H:%M:%S::') || strftime(gap_end, '%Y-%m-%d %H:%M:%S') AS timeperiod,
+    strftime(gap_start, '%Y-%m-%d %H:%M:%S::') || strftime(gap_end, '%Y-%m-%d %H:%M:%S')
+        AS timeperiod,
     (
         SELECT count(*) FROM ranges r
         WHERE r.endpoint_id = g.endpoint_id AND start_time < gap_end AND end_time > gap_start

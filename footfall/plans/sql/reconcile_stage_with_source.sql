@@ -5,7 +5,8 @@ SELECT
         WHEN count(e.event) = 0 THEN 'extra'
         WHEN bool_or(
             s.ha_user_id != coalesce(e.ha_user_id, '') OR s.browser != coalesce(e.browser, '')
-            OR s.os != coalesce(e.os, '') OR coalesce(s.country_code, '') != coalesce(e.country_code, '')
+            OR s.os != coalesce(e.os, '')
+            OR coalesce(s.country_code, '') != coalesce(e.country_code, '')
         ) THEN 'different'
     END AS finding,
     count(s.event) AS n_staged

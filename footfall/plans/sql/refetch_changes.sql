@@ -6,7 +6,8 @@ WITH refetched AS (
     FROM ({fetches}) WHERE is_good GROUP BY ALL HAVING n_fetches > 1
 ),
 contents AS (
-    SELECT fetch_id, list(DISTINCT to_json([event, time::VARCHAR, unique_visitor_id])::VARCHAR) AS events
+    SELECT fetch_id,
+        list(DISTINCT to_json([event, time::VARCHAR, unique_visitor_id])::VARCHAR) AS events
     FROM ({fetched_events}) GROUP BY fetch_id
 ),
 compared AS (

@@ -1,5 +1,7 @@
 WITH facts AS ({timed_facts}),
-days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM facts)
+days AS (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM facts
+)
 SELECT
     d.date,
     count(DISTINCT unique_visitor_id) FILTER (f.date = d.date) AS visitors_1d,

@@ -1,5 +1,7 @@
 -- Every line of the feed with its event columns and the reason why it is invalid, if it is.
-WITH documents AS (SELECT *, if(json_valid(payload), payload, 'null')::JSON AS envelope FROM event_feed),
+WITH documents AS (
+    SELECT *, if(json_valid(payload), payload, 'null')::JSON AS envelope FROM event_feed
+),
 typed AS (SELECT *, json_type(envelope) = 'OBJECT' AS is_object FROM documents)
 SELECT
     *,

@@ -6,5 +6,6 @@ SELECT
     if(json_valid(body), body, 'null')::JSON AS document,
     coalesce(status = 200, false) AND json_type(document) = 'OBJECT' AS is_good
 FROM api_responses
-WHERE regexp_full_match(timeperiod, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d::\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+WHERE regexp_full_match(timeperiod,
+    '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d::\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
     AND start_time IS NOT NULL AND end_time IS NOT NULL

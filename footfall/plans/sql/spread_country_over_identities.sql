@@ -1,7 +1,9 @@
 WITH RECURSIVE pairs AS ({visitor_hops}),
 visitors AS (
-    SELECT unique_visitor_id, first(country ORDER BY time, country) FILTER (country IS NOT NULL) AS own
-    FROM raw_stage LEFT JOIN ({spellings}) ON spelling = lower(country_code) GROUP BY unique_visitor_id
+    SELECT unique_visitor_id,
+        first(country ORDER BY time, country) FILTER (country IS NOT NULL) AS own
+    FROM raw_stage LEFT JOIN ({spellings}) ON spelling = lower(country_code)
+    GROUP BY unique_visitor_id
 ),
 spread(unique_visitor_id, country, hops) USING KEY (unique_visitor_id) AS (
     SELECT unique_visitor_id, own, 0 FROM visitors WHERE own IS NOT NULL

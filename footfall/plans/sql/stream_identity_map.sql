@@ -3,4 +3,5 @@ SELECT
     browser, os, last_seen
 FROM ({visitor_identity_map})
 JOIN ({visitor_devices}) USING (unique_visitor_id)
-JOIN (SELECT unique_visitor_id, max(time) AS last_seen FROM raw_stage GROUP BY ALL) USING (unique_visitor_id)
+JOIN (SELECT unique_visitor_id, max(time) AS last_seen FROM raw_stage GROUP BY ALL)
+    USING (unique_visitor_id)

@@ -1,6 +1,7 @@
 SELECT
     slice_start,
-    strftime(slice_start, '%Y-%m-%d %H:%M:%S::') || strftime(slice_end, '%Y-%m-%d %H:%M:%S') AS timeperiod,
+    strftime(slice_start, '%Y-%m-%d %H:%M:%S::') || strftime(slice_end, '%Y-%m-%d %H:%M:%S')
+        AS timeperiod,
     count(*) AS n_lines, count(*) FILTER (received_at > slice_end) AS n_late,
     max(received_at) AS refetch_after
 FROM (

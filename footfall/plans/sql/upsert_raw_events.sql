@@ -6,7 +6,8 @@ WITH offered AS (
         PARTITION BY event, time, unique_visitor_id ORDER BY received_at DESC, line_id DESC
     ) = 1
 )
-SELECT *, 'inserted' AS outcome FROM offered ANTI JOIN raw_events USING (event, time, unique_visitor_id)
+SELECT *, 'inserted' AS outcome
+FROM offered ANTI JOIN raw_events USING (event, time, unique_visitor_id)
 UNION ALL
 SELECT *, 'updated' FROM (FROM offered EXCEPT FROM raw_events)
 SEMI JOIN raw_events USING (event, time, unique_visitor_id)

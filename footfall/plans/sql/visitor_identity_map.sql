@@ -8,7 +8,8 @@ ends AS (
 )
 SELECT
     unique_visitor_id, first_user_id, latest_user_id,
-    last(coalesce(user_id, first_user_id) ORDER BY time, coalesce(user_id, first_user_id)) AS kept_user_id,
+    last(coalesce(user_id, first_user_id) ORDER BY time, coalesce(user_id, first_user_id))
+        AS kept_user_id,
     count(DISTINCT user_id) AS n_user_ids
 FROM marked LEFT JOIN ends USING (unique_visitor_id)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT
-    unique_visitor_id, count(*) AS nevents, count(DISTINCT date_trunc('hour', time)) AS n_active_hours,
+    unique_visitor_id, count(*) AS nevents,
+    count(DISTINCT date_trunc('hour', time)) AS n_active_hours,
     max(ahead) AS peak_events, first(time ORDER BY ahead DESC, time) AS peak_start
 FROM (
     SELECT *, count(*) OVER (

@@ -75,14 +75,12 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
 def refetch_differences(responses: DataFrame) -> DataFrame:
     """For each range with several good fetches, the events added and removed from first to last."""
     fetched_range = ["endpoint_id", "timeperiod", "n_fetches"]
+    first_and_last = F.array(F.min_by("events", fetch_order()), F.max_by("events", fetch_order()))
     refetched = (
         parse_responses(responses)
         .where("failure IS NULL")
         .groupBy("endpoint_id", "timeperiod")
-        .agg(
-            F.count("*").alias("n_fetches"),
-            F.array(F.min_by("events", fetch_order()), F.max_by("events", fetch_order())).alias("ends"),
-        )
+        .agg(F.count("*").alias("n_fetches"), first_and_last.alias("ends"))
         .where("n_fetches > 1")
     )
     is_event = F.isnotnull("event")

@@ -45,7 +45,8 @@ def country_code_usage(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
 def user_id_usage(raw: DataFrame) -> DataFrame:
     """Every spelling of an account id, with its digits and how many spellings share them."""
-    counted = raw.groupBy(F.col("ha_user_id").alias("raw_user_id")).agg(F.count("*").alias("n_rows"))
+    by_spelling = raw.groupBy(F.col("ha_user_id").alias("raw_user_id"))
+    counted = by_spelling.agg(F.count("*").alias("n_rows"))
     spellings = materialize(counted.withColumn("user_id", user_id("raw_user_id")))
     per_user = materialize(spellings.groupBy("user_id").agg(F.count("*").alias("n_spellings")))
     return lookup(spellings, per_user, ["user_id"]).select(
@@ -116,9 +117,9 @@ def reconcile(raw: DataFrame, source: DataFrame) -> DataFrame:
     for table in (raw, source):
         shared_time &= F.col("time").between(*map(moment, extent(table, "time")))
 
-    details = F.struct(*(null_to_blank(name).alias(name) for name in EVENT_DETAILS))
+    details = F.struct(*map(null_to_blank, EVENT_DETAILS)).alias("details")
     staged, landed = (
-        table.where(shared_time).select(*EVENT_KEY, details.alias("details"), F.lit(flag).alias("staged"))
+        table.where(shared_time).select(*EVENT_KEY, details, F.lit(flag).alias("staged"))
         for table, flag in ((raw, True), (source, False))
     )
     finding = (

@@ -65,6 +65,7 @@ _FETCH = schema_of(
 )
 RESPONSES = schema_of(_FETCH, body=TEXT)
 FETCH_PROBLEMS = schema_of(_FETCH, failure=TEXT, n_skipped=INTEGER)
+FETCH_LEDGER = schema_of(endpoint_id=LONG, batch_id=TEXT, fetched_at=MOMENT, fetch_id=LONG)
 
 COUNTRIES = schema_of(
     alpha_2=TEXT,
@@ -121,6 +122,11 @@ class Dimension:
     schema: StructType
     optional: bool = False
 
+    @property
+    def key_schema(self) -> StructType:
+        """The id and the natural key, from which all other columns can be derived."""
+        return StructType([self.schema[name] for name in ("id", *self.natural_key)])
+
 
 DEVICES = Dimension(
     "device_details",

@@ -1,7 +1,6 @@
 """A dataset: one folder that holds each input as ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.schemas import DEVICES, LOCATIONS, TIMES, USERS, Dimension
@@ -24,10 +23,7 @@ TABLE_SCHEMAS = {
     "api_requests": schemas.REQUESTS,
     "countries": schemas.COUNTRIES,
     "wh_facts": schemas.FACTS,
-    **{
-        EXPORTED_NAMES[each.table]: StructType([each.schema[name] for name in ("id", *each.natural_key)])
-        for each in schemas.DIMENSIONS
-    },
+    **{EXPORTED_NAMES[dimension.table]: dimension.key_schema for dimension in schemas.DIMENSIONS},
 }
 _JSON_TABLES = ("event_feed", "api_responses")
 

@@ -89,7 +89,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not read from it."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching their columns by name."""
@@ -102,7 +102,7 @@ class Table:
         changes nothing. It leaves a partition alone that gets no rows; those are emptied after it.
         """
         before = set(self.read(parts).inputFiles())
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         outdated = before.intersection(self.read(parts).inputFiles())
         names = {unquote(file).split("/")[-2] for file in outdated}
         for folder in self.parts().values() if outdated else ():

@@ -11,6 +11,7 @@ from footfall import schemas
 from footfall.errors import IncompleteLoadError
 from footfall.operators.concurrency import for_each
 from footfall.operators.joins import lookup
+from footfall.operators.spines import extent
 from footfall.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from footfall.storage import files
 from footfall.storage.table import Table
@@ -96,6 +97,24 @@ class Warehouse:
         """Record that the five tables belong together."""
         self._set_state(_READY)
 
+    def last_key_used(self, dimension: Dimension) -> int:
+        """The largest id or fact key, so that no new member adopts the facts of a lost one.
+
+        The previous answer is kept as a hint. Parquet statistics rule out all data below it, so an
+        increment reads only what was added since, not the whole history.
+        """
+        ids = self.dimension(dimension).read().select("id")
+        keys = ids.union(self.facts.read().select(dimension.fact_key))
+
+        note = f"{self.root}/_last_keys/{dimension.table}"
+        hint, last = files.read_note(self.spark, note), None
+        if hint.isdigit():
+            _, last = extent(keys.where(F.col("id") >= int(hint)), "id")
+        if last is None:
+            _, last = extent(keys, "id")
+        files.write_note(self.spark, note, str(last or 0))
+        return last or 0
+
     def create_views(self) -> None:
         """Make the five tables available to ``spark.sql`` under their names."""
         for name, table in self.tables().items():

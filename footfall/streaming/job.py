@@ -33,7 +33,7 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, stream: DataFrame, *, drain: bool = False) -> StreamingQuery:
-        """Go on from the checkpoint: every five minutes, or with ``drain`` until no input is left."""
+        """Go on from the checkpoint: every five minutes, or with ``drain`` while input lasts."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")

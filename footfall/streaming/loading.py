@@ -10,14 +10,12 @@ from footfall.etl.countries import country_spellings, with_country
 from footfall.functions.devices import has_device
 from footfall.functions.users import user_id
 from footfall.operators.lineage import materialize
-from footfall.schemas import BATCH_KEY, CLEAN_EVENTS, EVENTS, LONG, MOMENT, REJECTED_LINES, TEXT, schema_of
+from footfall.schemas import BATCH_KEY, CLEAN_EVENTS, EVENTS, FETCH_LEDGER, REJECTED_LINES
 from footfall.storage.stages import StageStore
 from footfall.storage.table import Table, by_time
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.job import StreamJob
 
-_FETCH_LEDGER = schema_of(endpoint_id=LONG, batch_id=TEXT, fetched_at=MOMENT, fetch_id=LONG)
-
 
 @dataclass(frozen=True)
 class IngestResponses(StreamJob):
@@ -41,7 +39,7 @@ class IngestResponses(StreamJob):
         fetches = materialize(increment)
         offered = materialize(extract.latest_fetches(fetches))
 
-        ledger = Table(self.spark, f"{self.root}/fetches", _FETCH_LEDGER, self.store.raw.partition)
+        ledger = Table(self.spark, f"{self.root}/fetches", FETCH_LEDGER, self.store.raw.partition)
         ledger.append(offered)
         latest = (
             ledger.read(ledger.parts_of(offered))

@@ -129,7 +129,8 @@ class TrackSessions(StreamJob):
     def apply(self, increment: DataFrame, epoch: int) -> None:
         spans = materialize(_merge_spans(increment, "slot"))
         before = materialize(self.table.read(epoch, spans.select(VISITOR).distinct()))
-        after = materialize(_merge_spans(number_sessions(before.unionByName(spans)), "session_number"))
+        numbered = number_sessions(before.unionByName(spans))
+        after = materialize(_merge_spans(numbered, "session_number"))
         self.table.commit(
             epoch,
             upserts=after.join(before, SESSIONS.names, "left_anti"),

@@ -58,7 +58,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     found, wanted = (sorted(tuples(table), key=_sort_key) for table in (actual, expected))
     for row, other in zip(found, wanted, strict=True):
-        assert list(row) == [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in other]
+        close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in other]
+        assert list(row) == close
 
 
 @contextmanager

@@ -11,16 +11,18 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from footfall.analytics.journeys import BOOKING_STEPS
 from footfall.sources.dataset import TABLE_SCHEMAS
 from tests.golden_day import envelope
 from tests.helpers import arrow_table
 
-NAMES = ["search", "listing_view", "start_booking", "confirm_booking", "Search", "", 'say "hi"\t', "é" * 37]
-VISITORS = ["A", "a", "", " ", "7", "u7", "Ａ", "\U0001d4b3", "x" * 65, *(f"v{n}" for n in range(60))]
+NAMES = [*BOOKING_STEPS, "Search", "", 'say "hi"\t', "é" * 37]
+VISITORS = ["A", "a", "", " ", "7", "u7", "\uff21", "\U0001d4b3", "x" * 65]
+VISITORS += [f"v{n}" for n in range(60)]
 NO_IDS = [None, None, None, "", " ", "guest"]
 ODD_IDS = ["0", "000", "007", "7", "u_7", "-12.5", "٣", "0٣", "\U0001d7d7", "9" * 40]
-BROWSERS = [None, "", "\t", " ", "Lumen", "lumen ", "MOBILE Lumen", "b" * 129]
-SYSTEMS = [None, "", "　", "Windows 11", " ANDROID\n", "Android 12", "Pomelo"]
+BROWSERS = [None, "", "\t", "\u00a0", "Lumen", "lumen ", "MOBILE Lumen", "b" * 129]
+SYSTEMS = [None, "", "\u3000", "Windows 11", " ANDROID\n", "Android 12", "Pomelo"]
 CODES = [None, "", "NA", "na", " NA", "52", "052", "ÅLANDIA", "ålandia", "Twin", "all", "XX", "zz"]
 
 COUNTRIES = [
@@ -58,7 +60,8 @@ def _events(random: Random, anchors: list[datetime]) -> list[tuple]:
     events = [_event(random, anchors) for _ in range(700)]
     for _ in range(4000):
         name, time, _, *details = _event(random, anchors)
-        events.append((name, time + timedelta(seconds=30 * random.randrange(10)), "robot", *details))
+        time += timedelta(seconds=30 * random.randrange(10))
+        events.append((name, time, "robot", *details))
     return events
 
 
@@ -84,14 +87,16 @@ def _damaged(random: Random, event: tuple) -> object:
         {"Browser": "other", "a.b": "12", "": [1], "screen": {"os": "nested"}},
     ]
     variants = [{**whole, "properties": {**properties, **change}} for change in changes]
-    variants += [{**whole, "properties": value} for value in (None, 3, [properties], json.dumps(properties))]
-    variants += [{"Event": "search", "properties": properties}, {**whole, "event": 12}, {}, [whole], 5, None]
+    no_objects = (None, 3, [properties], json.dumps(properties))
+    variants += [{**whole, "properties": value} for value in no_objects]
+    variants += [{"Event": "search", "properties": properties}, {**whole, "event": 12}]
+    variants += [{}, [whole], 5, None]
     return random.choice(variants) if random.random() < 0.35 else whole
 
 
 def _text(random: Random, document: object) -> str | None:
     text = json.dumps(document, ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5)
-    broken = [None, "", text[:-1], text + " x", text + text, f"{text},{text}", text.replace('"', "'")]
+    broken = [None, "", text[:-1], f"{text} x", text * 2, f"{text},{text}", text.replace('"', "'")]
     return random.choice(broken) if random.random() < 0.12 else text
 
 

@@ -22,7 +22,8 @@ def visit(day, user, visitor="V"):
 
 
 def test_golden_day(golden_events, countries, stage):
-    summary = cleaning.clean_stage(slices.slice_events(golden_events), countries, stage, strict=True)
+    raw = slices.slice_events(golden_events)
+    summary = cleaning.clean_stage(raw, countries, stage, strict=True)
     assert rows(stage.read()) == CLEANED
     assert summary == cleaning.CleaningSummary(n_conflict=3, n_deleted=2)
 
@@ -88,7 +89,13 @@ RAW_ROW = st.tuples(
 )
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(st.lists(RAW_ROW, min_size=1, max_size=6), min_size=40, max_size=40))
 def test_cleaning_equals_the_rules_applied_to_each_visitor(spark, countries, visitors):
     def events(rows_of):

@@ -34,7 +34,8 @@ def test_pipeline_one_command_at_a_time(spark, tmp_path, run):
     assert spark.read.json(f"{tmp_path}/logins").count() == 2
 
     run("backfill @landing/raw_events @stages --grain hour")
-    assert run("clean @stages --countries @countries") == "3 rows were in conflict and 2 were deleted\n"
+    summary = run("clean @stages --countries @countries")
+    assert summary == "3 rows were in conflict and 2 were deleted\n"
     assert run("update @stages --countries @countries") == "0 cleaned rows changed\n"
     run("load @stages @warehouse --countries @countries")
     run("repair @warehouse users")

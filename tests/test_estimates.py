@@ -25,36 +25,24 @@ def about(count, scale=None):
     return pytest.approx(count, abs=max(3, 0.05 * (scale or count)) if scale or count else 0)
 
 
-def exact(data_dir, sql):
-    return sorted(tuples(run_sql(data_dir, sql)))
+def exact(data_dir, name):
+    return sorted(tuples(run_sql(data_dir, statement(name))))
 
 
 def test_daily_visitors(spark, data_dir):
-    counts = exact(
-        data_dir,
-        f"""SELECT time::DATE, event, count(*), count(DISTINCT unique_visitor_id), count(DISTINCT user_id)
-        FROM ({statement("annotated", "raw_stage")}) GROUP BY ALL""",
-    )
+    counts = exact(data_dir, "exact_daily_audiences")
     expected = [(*head, about(visitors), about(users)) for *head, visitors, users in counts]
     assert rows(analysis.approx_daily_visitors(spark, data_dir)) == expected
 
 
 def test_audience_rollup(spark, data_dir):
-    counts = exact(
-        data_dir,
-        f"""SELECT grain, date_trunc(grain, date)::DATE, count(*), count(DISTINCT unique_visitor_id)
-        FROM (
-            SELECT *, unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain
-            FROM ({statement("timed_facts")})
-        ) GROUP BY ALL""",
-    )
+    counts = exact(data_dir, "exact_period_audiences")
     expected = [(*head, about(visitors)) for *head, visitors in counts]
     assert rows(analysis.approx_audience_rollup(spark, data_dir)) == expected
 
 
 def test_audience_overlap(spark, data_dir):
-    listed = exact(data_dir, "SELECT event, list(DISTINCT unique_visitor_id) FROM raw_stage GROUP BY 1")
-    audiences = [(name, set(visitors)) for name, visitors in listed]
+    audiences = [(name, set(visitors)) for name, _, visitors in exact(data_dir, "event_audiences")]
     expected = [
         (a, b, about(len(first | second)), about(len(first & second), len(first | second)))
         for place, (a, first) in enumerate(audiences)
@@ -78,19 +66,13 @@ def test_sketches_hold_for_audiences_far_larger_than_they_are(spark):
 
     assert rows(sketches.audience_overlaps(raw)) == [("a", "b", about(700_000), about(200_000))]
 
-    times = frame(spark, "id long, time timestamp_ntz", [(0, at("00:00", 20)), (1, at("00:00", 21))])
+    times = frame(spark, "id long, time timestamp_ntz", enumerate([at("00:00", 20), at("00:00")]))
     periods = sketches.roll_up_days(sketches.summarize_days(Star(raw, {TIMES: times})))
     assert rows(periods.where("grain = 'week'"), "approx_visitors") == [(about(700_000),)]
 
 
 def test_arrival_delay(spark, data_dir):
-    hours = exact(
-        data_dir,
-        f"""SELECT
-            date_trunc('hour', received_at),
-            list_sort(list((epoch_us(received_at) - epoch_us(time)) / 1e6))
-        FROM ({statement("feed_lines")}) WHERE reason IS NULL GROUP BY ALL""",
-    )
+    hours = exact(data_dir, "hourly_delays")
     found = rows(audits.approx_arrival_delay(spark, data_dir))
     for (hour, n, *estimates, longest), (expected_hour, delays) in zip(found, hours, strict=True):
         assert (hour, n, longest) == (expected_hour, len(delays), delays[-1])
@@ -104,17 +86,16 @@ def test_reach_satisfies_its_equations(spark, data_dir):
     found = analysis.booking_reach_probability(spark, data_dir)
     chances = dict(rows(found, "event", "reach"))
     onward = defaultdict(float)
-    for event, next_event, _, probability, _ in exact(data_dir, statement("event_transitions")):
+    for event, next_event, _, probability, _ in exact(data_dir, "event_transitions"):
         onward[event] += probability * chances[next_event]
     onward["confirm_booking"] = 1.0
 
     assert chances == {event: pytest.approx(onward[event], rel=1e-9) for event in chances}
-    counts = "SELECT event, count(DISTINCT (time, unique_visitor_id)) FROM raw_stage GROUP BY 1"
-    assert rows(found, "event", "nevents") == exact(data_dir, counts)
+    assert rows(found.drop("reach")) == [row[:2] for row in exact(data_dir, "event_audiences")]
 
 
-@pytest.mark.parametrize("max_direct_names", [0, 100])
-def test_both_solvers_give_the_reach_worked_out_by_hand(spark, max_direct_names):
+@pytest.mark.parametrize("core_size", [1, 2, 100])
+def test_any_core_gives_the_reach_worked_out_by_hand(spark, core_size):
     sessions = ["a a a b goal", "a b", "b dead dead", "goal after"]
     events = [
         (name, at(f"00:0{minute}"), str(visitor))
@@ -122,7 +103,7 @@ def test_both_solvers_give_the_reach_worked_out_by_hand(spark, max_direct_names)
         for minute, name in enumerate(session.split())
     ]
     raw = frame(spark, "event string, time timestamp_ntz, unique_visitor_id string", events)
-    found = dict(rows(reach.reach_probabilities(raw, "goal", max_direct_names), "event", "reach"))
+    found = dict(rows(reach.reach_probabilities(raw, "goal", core_size), "event", "reach"))
     third = pytest.approx(1 / 3, rel=1e-7)
     assert found == {"a": third, "b": third, "goal": 1.0, "dead": 0.0, "after": 0.0}
 

@@ -51,7 +51,7 @@ def test_user_id_and_type(spark):
 
 
 def test_only_wholly_blank_text_becomes_null(spark):
-    cases = [("", None), (" \t\n 　", None), (None, None), (" a ", " a "), ("\na", "\na")]
+    cases = [("", None), (" \t\n \u3000", None), (None, None), (" a ", " a "), ("\na", "\na")]
     assert evaluated(spark, "text string", cases, blank_to_null("text")) == cases
 
 
@@ -79,7 +79,8 @@ def test_slices_ignore_the_hour_that_the_session_zone_skips(spark):
         )
     ]
     start = periods.slice_start(F.col("time"))
-    names = (name(start, periods.slice_end(start)) for name in (periods.timeperiod_text, periods.batch_id))
+    end = periods.slice_end(start)
+    names = periods.timeperiod_text(start, end), periods.batch_id(start, end)
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert evaluated(spark, "time timestamp_ntz", cases, *names) == cases
 
@@ -119,12 +120,13 @@ def test_only_a_lone_strict_json_object_counts(spark):
     cases = [(text, text in objects) for text in objects + others]
     text = F.col("text")
     assert evaluated(spark, "text string", cases, envelopes.is_json_object(text)) == cases
-    assert evaluated(spark, "text string", cases, envelopes.parse_envelope(text).isNotNull()) == cases
+    is_parsed = envelopes.parse_envelope(text).isNotNull()
+    assert evaluated(spark, "text string", cases, is_parsed) == cases
 
 
 def test_values_that_are_not_strings_keep_their_json_text(spark):
     values = ["123", "12345678.0", "1.50", "-0", "1e3", "1" + "0" * 40, "true", '{"a":[1,2]}']
     cases = [(f'{{"properties": {{"ha_user_id" : {value}}}}}', value) for value in values]
-    cases += [('{"properties": {"ha_user_id": 012}}', None), ('{"properties": {"ha_user_id": 1.}}', None)]
+    cases += [(f'{{"properties": {{"ha_user_id": {bad}}}}}', None) for bad in ("012", "1.")]
     parsed = envelopes.parse_envelope(F.col("text")).properties.ha_user_id
     assert evaluated(spark, "text string", cases, parsed) == cases

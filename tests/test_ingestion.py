@@ -19,7 +19,7 @@ from tests.helpers import frame, rows, settings
 
 def feed_of(spark, *lines):
     payloads = (line if isinstance(line, str) else json.dumps(envelope(line)) for line in lines)
-    return frame(spark, schemas.FEED, [(n, at("01:00:00"), text) for n, text in enumerate(payloads)])
+    return frame(spark, schemas.FEED, [(n, at("01:00"), text) for n, text in enumerate(payloads)])
 
 
 @pytest.fixture
@@ -51,7 +51,8 @@ def test_merging_a_feed_again_changes_nothing(spark, target):
     landing.load_feed(feed_of(spark, *EVENTS[:2]), target)
     blanked = (*EVENTS[0][:3], None, None, None, None)
     feed = feed_of(spark, EVENTS[0], blanked, EVENTS[1], EVENTS[2])
-    assert rows(landing.merge_feed(feed, target)) == [(*blanked, "updated"), (*EVENTS[2], "inserted")]
+    changes = rows(landing.merge_feed(feed, target))
+    assert changes == [(*blanked, "updated"), (*EVENTS[2], "inserted")]
     assert landing.merge_feed(feed, target).isEmpty()
     assert rows(target.events.read()) == [EVENTS[1], blanked, EVENTS[2]]
 
@@ -62,7 +63,7 @@ def test_filters_are_plain_data_and_read_only_their_days(spark, target):
     assert rows(landing.export_events(target, quoted[0]), "event") == [quoted[:1]]
     assert landing.export_events(target, "", "").count() == 10
 
-    first_slice = landing.export_events(target, timeperiod="2020-10-22 00:00:00::2020-10-22 00:05:00")
+    first_slice = landing.export_events(target, timeperiod=f"{at('00:00')}::{at('00:05')}")
     assert rows(first_slice, "event") == [("login",), ("view",)]
     assert all("2020-10-22" in file for file in first_slice.inputFiles())
     with pytest.raises(ValueError):
@@ -119,7 +120,8 @@ def test_extract_stages_the_latest_fetch_with_events_and_reports_problems(spark,
     ]
     store = StageStore(spark, str(tmp_path))
     for _ in range(2):
-        extract.extract_batches(frame(spark, schemas.RESPONSES, fetches), store, Period(end=at("00:05")))
+        responses = frame(spark, schemas.RESPONSES, fetches)
+        extract.extract_batches(responses, store, Period(end=at("00:05")))
         assert rows(store.raw.read(), "event", "browser") == [("login", "")]
         problems = rows(store.fetch_problems.read(), "fetch_id", "failure", "n_skipped")
         assert problems == [(2, None, 1), (4, "bad_status", 0), (5, "bad_body", 0)]
@@ -139,13 +141,16 @@ def test_polling_retries_and_gives_the_same_batches_as_slicing(spark, tmp_path,
         return 200, response_body(*(e for e in EVENTS if period.start <= e[1] <= period.end))
 
     period = Period(at("00:00"), at("00:27"))
-    requests = events_api.plan_requests(spark, ["http://up.invalid/", "http://down.invalid"], period)
+    endpoints = ["http://up.invalid/", "http://down.invalid"]
+    requests = events_api.plan_requests(spark, endpoints, period)
     responses = events_api.fetch_responses(requests, flaky_server)
-    assert rows(responses.groupBy("endpoint_id", "status").count()) == [(1, 200, 6), (1, 503, 6), (2, None, 18)]
+    attempts = rows(responses.groupBy("endpoint_id", "status").count())
+    assert attempts == [(1, 200, 6), (1, 503, 6), (2, None, 18)]
 
     store = StageStore(spark, str(tmp_path))
     assert extract.extract_batches(responses, store, period).count() == 24
-    assert rows(store.raw.read(), *schemas.BATCHED_EVENTS.names) == rows(slices.slice_events(golden_events))
+    staged = rows(store.raw.read(), *schemas.BATCHED_EVENTS.names)
+    assert staged == rows(slices.slice_events(golden_events))
 
 
 @pytest.mark.parametrize(

@@ -27,21 +27,6 @@ def event(name, time, visitor, user="", browser="", system="", country="US"):
     return name, time, visitor, user, browser, system, country
 
 
-KNOWN_TYPES = f"""
-    WITH devices AS ({statement("visitor_devices")})
-    SELECT unique_visitor_id, nullif(device_type, 'unknown') AS known_type
-    FROM ({statement("typed_devices", "devices")})
-"""
-SIGN_INS = f"""
-    SELECT unique_visitor_id, bool_or(identified) AS signed_in
-    FROM (
-        SELECT event, time, unique_visitor_id, count(user_id) > 0 AS identified
-        FROM ({statement("annotated", "raw_stage")}) GROUP BY ALL
-    )
-    GROUP BY 1 HAVING list(identified ORDER BY time, event)[:3] = [false, false, false]
-"""
-
-
 def test_device_type_is_learned_from_behaviour(spark, data_root):
     scored = predictions.predict_device_type(spark, f"{data_root}/sf0.01").toPandas()
     known = scored.dropna()
@@ -58,12 +43,14 @@ def test_sign_in_is_learned_from_opening_events(spark, data_root, scale, least):
 
 @pytest.mark.parametrize(
     ("query", "labels"),
-    [(predictions.predict_device_type, KNOWN_TYPES), (predictions.predict_sign_in, SIGN_INS)],
-    ids=["device type", "sign-in"],
+    [
+        (predictions.predict_device_type, "known_device_types"),
+        (predictions.predict_sign_in, "sign_in_outcomes"),
+    ],
 )
 def test_classifiers_label_and_score_every_odd_visitor(spark, odd_dir, query, labels):
     scored = query(spark, odd_dir)
-    assert_same_rows(scored.select(scored.columns[:2]), run_sql(odd_dir, labels))
+    assert_same_rows(scored.select(scored.columns[:2]), run_sql(odd_dir, statement(labels)))
     assert all(0 <= chance <= 1 for (chance,) in rows(scored, scored.columns[2]))
 
 
@@ -88,7 +75,7 @@ def test_classifiers_cope_with_a_single_visitor(spark):
 
 def checked_segments(spark, data_dir):
     """Check sizes and distances; return the share of variance left and of well-placed visitors."""
-    events = run_sql(data_dir, "SELECT DISTINCT event, time, unique_visitor_id FROM raw_stage").to_pandas()
+    events = run_sql(data_dir, statement("sessioned", "raw_stage")).to_pandas()
     found = predictions.segment_visitors(spark, data_dir).toPandas().set_index(VISITOR).sort_index()
     counts = pd.crosstab(events[VISITOR], events.event)
     assert found.nevents.to_dict() == counts.sum(axis=1).to_dict()
@@ -112,7 +99,7 @@ def test_segments_explain_the_mix_of_events(spark, data_root, scale):
     assert well_placed >= 0.99
 
 
-def test_segment_distances_stay_exact_when_names_share_axes(spark, odd_dir, monkeypatch, no_broadcast):
+def test_distances_stay_exact_when_names_share_axes(spark, odd_dir, monkeypatch, no_broadcast):
     monkeypatch.setattr(segments, "N_OWN_AXES", 3)
     checked_segments(spark, odd_dir)
 
@@ -132,18 +119,7 @@ def test_forecast_error_on_the_last_four_weeks(spark, data_root):
     totals = found.groupBy("date").sum("actual", "forecast").toPandas()
     actual, predicted = totals["sum(actual)"], totals["sum(forecast)"]
     assert (actual - predicted).abs().sum() <= 0.25 * actual.sum()
-
-    expected = f"""
-        WITH facts AS ({statement("timed_facts")}),
-        horizon AS (SELECT max(date) - unnest(range(28))::INTEGER AS date FROM facts),
-        grid AS (
-            SELECT DISTINCT country, unnest((SELECT list(date) FROM horizon)) AS date
-            FROM facts f WHERE f.date < (SELECT min(date) FROM horizon)
-        )
-        SELECT country, date, count(event) AS actual
-        FROM grid LEFT JOIN facts USING (country, date) GROUP BY ALL
-    """
-    assert_same_rows(found.drop("forecast"), run_sql(data_dir, expected))
+    assert_same_rows(found.drop("forecast"), run_sql(data_dir, statement("last_weeks_actuals")))
 
 
 def daily_counts(spark, counts):
@@ -152,9 +128,12 @@ def daily_counts(spark, counts):
 
 
 def test_forecast_follows_trend_and_weekends_but_not_the_test_dates(spark):
+    def usual(day):
+        return (100 + day) * (1 if day % 7 > 4 else 2)
+
     def history(factor_on_test_dates):
         return [
-            (name, day, size * (100 + day) * (1 if day % 7 > 4 else 2) * (factor_on_test_dates if day >= 63 else 1))
+            (name, day, size * usual(day) * (factor_on_test_dates if day >= 63 else 1))
             for day in range(91)
             for name, size in (("large", 9), ("small", 1))
         ]
@@ -166,7 +145,8 @@ def test_forecast_follows_trend_and_weekends_but_not_the_test_dates(spark):
 
 @pytest.mark.parametrize("days", [[], [0], [0, 27], [0, 28], [0, 40_000]])
 def test_forecast_is_finite_on_any_history(spark, days):
-    found = rows(forecast.backtest(daily_counts(spark, [("a", day, 5) for day in days])), "forecast")
+    daily = daily_counts(spark, [("a", day, 5) for day in days])
+    found = rows(forecast.backtest(daily), "forecast")
     assert len(found) == (28 if days and days[-1] >= 28 else 0)
     assert all(0 <= value <= 10 for (value,) in found)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.errors import ConstraintError
-from footfall.functions.moments import moment
+from footfall.functions.moments import microsecond, moment
 from footfall.operators import constraints, graphs, lineage
 from footfall.operators.joins import fits_broadcast, lookup
 from footfall.operators.numbering import exact_quantiles, number_rows
@@ -18,6 +18,7 @@ from footfall.operators.timeline import Timeline
 from tests.helpers import assert_same_rows, frame, rows, settings
 
 N_ROWS = 90_000
+EDGES = "a string, b string"
 
 
 @pytest.fixture
@@ -30,7 +31,7 @@ def skewed(spark):
         yield spark.range(N_ROWS).select(
             number,
             F.when(is_hot, "hot").otherwise((number % 5_000).cast("string")).alias("key"),
-            (moment(datetime(2022, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * microseconds).alias("time"),
+            (moment(datetime(2022, 1, 1)) + microsecond() * microseconds).alias("time"),
         )
 
 
@@ -40,7 +41,8 @@ def largest_task_share(result):
 
 
 def test_hot_keys_are_found_by_sample_and_by_weight(skewed):
-    for hot in (find_hot_keys(skewed, ["key"]), find_hot_keys(skewed.groupBy("key").count(), ["key"], "count")):
+    counted = skewed.groupBy("key").count()
+    for hot in (find_hot_keys(skewed, ["key"]), find_hot_keys(counted, ["key"], "count")):
         assert rows(skewed.where(hot.holds_row()).select("key").distinct()) == [("hot",)]
     assert not find_hot_keys(skewed, ["id"])
     assert not find_hot_keys(skewed.limit(0), ["key"])
@@ -58,7 +60,8 @@ def test_broadcast_is_decided_by_bytes(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(skewed, no_broadcast, how):
     members = skewed.where("key NOT LIKE '1%'").groupBy("key").agg(F.min("id").alias("first"))
-    assert_same_rows(lookup(skewed, members, ["key"], how), skewed.join(members, "key", how).toArrow())
+    plain = skewed.join(members, "key", how)
+    assert_same_rows(lookup(skewed, members, ["key"], how), plain.toArrow())
 
 
 @pytest.mark.parametrize("hot_value", ["hot", None])
@@ -104,7 +107,7 @@ def test_exact_quantiles_agree_with_numpy(spark):
     values = [(group, value) for group, members in groups.items() for value in [*members, None]]
     wanted = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     found = exact_quantiles(frame(spark, "size int, value double", values), "size", "value", wanted)
-    expected = [(size, *np.quantile(members, list(wanted.values()))) for size, members in groups.items()]
+    expected = [(size, *np.quantile(groups[size], list(wanted.values()))) for size in groups]
     assert np.array(rows(found)) == pytest.approx(np.array(expected))
 
 
@@ -116,7 +119,8 @@ def test_enforce_names_every_broken_rule(spark):
         ("t", "parent"): constraints.orphan_rows(table, "parent", table),
         ("t", "sound"): constraints.repeated_keys(table, ["id", "parent"]),
     }
-    with pytest.raises(ConstraintError, match="^t key: 1 rows; t not_null: 1 rows; t parent: 2 rows$"):
+    message = "^t key: 1 rows; t not_null: 1 rows; t parent: 2 rows$"
+    with pytest.raises(ConstraintError, match=message):
         constraints.enforce(rules)
 
 
@@ -148,14 +152,19 @@ def distances_from(start, neighbours):
 def snapshots(monkeypatch):
     """Grows by one for every table that a graph loop writes."""
     taken = []
-    monkeypatch.setattr(graphs, "snapshot", lambda state: taken.append(1) or lineage.snapshot(state))
+
+    def counted_snapshot(state):
+        taken.append(state)
+        return lineage.snapshot(state)
+
+    monkeypatch.setattr(graphs, "snapshot", counted_snapshot)
     return taken
 
 
 def test_components_equal_a_search_and_take_few_iterations(spark, snapshots):
     edges, neighbours, _ = awkward_graph()
     groups = defaultdict(set)
-    for node, leader in rows(graphs.connected_components(frame(spark, "a string, b string", edges))):
+    for node, leader in rows(graphs.connected_components(frame(spark, EDGES, edges))):
         groups[leader].add(node)
     assert set().union(*groups.values()) == set(neighbours)
     assert groups == {leader: set(distances_from(leader, neighbours)) for leader in groups}
@@ -164,14 +173,15 @@ def test_components_equal_a_search_and_take_few_iterations(spark, snapshots):
 
 def test_nearest_labels_equal_a_search_and_take_few_iterations(spark, snapshots):
     edges, neighbours, names = awkward_graph()
-    seeds = [(names[n], label) for n, label in ((0, "b"), (100, "a"), (401, "d"), (402, "c"), (600, "e"))]
+    labels = {0: "b", 100: "a", 401: "d", 402: "c", 600: "e"}
+    seeds = [(names[n], label) for n, label in labels.items()]
     offers = defaultdict(list)
     for seed, label in seeds:
         for node, distance in distances_from(seed, neighbours).items():
             offers[node].append((distance, label))
 
     found = graphs.nearest_labels(
-        frame(spark, "a string, b string", edges), frame(spark, "node string, label string", seeds)
+        frame(spark, EDGES, edges), frame(spark, "node string, label string", seeds)
     )
     assert rows(found) == sorted((node, *min(offered)) for node, offered in offers.items())
     assert len(snapshots) < 25
@@ -182,5 +192,6 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         lineage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    configured = SimpleNamespace(conf=conf, sparkContext=context)
     assert lineage.scratch_folder(configured, "x").startswith("hdfs:///shared/footfall/x-")

@@ -32,7 +32,8 @@ def test_unwritten_table_reads_as_empty(spark, tmp_path):
 def test_truncated_table_keeps_its_schema_and_takes_rows_by_name(spark, table):
     table.truncate()
     assert spark.read.parquet(table.path).schema == ITEMS
-    table.append(frame(spark, "amount int, extra int, item string, shelf string", [(1, 0, "x", "a")]))
+    shuffled = "amount int, extra int, item string, shelf string"
+    table.append(frame(spark, shuffled, [(1, 0, "x", "a")]))
     assert rows(table.read()) == [("a", "x", 1)]
 
 
@@ -87,7 +88,7 @@ def test_batch_written_again_replaces_only_itself(spark, tmp_path, golden_events
     batches = slices.slice_events(golden_events)
     store.write_batches(batches)
     store.write_batches(batches.where("unique_visitor_id = 'F'"))
-    assert [visitor for (visitor,) in rows(store.raw.read(), "unique_visitor_id")] == list("AAABCCCF")
+    assert rows(store.raw.read(), "unique_visitor_id") == [(visitor,) for visitor in "AAABCCCF"]
 
 
 def test_stage_refuses_another_grain_and_unknown_names(spark, tmp_path, golden_events):
@@ -110,12 +111,13 @@ def test_reset_gives_the_declared_tables_whether_or_not_they_existed(spark, data
         "users": "id ha_user_id",
         "event_date": "id time date month is_holiday year quarter day",
     }
-    types = {"id": "bigint", "time": "timestamp_ntz", "date": "date", "is_holiday": "boolean", "year": "int"}
+    types = dict(id="bigint", time="timestamp_ntz", date="date", is_holiday="boolean", year="int")
     expected = []
     for table, names in declared.items():
         for number, name in enumerate(names.split(), start=1):
             kind = "bigint" if name.endswith("_key") else types.get(name, "string")
-            expected.append((table, name, number, kind, name not in ("ha_user_key", "device_key"), 0))
+            is_required = name not in ("ha_user_key", "device_key")
+            expected.append((table, name, number, kind, is_required, 0))
 
     (tmp_path / "other_table").write_text("kept")
     fresh = Warehouse(spark, str(tmp_path))

@@ -24,7 +24,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stop_between_storing_and_checkpointing_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_stop_between_storing_and_checkpointing_doubles_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
     job_type, *names = JOBS[name]
     source, *static = (read_table(spark, odd_dir, table) for table in names)
     job, store, epochs = job_type(spark, str(tmp_path), *static), job_type.apply, []

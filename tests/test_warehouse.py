@@ -31,7 +31,7 @@ def test_load_builds_the_golden_star_and_quarantines_rivals(spark, countries, wa
 
     loaded = contents(warehouse)
     sizes = {name: len(table) for name, table in loaded.items()}
-    assert sizes == {"fact_events": 7, "device_details": 5, "locations": 4, "users": 4, "event_date": 6}
+    assert sizes == dict(fact_events=7, device_details=5, locations=4, users=4, event_date=6)
     assert loaded["users"] == [(1, "0"), (2, "007"), (3, "101"), (4, "202")]
     assert rows(warehouse.quarantine.read()) == [rival, CLEANED[0]]
     assert audit_star(warehouse.read_complete()).where("violations > 0").isEmpty()
@@ -71,7 +71,15 @@ def test_new_members_do_not_adopt_the_facts_of_a_lost_one(spark, warehouse):
     warehouse.dimension(USERS).append(frame(spark, USERS.schema, [(4, "202")]))
     warehouse.facts.append(frame(spark, schemas.FACTS, [("view", 1, "A", 50, 1, None)]))
     dimensions.extend_dimension(cleaned(spark), USERS, warehouse)
-    assert rows(warehouse.dimension(USERS).read()) == [(4, "202"), (51, "101"), (52, "0"), (53, "007")]
+    users = rows(warehouse.dimension(USERS).read())
+    assert users == [(4, "202"), (51, "101"), (52, "0"), (53, "007")]
+
+
+def test_last_key_used_ignores_a_hint_from_before_a_reset(spark, warehouse):
+    for key in (90, 3, -2):
+        warehouse.reset()
+        warehouse.dimension(USERS).append(frame(spark, USERS.schema, [(key, "7")]))
+        assert warehouse.last_key_used(USERS) == key
 
 
 def test_merging_members_keeps_every_event_and_is_final(spark, odd_dir, warehouse):
@@ -82,7 +90,8 @@ def test_merging_members_keeps_every_event_and_is_final(spark, odd_dir, warehous
     before = events()
     repairs.merge_members(warehouse)
     assert events() == before
-    assert audit_star(warehouse.read()).where("rule IN ('natural_key', 'primary_key') AND violations > 0").isEmpty()
+    broken = audit_star(warehouse.read()).where("violations > 0")
+    assert broken.where("rule IN ('natural_key', 'primary_key')").isEmpty()
 
     repaired = contents(warehouse)
     repairs.merge_members(warehouse)
@@ -120,7 +129,9 @@ def test_report_reads_back_as_written(spark, tmp_path, file_format):
     assert sheet.columns == ["Row Num #", "country", "nevents"]
 
 
-def test_refresh_stops_at_a_failure_and_resumes_after_it(spark, tmp_path, golden_events, countries, monkeypatch):
+def test_refresh_stops_at_a_failure_and_resumes_after_it(
+    spark, tmp_path, golden_events, countries, monkeypatch
+):
     def fail(*_):
         raise OSError("stopped by the test")
 
