@@ -14,6 +14,7 @@ from footfall.schemas import DEVICES, TIMES, UNKNOWN, USERS, VISITOR
 from footfall.storage.warehouse import Star
 
 ALL = "ALL"
+GEOGRAPHY_LEVELS = ["country", "continent", "total"]
 
 
 def _or_all(name: str) -> Column:
