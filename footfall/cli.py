@@ -110,9 +110,8 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Bring the preprocess stage up to date with the raw rows of a period."""
     period, store = Period.of_job(args.start, args.end), StageStore(spark, args.stages)
-    raw = store.raw.read()
-    arrivals = raw.where(period.holds(raw.time))
-    changes = cleaning.update_stage(raw, arrivals, _countries(spark, args), store.preprocess)
+    raw, countries = store.raw.read(), _countries(spark, args)
+    changes = cleaning.update_stage(raw, period.holds(raw.time), countries, store.preprocess)
     print(f"{changes.count()} cleaned rows changed")
 
 

@@ -9,14 +9,14 @@ The rules, in an order that matters:
 5. Anonymous events, earlier or later, get the visitor's first user.
 6. Events of any user but the visitor's latest are deleted, which leaves it one user.
 
-Rules 3 to 6 need only a small profile per visitor, which is aggregated and joined back. No window
-gathers a visitor's events, so a robot's are cleaned by as many tasks as anyone else's.
+Rules 3 to 6 need only a small profile per visitor, which is aggregated first and joined back. All
+six then cost one shuffle of the events, in which a robot's are spread over all tasks.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.errors import DataError
@@ -27,11 +27,15 @@ from footfall.functions.text import blank_to_null, null_to_blank
 from footfall.functions.users import user_id
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.skew import find_hot_keys
 from footfall.schemas import CLEAN_EVENTS, EVENTS, UNKNOWN, VISITOR
 from footfall.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# The part of a profile that decides what becomes of the visitor's rows.
+_DECISIVE = ("first_browser", "first_os", "first_user_id", "kept_user_id")
+
 
 @dataclass(frozen=True)
 class CleaningSummary:
@@ -42,66 +46,72 @@ class CleaningSummary:
 
 
 def _profiles(raw: DataFrame) -> DataFrame:
-    return materialize(visitor_profiles(raw).drop("last_seen", "latest_user_id"))
+    return materialize(visitor_profiles(raw).select(VISITOR, *_DECISIVE, "has_conflict", "n_rows"))
 
 
-def _trace(raw: DataFrame, profiles: DataFrame, countries: DataFrame, dedup: bool) -> DataFrame:
-    if dedup:
-        rows = raw.groupBy(EVENTS.names).agg(F.count("*").alias("n_copies"))
-    else:
-        rows = raw.select(*EVENTS.names, F.lit(1).cast("long").alias("n_copies"))
-    rows = match_country(rows, country_spellings(countries))
-    rows = lookup(rows, profiles, [VISITOR], weight="n_rows").withColumn("own_user_id", user_id())
-
-    filled_user = F.coalesce("own_user_id", "first_user_id")
-    is_stale = F.col("has_conflict") & (filled_user != F.col("kept_user_id"))
-    return rows.select(
-        "event",
-        "time",
-        VISITOR,
-        null_to_blank(filled_user).alias("ha_user_id"),
-        null_to_blank(F.coalesce(blank_to_null("browser"), "first_browser")).alias("browser"),
-        null_to_blank(F.coalesce(blank_to_null("os"), "first_os")).alias("os"),
-        F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
-        "n_copies",
-        F.isnull("country").alias("is_unknown_country"),
-        (F.isnotnull("first_browser") & ~has_device()).alias("device_filled"),
-        (F.isnotnull("first_user_id") & F.isnull("own_user_id")).alias("user_filled"),
-        "has_conflict",
-        "kept_user_id",
-        is_stale.alias("is_stale"),
-    )
+def _distinct_rows(raw: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Rule 1: each row once, with its ``n_copies`` and its visitor's profile.
+
+    For ordinary visitors, one shuffle by visitor serves both the grouping and the join. The few hot
+    ones are instead combined within each task and shuffled by all columns, and their profiles are
+    brought to them.
+    """
 
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(EVENTS.names).agg(F.count("*").alias("n_copies"))
 
-def _trace_conflicts(raw: DataFrame, profiles: DataFrame, countries: DataFrame) -> DataFrame:
-    conflicting = profiles.where("has_conflict")
-    visitors = conflicting.select(VISITOR, "n_rows")
-    their_rows = lookup(raw, visitors, [VISITOR], "left_semi", weight="n_rows")
-    return _trace(their_rows, conflicting, countries, dedup=True)
+    is_hot = find_hot_keys(profiles, [VISITOR], weight="n_rows").holds_row()
+    ordinary = once(raw.where(~is_hot).repartition(VISITOR)).join(profiles, VISITOR, "left")
+    return ordinary.unionByName(lookup(once(raw.where(is_hot)), profiles.where(is_hot), [VISITOR]))
+
+
+def _traced(profiled: DataFrame, countries: DataFrame) -> DataFrame:
+    """Rules 2 to 5 on rows that carry their visitor's profile, and the verdict of rule 6."""
+    rows = match_country(profiled, country_spellings(countries)).withColumn("own_id", user_id())
+    user = F.coalesce("own_id", "first_user_id")
+    return rows.withColumns(
+        {
+            "is_unknown_country": F.isnull("country"),
+            "country": F.coalesce("country", F.lit(UNKNOWN)),
+            "device_filled": F.isnotnull("first_browser") & ~has_device(),
+            "browser": null_to_blank(F.coalesce(blank_to_null("browser"), "first_browser")),
+            "os": null_to_blank(F.coalesce(blank_to_null("os"), "first_os")),
+            "user_filled": F.isnotnull("first_user_id") & F.isnull("own_id"),
+            "ha_user_id": null_to_blank(user),
+            "is_stale": F.col("has_conflict") & (user != F.col("kept_user_id")),
+        }
+    ).drop("country_code", "matched_on", "own_id", "n_rows")
 
 
 def _survivors(traced: DataFrame) -> DataFrame:
     return traced.where("NOT is_stale").select(CLEAN_EVENTS.names)
 
 
-def trace_cleaning(raw: DataFrame, countries: DataFrame, *, dedup: bool = True) -> DataFrame:
+def trace_cleaning(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Every distinct raw row as it stands after rule 5, with what the rules did to it.
 
     Beside the cleaned columns come ``n_copies``, ``is_unknown_country``, ``device_filled``,
     ``user_filled``, ``has_conflict``, ``kept_user_id`` and ``is_stale`` (rule 6 deletes the row).
-    A caller that ignores repeated rows anyway saves a shuffle by turning ``dedup`` off.
     """
-    return _trace(raw, _profiles(raw), countries, dedup)
+    return _traced(_distinct_rows(raw, _profiles(raw)), countries)
 
 
 def trace_conflicts(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """:func:`trace_cleaning` for just the visitors with several users, whom rule 6 concerns."""
-    return _trace_conflicts(raw, _profiles(raw), countries)
+    conflicting = _profiles(raw).where("has_conflict")
+    rows = lookup(raw.select(EVENTS.names), conflicting, [VISITOR], "inner", weight="n_rows")
+    return _traced(rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")), countries)
 
 
 def clean(raw: DataFrame, countries: DataFrame, *, dedup: bool = True) -> DataFrame:
-    """The cleaned events. Rows that only become equal through rules 2 to 5 all stay."""
-    return _survivors(trace_cleaning(raw, countries, dedup=dedup))
+    """The cleaned events. Rows that only become equal through rules 2 to 5 all stay.
+
+    A caller that ignores repeated rows anyway can turn ``dedup`` off and skip rule 1.
+    """
+    if dedup:
+        return _survivors(trace_cleaning(raw, countries))
+    profiled = lookup(raw.select(EVENTS.names), _profiles(raw), [VISITOR], weight="n_rows")
+    return _survivors(_traced(profiled, countries))
 
 
 def stale_rows(raw: DataFrame, countries: DataFrame) -> DataFrame:
@@ -127,37 +137,57 @@ def clean_stage(
     """Replace the preprocess stage. With ``strict``, an unknown country fails the run first."""
     if strict:
         require_known_countries(raw, countries)
-    profiles = _profiles(raw)
-    target.overwrite(_survivors(_trace(raw, profiles, countries, dedup=True)))
+    if raw.isEmpty():
+        target.truncate()
+        return CleaningSummary(n_conflict=0, n_deleted=0)
+
+    # Observed after the last shuffle, where Spark counts a task once even if it ran twice.
+    counts = Observation()
+    traced = target.gathered(trace_cleaning(raw, countries)).observe(
+        counts,
+        F.count_if("has_conflict").alias("n_conflict"),
+        F.count_if("is_stale").alias("n_deleted"),
+    )
+    target.overwrite(_survivors(traced), gather=False)
 
-    conflicts = _trace_conflicts(raw, profiles, countries)
-    summary = CleaningSummary(*conflicts.agg(F.count("*"), F.count_if("is_stale")).first())
+    summary = CleaningSummary(**counts.get)
     log.info("cleaned into %s: %s", target.path, summary)
     return summary
 
 
-def update_stage(
-    raw: DataFrame, arrivals: DataFrame, countries: DataFrame, target: Table
-) -> DataFrame:
-    """Bring the preprocess stage up to date after ``arrivals`` were added to ``raw``.
-
-    A login reaches back: it can fill, delete or restore any earlier event of its visitor. So the
-    whole history of the visitors in ``arrivals``, and of no others, is cleaned again, and only the
-    days that differ are rewritten. Returns the rows that changed, with the ``delta`` in copies.
-    """
-    columns = CLEAN_EVENTS.names
-    visitors = materialize(arrivals.select(VISITOR).distinct())
-    history = materialize(lookup(raw.select(EVENTS.names), visitors, [VISITOR], "left_semi"))
-    after = materialize(clean(history, countries))
-    before = lookup(target.read(), visitors, [VISITOR], "left_semi")
-    changes = materialize(
+def _differences(after: DataFrame, before: DataFrame) -> DataFrame:
+    return (
         after.withColumn("delta", F.lit(1))
         .unionByName(before.withColumn("delta", F.lit(-1)))
-        .groupBy(columns)
+        .groupBy(CLEAN_EVENTS.names)
         .agg(F.sum("delta").alias("delta"))
         .where("delta != 0")
     )
+
+
+def update_stage(raw: DataFrame, is_new: Column, countries: DataFrame, target: Table) -> DataFrame:
+    """Bring a preprocess stage up to date that was cleaned without the raw rows that are new.
+
+    A login reaches back: it can fill, delete or restore any earlier event of its visitor. So beside
+    the new rows' days, the history of those visitors whose profile changed is cleaned again, and
+    only the days that differ are rewritten. Returns the changed rows, with the ``delta`` in copies.
+    """
+    profiles, decisive = _profiles(raw), F.struct(*_DECISIVE)
+    earlier = visitor_profiles(raw.where(~is_new)).select(VISITOR, decisive.alias("earlier"))
+    compared = profiles.join(earlier, VISITOR)
+    revised = materialize(compared.where(decisive != F.col("earlier")).select(VISITOR))
+    new_days = target.parts_of(raw.where(is_new))
+
+    def affected(rows: DataFrame) -> DataFrame:
+        on_new_day = target.belongs_in(new_days)
+        history = lookup(rows.where(~on_new_day), revised, [VISITOR], "left_semi")
+        return rows.where(on_new_day).unionByName(history)
+
+    recleaned = _distinct_rows(materialize(affected(raw.select(EVENTS.names))), profiles)
+    after = materialize(_survivors(_traced(recleaned, countries)))
+    changes = materialize(_differences(after, affected(target.read())))
     if days := target.parts_of(changes):
-        others = lookup(target.read(days), visitors, [VISITOR], "left_anti")
-        target.rewrite(others.unionByName(after.where(target.belongs_in(days))), days)
+        kept = lookup(target.read(days - new_days), revised, [VISITOR], "left_anti")
+        fresh = target.gathered(after.where(target.belongs_in(days)))
+        target.rewrite(kept.unionByName(fresh), days)
     return changes

@@ -42,6 +42,12 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return invalid.withColumn("kept_line_id", F.lit(None).cast("long")).select(REJECTED_LINES.names)
 
 
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid and the invalid lines from one pass, which keeps only the latter's payloads."""
+    lines = materialize(parsed.withColumn("payload", F.when(F.isnotnull("reason"), parsed.payload)))
+    return valid_lines(lines), invalid_lines(lines)
+
+
 def sort_out_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a feed into events, each from the first valid line of its key, and rejected lines."""
     parsed = materialize(parse_feed(feed))
@@ -94,15 +100,12 @@ def merge_feed(feed: DataFrame, landing: Landing) -> DataFrame:
     Returns the rows that changed, with the ``outcome`` ``inserted`` or ``updated``. Only the days
     that the feed names are read, and only those with an update are rewritten.
     """
-    parsed = materialize(parse_feed(feed))
-    landing.quarantine.overwrite(invalid_lines(parsed))
+    valid, invalid = split_lines(parse_feed(feed))
+    landing.quarantine.overwrite(invalid)
 
     details = F.struct(*EVENT_DETAILS)
-    offered = materialize(
-        valid_lines(parsed)
-        .groupBy(*EVENT_KEY)
-        .agg(F.max_by(details, F.struct("received_at", "line_id")).alias("offered"))
-    )
+    latest = F.max_by(details, F.struct("received_at", "line_id"))
+    offered = materialize(valid.groupBy(*EVENT_KEY).agg(latest.alias("offered")))
     days = landing.events.parts_of(offered)
     stored = landing.events.read(days).select(*EVENT_KEY, details.alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")

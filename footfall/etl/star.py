@@ -19,10 +19,10 @@ from footfall.operators.concurrency import for_each
 from footfall.operators.constraints import enforce
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.ranking import split_first
 from footfall.operators.spines import extent
 from footfall.quality.integrity import dimension_rules, fact_rules
 from footfall.schemas import (
-    CLEAN_EVENTS,
     DEVICES,
     DIMENSIONS,
     EVENT_KEY,
@@ -35,12 +35,8 @@ from footfall.schemas import (
 )
 from footfall.storage.warehouse import Star, Warehouse
 
-
-def one_per_fact(cleaned: DataFrame) -> DataFrame:
-    """Of the ``n_rows`` that share a fact's key, the one with the largest device and country."""
-    chosen = F.max(F.struct("browser", "os", "country", "ha_user_id")).alias("chosen")
-    grouped = cleaned.groupBy(*EVENT_KEY).agg(chosen, F.count("*").alias("n_rows"))
-    return grouped.select(*EVENT_KEY, "chosen.*", "n_rows")
+# Of the cleaned rows that share a fact's key, the largest by these columns becomes the fact.
+_PRECEDENCE = ("browser", "os", "country", "ha_user_id")
 
 
 def load_dimensions(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse) -> None:
@@ -57,14 +53,11 @@ def load_dimensions(cleaned: DataFrame, countries: DataFrame, warehouse: Warehou
 def load_facts(cleaned: DataFrame, warehouse: Warehouse) -> None:
     """Replace the facts, keyed by the stored dimensions, and quarantine rows that repeat a key."""
     star = warehouse.read()
-    chosen = materialize(one_per_fact(cleaned))
+    chosen, rejected = split_first(cleaned, EVENT_KEY, [F.desc(name) for name in _PRECEDENCE])
     keyed = with_keys(chosen, {dimension: star.members(dimension) for dimension in DIMENSIONS})
     facts = materialize(keyed.select(FACTS.names))
     enforce(fact_rules(Star(facts, star.dimensions)))
 
-    contested = chosen.where("n_rows > 1")
-    rivals = lookup(cleaned, contested, EVENT_KEY, "left_semi", weight="n_rows")
-    rejected = rivals.select(CLEAN_EVENTS.names).exceptAll(contested.select(CLEAN_EVENTS.names))
     warehouse.quarantine.overwrite(rejected)
     warehouse.facts.overwrite(facts)
     warehouse.finish_load()
@@ -94,7 +87,8 @@ def append_events(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse
 
     What is stored already is skipped, member or fact, so the job can simply run again after a stop.
     """
-    fresh = _not_loaded(materialize(one_per_fact(cleaned)), warehouse.read())
+    chosen = cleaned.groupBy(*EVENT_KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("row"))
+    fresh = _not_loaded(materialize(chosen.select(*EVENT_KEY, "row.*")), warehouse.read())
     indexes = for_each(
         warehouse.spark,
         DIMENSIONS,

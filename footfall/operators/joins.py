@@ -41,7 +41,7 @@ def salted_join(rows: DataFrame, members: DataFrame, hot: HotKeys, how: str = "l
     key = list(hot.columns)
     if not hot:
         return rows.join(members, key, how)
-    pieces = F.when(hot.holds_row(), max(hot.pieces.values())).otherwise(1)
+    pieces = hot.pieces_of_row()
     scattered = rows.withColumn(_SALT, salt(rows, pieces))
     repeated = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(repeated, [*key, _SALT], how).drop(_SALT)

@@ -34,6 +34,10 @@ class HotKeys:
         """True for the rows of a hot key."""
         return F.xxhash64(*self.columns).isin(list(self.pieces))
 
+    def pieces_of_row(self) -> Column:
+        """The number of pieces over which to scatter the row's key; 1 unless it is hot."""
+        return F.when(self.holds_row(), max(self.pieces.values(), default=1)).otherwise(1)
+
 
 def salt(rows: DataFrame, n_pieces: Column | int) -> Column:
     """A number below ``n_pieces`` that scatters the rows evenly.

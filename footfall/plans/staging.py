@@ -39,7 +39,7 @@ def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
     target = StageStore(spark, scratch_folder(spark, "stages")).preprocess
     cleaning.clean_stage(raw.where(~is_new), countries, target)
-    return cleaning.update_stage(raw, raw.where(is_new), countries, target)
+    return cleaning.update_stage(raw, is_new, countries, target)
 
 
 def truncate_stage(spark: SparkSession, data_dir: str) -> DataFrame:

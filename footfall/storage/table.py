@@ -87,16 +87,24 @@ class Table:
         """Leave the table without rows, with its schema stored."""
         self._write_empty(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that each task holds few partitions, and so writes few files."""
+        if not self.partition:
+            return rows
+        pieces = rows.withColumns({_PART: self._part(), _PIECE: salt(rows, _PIECES_PER_PARTITION)})
+        return pieces.hint("rebalance", _PART, _PIECE).drop(_PART, _PIECE)
+
+    def overwrite(self, rows: DataFrame, *, gather: bool = True) -> None:
         """Replace the whole table with rows that are not read from it."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        writer = self._writer(self.gathered(rows) if gather else rows)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching their columns by name."""
-        self._writer(rows).save(self.path, mode="append")
+        self._writer(self.gathered(conform(rows, self.schema))).save(self.path, mode="append")
 
     def rewrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Replace some or all partitions with rows that may be read from them.
+        """Replace some or all partitions with rows that are read from them or :meth:`gathered`.
 
         Spark swaps the new files in once every task has finished, so a job that fails before then
         changes nothing. It leaves a partition alone that gets no rows; those are emptied after it.
@@ -139,7 +147,7 @@ class Table:
         is_affected = self.belongs_in(affected)
         if affected:
             kept = stored_rows(affected, "left_anti")
-            self.rewrite(kept.unionByName(incoming.where(is_affected)), affected)
+            self.rewrite(kept.unionByName(self.gathered(incoming.where(is_affected))), affected)
         if parts - affected:
             self.append(incoming.where(~is_affected))
 
@@ -148,9 +156,6 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         filed = conform(rows, self.schema).withColumn(_PART, self._part())
-        if self.partition:
-            pieces = filed.withColumn(_PIECE, salt(filed, _PIECES_PER_PARTITION))
-            filed = pieces.hint("rebalance", _PART, _PIECE).drop(_PIECE)
         return filed.write.format("parquet").partitionBy(_PART)
 
     def _write_empty(self, folder: str) -> None:

@@ -78,10 +78,9 @@ class DeduplicateFeed(StreamJob):
         return landing.parse_feed(stream)
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
-        lines = materialize(increment)
-        events = materialize(landing.valid_lines(lines).select(EVENTS.names).distinct())
-        self.events.append_missing(events, EVENTS.names)
-        self.quarantine.append_missing(landing.invalid_lines(lines), ["line_id"])
+        valid, invalid = landing.split_lines(increment)
+        self.events.append_missing(materialize(valid.select(EVENTS.names).distinct()), EVENTS.names)
+        self.quarantine.append_missing(invalid, ["line_id"])
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -3,10 +3,12 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.errors import DataError
 from footfall.etl import cleaning, slices
+from footfall.functions.moments import moment
 from footfall.storage.stages import StageStore
 from tests.golden_day import CLEANED, EVENTS, at
 from tests.helpers import frame, rows
@@ -59,7 +61,7 @@ def test_daily_updates_fill_delete_and_restore_earlier_days(spark, countries, st
     deltas = [[1], [-1, 1, 1], [-1, -1, 1], [1, 1, -1, 1]]
     for arrival, expected in zip(arrivals, deltas, strict=True):
         history.append(arrival)
-        raw, new_day = (frame(spark, schemas.EVENTS, part) for part in (history, [arrival]))
+        raw, new_day = frame(spark, schemas.EVENTS, history), F.col("time") == moment(arrival[1])
         changes = cleaning.update_stage(raw, new_day, countries, stage)
         assert [change[-1] for change in rows(changes)] == expected
         assert rows(stage.read()) == rows(cleaning.clean(raw, countries))

@@ -13,6 +13,7 @@ from footfall.functions.moments import microsecond, moment
 from footfall.operators import constraints, graphs, lineage
 from footfall.operators.joins import fits_broadcast, lookup
 from footfall.operators.numbering import exact_quantiles, number_rows
+from footfall.operators.ranking import split_first
 from footfall.operators.skew import find_hot_keys
 from footfall.operators.timeline import Timeline
 from tests.helpers import assert_same_rows, frame, rows, settings
@@ -93,6 +94,14 @@ def test_timeline_equals_plain_windows_and_splits_a_burst(skewed, no_broadcast):
         assert largest_task_share(chunked) < 0.25
 
 
+def test_first_rows_are_split_from_all_others_even_among_copies(skewed):
+    table = skewed.select("key", (F.col("id") % 7).alias("score"))
+    firsts, others = split_first(table, ["key"], [F.desc("score")])
+    assert rows(firsts) == rows(table.groupBy("key").max("score"))
+    assert rows(firsts.unionByName(others)) == rows(table)
+    assert largest_task_share(others) < 0.25
+
+
 def test_rows_are_numbered_in_order_across_partitions(skewed):
     numbered = number_rows(skewed, [F.desc("id")], "place", start=10)
     assert numbered.where(F.col("place") != N_ROWS + 9 - F.col("id")).isEmpty()
