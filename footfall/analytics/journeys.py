@@ -16,6 +16,7 @@ from footfall.functions.moments import (
 from footfall.functions.users import is_authenticated
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.skew import per_key
 from footfall.operators.timeline import Timeline
 from footfall.schemas import EVENT_KEY, VISITOR
 
@@ -43,11 +44,8 @@ def number_sessions(spans: DataFrame) -> DataFrame:
     return marked.withColumn("session_number", F.sum("opens").over(in_order)).drop("opens")
 
 
-def sessions(raw: DataFrame) -> DataFrame:
-    """One row per session, with its first and last event.
-
-    No session can end inside a half hour of the clock, so events are aggregated to those first.
-    """
+def _sessions(raw: DataFrame) -> DataFrame:
+    """No session can end inside a half hour of the clock, so events are reduced to those first."""
     position = F.struct("time", "event")
     spans = (
         distinct_events(raw)
@@ -68,12 +66,18 @@ def sessions(raw: DataFrame) -> DataFrame:
     )
 
 
+def sessions(raw: DataFrame) -> DataFrame:
+    """One row per session, with its first and last event."""
+    return per_key(raw, VISITOR, _sessions)
+
+
 def moves(raw: DataFrame) -> DataFrame:
     """Every event with the ``next_event`` of its session and the ``gap_seconds`` until then.
 
     Both are null where the session ends.
     """
-    paired = Timeline.of(raw, VISITOR).with_next(distinct_events(raw), "next", ties=["event"])
+    events = Timeline.of(raw, VISITOR).transform(distinct_events)
+    paired = events.with_next("next", ties=["event"]).rows()
     in_session = F.col("next.time") <= F.col("time") + minutes(SESSION_GAP_MINUTES)
     return paired.select(
         *EVENT_KEY,
@@ -139,18 +143,13 @@ def funnel(cleaned: DataFrame, steps: Sequence[str] = BOOKING_STEPS) -> DataFram
     return everyone.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def peak_rates(raw: DataFrame) -> DataFrame:
-    """Each visitor's busiest five minutes.
-
-    Spark would add a sliding frame up anew for every row, which is quadratic for a robot. Instead
-    each event raises a running sum at the first start that sees it and lowers it at its own time.
-    """
+def _rises_and_falls(raw: DataFrame) -> DataFrame:
     first_start = F.col("time") - minutes(PEAK_MINUTES) + microsecond()
     steps = F.stack(F.lit(2), first_start, F.lit(1), "time", F.lit(-1)).alias("time", "step")
-    swept = Timeline.of(raw, VISITOR).with_running_sum(
-        distinct_events(raw).select(VISITOR, steps), "n_ahead", F.col("step"), [F.desc("step")]
-    )
+    return distinct_events(raw).select(VISITOR, steps)
+
 
+def _peaks(swept: DataFrame) -> DataFrame:
     # The first of the events at one time has all the others, and the next five minutes, ahead.
     busiest = F.min(F.struct((-1 - F.col("n_ahead")).alias("negated"), "time"))
     hours = (
@@ -164,3 +163,18 @@ def peak_rates(raw: DataFrame) -> DataFrame:
         (-F.min("busiest").negated).alias("peak_events"),
         F.min("busiest").time.alias("peak_start"),
     )
+
+
+def peak_rates(raw: DataFrame) -> DataFrame:
+    """Each visitor's busiest five minutes.
+
+    Spark would add a sliding frame up anew for every row, which is quadratic for a robot. Instead
+    each event raises a running sum at the first start that sees it and lowers it at its own time.
+    """
+    return (
+        Timeline.of(raw, VISITOR)
+        .transform(_rises_and_falls)
+        .with_running_sum("n_ahead", F.col("step"), ties=[F.desc("step")])
+        .transform(_peaks)
+        .rows()
+    )

@@ -60,9 +60,11 @@ def _distinct_rows(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     def once(rows: DataFrame) -> DataFrame:
         return rows.groupBy(EVENTS.names).agg(F.count("*").alias("n_copies"))
 
-    is_hot = find_hot_keys(profiles, [VISITOR], weight="n_rows").holds_row()
-    ordinary = once(raw.where(~is_hot).repartition(VISITOR)).join(profiles, VISITOR, "left")
-    return ordinary.unionByName(lookup(once(raw.where(is_hot)), profiles.where(is_hot), [VISITOR]))
+    hot = find_hot_keys(profiles, [VISITOR], weight="n_rows")
+    ordinary_rows, hot_rows = map(once, hot.split(raw))
+    return ordinary_rows.join(profiles, VISITOR, "left").unionByName(
+        lookup(hot_rows, profiles.where(hot.holds_row()), [VISITOR])
+    )
 
 
 def _traced(profiled: DataFrame, countries: DataFrame) -> DataFrame:

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.journeys import distinct_events
 from footfall.etl.visitors import tally
 from footfall.functions.devices import DESKTOP, MOBILE, UNKNOWN_DEVICE, device_sighting, device_type
-from footfall.models.training import common_events, score_out_of_fold
-from footfall.operators.lineage import materialize
+from footfall.models.training import common_events, event_counts, score_out_of_fold
 from footfall.schemas import VISITOR
 
 N_EVENT_FEATURES = 32
@@ -20,7 +18,7 @@ def _behaviour(raw: DataFrame) -> DataFrame:
     Their square roots are taken, which evens out the noise of shares among few events.
     """
     day_part = (F.hour("time") / DAY_PART_HOURS).cast("int").alias("day_part")
-    counts = materialize(distinct_events(raw).groupBy(VISITOR, "event", day_part).count())
+    counts = event_counts(raw, day_part)
 
     traits = [F.col("event") == name for name in common_events(counts, N_EVENT_FEATURES)]
     traits += [F.col("day_part") == part for part in range(24 // DAY_PART_HOURS)]

@@ -5,8 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.journeys import distinct_events
-from footfall.models.training import common_events
+from footfall.models.training import common_events, event_counts
 from footfall.operators.concurrency import for_each
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
@@ -21,7 +20,7 @@ N_STARTS = 3
 
 def _profiles(raw: DataFrame) -> DataFrame:
     """One row per visitor and event name, with its ``share`` of the visitor's ``nevents``."""
-    counts = materialize(distinct_events(raw).groupBy(VISITOR, "event").count())
+    counts = event_counts(raw)
     totals = materialize(counts.groupBy(VISITOR).agg(F.sum("count").alias("nevents")))
     return lookup(counts, totals, [VISITOR]).withColumn("share", F.col("count") / F.col("nevents"))
 

@@ -1,7 +1,7 @@
-"""Finding the keys that hold more rows than one shuffle task should take."""
+"""Finding and handling the keys that hold more rows than one shuffle task should take."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,11 @@ class HotKeys:
         """The number of pieces over which to scatter the row's key; 1 unless it is hot."""
         return F.when(self.holds_row(), max(self.pieces.values(), default=1)).otherwise(1)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, shuffled by key, and the rows of hot keys as they lie."""
+        is_hot = self.holds_row()
+        return rows.where(~is_hot).repartition(*self.columns), rows.where(is_hot)
+
 
 def salt(rows: DataFrame, n_pieces: Column | int) -> Column:
     """A number below ``n_pieces`` that scatters the rows evenly.
@@ -77,3 +82,13 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None
         if load >= max(task_load / 2, MIN_HOT_ROWS)
     }
     return HotKeys(tuple(key), pieces)
+
+
+def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a chain of aggregates that each group by ``key`` and perhaps more.
+
+    For ordinary keys the whole chain shares one shuffle by key. Hot keys take a shuffle for each
+    aggregate instead, ahead of which every task combines its rows.
+    """
+    ordinary, hot = find_hot_keys(rows, [key]).split(rows)
+    return steps(ordinary).unionByName(steps(hot))

@@ -1,21 +1,22 @@
 """Window functions over each key's rows in time order, with hot keys spread over many tasks.
 
-A plain window sends all rows of a key to one task. Here a hot key's rows are cut into chunks at
-quantiles of their time, so a burst is cut as finely as it needs. Each chunk is windowed alone, and
-a table with one row per chunk carries what crosses the cuts. Other keys are a single chunk.
+A plain window sends all rows of a key to one task, so only ordinary keys get one. A hot key's rows
+are cut into chunks at quantiles of their time, which cuts a burst as finely as it needs. Each chunk
+is windowed alone, and a table with one row per chunk carries what crosses the cuts.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.moments import moment, seconds_between
-from footfall.operators.skew import HotKeys, find_hot_keys, sample_rows
+from footfall.operators.skew import find_hot_keys, sample_rows
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
@@ -28,76 +29,85 @@ def _seconds() -> Column:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Where to cut the hot keys of a table. Rows with the same ``time`` stay in one chunk."""
+    """Rows with a ``time`` column, kept in two parts until :meth:`rows` joins them up.
 
-    hot: HotKeys
+    Rows of one key and time always stay in one chunk, so remove repeats before any window.
+    """
+
+    key: str
+    ordinary: DataFrame
+    hot: DataFrame | None = None
     cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, events: DataFrame, key: str) -> "Timeline":
-        """Choose the cuts from a sample of ``events``; they serve any rows derived from those."""
-        hot = find_hot_keys(events, [key])
+    def of(cls, rows: DataFrame, key: str) -> Self:
+        """Part the rows, choosing the hot keys and their cuts from a sample."""
+        hot = find_hot_keys(rows, [key])
+        ordinary_rows, hot_rows = hot.split(rows)
         if not hot:
-            return cls(hot)
+            return cls(key, ordinary_rows)
+
         n_chunks = sum(hot.pieces.values())
         shares = [chunk / n_chunks for chunk in range(1, n_chunks)]
         quantiles = F.percentile_approx(_seconds(), shares, accuracy=10 * n_chunks)
-        [(cuts,)] = sample_rows(events).where(hot.holds_row()).agg(quantiles).collect()
-        return cls(hot, tuple(sorted(set(cuts or ()))))
+        [(cuts,)] = sample_rows(rows).where(hot.holds_row()).agg(quantiles).collect()
+        return cls(key, ordinary_rows, hot_rows, tuple(sorted(set(cuts or [0.0]))))
+
+    def rows(self) -> DataFrame:
+        """All rows as one frame."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def with_next(self, rows: DataFrame, name: str, ties: Sequence[str] = ()) -> DataFrame:
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that never mixes keys. For ordinary keys it needs no further shuffle."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def with_next(self, name: str, ties: Sequence[str] = ()) -> Self:
         """Add the struct ``(time, *ties)`` of the key's next row; null on its last row."""
         position = F.struct("time", *ties)
-        local = F.lead(position).over(self._within_chunk(ties))
-        carried = F.lead(F.min(position)).over(self._across_chunks())
-        return self._stitch(rows, name, local, carried, F.coalesce)
+        carried = F.lead(F.min(position)).over(self._chunks())
+        return self._with_window(name, F.lead(position).over, ties, carried, F.coalesce)
 
-    def with_running_sum(
-        self, rows: DataFrame, name: str, value: Column, ties: Sequence[Column | str] = ()
-    ) -> DataFrame:
+    def with_running_sum(self, name: str, value: Column, ties: Sequence[Column | str] = ()) -> Self:
         """Add the sum of the non-null ``value`` up to this row. Rows that tie come in any order."""
-        so_far = self._within_chunk(ties).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        def so_far(window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
         carried = F.sum(F.sum(value)).over(self._earlier_chunks())
-        return self._stitch(
-            rows, name, F.sum(value).over(so_far), carried, lambda a, b: a + F.zeroifnull(b)
-        )
+        return self._with_window(name, so_far, ties, carried, lambda a, b: a + F.zeroifnull(b))
 
-    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def with_running_max(self, name: str, value: Column) -> Self:
         """Add the largest ``value`` of the key's rows at or before this row's time."""
         carried = F.max(F.max(value)).over(self._earlier_chunks())
-        local = F.max(value).over(self._within_chunk())
-        return self._stitch(rows, name, local, carried, F.greatest)
-
-    def _within_chunk(self, ties: Sequence[Column | str] = ()) -> WindowSpec:
-        return Window.partitionBy(*self.hot.columns, _CHUNK).orderBy("time", *ties)
+        return self._with_window(name, F.max(value).over, (), carried, F.greatest)
 
-    def _across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.hot.columns).orderBy(_CHUNK)
+    def _chunks(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(_CHUNK)
 
     def _earlier_chunks(self) -> WindowSpec:
-        return self._across_chunks().rowsBetween(Window.unboundedPreceding, -1)
+        return self._chunks().rowsBetween(Window.unboundedPreceding, -1)
 
-    def _stitch(
+    def _with_window(
         self,
-        rows: DataFrame,
         name: str,
-        local: Column,
+        over: Callable[[WindowSpec], Column],
+        ties: Sequence[Column | str],
         carried: Column,
         combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        if not self.cuts:
-            return rows.withColumn(_CHUNK, F.lit(0)).withColumn(name, local).drop(_CHUNK)
-
-        cutter = Bucketizer(
-            splits=[-math.inf, *self.cuts, math.inf], inputCol=_SECONDS, outputCol=_CHUNK
-        )
-        seconds = F.when(self.hot.holds_row(), _seconds()).otherwise(0.0)
-        chunked = cutter.transform(rows.withColumn(_SECONDS, seconds)).drop(_SECONDS)
-
-        chunk_key = [*self.hot.columns, _CHUNK]
-        seams = chunked.where(self.hot.holds_row()).groupBy(chunk_key).agg(carried.alias(_CARRIED))
-        return (
-            chunked.withColumn(name, local)
-            .join(seams, chunk_key, "left")
-            .select(*rows.columns, combine(F.col(name), F.col(_CARRIED)).alias(name))
+    ) -> Self:
+        in_order = Window.orderBy("time", *ties)
+        ordinary = self.ordinary.withColumn(name, over(in_order.partitionBy(self.key)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+
+        splits = [-math.inf, *self.cuts, math.inf]
+        cutter = Bucketizer(splits=splits, inputCol=_SECONDS, outputCol=_CHUNK)
+        chunked = cutter.transform(self.hot.withColumn(_SECONDS, _seconds()))
+        seams = chunked.groupBy(self.key, _CHUNK).agg(carried.alias(_CARRIED))
+        hot = (
+            chunked.withColumn(name, over(in_order.partitionBy(self.key, _CHUNK)))
+            .join(seams, [self.key, _CHUNK], "left")
+            .select(*self.hot.columns, combine(F.col(name), F.col(_CARRIED)).alias(name))
         )
+        return replace(self, ordinary=ordinary, hot=hot)

@@ -66,9 +66,9 @@ def count_matches(requests: DataFrame, events: DataFrame) -> DataFrame:
     probed = probes.groupBy("name", "time").agg(F.count("*").alias("n_probes"))
     points = materialize(_events_per_instant(events).unionByName(probed, allowMissingColumns=True))
     running = Timeline.of(points, "name").with_running_sum(
-        points, "n_so_far", F.zeroifnull("n"), ties=[F.asc_nulls_first("n_probes")]
+        "n_so_far", F.zeroifnull("n"), ties=[F.asc_nulls_first("n_probes")]
     )
-    answers = materialize(running.where("n_probes IS NOT NULL").drop("n"))
+    answers = materialize(running.rows().where("n_probes IS NOT NULL").drop("n"))
 
     difference = F.sum(F.col("sign") * F.col("n_so_far"))
     answered = lookup(probes, answers, ["name", "time"], weight="n_probes")

@@ -12,6 +12,7 @@ from footfall.functions.text import has_text, null_to_blank
 from footfall.functions.users import user_id
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.skew import per_key
 from footfall.operators.spines import extent, time_spine
 from footfall.schemas import DECLARED_LENGTHS, EVENT_DETAILS, EVENT_KEY, EVENTS, VISITOR
 
@@ -26,12 +27,16 @@ def _rows_where(condition: Column) -> Column:
 
 def event_copies(raw: DataFrame) -> DataFrame:
     """Each distinct row once, with how often and in how many batches it was staged."""
-    per_batch = raw.groupBy(*EVENTS.names, "batch_id").count()
-    return per_batch.groupBy(EVENTS.names).agg(
-        F.sum("count").alias("n_copies"),
-        F.count("*").alias("n_batches"),
-        F.min("batch_id").alias("first_batch_id"),
-    )
+
+    def copies(rows: DataFrame) -> DataFrame:
+        per_batch = rows.groupBy(*EVENTS.names, "batch_id").count()
+        return per_batch.groupBy(EVENTS.names).agg(
+            F.sum("count").alias("n_copies"),
+            F.count("*").alias("n_batches"),
+            F.min("batch_id").alias("first_batch_id"),
+        )
+
+    return per_key(raw, VISITOR, copies)
 
 
 def country_code_usage(raw: DataFrame, countries: DataFrame) -> DataFrame:

@@ -85,13 +85,13 @@ def test_timeline_equals_plain_windows_and_splits_a_burst(skewed, no_broadcast):
     by_time = Window.partitionBy("key").orderBy("time")
     in_order = Window.partitionBy("key").orderBy("time", "id")
     for chunked, plain in (
-        (timeline.with_next(skewed, "x", ["id"]), F.lead(F.struct("time", "id")).over(in_order)),
-        (timeline.with_running_sum(skewed, "x", value, ["id"]), F.sum(value).over(in_order)),
-        (timeline.with_running_max(skewed, "x", rare), F.max(rare).over(by_time)),
+        (timeline.with_next("x", ["id"]), F.lead(F.struct("time", "id")).over(in_order)),
+        (timeline.with_running_sum("x", value, ["id"]), F.sum(value).over(in_order)),
+        (timeline.with_running_max("x", rare), F.max(rare).over(by_time)),
     ):
         expected = skewed.withColumn("x", plain).selectExpr("id", "string(x)")
-        assert rows(chunked.selectExpr("id", "string(x)")) == rows(expected)
-        assert largest_task_share(chunked) < 0.25
+        assert rows(chunked.rows().selectExpr("id", "string(x)")) == rows(expected)
+        assert largest_task_share(chunked.rows()) < 0.25
 
 
 def test_first_rows_are_split_from_all_others_even_among_copies(skewed):
