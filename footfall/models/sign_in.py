@@ -14,7 +14,7 @@ N_OPENING_EVENTS = 3
 N_EVENT_FEATURES = 16
 
 
-def _opening_events(raw: DataFrame) -> DataFrame:
+def opening_events(raw: DataFrame) -> DataFrame:
     """Each visitor's first events. Spark keeps just those in each task before it shuffles."""
     events = raw.groupBy(*EVENT_KEY).agg(F.bool_or(F.isnotnull(user_id())).alias("identified"))
     in_order = Window.partitionBy(VISITOR).orderBy("time", "event")
@@ -25,7 +25,7 @@ def _opening_events(raw: DataFrame) -> DataFrame:
 
 def sign_in_chances(raw: DataFrame) -> DataFrame:
     """``signed_in`` and the learned ``p_sign_in`` of each visitor that starts out anonymous."""
-    opening = materialize(_opening_events(raw))
+    opening = materialize(opening_events(raw))
     pause = F.log1p(F.least("gap", F.lit(SESSION_GAP_MINUTES * 60.0)))
     features = {"pace": F.avg(F.when(F.isnotnull("gap"), pause))}
     for place, name in enumerate(common_events(opening, N_EVENT_FEATURES)):

@@ -101,7 +101,8 @@ def nearest_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     Of equally near seeds the smallest label wins. Labels move one edge per iteration, and also
     along jumps through corridors of nodes with two neighbours. The jumps double in length each
-    time without growing in number, so a chain of n nodes takes about log n iterations.
+    time without growing in number, so a chain of n nodes takes about log n iterations, plus one for
+    each junction on the way.
     """
     jumps = snapshot(_first_jumps(_arcs(edges.where("a != b")).distinct()))
     steps = jumps.select("node", "target", "length")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from footfall.operators.skew import HotKeys, find_hot_keys, salt
 
@@ -23,9 +23,9 @@ _SALT = "_salt"
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
         return f"{_FIELD_BYTES} + ifnull(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, AtomicType):
-        return str(_FIELD_BYTES)
-    return f"{_ROW_BYTES} + ifnull(octet_length(string(`{field.name}`)), 0)"
+    if isinstance(field.dataType, StructType | ArrayType | MapType):
+        return f"{_ROW_BYTES} + ifnull(octet_length(string(`{field.name}`)), 0)"
+    return str(_FIELD_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

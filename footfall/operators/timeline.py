@@ -37,30 +37,33 @@ class Timeline:
     key: str
     ordinary: DataFrame
     hot: DataFrame | None = None
-    cuts: tuple[float, ...] = ()
+    hot_sample: DataFrame | None = None
+    n_chunks: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
-        """Part the rows, choosing the hot keys and their cuts from a sample."""
+        """Part the rows into those of ordinary and of hot keys."""
         hot = find_hot_keys(rows, [key])
         ordinary_rows, hot_rows = hot.split(rows)
         if not hot:
             return cls(key, ordinary_rows)
-
-        n_chunks = sum(hot.pieces.values())
-        shares = [chunk / n_chunks for chunk in range(1, n_chunks)]
-        quantiles = F.percentile_approx(_seconds(), shares, accuracy=10 * n_chunks)
-        [(cuts,)] = sample_rows(rows).where(hot.holds_row()).agg(quantiles).collect()
-        return cls(key, ordinary_rows, hot_rows, tuple(sorted(set(cuts or [0.0]))))
+        sample = sample_rows(rows).where(hot.holds_row())
+        return cls(key, ordinary_rows, hot_rows, sample, sum(hot.pieces.values()))
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a step that never mixes keys. For ordinary keys it needs no further shuffle."""
-        hot = None if self.hot is None else step(self.hot)
-        return replace(self, ordinary=step(self.ordinary), hot=hot)
+        """Apply a step that never mixes keys. For ordinary keys it needs no further shuffle.
+
+        The sample takes the step too, so that the cuts follow any times that it moves.
+        """
+        if self.hot is None:
+            return replace(self, ordinary=step(self.ordinary))
+        return replace(
+            self, ordinary=step(self.ordinary), hot=step(self.hot), hot_sample=step(self.hot_sample)
+        )
 
     def with_next(self, name: str, ties: Sequence[str] = ()) -> Self:
         """Add the struct ``(time, *ties)`` of the key's next row; null on its last row."""
@@ -83,11 +86,22 @@ class Timeline:
         return self._with_window(name, F.max(value).over, (), carried, F.greatest)
 
     def _chunks(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(_CHUNK)
+        return Window.partitionBy(F.col(_CHUNK)[self.key]).orderBy(_CHUNK)
 
     def _earlier_chunks(self) -> WindowSpec:
         return self._chunks().rowsBetween(Window.unboundedPreceding, -1)
 
+    def _chunked(self) -> DataFrame:
+        """The hot rows with their chunk: a struct of key and number, which is never null."""
+        shares = [chunk / self.n_chunks for chunk in range(1, self.n_chunks)]
+        quantiles = F.percentile_approx(_seconds(), shares, accuracy=10 * self.n_chunks)
+        [(cuts,)] = self.hot_sample.agg(quantiles).collect()
+
+        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+        cutter = Bucketizer(splits=splits, inputCol=_SECONDS, outputCol=_CHUNK)
+        numbered = cutter.transform(self.hot.withColumn(_SECONDS, _seconds()))
+        return numbered.withColumn(_CHUNK, F.struct(self.key, F.col(_CHUNK).cast("int")))
+
     def _with_window(
         self,
         name: str,
@@ -97,17 +111,16 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
     ) -> Self:
         in_order = Window.orderBy("time", *ties)
-        ordinary = self.ordinary.withColumn(name, over(in_order.partitionBy(self.key)))
+        whole_key = over(in_order.partitionBy(self.key))
+        windowed = self.transform(lambda rows: rows.withColumn(name, whole_key))
         if self.hot is None:
-            return replace(self, ordinary=ordinary)
+            return windowed
 
-        splits = [-math.inf, *self.cuts, math.inf]
-        cutter = Bucketizer(splits=splits, inputCol=_SECONDS, outputCol=_CHUNK)
-        chunked = cutter.transform(self.hot.withColumn(_SECONDS, _seconds()))
-        seams = chunked.groupBy(self.key, _CHUNK).agg(carried.alias(_CARRIED))
+        chunked = self._chunked()
+        seams = chunked.groupBy(_CHUNK).agg(carried.alias(_CARRIED))
         hot = (
-            chunked.withColumn(name, over(in_order.partitionBy(self.key, _CHUNK)))
-            .join(seams, [self.key, _CHUNK], "left")
+            chunked.withColumn(name, over(in_order.partitionBy(_CHUNK)))
+            .join(seams, _CHUNK, "left")
             .select(*self.hot.columns, combine(F.col(name), F.col(_CARRIED)).alias(name))
         )
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(windowed, hot=hot)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.errors import ConstraintError
-from footfall.functions.moments import microsecond, moment
+from footfall.functions.moments import microsecond, minutes, moment
 from footfall.operators import constraints, graphs, lineage
 from footfall.operators.joins import fits_broadcast, lookup
 from footfall.operators.numbering import exact_quantiles, number_rows
@@ -94,6 +94,12 @@ def test_timeline_equals_plain_windows_and_splits_a_burst(skewed, no_broadcast):
         assert largest_task_share(chunked.rows()) < 0.25
 
 
+def test_timeline_cuts_follow_times_that_a_step_moves(skewed, no_broadcast):
+    earlier = F.col("time") - minutes(5)
+    moved = Timeline.of(skewed, "key").transform(lambda events: events.withColumn("time", earlier))
+    assert largest_task_share(moved.with_running_max("x", F.col("id")).rows()) < 0.25
+
+
 def test_first_rows_are_split_from_all_others_even_among_copies(skewed):
     table = skewed.select("key", (F.col("id") % 7).alias("score"))
     firsts, others = split_first(table, ["key"], [F.desc("score")])
