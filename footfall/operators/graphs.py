@@ -6,7 +6,7 @@ Both run until nothing changes. A hub's edges are aggregated before any shuffle
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
@@ -32,11 +32,17 @@ def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     return followed
 
 
+def _draw(node: str, iteration: int) -> Column:
+    """A node's lot. The first iteration goes by name, which ends any star around its least node."""
+    lot = F.xxhash64(F.lit(iteration), node) if iteration else F.lit(0)
+    return F.struct(lot.alias("lot"), F.col(node).alias("node"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for every node with a neighbour; a component shares one of its nodes.
 
-    Each iteration merges every node into whichever of itself and its neighbours has the smallest
-    hash. With a fresh hash each time the graph shrinks geometrically whatever its shape, so a chain
+    Each iteration merges every node into whichever of itself and its neighbours draws the lowest
+    lot. With fresh lots each time the graph shrinks geometrically whatever its shape, so a chain
     of n nodes takes about log n iterations (randomised contraction, Bögeholz et al., ICDE 2020).
     """
     contractions = []
@@ -48,13 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if contractions and edges.isEmpty():
             break
-        own, other = (
-            F.struct(F.xxhash64(F.lit(iteration), name).alias("draw"), F.col(name).alias("node"))
-            for name in ("node", "neighbour")
-        )
-        leaders = materialize(
-            _arcs(edges).groupBy("node").agg(F.min(F.least(own, other)).node.alias("leader"))
-        )
+        lowest = F.min(F.least(_draw("node", iteration), _draw("neighbour", iteration)))
+        leaders = materialize(_arcs(edges).groupBy("node").agg(lowest.node.alias("leader")))
         contractions.append(leaders)
         edges = _follow(edges, leaders, "a", "b")
 

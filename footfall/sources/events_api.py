@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -40,17 +41,20 @@ def http_get(url: str) -> tuple[int | None, str | None]:
 
 
 def plan_requests(spark: SparkSession, endpoints: Sequence[str], period: Period) -> DataFrame:
-    """One row per endpoint and five-minute slice of the period. Endpoints are numbered from 1."""
+    """One row per endpoint and five-minute slice of the period.
+
+    An endpoint's id is a hash of its URL, so polling one never replaces the batches of another.
+    """
     if period.start == datetime.min or period.end == datetime.max:
         raise ValueError("polling needs both a start and an end")
     last_start = period.end - timedelta(microseconds=1)
     start = F.col("start")
     end = F.least(slice_end(start), moment(period.end))
-    servers = F.posexplode(F.lit([endpoint.rstrip("/") for endpoint in endpoints]))
+    servers = F.explode(F.lit(sorted({endpoint.rstrip("/") for endpoint in endpoints})))
     return (
         time_spine(spark, period.start, last_start, SLICE_MINUTES, "start")
-        .select(timeperiod_text(start, end).alias("timeperiod"), servers.alias("place", "endpoint"))
-        .select((F.col("place") + 1).cast("long").alias("endpoint_id"), "endpoint", "timeperiod")
+        .select(timeperiod_text(start, end).alias("timeperiod"), servers.alias("endpoint"))
+        .withColumn("endpoint_id", F.xxhash64("endpoint"))
     )
 
 
@@ -58,18 +62,20 @@ def fetch_responses(
     requests: DataFrame,
     transport: Transport = http_get,
     max_attempts: int = 3,
+    pause_seconds: float = 1.0,
     connections: int | None = None,
 ) -> DataFrame:
     """Send the planned requests, and return one row per attempt as ``extract_batches`` takes it.
 
-    A request is repeated until it is answered with status 200 or has had ``max_attempts``. At most
-    ``connections`` are under way at once. The answers are checkpointed, so reading the result
-    again never polls again.
+    A request is repeated, after a growing pause, until it is answered with status 200 or has had
+    ``max_attempts``. At most ``connections`` are under way at once. The answers are checkpointed,
+    so reading the result again never polls again.
     """
 
     def attempts_at(request: dict) -> Iterator[dict]:
         query = urlencode({"timeperiod": request["timeperiod"]})
         for attempt in range(max_attempts):
+            sleep(pause_seconds * (2**attempt - 1))
             now = datetime.now(UTC).replace(tzinfo=None)
             status, body = transport(f"{request['endpoint']}{EVENTS_ROUTE}?{query}")
             yield {**request, "attempt": attempt, "fetched_at": now, "status": status, "body": body}

@@ -143,9 +143,10 @@ def test_polling_retries_and_gives_the_same_batches_as_slicing(spark, tmp_path,
     period = Period(at("00:00"), at("00:27"))
     endpoints = ["http://up.invalid/", "http://down.invalid"]
     requests = events_api.plan_requests(spark, endpoints, period)
-    responses = events_api.fetch_responses(requests, flaky_server)
-    attempts = rows(responses.groupBy("endpoint_id", "status").count())
-    assert attempts == [(1, 200, 6), (1, 503, 6), (2, None, 18)]
+    responses = events_api.fetch_responses(requests, flaky_server, pause_seconds=0.01)
+    assert rows(responses.groupBy("status").count()) == [(None, 18), (200, 6), (503, 6)]
+    down_alone = events_api.plan_requests(spark, endpoints[1:], period)
+    assert set(rows(responses.join(down_alone, "endpoint_id"), "status")) == {(None,)}
 
     store = StageStore(spark, str(tmp_path))
     assert extract.extract_batches(responses, store, period).count() == 24
