@@ -129,6 +129,7 @@ def funnel(cleaned: DataFrame, steps: Sequence[str] = BOOKING_STEPS) -> DataFram
         first = attempts.groupBy("person").agg(F.min("time").alias("reached_at"))
         reached.append(materialize(first).withColumn("step", F.lit(number)))
 
+    # Nobody is at step 0, which leaves the first step without a conversion.
     counts = [F.count_if(F.col("step") == number) for number in range(len(steps) + 1)]
     rows = (
         F.struct(

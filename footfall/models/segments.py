@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.training import common_events, event_counts
@@ -25,7 +25,23 @@ def _profiles(raw: DataFrame) -> DataFrame:
     return lookup(counts, totals, [VISITOR]).withColumn("share", F.col("count") / F.col("nevents"))
 
 
+def _dense(shares: Column, n_axes: int) -> Column:
+    """A vector from sorted ``(axis, share)`` entries, whose axes count from 1."""
+
+    def padded(values: Column, length: Column | int) -> Column:
+        return F.concat(values, F.array_repeat(F.lit(0.0), length - F.size(values)))
+
+    values = F.aggregate(
+        shares,
+        F.array().cast("array<double>"),
+        lambda so_far, entry: F.array_append(padded(so_far, entry.axis - 1), entry.share),
+        lambda so_far: padded(so_far, n_axes),
+    )
+    return array_to_vector(values)
+
+
 def _vectors(profiles: DataFrame) -> DataFrame:
+    """One vector per visitor, gathered from at most one row per axis."""
     names = common_events(profiles, N_OWN_AXES)
     n_axes = len(names) if len(names) < N_OWN_AXES else 2 * N_OWN_AXES
     own_axis = F.nullifzero(F.array_position(F.lit(names), F.col("event")))
@@ -34,10 +50,9 @@ def _vectors(profiles: DataFrame) -> DataFrame:
         profiles.groupBy(VISITOR, F.coalesce(own_axis, shared_axis).cast("int").alias("axis"))
         .agg((F.sum("count") / F.max("nevents")).alias("share"))
         .groupBy(VISITOR)
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("shares"))
     )
-    dense = F.array(*(F.expr(f"ifnull(shares[{axis + 1}], 0)") for axis in range(n_axes)))
-    return materialize(shares.select(VISITOR, array_to_vector(dense).alias("features")))
+    return materialize(shares.select(VISITOR, _dense(F.col("shares"), n_axes).alias("features")))
 
 
 def _assign(vectors: DataFrame, n_segments: int) -> DataFrame:
@@ -69,6 +84,7 @@ def segment(raw: DataFrame, n_segments: int = 4) -> DataFrame:
     else:
         segments = _assign(_vectors(profiles), n_segments)
 
+    # The two tables that are broadcast below have one row per segment.
     members = lookup(profiles, segments, [VISITOR])
     means = materialize(
         members.groupBy("segment", "event")
