@@ -67,9 +67,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_jumps(arcs: DataFrame) -> DataFrame:
-    """Every arc as a jump of length one, with the way ``onward`` if its target has only one."""
-    corridors = (
+    """Every arc as a jump of length one, with the way ``onward`` if its target has only one.
+
+    A dead end is no way onward, so a chain with leaves along it still counts as a corridor.
+    """
+    dead_ends = (
         arcs.groupBy("node")
+        .agg(F.count("*"), F.min("neighbour"))
+        .toDF("neighbour", "degree", "node")
+        .where("degree = 1")
+    )
+    corridors = (
+        arcs.join(dead_ends, ["node", "neighbour"], "left_anti")
+        .groupBy("node")
         .agg(F.count("*"), F.min("neighbour"), F.max("neighbour"))
         .toDF("neighbour", "degree", "x", "y")
         .where("degree = 2")
@@ -105,7 +115,7 @@ def nearest_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     time without growing in number, so a chain of n nodes takes about log n iterations, plus one for
     each junction on the way.
     """
-    jumps = snapshot(_first_jumps(_arcs(edges.where("a != b")).distinct()))
+    jumps = snapshot(_first_jumps(materialize(_arcs(edges.where("a != b")).distinct())))
     steps = jumps.select("node", "target", "length")
     n_doublings = steps.count().bit_length()
 

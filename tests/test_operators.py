@@ -140,11 +140,12 @@ def test_enforce_names_every_broken_rule(spark):
 
 
 def awkward_graph():
-    """A long chain, a hub, a ring, a tangle, repeated edges and a loop, under shuffled names."""
+    """A long chain with leaves, a hub, a ring, a tangle, repeats and a loop, in no order."""
     random = Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(401, 480)]
     edges += [(500 + n, 500 + (n + 1) % 7) for n in range(7)] + [(1, 0), (1, 0), (2, 2)]
     edges += [tuple(random.sample(range(600, 640), 2)) for _ in range(45)]
+    edges += [(n, n + 500) for n in range(200, 290)]
     names = [f"n{n}" for n in random.sample(range(1_000), 1_000)]
     neighbours = defaultdict(set)
     for a, b in edges:
