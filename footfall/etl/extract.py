@@ -10,6 +10,9 @@ from footfall.operators.lineage import materialize, with_column_once
 from footfall.schemas import BATCH_KEY, FETCH_PROBLEMS, VISITOR
 from footfall.storage.stages import StageStore
 
+# Why a fetch can fail; the first that applies is recorded.
+FAILURES = BAD_TIMEPERIOD, BAD_STATUS, BAD_BODY = "bad_timeperiod", "bad_status", "bad_body"
+
 
 def as_staged(events: DataFrame) -> DataFrame:
     """Write a missing user or device as ``''``, as both stages do. A missing country stays null."""
@@ -28,9 +31,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     start, end, body = F.col("start_time"), F.col("end_time"), F.col("body")
     failure = (
-        F.when(start.isNull() | end.isNull(), "bad_timeperiod")
-        .when(~F.col("status").eqNullSafe(200), "bad_status")
-        .when(~is_json_object(body), "bad_body")
+        F.when(start.isNull() | end.isNull(), BAD_TIMEPERIOD)
+        .when(~F.col("status").eqNullSafe(200), BAD_STATUS)
+        .when(~is_json_object(body), BAD_BODY)
     )
     envelopes = F.when(F.isnull("failure"), parse_envelope_list(body)).otherwise(F.array())
     events = F.filter(

@@ -40,6 +40,11 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.refetch_differences(read_table(spark, data_dir, "api_responses"))
 
 
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's failed, empty and incomplete fetches per hour, to spot an ailing server."""
+    return polling.hourly_outcomes(read_table(spark, data_dir, "api_responses"))
+
+
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct row of the raw stage once, with the batches that its copies came in."""
     return stage.event_copies(read_table(spark, data_dir, "raw_stage"))

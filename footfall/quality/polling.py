@@ -1,10 +1,10 @@
-"""What polling missed, and what fetching a slice again brought to light."""
+"""How polling went: what failed, what it missed, and what fetching a slice again revealed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.etl.extract import fetch_order, parse_responses
-from footfall.functions.moments import moment
+from footfall.etl.extract import FAILURES, fetch_order, parse_responses
+from footfall.functions.moments import hour_start, moment
 from footfall.functions.periods import timeperiod_text
 from footfall.operators.lineage import materialize
 from footfall.operators.spines import extent
@@ -100,3 +100,20 @@ def refetch_differences(responses: DataFrame) -> DataFrame:
         F.count_if(in_last & ~in_first).alias("n_added"),
         F.count_if(in_first & ~in_last).alias("n_removed"),
     )
+
+
+def hourly_outcomes(responses: DataFrame) -> DataFrame:
+    """Per endpoint and hour of polling: how fetches ended, and the envelopes used and skipped."""
+    hour = hour_start(F.col("fetched_at")).alias("hour_start")
+    failure, nevents = F.col("failure"), F.size("events")
+    return (
+        parse_responses(responses)
+        .groupBy("endpoint_id", hour)
+        .agg(
+            F.count("*").alias("n_fetches"),
+            *(F.count_if(failure == kind).alias(f"n_{kind}") for kind in FAILURES),
+            F.count_if(failure.isNull() & (nevents == 0)).alias("n_empty"),
+            F.sum(nevents).alias("nevents"),
+            F.sum("n_skipped").alias("n_skipped"),
+        )
+    )
