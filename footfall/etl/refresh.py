@@ -60,7 +60,8 @@ class Refresh:
     def run(self, *, resume: bool = False, until: str = STEPS[-1]) -> None:
         """Run the steps up to ``until``, stopping at the first failure.
 
-        With ``resume``, the steps that the last run recorded as finished are skipped.
+        With ``resume``, the steps that the last run recorded as finished are skipped, so pass the
+        same source and period as that run had.
         """
         wanted = STEPS[: STEPS.index(until) + 1]
         finished = self.finished_steps() if resume else []
