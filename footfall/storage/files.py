@@ -22,6 +22,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, located = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     file_system, located = _locate(spark, path)
