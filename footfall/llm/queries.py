@@ -12,7 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, language, packing, quality, sharding, simhash, token_store
+from footfall.llm import (
+    bpe,
+    derivatives,
+    language,
+    main_text,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_store,
+    warc,
+)
 from footfall.llm.batches import flat_lists, map_column
 from footfall.llm.tokenizing import token_ids, vocabulary_file
 from footfall.operators.lineage import scratch_folder, with_column_once
@@ -23,6 +35,8 @@ SEQUENCE_TOKENS = 2048
 PACKED_END_ID = 1
 STORED_END_ID = 2
 N_SHARDS = 24
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 # What a document takes in a shard beside its text.
 RECORD_BYTES = 8
@@ -61,6 +75,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty of all others with the largest inner products."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(vectors, asked, N_NEIGHBOURS)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize documents, end each with the end id, and pack them into training sequences."""
     ids = token_ids("text", vocabulary_file(TOKENIZER), PACKED_END_ID)
@@ -95,6 +116,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a block labeller trained on a sample of them."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    text = main_text.main_text("html", main_text.fit_block_labeller(pages))
+    articles = pages.select("page_id", "url", text.alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a range-coded token store, and list what is read back from it."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
@@ -121,6 +150,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
 
 
+def archived_derivatives(records: DataFrame) -> DataFrame:
+    """Write the derivatives of a crawl's records to WARC files, and list what the files hold."""
+    spark = records.sparkSession
+    paths = warc.write_warc(derivatives.derive_records(records), scratch_folder(spark, "derived"))
+    described = warc.read_warc(spark, paths).select(warc.describe(F.col("record")).alias("record"))
+    return described.select("record.*").select(
+        *warc.HEADER_COLUMNS, "digest_matches", F.col("block").cast("string").alias("content")
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts, and whether the rules and the learned classifier keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
