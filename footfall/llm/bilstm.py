@@ -20,6 +20,9 @@ _PATH_SIZE, _WORD_SIZE, _LEAF_SIZE, _STATE_SIZE = 8, 4, 24, 16
 _BATCH_PAGES = 24
 _LEARNING_RATE = 0.02
 
+# Added to each weight's gradient norm, so that names and words met a few times stay near zero.
+_DAMPING = 3e-3
+
 Weights = dict[str, np.ndarray]
 
 
@@ -172,5 +175,5 @@ def train(pages: Sequences, labels: np.ndarray, n_steps: int) -> Weights:
             mean, square = moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weights[name] -= rate / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-4)
+            weights[name] -= rate / (1 - 0.9**step) * mean / (np.sqrt(square) + _DAMPING)
     return weights

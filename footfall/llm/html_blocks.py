@@ -14,7 +14,9 @@ BLOCK_TAGS = frozenset(
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu
     nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = "iframe noembed noframes noscript script select style svg template textarea title"
 
 # A start tag ends the open elements named first, unless one of those named second lies between.
@@ -128,7 +130,8 @@ class _Reader:
         marks = _marks(tag, source if len(parent.path) < self._LONGEST_PATH else "")
         known = marks <= parent.path or len(parent.path) > 2 * self._LONGEST_PATH
         path = parent.path if known else parent.path | marks
-        self._open.append(Element(tag, parent, depth, depth if is_block else parent.block_depth, path))
+        block_depth = depth if is_block else parent.block_depth
+        self._open.append(Element(tag, parent, depth, block_depth, path))
         self._depths[tag].append(depth)
 
     def end(self, tag: str) -> None:

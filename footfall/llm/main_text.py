@@ -22,7 +22,13 @@ from footfall.llm import bilstm
 from footfall.llm.batches import map_column, offsets_of, text_or_empty
 from footfall.llm.html_blocks import Element, Leaf, Page, read_page
 from footfall.llm.logistic import SparseRows
-from footfall.llm.page_examples import PHRASES, Example, composed_example, labelled_by_markup
+from footfall.llm.page_examples import (
+    MARK_GROUPS,
+    PHRASES,
+    Example,
+    composed_example,
+    labelled_by_markup,
+)
 from footfall.llm.sampling import bounded_sample
 from footfall.llm.words import Spellings, Words
 
@@ -32,6 +38,9 @@ MAX_TRAINING_PAGE_BYTES = 256 << 10
 
 _N_MEASURES = 11
 
+# A leaf's words are averaged with this many blanks, so that a lone word cannot sway it.
+_BLANK_WORDS = 3
+
 
 def _steps_between(before: Element, after: Element) -> tuple[int, int]:
     """How many elements end and how many start on the way from one element to another."""
@@ -67,7 +76,8 @@ def _measures(page: Page) -> Iterator[tuple[float, ...]]:
 
 @lru_cache(maxsize=4096)
 def _path_buckets(path: frozenset[str], block_tag: str) -> list[int]:
-    marks = (*path, f"<{block_tag}>")
+    groups = [name for name, group in MARK_GROUPS.items() if not path.isdisjoint(group)]
+    marks = (*path, f"<{block_tag}>", *(f"({name})" for name in groups), str(groups))
     return sorted(zlib.crc32(mark.encode()) % bilstm.PATH_BUCKETS for mark in marks)
 
 
@@ -79,7 +89,7 @@ def leaf_sequences(pages: Sequence[Page]) -> bilstm.Sequences:
 
     words = Words(pc.utf8_lower(pa.array([leaf.text for leaf in leaves], pa.large_string())))
     buckets = (Spellings(words.vocabulary).hashes() % bilstm.WORD_BUCKETS).astype(np.int32)
-    shares = (1 / np.diff(words.offsets)[words.owners]).astype(np.float32)
+    shares = (1 / (np.diff(words.offsets) + _BLANK_WORDS)[words.owners]).astype(np.float32)
 
     measures = np.array(list(chain.from_iterable(map(_measures, pages))), np.float32)
     return bilstm.Sequences(
@@ -97,7 +107,7 @@ class BlockLabeller:
     weights: bilstm.Weights
 
     @classmethod
-    def train(cls, examples: Sequence[Example], n_steps: int = 400) -> "BlockLabeller":
+    def train(cls, examples: Sequence[Example], n_steps: int = 600) -> "BlockLabeller":
         """Learn from pages, each with a label for every leaf."""
         pages, labels = zip(*examples, strict=True)
         targets = np.fromiter(chain.from_iterable(labels), np.float32)
@@ -129,9 +139,9 @@ def training_examples(sources: Sequence[str], n_layouts: int) -> list[Example]:
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_training_pages: int = MAX_TRAINING_PAGES, n_layouts: int = 1500
+    pages: DataFrame, max_training_pages: int = MAX_TRAINING_PAGES, n_layouts: int = 2000
 ) -> BlockLabeller:
-    """Train on at most ``max_training_pages`` of ``pages (html)``, picked by a hash of their source.
+    """Train on at most ``max_training_pages`` of ``pages (html)``, picked by their hashes.
 
     See :mod:`footfall.llm.page_examples` for where the labels come from. Without pages, the
     composed layouts alone are learned.

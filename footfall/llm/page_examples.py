@@ -18,7 +18,7 @@ PARTS = {
     "header": ("header", "banner branding header logo masthead site-header topbar"),
     "menu": ("nav", "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags"),
     "share": ("aside nav", "share share-bar sharing social social-links"),
-    "sidebar": ("aside", "aside complementary popular rail recommended related side sidebar widget"),
+    "sidebar": ("aside", "complementary popular rail recommended related side sidebar widget"),
     "notice": ("aside dialog", "alert consent cookie cookies gdpr hidden modal notice popup"),
     "advert": ("aside", "ad ad-slot ads advert advertisement promo sponsor sponsored"),
     "form": ("form", "login newsletter search signup subscribe"),
@@ -40,12 +40,20 @@ PHRASES = {
     "footer": "© 2024 All rights reserved.|Copyright|Powered by|Back to top|Imprint",
 }
 
-_AROUND_ARTICLE = [PARTS[part] for part in PARTS if part not in ("article", "frame", "header")]
-_BOILERPLATE_MARKS = frozenset(
-    mark
-    for tags, names in _AROUND_ARTICLE
-    for mark in ["button", *tags.split(), *(f".{name}" for name in names.split())]
-)
+
+def _marks_of(*parts: str) -> frozenset[str]:
+    tags, names = (" ".join(PARTS[part][column] for part in parts).split() for column in (0, 1))
+    return frozenset([*tags, *(f".{name}" for name in names)])
+
+
+_BOILERPLATE_MARKS = _marks_of(*PARTS.keys() - {"article", "frame", "header"}) | {"button"}
+
+# Marks of a tag path that mean much the same. What is learned of one then holds for the others.
+MARK_GROUPS = {
+    "boilerplate": _BOILERPLATE_MARKS - {"form"},
+    "article": _marks_of("article"),
+    "header": _marks_of("header"),
+}
 _HEADINGS = frozenset(("h1", "h2", "h3"))
 
 # Opens each block of a composed article until its label has been read off: a noncharacter.
@@ -76,6 +84,7 @@ class _Composer:
         self._semantic, self._named = rng.choice([(1, 0), (0.6, 0.7), (0, 1), (0.3, 0.4), (0, 0)])
         self._in_english = rng.random() < 0.4
         self._has_classes = rng.random() < 0.6
+        self._is_table = rng.random() < (0.03 if self._semantic else 0.2)
 
     def _maybe(self, chance: float) -> bool:
         return self._rng.random() < chance
@@ -101,10 +110,12 @@ class _Composer:
             name = self._rng.choice(names)
         else:
             name = "".join(self._rng.choices("bcdfgjkqvwxz", k=5)) if self._has_classes else ""
+        if self._is_table and tag == "div" and part not in ("frame", "comment") and not telling:
+            return f'{"<tr>" * self._maybe(0.5)}<td class="{name}">{inner}</td>'
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _framed(self, inner: str) -> str:
-        while self._maybe(0.3):
+        while self._maybe(0.3) and not self._is_table:
             inner = self._box("frame", inner)
         return inner
 
@@ -181,17 +192,19 @@ class _Composer:
         return self._rng.choices(list(kinds), list(kinds.values()))[0]()
 
     def _parts(self, chances: dict[str, float], telling: bool = False) -> str:
-        parts = [self._part(part, telling) for part, chance in chances.items() if self._maybe(chance)]
+        parts = [self._part(part, telling) for part in chances if self._maybe(chances[part])]
         return "".join(self._rng.sample(parts, len(parts)) if self._maybe(0.3) else parts)
 
     def page(self) -> str:
         title = self._words(2, 12)
         paragraph = self._rng.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>"])
         intruders = dict.fromkeys(("advert", "share", "sidebar", "form", "notice"), 0.025)
+        wrappers = ["<section><div>{}</div></section>", "<section>{}</section>", "<div>{}</div>"]
+        wrapper = self._rng.choice(wrappers) if self._maybe(0.15) else "{}"
         body = self._some(
             1,
             self._rng.choice([3, 8, 16]),
-            lambda: self._article_block(paragraph) + self._parts(intruders, telling=True),
+            lambda: wrapper.format(self._article_block(paragraph)) + self._parts(intruders, True),
         )
         level = self._rng.choice(["h1", "h1", "h1", "h2"])
         heading = f"<{level}>{_ARTICLE_MARK}{title}</{level}>" * self._maybe(0.85)
@@ -202,16 +215,18 @@ class _Composer:
 
         column = self._parts({"menu": 0.2, "advert": 0.2}) + article
         column += self._parts({"share": 0.2, "advert": 0.2, "comments": 0.5, "form": 0.15})
-        columns = [self._parts({"sidebar": 0.2}), self._framed(column), self._parts({"sidebar": 0.5})]
-        if self._maybe(0.08):
-            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
-        elif self._maybe(0.4 * self._semantic):
+        left, right = self._parts({"sidebar": 0.2}), self._parts({"sidebar": 0.5})
+        columns = [left, self._framed(column), right]
+        if self._maybe(0.4 * self._semantic):
             middle = f"<main>{''.join(columns)}</main>"
         else:
             middle = self._framed("".join(columns))
         top = self._parts({"notice": 0.25, "header": 0.6, "menu": 0.6, "form": 0.1, "advert": 0.2})
         bottom = self._parts({"form": 0.15, "footer": 0.85, "notice": 0.15})
-        return f"<title>{title * self._maybe(0.6)}</title>{self._framed(top + middle + bottom)}"
+        # Some sites put a form around the whole page.
+        opening = "<form>" * self._maybe(0.06) + "<table><tr>" * self._is_table
+        whole = opening + self._framed(top + middle + bottom)
+        return f"<title>{title * self._maybe(0.6)}</title>{whole}"
 
 
 def composed_example(texts: Sequence[str], seed: int) -> Example:
