@@ -21,7 +21,7 @@ from footfall.llm.html_blocks import Page, attributes_of, read_page
 from footfall.llm.warc import Headers, Record, digest, digest_matches
 
 DERIVED = pa.schema(
-    {"refers_to": pa.string(), "warc_type": pa.string(), "record": pa.binary(), "problem": pa.string()}
+    dict(refers_to=pa.string(), warc_type=pa.string(), record=pa.binary(), problem=pa.string())
 )
 
 # A body that inflates to more than this is reported instead of being converted.
@@ -96,7 +96,8 @@ def _read_response(response: Record) -> tuple[dict, str | None]:
     chunked = "chunked" in (http.get("Transfer-Encoding") or "").lower()
     body = _unchunked(payload) if chunked else payload
 
-    block_digest, payload_digest = map(response.headers.get, ("WARC-Block-Digest", "WARC-Payload-Digest"))
+    block_digest = response.headers.get("WARC-Block-Digest")
+    payload_digest = response.headers.get("WARC-Payload-Digest")
     facts = {
         "warc_headers": response.headers.fields,
         "block_digest": block_digest,
@@ -155,7 +156,8 @@ def _derive(data: bytes) -> Iterator[dict]:
 
     conversion_id = None if text is None else _record_id("conversion", source_id)
     fields = {"WARC-Concurrent-To": conversion_id, "Content-Type": "application/json"}
-    yield derived("metadata", fields, json.dumps(facts).encode()) | {"problem": facts.get("problem")}
+    metadata = derived("metadata", fields, json.dumps(facts).encode())
+    yield {**metadata, "problem": facts.get("problem")}
     if text is not None:
         fields = {
             "WARC-Refers-To-Payload-Digest": facts["payload_digest"],

@@ -100,7 +100,8 @@ class _Search:
         if not len(shard) or not len(block):
             return _MATCHES.empty_table()
         (ids, vectors), (query_ids, queries) = _ids_and_vectors(shard), _ids_and_vectors(block)
-        index, query_codes = MultiIndex(self.codes.of_items(vectors)), self.codes.of_queries(queries)
+        index = MultiIndex(self.codes.of_items(vectors))
+        query_codes = self.codes.of_queries(queries)
 
         # The shards' quotas add up to k candidates beside the query's own row.
         quota = min(math.ceil((self.k + 1) * len(shard) / self.n_items), len(ids))
@@ -165,13 +166,15 @@ def nearest_neighbours(
     items, queries = _usable(items), _usable(queries)
     lengths = items.groupBy(F.array_size("embedding").alias("length")).count()
     dimension, n_items = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    items, queries = (rows.where(F.array_size("embedding") == dimension) for rows in (items, queries))
+    fits = F.array_size("embedding") == dimension
+    items, queries = items.where(fits), queries.where(fits)
 
     if n_queries := queries.count():
         sample = bounded_sample(items, "vec_id", training_vectors, n_items).toArrow()
         codes = RotatedCodes.fit(_ids_and_vectors(sample)[1], n_bits)
         probes = bounded_sample(queries, "vec_id", calibration_queries, n_queries).toArrow()
-        search = _Search(codes, calibrate_radius(items, probes, codes, k, target_recall), k, n_items)
+        radius = calibrate_radius(items, probes, codes, k, target_recall)
+        search = _Search(codes, radius, k, n_items)
 
         n_shards = max(math.ceil(8 * dimension * n_items / block_bytes), MIN_SHARDS)
         n_blocks = math.ceil(8 * dimension * n_queries / block_bytes)

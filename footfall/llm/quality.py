@@ -74,7 +74,8 @@ def _repeated_words(words: Words) -> np.ndarray:
     for extra in range(3):
         fits = starts + extra < words.offsets[words.owners[starts] + 1]
         starts = starts[fits]
-        windows = number_distinct(windows[fits] * len(words.vocabulary) + words.codes[starts + extra])
+        next_words = words.codes[starts + extra]
+        windows = number_distinct(windows[fits] * len(words.vocabulary) + next_words)
         twice = np.bincount(windows)[windows] > 1
         starts, windows = starts[twice], windows[twice]
     covered = np.zeros(len(words.codes), bool)

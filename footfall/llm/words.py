@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from footfall.llm.batches import concatenated_ranges, flat_bytes, offsets_of, sum_runs
 
 # The multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _WHITE_SPACE = b"\t\n\v\f\r "
 
