@@ -1,25 +1,34 @@
 """Computing things once. Results go to shared storage, where they outlive any executor."""
 
+import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_VARIABLE = "FOOTFALL_LOCAL_CHECKPOINT_DIR"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then uses the folder that the environment names, or
+    else one under its SQL warehouse.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-    return context.getCheckpointDir()
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    return os.environ.get(LOCAL_CHECKPOINT_VARIABLE, in_warehouse)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,12 @@
 """Building small frames and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -42,7 +46,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, over views of a dataset's tables."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            if Path(path := f"{data_dir}/{name}.parquet").exists():
+                connection.read_parquet(path).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -76,3 +81,40 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@dataclass
+class Work:
+    """What the Spark jobs of a block did. Rows read include those of checkpoints."""
+
+    n_jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Add up the jobs that a block starts, from an event log that is kept for its length."""
+    context, work, name = spark.sparkContext._jsc.sc(), Work(), uuid4().hex
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    options = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        options.set(f"spark.eventLog.{option}", "false")
+    log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(folder.as_uri()), options
+    )
+    context.listenerBus().waitUntilEmpty(120_000)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / name, encoding="utf-8") as lines:
+        for event in map(json.loads, lines):
+            work.n_jobs += event["Event"] == "SparkListenerJobStart"
+            if task := event.get("Task Metrics"):
+                work.rows_read += task["Input Metrics"]["Records Read"]
+                work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
