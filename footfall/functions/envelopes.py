@@ -1,50 +1,119 @@
 """The JSON envelope of an event: ``{"event": ..., "properties": {six fields}}``."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from footfall.functions.moments import WITH_FRACTION, parse_moment
-from footfall.schemas import EVENT_DETAILS, EVENTS, TEXT, VISITOR, schema_of
+from footfall.schemas import EVENT_DETAILS, TEXT, VISITOR, schema_of
 
 PROPERTIES = ("time", VISITOR, *EVENT_DETAILS)
 ENVELOPE = schema_of(event=TEXT, properties=schema_of(**dict.fromkeys(PROPERTIES, TEXT)))
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+STRING_MARK = "s"
+
 _ENVELOPE_LIST = schema_of(data=ArrayType(ENVELOPE))
 _TEXT_LIST = schema_of(data=ArrayType(TEXT))
+_MARKED_TEXT_LIST = schema_of(**{f"{STRING_MARK}data": ArrayType(TEXT)})
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# A number that Spark would read as a double, or as plain 0, and then write differently.
+_FRAGILE_NUMBER = (
+    r"(?<![\w.+-])"
+    r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)"
+    r"(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:"{_STRING_CONTENT}"|(?!{_FRAGILE_NUMBER})[^"])*+)({_FRAGILE_NUMBER})'
+)
+
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NUMERIC_FIELD = rf'("(?:{"|".join(EVENTS.names)})"\s*+:\s*+)({_JSON_NUMBER})'
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value to a lambda is what keeps Spark from computing it once for each use."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _keeping_numbers(
+    text: Column, parse: Callable[[Column], Column], restore: Callable[[Column, Column], Column]
+) -> Column:
+    """Parse JSON so that numbers stay as written: the id ``12345678.0`` must keep its digits.
+
+    Nearly all texts are parsed as they are. In the others, each fragile number outside a string
+    travels as a string between two seals, which ``restore`` takes off the parsed values again. The
+    seal is the text's own hash, so the text cannot hold it.
+    """
 
+    def parsed(seal: Column) -> Column:
+        replacement = F.concat(F.lit('$1"<'), seal, F.lit("$2<"), seal, F.lit('"'))
+        sealed = F.coalesce(F.regexp_replace(text, F.lit(_UP_TO_FRAGILE_NUMBER), replacement), text)
+        return _with_value(
+            parse(sealed),
+            lambda value: F.when(seal.isNull(), value).otherwise(restore(value, seal)),
+        )
 
-def _quote_numbers(text: Column) -> Column:
-    """Keep numbers as written; read as a double, the id ``12345678.0`` would lose its digits."""
-    return F.regexp_replace(text, _NUMERIC_FIELD, '$1"$2"')
+    return _with_value(F.when(text.rlike(r"[.eE-][-+0-9]++\s*+[,\]}]"), F.md5(text)), parsed)
+
+
+def _unsealed(value: Column, seal: Column) -> Column:
+    mark, quote = F.concat(F.lit("<"), seal), F.lit('"')
+    return reduce(F.replace, (F.concat(quote, mark), F.concat(mark, quote), mark), value)
+
+
+def _unsealed_envelope(envelope: Column, seal: Column) -> Column:
+    properties = (_unsealed(envelope.properties[name], seal).alias(name) for name in PROPERTIES)
+    event = _unsealed(envelope.event, seal)
+    fields = event.alias("event"), F.struct(*properties).alias("properties")
+    return F.when(envelope.isNotNull(), F.struct(*fields))
 
 
 def _lone_object(text: Column, schema: StructType) -> Column:
     """The text as a struct; null unless it is exactly one JSON object that fits the schema.
 
     Spark's JSON readers ignore whatever follows the first value, so the text is read as the first
-    item of a list: only a lone value leaves the marker as the second and last item.
+    item of a list: only a lone value leaves a marker, the text's hash, as the second and last item.
     """
-    listed = F.concat(F.lit('{"list":['), text, F.lit(',{"end_of_list":""}]}'))
-    parsed = F.from_json(
-        listed,
-        schema_of(list=ArrayType(schema_of(schema, end_of_list=TEXT)), malformed=TEXT),
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"},
-    )
 
-    def first_item(whole: Column) -> Column:
-        item, marker = F.get(whole.list, 0), F.get(whole.list, 1).end_of_list
-        is_lone = whole.malformed.isNull() & (F.size(whole.list) == 2) & marker.isNotNull()
-        fields = (item[name].alias(name) for name in schema.names)
-        return F.when(is_lone & item.isNotNull(), F.struct(*fields))
+    def parsed(marker: Column) -> Column:
+        ending = F.concat(F.lit(',{"end_of_list":"'), marker, F.lit('"}]}'))
+        listed = F.concat(F.lit('{"list":['), text, ending)
+        layout = schema_of(list=ArrayType(schema_of(schema, end_of_list=TEXT)), malformed=TEXT)
+
+        def first_item(whole: Column) -> Column:
+            item, last = F.get(whole.list, 0), F.get(whole.list, 1).end_of_list
+            is_lone = whole.malformed.isNull() & (F.size(whole.list) == 2) & (last == marker)
+            fields = (item[name].alias(name) for name in schema.names)
+            return F.when(is_lone & item.isNotNull(), F.struct(*fields))
+
+        options = {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
+        return _with_value(F.from_json(listed, layout, options), first_item)
+
+    return _with_value(F.md5(text), parsed)
 
-    # Passing the value to a lambda is what keeps Spark from parsing once for each use of it.
-    return F.get(F.transform(F.array(parsed), first_item), 0)
+
+def with_marked_strings(text: Column) -> Column:
+    """JSON in which every string and key starts with ``STRING_MARK``.
+
+    Read as text, its values then tell by their first character what type they have.
+    """
+    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', f'"{STRING_MARK}$1"')
+
+
+def _item_texts(body: Column) -> Column:
+    """The items of an object's ``data`` list as JSON texts, so a string keeps its quotes."""
+
+    def as_json(item: Column, marked: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(item)), F.lit("[]"))
+        return F.when(marked.startswith(STRING_MARK), quoted).otherwise(item)
+
+    marked = F.from_json(with_marked_strings(body), _MARKED_TEXT_LIST, STRICT_JSON)
+    items = F.from_json(body, _TEXT_LIST, STRICT_JSON).data
+    return F.zip_with(items, marked[_MARKED_TEXT_LIST.names[0]], as_json)
 
 
 def is_json_object(text: Column) -> Column:
@@ -58,29 +127,46 @@ def parse_envelope(text: Column) -> Column:
     Undeclared keys are dropped, and values that are not strings become text. A sound line is parsed
     once; the others again, to tell broken JSON from ``properties`` that are merely no object.
     """
-    quoted = _quote_numbers(text)
-    misshapen = F.when(is_json_object(text), F.from_json(quoted, ENVELOPE, STRICT_JSON))
-    return F.coalesce(_lone_object(quoted, ENVELOPE), misshapen)
+
+    def parse(line: Column) -> Column:
+        misshapen = F.when(is_json_object(text), F.from_json(line, ENVELOPE, STRICT_JSON))
+        return F.coalesce(_lone_object(line, ENVELOPE), misshapen)
+
+    return _keeping_numbers(text, parse, _unsealed_envelope)
 
 
 def parse_envelope_list(body: Column) -> Column:
     """The envelopes in the ``data`` list of an API response; empty if there is no list.
 
     One item that is no object makes Spark give up on the list, which is then read item by item.
+    Such an item gives an envelope without values, even if it is a string that spells one.
     """
-    quoted = _quote_numbers(body)
-    at_once = F.from_json(quoted, _ENVELOPE_LIST, STRICT_JSON).data
-    one_by_one = F.transform(
-        F.from_json(quoted, _TEXT_LIST, STRICT_JSON).data,
-        lambda item: F.from_json(item, ENVELOPE, STRICT_JSON),
-    )
-    return F.coalesce(at_once, one_by_one, F.array())
+
+    def parse(text: Column) -> Column:
+        at_once = F.from_json(text, _ENVELOPE_LIST, STRICT_JSON).data
+        one_by_one = F.transform(
+            _item_texts(text),
+            lambda item: F.when(item.startswith("{"), F.from_json(item, ENVELOPE, STRICT_JSON)),
+        )
+        return F.coalesce(at_once, one_by_one, F.array())
+
+    def restore(envelopes: Column, seal: Column) -> Column:
+        return F.transform(envelopes, lambda envelope: _unsealed_envelope(envelope, seal))
+
+    return _keeping_numbers(body, parse, restore)
 
 
 def parse_envelope_texts(document: Column) -> Column:
     """The items of a JSON array, each as text; null unless the document is a well-formed array."""
-    wrapped = F.concat(F.lit('{"data":'), _quote_numbers(document), F.lit("}"))
-    return _lone_object(wrapped, _TEXT_LIST).data
+
+    def restore(items: Column, seal: Column) -> Column:
+        return F.transform(items, lambda item: _unsealed(item, seal))
+
+    wrapped = F.concat(F.lit('{"data":'), document, F.lit("}"))
+    is_one_value = is_json_object(F.concat(F.lit('{"data":['), document, F.lit("]}")))
+    return F.when(
+        is_one_value & is_json_object(wrapped), _keeping_numbers(wrapped, _item_texts, restore)
+    )
 
 
 def flatten_envelope(envelope: Column) -> Column:

@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.etl.landing import parse_feed, valid_lines
-from footfall.functions.envelopes import ENVELOPE, PROPERTIES, STRICT_JSON, is_json_object
+from footfall.functions.envelopes import (
+    ENVELOPE,
+    PROPERTIES,
+    STRICT_JSON,
+    STRING_MARK,
+    is_json_object,
+    with_marked_strings,
+)
 from footfall.functions.moments import hour_start, seconds_between
 from footfall.operators.lineage import with_column_once
 
 # An estimated quantile is off by at most one in this many of the hour's lines.
 QUANTILE_ACCURACY = 2_000
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
-
 
 def _members(marked_object: Column) -> Column:
     return F.from_json(marked_object, "map<string, string>", STRICT_JSON)
@@ -26,7 +30,7 @@ def _fields(members: Column, level: str) -> Column:
         initial = F.left(member.value, F.lit(1))
         json_type = (
             F.when(initial.isNull(), "null")
-            .when(initial == _STRING_MARK, "string")
+            .when(initial == STRING_MARK, "string")
             .when(initial == "{", "object")
             .when(initial == "[", "array")
             .when(initial.isin("t", "f"), "boolean")
@@ -48,10 +52,10 @@ def schema_drift(feed: DataFrame) -> DataFrame:
     would tell them apart as well, but refuses any payload that repeats a key.
     """
     payload = F.col("payload")
-    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    marked = with_marked_strings(payload)
     lines = with_column_once(feed, "top", F.when(is_json_object(payload), _members(marked)))
 
-    inner = F.try_element_at("top", F.lit(f"{_STRING_MARK}properties"))
+    inner = F.try_element_at("top", F.lit(f"{STRING_MARK}properties"))
     properties = _members(F.when(inner.startswith("{"), inner))
     fields = F.array_union(_fields(F.col("top"), "top"), _fields(properties, "properties"))
 

@@ -130,3 +130,41 @@ def test_values_that_are_not_strings_keep_their_json_text(spark):
     cases += [(f'{{"properties": {{"ha_user_id": {bad}}}}}', None) for bad in ("012", "1.")]
     parsed = envelopes.parse_envelope(F.col("text")).properties.ha_user_id
     assert evaluated(spark, "text string", cases, parsed) == cases
+
+
+def test_numbers_keep_their_text_at_any_depth_and_under_any_spelling_of_the_key(spark):
+    fields = [
+        ('"os":{"os":10,"v":10}', '{"os":10,"v":10}'),
+        ('"os":{"os":1.0,"v":[1e400,-0]}', '{"os":1.0,"v":[1e400,-0]}'),
+        ('"os":[12345678.0]', "[12345678.0]"),
+        ('"\\u006fs":12345678.0', "12345678.0"),
+        ('"os":"\\"os\\":1.50,","browser":2.50', '"os":1.50,'),
+        ('"os":["1.0]",1.0]', '["1.0]",1.0]'),
+        ('1.0:"a","os":1.0', None),
+        ('"os":01.0', None),
+    ]
+    cases = [(f'{{"properties":{{{field}}}}}', value) for field, value in fields]
+    parsed = envelopes.parse_envelope(F.col("text")).properties.os
+    assert evaluated(spark, "text string", cases, parsed) == cases
+    listed = [(f'{{"data":[7.0,{text}]}}', value) for text, value in cases]
+    second = F.get(envelopes.parse_envelope_list(F.col("text")), 1).properties.os
+    assert evaluated(spark, "text string", listed, second) == listed
+
+
+def test_a_line_cannot_forge_its_own_end(spark):
+    # The broken document is made up for the test.
+    cases = [('{"event":"a"},{"end_of_list":""}]} junk', False, None)]
+    checks = envelopes.is_json_object(F.col("text")), envelopes.parse_envelope(F.col("text"))
+    assert evaluated(spark, "text string", cases, *checks) == cases
+
+
+def test_a_string_that_spells_an_envelope_is_none(spark):
+    items = '[{"event":"a"},"{\\"event\\":\\"b\\"}",[{"event":"c"}],"",null,1.50]'
+    names = envelopes.parse_envelope_list(F.col("text")).event
+    cases = [(f'{{"data":{items}}}', ["a", None, None, None, None, None])]
+    assert evaluated(spark, "text string", cases, names) == cases
+
+    texts = ['{"event":"a"}', '"{\\"event\\":\\"b\\"}"', '[{"event":"c"}]', '""', None, "1.50"]
+    cases = [(items, texts), ('[],"more":[]', None)]
+    split = envelopes.parse_envelope_texts(F.col("text"))
+    assert evaluated(spark, "text string", cases, split) == cases
