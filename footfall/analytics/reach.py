@@ -1,11 +1,13 @@
 """The chance that a session goes on from an event to a goal, as an absorbing Markov chain.
 
-Spark reduces the events to one probability per pair of names. Iterating those equations converges
-slowly wherever sessions circle for long, as a robot's do, and that takes frequent names. So the
-most frequent names form a *core* of bounded size whose equations are solved directly, and only the
-rare ones around it, of which there may be any number, are iterated as joins.
+Spark reduces the events to one probability per pair of names. That matrix is squared again and
+again, which doubles the number of moves that it looks ahead, so even sessions that circle for
+millions of moves are followed to their end in a few dozen iterations. Its powers fill up, so it is
+held as dense tiles, of which those without any move are left out.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,86 +17,97 @@ from footfall.analytics.journeys import BOOKING_STEPS, move_counts
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize, snapshot
 from footfall.operators.numbering import number_rows
+from footfall.operators.workers import expose_library
 
-# The core's matrix takes at most 8 MB.
-CORE_SIZE = 1_000
-RELATIVE_TOLERANCE = 1e-7
+RELATIVE_TOLERANCE = 1e-10
 
-# What is known of a state: its chance of arriving, and its chance of not being followed to the end
-# yet, which is the most that the former can still gain.
-_CHANCES = ("reach", "undecided")
+# The states along each side of a tile, which then takes 512 kB.
+TILE_STATES = 256
 
+# Beside its cells, a tile holds what it adds to each of its rows' chance of having arrived, and to
+# their chance of being still under way, which is the most that the former can yet gain.
+_TILE = "row long, column long, cells binary, reach array<double>, undecided array<double>"
 
-def _expected_visits(inner_moves: DataFrame, n_core: int) -> np.ndarray:
-    """How often a session that starts in one core state passes each other before it leaves."""
-    entries = inner_moves.toArrow()
-    moves = np.zeros((n_core, n_core))
-    moves[entries["state"], entries["next_state"]] = entries["probability"]
+Key = tuple[pa.Scalar, ...]
+Batches = Iterator[pa.RecordBatch]
 
-    # Rounding must not turn "no path" into a tiny chance.
-    connected = np.eye(n_core) + moves > 0
-    for _ in range(n_core.bit_length()):
-        connected = connected.astype(float) @ connected > 0
-    return np.linalg.inv(np.eye(n_core) - moves).clip(min=0) * connected
 
+def _tile(key: Key, cells: np.ndarray) -> Batches:
+    row, column = (part.as_py() for part in key)
+    n_goals = int(column == 0)
+    reach, undecided = cells[:, :n_goals].sum(axis=1), cells[:, n_goals:].sum(axis=1)
+    if cells.any():
+        tile = dict(row=row, column=column, cells=cells.tobytes(), reach=reach, undecided=undecided)
+        yield pa.RecordBatch.from_pylist([tile])
 
-def _improve(known: DataFrame, outer_moves: DataFrame, visits: np.ndarray) -> DataFrame:
-    """Follow every move outside the core once more, and then all paths within it."""
-    successors = known.withColumnRenamed("state", "next_state")
-    gathered = snapshot(
-        lookup(outer_moves, successors, ["next_state"], "inner")
-        .groupBy("state")
-        .agg(*(F.sum(F.col("probability") * F.col(name)).alias(name) for name in _CHANCES))
-    )
 
-    in_core = F.col("state") < len(visits)
-    exits = gathered.where(in_core).toArrow()
-    on_leaving = np.zeros((len(visits), len(_CHANCES)))
-    on_leaving[exits["state"]] = np.column_stack([exits[name] for name in _CHANCES])
-    on_leaving[0] = 1, 0
+def _tiled(chain: DataFrame, side: int) -> DataFrame:
+    def fill(key: Key, batches: Batches) -> Batches:
+        cells = np.zeros((side, side))
+        for batch in batches:
+            rows, columns = (batch[name].to_numpy() % side for name in ("state", "next_state"))
+            cells[rows, columns] = batch["probability"]
+        yield from _tile(key, cells)
 
-    core = pa.table([np.arange(len(visits)), *(visits @ on_leaving).T], ["state", *_CHANCES])
-    return gathered.where(~in_core).unionByName(known.sparkSession.createDataFrame(core))
+    place = {"row": F.expr(f"state DIV {side}"), "column": F.expr(f"next_state DIV {side}")}
+    return chain.withColumns(place).groupBy(*place).applyInArrow(fill, _TILE)
 
 
-def _solve(chain: DataFrame, states: DataFrame, n_core: int) -> DataFrame:
-    """``(state, reach)`` for a chain whose states below ``n_core`` are its core, 0 the goal."""
-    inner = F.greatest("state", "next_state") < n_core
-    visits = _expected_visits(chain.where(inner), n_core)
+def _squared(tiles: DataFrame, side: int) -> DataFrame:
+    def add_products(key: Key, batches: Batches) -> Batches:
+        cells = np.zeros((side, side))
+        for batch in batches:
+            for pair in zip(batch["first"], batch["second"], strict=True):
+                first, second = (np.frombuffer(each.as_py()).reshape(side, side) for each in pair)
+                cells += first @ second
+        yield from _tile(key, cells)
 
-    known = states.select("state", F.lit(0.0).alias("reach"), F.lit(1.0).alias("undecided"))
-    progress = (
-        F.count_if(F.col("undecided") > 0),
-        F.count_if(F.expr(f"reach > 0 AND undecided > {RELATIVE_TOLERANCE} * reach")),
-        F.count_if(F.col("reach") > 0),
-    )
-    n_connected_before = 0
+    factors = tiles.select("row", "column", "cells")
+    pairs = factors.toDF("row", "via", "first").join(factors.toDF("via", "column", "second"), "via")
+    return pairs.groupBy("row", "column").applyInArrow(add_products, _TILE)
+
+
+def _solve(chain: DataFrame, side: int) -> DataFrame:
+    """``(state, reach)`` for a chain in which state 0, the goal, only leads to itself."""
+    expose_library()
+    tiles, n_connected_before = snapshot(_tiled(chain, side)), 0
     while True:
-        known = _improve(known, chain.where(~inner), visits)
-        n_undecided, n_imprecise, n_connected = known.agg(*progress).first()
-        if not n_undecided or (not n_imprecise and n_connected == n_connected_before):
-            return known.drop("undecided")
-        n_connected_before = n_connected
+        rows = tiles.select("row", F.posexplode(F.arrays_zip("reach", "undecided")))
+        known = rows.groupBy((F.col("row") * side + F.col("pos")).alias("state")).agg(
+            F.sum("col.reach").alias("reach"), F.sum("col.undecided").alias("undecided")
+        )
+        is_imprecise = F.col("undecided") > RELATIVE_TOLERANCE * F.col("reach")
+        connected = known.where("reach > 0")
+        n_connected, n_imprecise = connected.agg(F.count("*"), F.count_if(is_imprecise)).first()
+        if not n_imprecise and n_connected == n_connected_before:
+            return connected.drop("undecided")
+        tiles, n_connected_before = snapshot(_squared(tiles, side)), n_connected
 
 
 def reach_probabilities(
-    raw: DataFrame, goal: str = BOOKING_STEPS[-1], core_size: int = CORE_SIZE
+    raw: DataFrame, goal: str = BOOKING_STEPS[-1], tile_states: int = TILE_STATES
 ) -> DataFrame:
     """``(event, nevents, reach)`` for every event name; ``reach`` is 0 with no path to ``goal``."""
-    is_goal = F.col("event") == goal
+    is_goal, repeats = F.col("event") == goal, F.col("event").eqNullSafe(F.col("next_event"))
     counted = materialize(move_counts(raw))
+
+    # Repeating an event only postpones the next move, so chances are taken among the other moves.
+    n_leaving = F.sum(F.when(~repeats, F.col("n_transitions"))).alias("n_leaving")
     by_importance = [~is_goal, F.desc("nevents"), "event"]
-    names = number_rows(counted.select("event", "nevents").distinct(), by_importance, "state", 0)
+    names = counted.groupBy("event", "nevents").agg(n_leaving)
+    names = number_rows(names, by_importance, "state", start=0)
 
     n_names, has_goal = names.agg(F.count("*"), F.bool_or(is_goal)).first()
     if not has_goal:
         return names.select("event", "nevents", F.lit(0.0).alias("reach"))
 
-    states = names.select("event", "state")
-    chain = lookup(counted.where(~is_goal), states, ["event"])
-    chain = lookup(chain, states.toDF("next_event", "next_state"), ["next_event"], "inner")
-    chain = materialize(chain.select("state", "next_state", "probability"))
-
-    solved = names.join(_solve(chain, states, min(n_names, core_size)), "state", "left")
-    reach = F.when(is_goal, 1.0).otherwise(F.least(F.zeroifnull("reach"), F.lit(1.0)))
+    moves = lookup(counted.where(~is_goal & ~repeats), names.drop("nevents"), ["event"])
+    successors = names.select("event", "state").toDF("next_event", "next_state")
+    chain = (
+        lookup(moves, successors, ["next_event"], "inner")
+        .selectExpr("state", "next_state", "n_transitions / n_leaving AS probability")
+        .union(names.where(is_goal).select("state", "state", F.lit(1.0)))
+    )
+    solved = names.join(_solve(chain, min(n_names, tile_states)), "state", "left")
+    reach = F.least(F.zeroifnull("reach"), F.lit(1.0))
     return solved.select("event", "nevents", reach.alias("reach"))

@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,8 +96,8 @@ def test_reach_satisfies_its_equations(spark, data_dir):
     assert rows(found.drop("reach")) == [row[:2] for row in exact(data_dir, "event_audiences")]
 
 
-@pytest.mark.parametrize("core_size", [1, 2, 100])
-def test_any_core_gives_the_reach_worked_out_by_hand(spark, core_size):
+@pytest.mark.parametrize("tile_states", [1, 2, 100])
+def test_any_tiling_gives_the_reach_worked_out_by_hand(spark, tile_states):
     sessions = ["a a a b goal", "a b", "b dead dead", "goal after"]
     events = [
         (name, at(f"00:0{minute}"), str(visitor))
@@ -103,11 +105,29 @@ def test_any_core_gives_the_reach_worked_out_by_hand(spark, core_size):
         for minute, name in enumerate(session.split())
     ]
     raw = frame(spark, "event string, time timestamp_ntz, unique_visitor_id string", events)
-    found = dict(rows(reach.reach_probabilities(raw, "goal", core_size), "event", "reach"))
+    found = dict(rows(reach.reach_probabilities(raw, "goal", tile_states), "event", "reach"))
     third = pytest.approx(1 / 3, rel=1e-7)
     assert found == {"a": third, "b": third, "goal": 1.0, "dead": 0.0, "after": 0.0}
 
 
+def test_reach_over_many_names_with_long_loops_takes_few_iterations(spark, monkeypatch):
+    sessions = [["hub", f"page{n}", "hub", "goal" if n % 4 else "exit"] for n in range(1_100)]
+    sessions += [["rare"] * 200 + ["goal"], ["ping", "pong"] * 500 + ["hub"]]
+    events = [
+        (name, at("00:00") + timedelta(seconds=second), str(visitor))
+        for visitor, session in enumerate(sessions)
+        for second, name in enumerate(session)
+    ]
+    squared = Mock(wraps=reach._squared)
+    monkeypatch.setattr(reach, "_squared", squared)
+
+    raw = frame(spark, "event string, time timestamp_ntz, unique_visitor_id string", events)
+    found = dict(rows(reach.reach_probabilities(raw, "goal"), "event", "reach"))
+    expected = dict.fromkeys(found, 825 / 1_101) | {"goal": 1, "rare": 1, "exit": 0}
+    assert len(found) == 1_106 and found == pytest.approx(expected, rel=1e-8)
+    assert squared.call_count < 20
+
+
 def test_reach_is_zero_without_the_goal(spark, odd_dir):
     found = reach.reach_probabilities(read_table(spark, odd_dir, "raw_stage"), "never")
     assert rows(found.agg(F.count("*"), F.max("reach"))) == [(8, 0.0)]
