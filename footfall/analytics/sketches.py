@@ -12,12 +12,16 @@ from footfall.functions.users import user_id
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
 from footfall.operators.numbering import number_rows
+from footfall.operators.skew import shuffle_width
 from footfall.schemas import DATE, LONG, VISITOR, schema_of
 from footfall.storage.warehouse import Star
 
 # Sketches have 2^14 slots, for a standard error of 0.8%: an error of 5% is six times that.
 SKETCH_BITS = 14
 
+# Two blocks of this many sketches take 16 MB at most.
+BLOCK_NAMES = 32
+
 DAILY_SUMMARIES = schema_of(date=DATE, nevents=LONG, visitors=BinaryType())
 LONGER_GRAINS = ("week", "month", "quarter", "year")
 
@@ -69,25 +73,34 @@ def roll_up_days(summaries: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlaps(raw: DataFrame) -> DataFrame:
+def audience_overlaps(raw: DataFrame, block_names: int = BLOCK_NAMES) -> DataFrame:
     """For each pair of event names, estimates of the visitors with either and with both.
 
-    Events are never paired. They are reduced to one sketch per name, and the only pairs made are
-    the rows of the result.
+    Events are never paired: they are reduced to one sketch per name. The names are cut into blocks,
+    and each pair of blocks is joined in a task of its own, so that a sketch moves once for each
+    block rather than once for each name.
     """
     audiences = materialize(raw.groupBy("event").agg(_set_sketch(VISITOR).alias("audience")))
-    ranked = number_rows(audiences, ["event"], "rank")
-    later = ranked.where("rank > 1").select(
-        F.col("event").alias("event_b"),
-        F.col("audience").alias("audience_b"),
-        F.explode(F.sequence(F.lit(1).cast(LONG), F.col("rank") - 1)).alias("rank"),
+    last_block = F.lit((audiences.count() - 1) // block_names)
+    ranked = number_rows(audiences, ["event"], "rank", start=0)
+    own = F.floor(F.col("rank") / block_names)
+    earlier = ranked.select("event", "audience", own, F.explode(F.sequence(own, last_block)))
+    later = ranked.select("event", "audience", F.explode(F.sequence(F.lit(0), own)), own)
+
+    blocks = ["block_a", "block_b"]
+    first, second = (
+        side.toDF(f"event_{name}", f"audience_{name}", *blocks).repartition(
+            shuffle_width(raw.sparkSession), *blocks
+        )
+        for side, name in ((earlier, "a"), (later, "b"))
     )
     estimate = F.theta_sketch_estimate
-    pairs = lookup(later, ranked, ["rank"], "inner").select(
-        F.col("event").alias("event_a"),
+    pairs = first.join(second.hint("merge"), blocks).where("event_a < event_b")
+    pairs = pairs.select(
+        "event_a",
         "event_b",
-        estimate(F.theta_union("audience", "audience_b", SKETCH_BITS)).alias("approx_either"),
-        estimate(F.theta_intersection("audience", "audience_b")).alias("approx_both"),
+        estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS)).alias("approx_either"),
+        estimate(F.theta_intersection("audience_a", "audience_b")).alias("approx_both"),
     )
     return pairs.withColumn("approx_both", F.least("approx_both", "approx_either"))
 
