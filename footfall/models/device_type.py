@@ -5,34 +5,35 @@ from pyspark.sql import functions as F
 
 from footfall.etl.visitors import tally
 from footfall.functions.devices import DESKTOP, MOBILE, UNKNOWN_DEVICE, device_sighting, device_type
-from footfall.models.training import common_events, event_counts, score_out_of_fold
+from footfall.models.training import event_counts, score_out_of_fold, trait_of
+from footfall.operators.joins import lookup
+from footfall.operators.lineage import materialize
 from footfall.schemas import VISITOR
 
-N_EVENT_FEATURES = 32
 DAY_PART_HOURS = 3
 
 
 def _behaviour(raw: DataFrame) -> DataFrame:
-    """Per visitor, the share of each common event and each part of the day.
+    """Per visitor, its activity and the share of each event name and each part of the day.
 
-    Their square roots are taken, which evens out the noise of shares among few events.
+    The shares' square roots are taken, which evens out their noise among few events.
     """
     day_part = (F.hour("time") / DAY_PART_HOURS).cast("int").alias("day_part")
     counts = event_counts(raw, day_part)
+    totals = materialize(counts.groupBy(VISITOR).agg(F.sum("count").alias("nevents")))
 
-    traits = [F.col("event") == name for name in common_events(counts, N_EVENT_FEATURES)]
-    traits += [F.col("day_part") == part for part in range(24 // DAY_PART_HOURS)]
-    n = F.col("count")
+    trait = F.explode(F.array(trait_of("event", "event"), trait_of("day_part", "day_part")))
     shares = (
-        F.sqrt(F.sum(F.when(trait, n).otherwise(0)) / F.sum(n)).alias(f"trait_{place}")
-        for place, trait in enumerate(traits)
+        lookup(counts, totals, [VISITOR])
+        .withColumn("trait", trait)
+        .groupBy(VISITOR, "trait")
+        .agg(F.sqrt(F.sum("count") / F.max("nevents")).alias("value"))
     )
-    return counts.groupBy(VISITOR).agg(*shares, F.log(F.sum(n)).alias("activity"))
+    return shares.union(totals.select(VISITOR, F.lit("activity"), F.log("nevents")))
 
 
 def infer_device_types(raw: DataFrame) -> DataFrame:
     """Every visitor's ``known_type``, if it reports a sound device, beside the model's verdict."""
-    behaviour = _behaviour(raw)
     reported = device_type("device.browser", "device.os")
     known = (
         tally(raw, "browser", "os")
@@ -41,8 +42,6 @@ def infer_device_types(raw: DataFrame) -> DataFrame:
         .select(VISITOR, F.nullif(reported, F.lit(UNKNOWN_DEVICE)).alias("known_type"))
         .withColumn("is_mobile", F.col("known_type") == MOBILE)
     )
-    scored = score_out_of_fold(
-        behaviour.join(known, VISITOR), behaviour.columns[1:], "is_mobile", "p_mobile", penalty=0.01
-    )
+    scored = score_out_of_fold(known, _behaviour(raw), "is_mobile", "p_mobile", penalty=0.001)
     verdict = F.when(F.col("p_mobile") >= 0.5, MOBILE).otherwise(DESKTOP)
     return scored.select(VISITOR, "known_type", "p_mobile", verdict.alias("predicted_type"))

@@ -1,11 +1,15 @@
 """How automated a visitor looks.
 
-There are no labels to learn from, so the score combines four signs that people rarely show: being
-active around the clock, going faster than hands can, keeping a steady beat, and doing little else
-than one thing. Any one of the first three can convict alone; monotony only adds to the others.
+Without labels to learn from, the score combines four signs that people rarely show: being active
+around the clock, going faster than hands can, keeping a steady beat, and doing little else than one
+thing. Any one of the first three can convict alone; monotony only adds to the others.
+
+Where staff have reviewed some visitors, a classifier learns from their verdicts instead, and also
+finds robots that stay below those limits.
 """
 
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +17,13 @@ from pyspark.sql import functions as F
 from footfall.analytics.journeys import moves
 from footfall.functions.moments import hour_start
 from footfall.functions.periods import slice_start
+from footfall.models.training import score_out_of_fold, trait_of
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
 from footfall.schemas import VISITOR
 
 ROBOT_SCORE = 0.5
+PERSON = "person"
 
 
 @dataclass(frozen=True)
@@ -77,14 +83,17 @@ def _variety(events: DataFrame) -> DataFrame:
     return names.groupBy(VISITOR).agg(entropy.alias("event_entropy"))
 
 
+def _measured(events: DataFrame) -> DataFrame:
+    return _pace(events).join(_presence(events), VISITOR).join(_variety(events), VISITOR)
+
+
 def robot_scores(raw: DataFrame) -> DataFrame:
     """One row per visitor with the four signs, a ``robot_score`` from 0 to 1 and ``is_robot``.
 
     ``gap_variation`` is the spread of its pauses within sessions relative to their mean, and
     ``event_entropy`` the variety of its event names in bits.
     """
-    events = materialize(moves(raw).drop("next_event"))
-    measured = _pace(events).join(_presence(events), VISITOR).join(_variety(events), VISITOR)
+    measured = _measured(materialize(moves(raw).drop("next_event")))
 
     innocence = F.lit(1.0)
     for sign in SIGNS:
@@ -98,7 +107,47 @@ def robot_scores(raw: DataFrame) -> DataFrame:
     )
 
 
+def _latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each visitor's last decided review; of two at one time, that with the larger id."""
+    latest = F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict")
+    return reviews.where("verdict IS NOT NULL").groupBy(VISITOR).agg(latest)
+
+
+def _habits(events: DataFrame, measured: DataFrame) -> DataFrame:
+    """Traits: the shares of event names, hours and lengths of pauses, and bands of the measures."""
+    pause = F.coalesce(F.floor(2 * F.log1p("gap_seconds")), F.lit(-1))
+    kinds = {"event": F.col("event"), "hour": F.hour("time"), "pause": pause}
+    kinds["repeats"] = F.col("event").eqNullSafe(F.col("next_event"))
+    shares = (
+        events.withColumn("trait", F.explode(F.array(*starmap(trait_of, kinds.items()))))
+        .groupBy(VISITOR, "trait")
+        .count()
+    )
+    shares = lookup(materialize(shares), measured.select(VISITOR, "nevents"), [VISITOR])
+
+    bands = (
+        trait_of(name, F.coalesce(F.floor(3 * F.log(F.col(name) + 0.01)), F.lit(-99)))
+        for name in ("nevents", *(sign.measure for sign in SIGNS))
+    )
+    return shares.selectExpr(VISITOR, "trait", "sqrt(count / nevents) AS value").union(
+        measured.select(VISITOR, F.explode(F.array(*bands)), F.lit(1.0))
+    )
+
+
+def learned_robot_scores(raw: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every visitor's ``verdict``, if it was reviewed, beside ``p_robot`` and ``is_robot``.
+
+    The chance comes from timing and event mix alone, by a model that did not see the visitor.
+    """
+    events = materialize(moves(raw))
+    measured = materialize(_measured(events))
+    visitors = measured.select(VISITOR, "nevents").join(_latest_verdicts(reviews), VISITOR, "left")
+    labelled = visitors.withColumn("is_robot", F.col("verdict") != PERSON)
+    scored = score_out_of_fold(labelled, _habits(events, measured), "is_robot", "p_robot", 2e-4)
+    return scored.withColumn("is_robot", F.col("p_robot") >= ROBOT_SCORE)
+
+
 def without_robots(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Events or facts, less those of the visitors that :func:`robot_scores` marks as robots."""
+    """Events or facts, less those of the visitors that either kind of scores marks as robots."""
     robots = materialize(scores.where("is_robot").select(VISITOR))
     return lookup(rows, robots, [VISITOR], "left_anti").select(rows.columns)

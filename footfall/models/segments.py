@@ -1,19 +1,15 @@
 """Behavioural segments: k-means over the share that each event name has in a visitor's events."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.training import common_events, event_counts
+from footfall.models.training import event_counts, sparse_vectors
 from footfall.operators.concurrency import for_each
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
 from footfall.schemas import VISITOR
 
-# This many names get an axis each. Any further ones are hashed onto as many shared axes.
-N_OWN_AXES = 256
-
 # k-means only finds a local optimum, so the best of several starts is kept.
 N_STARTS = 3
 
@@ -25,38 +21,13 @@ def _profiles(raw: DataFrame) -> DataFrame:
     return lookup(counts, totals, [VISITOR]).withColumn("share", F.col("count") / F.col("nevents"))
 
 
-def _dense(shares: Column, n_axes: int) -> Column:
-    """A vector from sorted ``(axis, share)`` entries, whose axes count from 1."""
-
-    def padded(values: Column, length: Column | int) -> Column:
-        return F.concat(values, F.array_repeat(F.lit(0.0), length - F.size(values)))
-
-    values = F.aggregate(
-        shares,
-        F.array().cast("array<double>"),
-        lambda so_far, entry: F.array_append(padded(so_far, entry.axis - 1), entry.share),
-        lambda so_far: padded(so_far, n_axes),
-    )
-    return array_to_vector(values)
-
-
-def _vectors(profiles: DataFrame) -> DataFrame:
-    """One vector per visitor, gathered from at most one row per axis."""
-    names = common_events(profiles, N_OWN_AXES)
-    n_axes = len(names) if len(names) < N_OWN_AXES else 2 * N_OWN_AXES
-    own_axis = F.nullifzero(F.array_position(F.lit(names), F.col("event")))
-    shared_axis = N_OWN_AXES + 1 + F.pmod(F.xxhash64("event"), F.lit(N_OWN_AXES))
-    shares = (
-        profiles.groupBy(VISITOR, F.coalesce(own_axis, shared_axis).cast("int").alias("axis"))
-        .agg((F.sum("count") / F.max("nevents")).alias("share"))
-        .groupBy(VISITOR)
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-    )
-    return materialize(shares.select(VISITOR, _dense(F.col("shares"), n_axes).alias("features")))
-
-
-def _assign(vectors: DataFrame, n_segments: int) -> DataFrame:
+def _assign(profiles: DataFrame, n_segments: int) -> DataFrame:
     """Each visitor's ``segment``, numbered by size, largest first."""
+    traits = materialize(profiles.select(VISITOR, "event", "share").toDF(VISITOR, "trait", "value"))
+    vectors = materialize(sparse_vectors(traits, [VISITOR]))
+    n_segments = vectors.select("entries").distinct().limit(n_segments).count()
+    if n_segments < 2:
+        return vectors.select(VISITOR, F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:
         learner = KMeans(k=n_segments, initSteps=n_segments, tol=1e-3, maxIter=50, seed=seed)
@@ -79,10 +50,7 @@ def segment(raw: DataFrame, n_segments: int = 4) -> DataFrame:
     others add their squared means, which is the segment's squared length less the used names' part.
     """
     profiles = _profiles(raw)
-    if profiles.isEmpty():
-        segments = profiles.select(VISITOR, F.lit(0).alias("segment"))
-    else:
-        segments = _assign(_vectors(profiles), n_segments)
+    segments = _assign(profiles, n_segments)
 
     # The two tables that are broadcast below have one row per segment.
     members = lookup(profiles, segments, [VISITOR])

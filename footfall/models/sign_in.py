@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.analytics.journeys import SESSION_GAP_MINUTES
 from footfall.functions.moments import seconds_between
 from footfall.functions.users import user_id
-from footfall.models.training import common_events, score_out_of_fold
+from footfall.models.training import score_out_of_fold, trait_of
 from footfall.operators.lineage import materialize
 from footfall.schemas import EVENT_KEY, VISITOR
 
 N_OPENING_EVENTS = 3
-N_EVENT_FEATURES = 16
 
 
 def opening_events(raw: DataFrame) -> DataFrame:
@@ -26,21 +24,17 @@ def opening_events(raw: DataFrame) -> DataFrame:
 def sign_in_chances(raw: DataFrame) -> DataFrame:
     """``signed_in`` and the learned ``p_sign_in`` of each visitor that starts out anonymous."""
     opening = materialize(opening_events(raw))
-    pause = F.log1p(F.least("gap", F.lit(SESSION_GAP_MINUTES * 60.0)))
-    features = {"pace": F.avg(F.when(F.isnotnull("gap"), pause))}
-    for place, name in enumerate(common_events(opening, N_EVENT_FEATURES)):
-        features[f"event_{place}"] = F.count_if(F.col("event") == name)
+    names = opening.groupBy(VISITOR, trait_of("event", "event").alias("trait"))
+    pace = opening.groupBy(VISITOR).agg(F.lit("pace"), F.avg(F.log1p("gap")))
+    traits = names.agg(F.count("*").alias("value")).union(pace)
 
     identified = raw.where(F.isnotnull(user_id())).select(VISITOR).distinct()
     visitors = (
-        opening.groupBy(VISITOR)
-        .agg(
-            F.count_if(~F.col("identified")).alias("n_anonymous"),
-            *(feature.alias(name) for name, feature in features.items()),
-        )
-        .where(F.col("n_anonymous") == N_OPENING_EVENTS)
+        opening.where("NOT identified")
+        .groupBy(VISITOR)
+        .count()
+        .where(F.col("count") == N_OPENING_EVENTS)
         .join(identified.withColumn("signed_in", F.lit(True)), VISITOR, "left")
-        .fillna(False, subset=["signed_in"])
-        .drop("n_anonymous")
+        .select(VISITOR, F.isnotnull("signed_in").alias("signed_in"))
     )
-    return score_out_of_fold(visitors, list(features), "signed_in", "p_sign_in", penalty=0.03)
+    return score_out_of_fold(visitors, traits, "signed_in", "p_sign_in", penalty=0.005)

@@ -55,6 +55,19 @@ EVENTS = schema_of(_EVENT_BASE, country_code=TEXT)
 BATCHED_EVENTS = schema_of(EVENTS, batch_id=TEXT)
 RAW_STAGE = schema_of(schema_of(endpoint_id=LONG, batch_id=TEXT), EVENTS)
 CLEAN_EVENTS = schema_of(_EVENT_BASE, country=TEXT)
+TRACKED_EVENTS = schema_of(EVENTS, listing_id=LONG)
+REVIEWS = schema_of(review_id=LONG, unique_visitor_id=TEXT, reviewed_at=MOMENT, verdict=TEXT)
+VISITOR_TALLIES = schema_of(
+    unique_visitor_id=TEXT,
+    batch_day=TEXT,
+    date=DATE,
+    ha_user_id=TEXT,
+    browser=TEXT,
+    os=TEXT,
+    n_rows=LONG,
+    first_time=MOMENT,
+    last_time=MOMENT,
+)
 
 FEED = schema_of(line_id=LONG, received_at=MOMENT, payload=TEXT)
 REJECTED_LINES = schema_of(line_id=LONG, reason=TEXT, kept_line_id=LONG, payload=TEXT)
@@ -66,6 +79,11 @@ _FETCH = schema_of(
 RESPONSES = schema_of(_FETCH, body=TEXT)
 FETCH_PROBLEMS = schema_of(_FETCH, failure=TEXT, n_skipped=INTEGER)
 FETCH_LEDGER = schema_of(endpoint_id=LONG, batch_id=TEXT, fetched_at=MOMENT, fetch_id=LONG)
+FETCH_GAPS = schema_of(
+    endpoint_id=LONG, gap_start=MOMENT, gap_end=MOMENT, timeperiod=TEXT, n_failed=LONG
+)
+PLANNED_SLICES = schema_of(endpoint_id=LONG, slice_start=MOMENT, batch_id=TEXT, reason=TEXT)
+POLLED_SLICES = schema_of(PLANNED_SLICES, n_rows=LONG)
 
 COUNTRIES = schema_of(
     alpha_2=TEXT,

@@ -18,6 +18,8 @@ EXPORTED_NAMES = {
 TABLE_SCHEMAS = {
     "raw_stage": schemas.BATCHED_EVENTS,
     "raw_events": schemas.EVENTS,
+    "tracked_events": schemas.TRACKED_EVENTS,
+    "visitor_reviews": schemas.REVIEWS,
     "event_feed": schemas.FEED,
     "api_responses": schemas.RESPONSES,
     "api_requests": schemas.REQUESTS,

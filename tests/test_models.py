@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.analytics.identity import linking_user
 from footfall.models import device_type, forecast, matching, robots, segments, sign_in
 from footfall.models.training import score_out_of_fold
 from footfall.plans import predictions
 from footfall.plans.sql import statement
 from footfall.schemas import VISITOR
+from footfall.sources.dataset import read_table
 from tests.golden_day import at
 from tests.helpers import assert_same_rows, frame, rows, run_sql, tuples
 
@@ -60,13 +62,30 @@ def test_a_visitors_own_label_does_not_affect_its_score(spark):
         examples = [("first", 9.0, first_label)]
         examples += [(str(n), random.gauss(n % 2, 1), n % 2 == 1) for n in range(60)]
         visitors = frame(spark, f"{VISITOR} string, x double, outcome boolean", examples)
-        return dict(rows(score_out_of_fold(visitors, ["x"], "outcome", "p", 0.01), VISITOR, "p"))
+        traits = visitors.selectExpr(VISITOR, "'x' AS trait", "x AS value")
+        return dict(rows(score_out_of_fold(visitors, traits, "outcome", "p", 0.01), VISITOR, "p"))
 
     with_yes, with_no = scores(True), scores(False)
     assert with_yes["first"] == pytest.approx(with_no["first"], rel=1e-9)
     assert with_yes != pytest.approx(with_no, rel=1e-3)
 
 
+def test_a_signal_in_the_rarest_names_is_learned(spark):
+    """Forty common names say nothing; each of sixty rarer ones tells device and sign-in."""
+    random, events = Random(6), []
+    for number in range(1_200):
+        device = ("Chrome", "Android" if number % 2 else "Linux")
+        names = [f"common{number // 2 % 40}", f"common{random.randrange(40)}", f"rare{number % 60}"]
+        events += [event(name, at(f"01:0{n}"), str(number)) for n, name in enumerate(names)]
+        events.append(event("last", at("01:05"), str(number), "7" * (number % 2), *device))
+
+    raw = frame(spark, schemas.EVENTS, events)
+    devices, chances = device_type.infer_device_types(raw), sign_in.sign_in_chances(raw)
+    devices, chances = devices.toPandas(), chances.toPandas()
+    assert area_under_curve(devices.p_mobile, devices.known_type == "mobile") >= 0.99
+    assert area_under_curve(chances.p_sign_in, chances.signed_in) >= 0.99
+
+
 def test_classifiers_cope_with_a_single_visitor(spark):
     raw = frame(spark, schemas.EVENTS, [event(name, at("01:00"), "V") for name in "abc"])
     assert rows(device_type.infer_device_types(raw)) == [("V", None, 0.5, "mobile")]
@@ -99,11 +118,21 @@ def test_segments_explain_the_mix_of_events(spark, data_root, scale):
     assert well_placed >= 0.99
 
 
-def test_distances_stay_exact_when_names_share_axes(spark, odd_dir, monkeypatch, no_broadcast):
-    monkeypatch.setattr(segments, "N_OWN_AXES", 3)
+def test_distances_are_exact_on_edge_cases(spark, odd_dir, no_broadcast):
     checked_segments(spark, odd_dir)
 
 
+def test_four_profiles_over_three_hundred_names_are_four_segments(spark):
+    events = [
+        event(name, at("01:00"), f"{kind}-{number}")
+        for kind in range(4)
+        for number in range(5 - kind)
+        for name in [*map(str, range(296)), f"only{kind}"]
+    ]
+    found = rows(segments.segment(frame(spark, schemas.EVENTS, events)), VISITOR, "segment")
+    assert len(found) == 14 and all(visitor[0] == str(segment) for visitor, segment in found)
+
+
 @pytest.mark.parametrize("n_profiles", [1, 2, 4])
 def test_each_of_few_profiles_gets_its_own_segment(spark, n_profiles):
     events = [event("common", at("01:00"), str(n)) for n in range(300)]
@@ -162,12 +191,32 @@ def test_held_out_visitors_are_matched_to_their_users(spark, countries):
 
     found = matching.likely_users(frame(spark, schemas.EVENTS, events), countries).toPandas()
     matched = found.dropna()
-    assert (len(found), len(matched)) == (201, 200)
     is_right = matched[VISITOR] == matched.user_id + "-hidden"
-    assert is_right.mean() >= 0.8
+    assert len(found) == 201 and is_right.sum() >= 0.8 * 200
+    assert is_right.mean() >= 0.9
     assert matched.confidence.mean() == pytest.approx(is_right.mean(), abs=0.15)
 
 
+@pytest.mark.parametrize(("table", "least_links"), [("raw_stage", 0), ("tracked_events", 30)])
+def test_links_to_users_that_were_hidden_are_precise(spark, data_root, table, least_links):
+    data_dir = f"{data_root}/sf0.1"
+    raw, countries = read_table(spark, data_dir, table), read_table(spark, data_dir, "countries")
+    is_hidden = F.pmod(F.hash(VISITOR), 10) == 0
+    truth = set(rows(raw.where(is_hidden).select(VISITOR, linking_user()).dropna().distinct()))
+    masked = raw.withColumn("ha_user_id", F.when(is_hidden, "").otherwise(F.col("ha_user_id")))
+
+    found = rows(matching.likely_users(masked, countries).dropna(), VISITOR, "user_id")
+    links = [link for link in found if link[0] in dict(truth)]
+    assert len(links) >= least_links
+    assert len(truth.intersection(links)) >= matching.MIN_PRECISION * len(links)
+
+
+def test_robots_are_learned_from_reviews(spark, data_root):
+    scored = predictions.classify_robot_visitors(spark, f"{data_root}/sf0.1").toPandas().dropna()
+    assert area_under_curve(scored.p_robot, scored.verdict != "person") >= 0.93
+    assert (scored.is_robot == (scored.verdict != "person")).mean() >= 0.94
+
+
 def test_each_kind_of_robot_is_caught_and_people_are_not(spark):
     random, events = Random(5), []
 
