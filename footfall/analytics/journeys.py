@@ -76,7 +76,7 @@ def moves(raw: DataFrame) -> DataFrame:
 
     Both are null where the session ends.
     """
-    events = Timeline.of(raw, VISITOR).transform(distinct_events)
+    events = Timeline.of(raw.select(*EVENT_KEY), VISITOR).transform(distinct_events)
     paired = events.with_next("next", ties=["event"]).rows()
     in_session = F.col("next.time") <= F.col("time") + minutes(SESSION_GAP_MINUTES)
     return paired.select(
@@ -173,7 +173,7 @@ def peak_rates(raw: DataFrame) -> DataFrame:
     each event raises a running sum at the first start that sees it and lowers it at its own time.
     """
     return (
-        Timeline.of(raw, VISITOR)
+        Timeline.of(raw.select(*EVENT_KEY), VISITOR)
         .transform(_rises_and_falls)
         .with_running_sum("n_ahead", F.col("step"), ties=[F.desc("step")])
         .transform(_peaks)

@@ -3,22 +3,25 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.errors import DataError, IncompleteLoadError
-from footfall.etl import cleaning, extract, landing, repairs, report, slices, star
-from footfall.etl.refresh import Refresh
+from footfall.etl import cleaning, extract, landing, polling, repairs, report, slices, star, updates
+from footfall.etl.refresh import ApiRefresh, Refresh
 from footfall.functions.periods import Period
 from footfall.plans import named_queries
+from footfall.quality.polling import coverage_gaps
 from footfall.session import build_session
 from footfall.sources import events_api
 from footfall.sources.feed_files import read_feed
 from footfall.sources.inbox import watch_inbox
+from footfall.storage import catalog
 from footfall.storage.stages import BATCH_GRAINS, STAGES, Landing, StageStore
-from footfall.storage.warehouse import Warehouse
+from footfall.storage.warehouse import Layout, Warehouse
 from footfall.streaming.loading import DeduplicateFeed, IngestResponses, LoadStar
 from footfall.streaming.slices import CountCountrySlices, WatchLateSlices
 from footfall.streaming.visitors import ReportUserTypes, TrackIdentities, TrackSessions
@@ -47,6 +50,7 @@ _SHARED_ARGUMENTS = {
     "--start": {"metavar": "TIME", "help": "YYYY-MM-DD HH:MM:SS"},
     "--end": {"metavar": "TIME", "help": "YYYY-MM-DD HH:MM:SS"},
     "--grain": {"choices": list(BATCH_GRAINS), "default": "day", "help": "size of a partition"},
+    "--resume": {"action": "store_true", "help": "skip the steps that finished"},
 }
 
 
@@ -77,15 +81,36 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Poll the events API, or read recorded responses, into the raw stage."""
+    """Fetch a period from the events API, or read recorded responses, into the raw stage."""
     period, store = Period.of_job(args.start, args.end), StageStore(spark, args.stages, args.grain)
     if args.responses:
         responses = _read(spark, args.responses, schemas.RESPONSES)
     else:
+        period = period.in_whole_slices()
         requests = events_api.plan_requests(spark, args.endpoint, period)
         responses = events_api.fetch_responses(requests)
-    problems = extract.extract_batches(responses, store, period)
-    print(f"{problems.count()} failed or incomplete fetches are in {store.fetch_problems.path}")
+    fetches = extract.stage_responses(responses, store, period)
+    n_problems = extract.problem_fetches(fetches).count()
+    print(f"{n_problems} failed or incomplete fetches are in {store.fetch_problems.path}")
+    polling.require_no_gaps(coverage_gaps(fetches))
+
+
+def _poll(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the five-minute slices that the raw stage lacks, until caught up or for ever."""
+    if args.endpoint:
+        source = polling.ApiSource(args.endpoint)
+    else:
+        source = polling.TableSource(lambda: _read(spark, args.events, schemas.EVENTS))
+    poller = polling.Poller(StageStore(spark, args.stages, args.grain), source)
+    period = poller.open_period(Period.of_job(args.start, args.end))
+    if args.gaps_of:
+        fetches = extract.parse_responses(_read(spark, args.gaps_of, schemas.RESPONSES))
+        poller.plan(period)
+        poller.plan_gaps(coverage_gaps(fetches))
+    if args.follow:
+        poller.follow(period.start)
+    else:
+        poller.catch_up(period)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -102,22 +127,30 @@ def _truncate(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the whole raw stage into the preprocess stage."""
     store, countries = StageStore(spark, args.stages), _countries(spark, args)
-    raw = store.raw.read()
-    summary = cleaning.clean_stage(raw, countries, store.preprocess, strict=args.strict)
+    summary = cleaning.clean_store(store, countries, strict=args.strict)
     print(f"{summary.n_conflict} rows were in conflict and {summary.n_deleted} were deleted")
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
-    """Bring the preprocess stage up to date with the raw rows of a period."""
-    period, store = Period.of_job(args.start, args.end), StageStore(spark, args.stages)
-    raw, countries = store.raw.read(), _countries(spark, args)
-    changes = cleaning.update_stage(raw, period.holds(raw.time), countries, store.preprocess)
-    print(f"{changes.count()} cleaned rows changed")
+    """Carry new or refetched days of the raw stage into the preprocess stage and the warehouse."""
+    store, countries = StageStore(spark, args.stages), _countries(spark, args)
+    days = {f"{day:%Y%m%d}" for day in args.day or ()}
+    days = days or store.batch_days(Period.of_job(args.start, args.end))
+    if args.warehouse:
+        revised = updates.update_warehouse(store, days, countries, Warehouse(spark, args.warehouse))
+        print(f"{revised.count()} facts changed")
+    else:
+        print(f"{updates.update_stage(store, days, countries).count()} cleaned rows changed")
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
     """Drop the five warehouse tables and create them empty."""
-    Warehouse(spark, args.warehouse).reset()
+    Warehouse(spark, args.warehouse).reset(layout=Layout(args.date_keys, args.time_grain))
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Make the five stored tables known to the catalog under the warehouse's name."""
+    catalog.register(Warehouse(spark, args.warehouse), args.name)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -155,12 +188,30 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print(refresh.report_location)
 
 
+def _refresh_api(spark: SparkSession, args: Namespace) -> None:
+    """Run the whole pipeline, from the events API or its recorded responses to the report."""
+    period = Period.of_job(args.start, args.end)
+    if args.responses:
+        source, transport = _read(spark, args.responses, schemas.RESPONSES), None
+    else:
+        source = events_api.plan_requests(spark, args.endpoint, period)
+        transport = events_api.http_get
+    inputs = source, _countries(spark, args), period, args.grain
+    refresh = ApiRefresh(spark, args.root, *inputs, strict=args.strict, transport=transport)
+    refresh.run(resume=args.resume)
+    for table in (refresh.stages.fetch_problems, refresh.stages.fetch_gaps):
+        print(f"{table.read().count()} rows are in {table.path}")
+    print(refresh.report_location)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder into which Parquet files arrive."""
     job_type, schema, option = _STREAMS[args.job]
     options = {}
-    if option:
-        options[option] = args.grain if option == "grain" else _countries(spark, args)
+    if option == "countries":
+        options[option] = _countries(spark, args)
+    elif option and args.grain:
+        options[option] = args.grain
     stream = watch_inbox(spark, args.inbox, schema, args.max_files)
     job_type(spark, args.root, **options).start(stream, drain=args.drain).awaitTermination()
 
@@ -180,7 +231,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(job: Command, *shared: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
+        title = job.__name__[1:].replace("_", "-")
+        command = commands.add_parser(title, help=job.__doc__, description=job.__doc__)
         command.set_defaults(run=job)
         for name in shared:
             command.add_argument(name, **_SHARED_ARGUMENTS[name])
@@ -198,19 +250,32 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--event", help="exact event name")
     command.add_argument("--timeperiod", help="START::END, both included")
 
+    def add_source(command: argparse.ArgumentParser, table: str, holding: str) -> None:
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--endpoint", action="append", help="base URL of a server; repeatable")
+        source.add_argument(table, help=f"Parquet table of {holding}")
+
     command = add(_extract, "stages", "--start", "--end", "--grain")
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--endpoint", action="append", help="base URL of an API server; repeatable")
-    source.add_argument("--responses", help="Parquet table of recorded responses")
+    add_source(command, "--responses", "recorded responses")
+
+    command = add(_poll, "stages", "--start", "--end", "--grain")
+    add_source(command, "--events", "source events")
+    command.add_argument("--gaps-of", help="also fetch what these recorded responses lack")
+    command.add_argument("--follow", action="store_true", help="go on every five minutes")
 
     add(_backfill, "events", "stages", "--start", "--end", "--grain")
     add(_truncate, "stages").add_argument("stage", type=str.lower, choices=STAGES)
 
     command = add(_clean, "stages", "--countries")
     command.add_argument("--strict", action="store_true", help="fail on an unknown country")
-    add(_update, "stages", "--countries", "--start", "--end")
-
-    add(_reset, "warehouse")
+    command = add(_update, "stages", "--countries", "--start", "--end")
+    command.add_argument("--day", type=date.fromisoformat, action="append", help="YYYY-MM-DD")
+    command.add_argument("--warehouse", **_SHARED_ARGUMENTS["warehouse"])
+
+    command = add(_reset, "warehouse")
+    command.add_argument("--date-keys", type=int, default=Layout.date_keys, help="per partition")
+    command.add_argument("--time-grain", choices=["month", "day", "hour"], default="month")
+    add(_register, "warehouse").add_argument("name", help="database in which the tables appear")
     command = add(_load, "stages", "warehouse", "--countries")
     command.add_argument("--append", action="store_true", help="keep stored facts and keys")
     add(_repair, "warehouse").add_argument("what", choices=["members", "users"])
@@ -220,10 +285,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("out", help="folder under which each part of the report gets its own")
     command.add_argument("--format", choices=["parquet", "csv"], default="csv")
 
-    command = add(_refresh, "events", "root", "--countries", "--start", "--end", "--grain")
-    command.add_argument("--resume", action="store_true", help="skip the steps that finished")
+    add(_refresh, "events", "root", "--countries", "--start", "--end", "--grain", "--resume")
+    command = add(_refresh_api, "root", "--countries", "--start", "--end", "--grain", "--resume")
+    add_source(command, "--responses", "recorded responses")
+    command.add_argument("--strict", action="store_true", help="fail on a stretch without a fetch")
 
-    command = add(_stream, "--grain")
+    command = add(_stream)
+    command.add_argument("--grain", choices=list(BATCH_GRAINS), help="for ingest and dedup")
     command.add_argument("job", choices=list(_STREAMS))
     command.add_argument("inbox", help="folder to watch")
     command.add_argument("root", **_SHARED_ARGUMENTS["root"])

@@ -10,4 +10,8 @@ class ConstraintError(DataError):
 
 
 class IncompleteLoadError(Exception):
-    """A job was asked to read a warehouse whose load has not finished."""
+    """A job was asked to use stored data whose load has not finished."""
+
+
+class IncompleteFetchError(DataError):
+    """Some stretch of the requested time has had no good fetch."""

@@ -16,25 +16,27 @@ six then cost one shuffle of the events, in which a robot's are spread over all
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import DataError
 from footfall.etl.countries import country_spellings, match_country
-from footfall.etl.visitors import visitor_profiles
+from footfall.etl.visitors import PROFILED, merge_tallies, tally, visitor_profiles
 from footfall.functions.devices import has_device
 from footfall.functions.text import blank_to_null, null_to_blank
 from footfall.functions.users import user_id
+from footfall.operators.concurrency import side_by_side
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
-from footfall.operators.skew import find_hot_keys
+from footfall.operators.skew import SALT, find_hot_keys
 from footfall.schemas import CLEAN_EVENTS, EVENTS, UNKNOWN, VISITOR
+from footfall.storage.stages import BATCH_DAY, StageStore
 from footfall.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 # The part of a profile that decides what becomes of the visitor's rows.
-_DECISIVE = ("first_browser", "first_os", "first_user_id", "kept_user_id")
+DECISIVE = ("first_browser", "first_os", "first_user_id", "kept_user_id")
 
 
 @dataclass(frozen=True)
@@ -45,25 +47,28 @@ class CleaningSummary:
     n_deleted: int
 
 
+def _kept_profiles(profiles: DataFrame) -> DataFrame:
+    return materialize(profiles.select(VISITOR, *DECISIVE, "has_conflict", "n_rows"))
+
+
 def _profiles(raw: DataFrame) -> DataFrame:
-    return materialize(visitor_profiles(raw).select(VISITOR, *_DECISIVE, "has_conflict", "n_rows"))
+    return _kept_profiles(visitor_profiles(raw))
 
 
 def _distinct_rows(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     """Rule 1: each row once, with its ``n_copies`` and its visitor's profile.
 
-    For ordinary visitors, one shuffle by visitor serves both the grouping and the join. The few hot
-    ones are instead combined within each task and shuffled by all columns, and their profiles are
-    brought to them.
+    One shuffle by visitor serves both the grouping and the join. The rows of a hot visitor are
+    scattered by their contents, which keeps copies together, and its profile follows them.
     """
-
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(EVENTS.names).agg(F.count("*").alias("n_copies"))
-
     hot = find_hot_keys(profiles, [VISITOR], weight="n_rows")
-    ordinary_rows, hot_rows = map(once, hot.split(raw))
-    return ordinary_rows.join(profiles, VISITOR, "left").unionByName(
-        lookup(hot_rows, profiles.where(hot.holds_row()), [VISITOR])
+    return (
+        hot.scattered(raw.select(EVENTS.names), by=F.struct(*EVENTS.names))
+        .repartition(VISITOR, SALT)
+        .groupBy(*EVENTS.names, SALT)
+        .agg(F.count("*").alias("n_copies"))
+        .join(hot.repeated(profiles), [VISITOR, SALT], "left")
+        .drop(SALT)
     )
 
 
@@ -85,10 +90,6 @@ def _traced(profiled: DataFrame, countries: DataFrame) -> DataFrame:
     ).drop("country_code", "matched_on", "own_id", "n_rows")
 
 
-def _survivors(traced: DataFrame) -> DataFrame:
-    return traced.where("NOT is_stale").select(CLEAN_EVENTS.names)
-
-
 def trace_cleaning(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Every distinct raw row as it stands after rule 5, with what the rules did to it.
 
@@ -111,9 +112,9 @@ def clean(raw: DataFrame, countries: DataFrame, *, dedup: bool = True) -> DataFr
     A caller that ignores repeated rows anyway can turn ``dedup`` off and skip rule 1.
     """
     if dedup:
-        return _survivors(trace_cleaning(raw, countries))
+        return clean_profiled(_distinct_rows(raw, _profiles(raw)), countries)
     profiled = lookup(raw.select(EVENTS.names), _profiles(raw), [VISITOR], weight="n_rows")
-    return _survivors(_traced(profiled, countries))
+    return clean_profiled(profiled, countries)
 
 
 def stale_rows(raw: DataFrame, countries: DataFrame) -> DataFrame:
@@ -133,63 +134,55 @@ def require_known_countries(raw: DataFrame, countries: DataFrame) -> None:
         raise DataError(f"the raw stage holds unknown countries, such as {examples}")
 
 
-def clean_stage(
-    raw: DataFrame, countries: DataFrame, target: Table, *, strict: bool = False
+def clean_profiled(profiled: DataFrame, countries: DataFrame, *carried: str) -> DataFrame:
+    """Rules 2 to 6 on distinct rows that carry their visitor's profile, keeping some columns."""
+    return _traced(profiled, countries).where("NOT is_stale").select(*CLEAN_EVENTS.names, *carried)
+
+
+def _summarize(raw: DataFrame, profiles: DataFrame) -> CleaningSummary:
+    conflicting = profiles.where("has_conflict").drop("first_browser", "first_os")
+    rows = lookup(raw.select(EVENTS.names), conflicting, [VISITOR], "inner", weight="n_rows")
+    is_stale = F.coalesce(user_id(), "first_user_id") != F.col("kept_user_id")
+    return CleaningSummary(*rows.distinct().agg(F.count("*"), F.count_if(is_stale)).first())
+
+
+def _replace(
+    raw: DataFrame, profiles: DataFrame, countries: DataFrame, target: Table
 ) -> CleaningSummary:
-    """Replace the preprocess stage. With ``strict``, an unknown country fails the run first."""
-    if strict:
-        require_known_countries(raw, countries)
-    if raw.isEmpty():
-        target.truncate()
-        return CleaningSummary(n_conflict=0, n_deleted=0)
-
-    # Observed after the last shuffle, where Spark counts a task once even if it ran twice.
-    counts = Observation()
-    traced = target.gathered(trace_cleaning(raw, countries)).observe(
-        counts,
-        F.count_if("has_conflict").alias("n_conflict"),
-        F.count_if("is_stale").alias("n_deleted"),
+    cleaned = clean_profiled(_distinct_rows(raw, profiles), countries)
+    _, summary = side_by_side(
+        raw.sparkSession, lambda: target.overwrite(cleaned), lambda: _summarize(raw, profiles)
     )
-    target.overwrite(_survivors(traced), gather=False)
-
-    summary = CleaningSummary(**counts.get)
     log.info("cleaned into %s: %s", target.path, summary)
     return summary
 
 
-def _differences(after: DataFrame, before: DataFrame) -> DataFrame:
-    return (
-        after.withColumn("delta", F.lit(1))
-        .unionByName(before.withColumn("delta", F.lit(-1)))
-        .groupBy(CLEAN_EVENTS.names)
-        .agg(F.sum("delta").alias("delta"))
-        .where("delta != 0")
-    )
+def clean_stage(
+    raw: DataFrame, countries: DataFrame, target: Table, *, strict: bool = False
+) -> CleaningSummary:
+    """Replace a table with cleaned rows. With ``strict``, an unknown country fails the run."""
+    if strict:
+        require_known_countries(raw, countries)
+    return _replace(raw, _profiles(raw), countries, target)
 
 
-def update_stage(raw: DataFrame, is_new: Column, countries: DataFrame, target: Table) -> DataFrame:
-    """Bring a preprocess stage up to date that was cleaned without the raw rows that are new.
+def batch_tallies(batches: DataFrame) -> DataFrame:
+    """Rows of the raw stage, reduced to what later updates need to know about them."""
+    days = F.expr(BATCH_DAY).alias("batch_day"), F.col("time").cast("date").alias("date")
+    return tally(batches, *days, *PROFILED)
 
-    A login reaches back: it can fill, delete or restore any earlier event of its visitor. So beside
-    the new rows' days, the history of those visitors whose profile changed is cleaned again, and
-    only the days that differ are rewritten. Returns the changed rows, with the ``delta`` in copies.
-    """
-    profiles, decisive = _profiles(raw), F.struct(*_DECISIVE)
-    earlier = visitor_profiles(raw.where(~is_new)).select(VISITOR, decisive.alias("earlier"))
-    compared = profiles.join(earlier, VISITOR)
-    revised = materialize(compared.where(decisive != F.col("earlier")).select(VISITOR))
-    new_days = target.parts_of(raw.where(is_new))
-
-    def affected(rows: DataFrame) -> DataFrame:
-        on_new_day = target.belongs_in(new_days)
-        history = lookup(rows.where(~on_new_day), revised, [VISITOR], "left_semi")
-        return rows.where(on_new_day).unionByName(history)
-
-    recleaned = _distinct_rows(materialize(affected(raw.select(EVENTS.names))), profiles)
-    after = materialize(_survivors(_traced(recleaned, countries)))
-    changes = materialize(_differences(after, affected(target.read())))
-    if days := target.parts_of(changes):
-        kept = lookup(target.read(days - new_days), revised, [VISITOR], "left_anti")
-        fresh = target.gathered(after.where(target.belongs_in(days)))
-        target.rewrite(kept.unionByName(fresh), days)
-    return changes
+
+def clean_store(
+    store: StageStore, countries: DataFrame, *, strict: bool = False
+) -> CleaningSummary:
+    """:func:`clean_stage` on a store, keeping the tallies that :mod:`.updates` goes on from."""
+    raw = store.raw.read()
+    if strict:
+        require_known_countries(raw, countries)
+    tallies = materialize(batch_tallies(raw))
+    summary, _ = side_by_side(
+        store.spark,
+        lambda: _replace(raw, _kept_profiles(merge_tallies(tallies)), countries, store.preprocess),
+        lambda: store.tallies.overwrite(tallies),
+    )
+    return summary

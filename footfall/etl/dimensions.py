@@ -1,6 +1,7 @@
 """Dimension members: finding them in cleaned events, numbering them and looking them up."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from footfall.functions.calendar import calendar_attributes
 from footfall.functions.devices import device_type
 from footfall.functions.moments import moment
 from footfall.operators.concurrency import for_each
-from footfall.operators.constraints import enforce, null_rows, repeated_keys
+from footfall.operators.constraints import Rules, enforce, null_rows, repeated_ids, repeated_keys
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
 from footfall.operators.numbering import number_rows
@@ -22,6 +23,7 @@ from footfall.schemas import (
     LOCATIONS,
     SURROGATE_KEYS,
     TIMES,
+    USERS,
     Dimension,
 )
 from footfall.storage.warehouse import Warehouse
@@ -95,36 +97,78 @@ def look_up_keys(cleaned: DataFrame, stored: Mapping[Dimension, DataFrame]) -> D
     return keyed.select(*EVENT_KEY, *SURROGATE_KEYS, sum(missing).alias("n_missing"))
 
 
-def extend_dimension(
+@dataclass(frozen=True)
+class Extension:
+    """What some events need of a dimension.
+
+    ``index`` has the natural and surrogate key of all their members, with ``is_new``. ``additions``
+    holds the new ones as rows of the dimension, and is None if there are none.
+    """
+
+    dimension: Dimension
+    index: DataFrame
+    additions: DataFrame | None = None
+
+    def rules(self) -> Rules:
+        """What has to hold before the additions are stored."""
+        if self.additions is None:
+            return {}
+        table, ids = self.dimension.table, self.index.select(self.dimension.fact_key).toDF("id")
+        return {
+            (table, "not_null"): null_rows(self.additions, self.dimension.schema.names),
+            (table, "primary_key"): repeated_ids(ids),
+            (table, "natural_key"): repeated_keys(self.index, self.dimension.natural_key),
+        }
+
+    def store(self, warehouse: Warehouse) -> None:
+        """Append the additions."""
+        if self.additions is not None:
+            warehouse.dimension(self.dimension).append(self.additions, gather=False)
+
+
+def plan_extension(
     events: DataFrame,
     dimension: Dimension,
     warehouse: Warehouse,
     countries: DataFrame | None = None,
-) -> DataFrame:
-    """Append the members that cleaned events name and the warehouse lacks.
+) -> Extension:
+    """Find the members that cleaned events name, and number those that the warehouse lacks.
 
     They are numbered on from the last key in use, without gaps, in order of first appearance.
-    Returns the natural and the surrogate key of all the events' members, with ``is_new``.
     """
-    key, table = list(dimension.natural_key), warehouse.dimension(dimension)
-    named = materialize(
-        events.where(names_member(dimension)).groupBy(key).agg(F.min("time").alias("first_seen"))
+    key, stored = list(dimension.natural_key), warehouse.dimension(dimension).read()
+    named = events.where(names_member(dimension)).select(*key, F.col("time").alias("first_seen"))
+    if dimension == TIMES:
+        stored = within_times_of(events, stored)
+    elif dimension == USERS:
+        stored = lookup(stored, named.select(key).distinct(), key, "left_semi")
+    members = materialize(
+        named.unionByName(stored.select(*key, "id"), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.min("first_seen").alias("first_seen"), F.min("id").alias("id"))
+        .where("first_seen IS NOT NULL")
+        .withColumn("is_new", F.isnull("id"))
     )
-    stored = within_times_of(named, table.read()) if dimension == TIMES else table.read()
-    known = materialize(_key_index(lookup(stored, named.select(key), key, "left_semi"), dimension))
+    columns = *key, F.col("id").alias(dimension.fact_key), "is_new"
+    if members.where("is_new").isEmpty():
+        return Extension(dimension, members.select(*columns))
 
     first_id = warehouse.last_key_used(dimension) + 1
-    unseen = number_rows(named.join(known, key, "left_anti"), ["first_seen", *key], start=first_id)
-    additions = describe_members(unseen, dimension, countries)
-    index = known.withColumn("is_new", F.lit(False)).unionByName(
-        unseen.select(*key, F.col("id").alias(dimension.fact_key), F.lit(True).alias("is_new"))
-    )
-    enforce(
-        {
-            (dimension.table, "not_null"): null_rows(additions, dimension.schema.names),
-            (dimension.table, "primary_key"): repeated_keys(index, [dimension.fact_key]),
-            (dimension.table, "natural_key"): repeated_keys(index, key),
-        }
-    )
-    table.append(additions)
-    return index
+    unseen = number_rows(members.where("is_new"), ["first_seen", *key], start=first_id)
+    index = members.where("NOT is_new").unionByName(unseen).select(*columns)
+    return Extension(dimension, index, describe_members(unseen, dimension, countries))
+
+
+def extend_dimension(
+    events: DataFrame,
+    dimension: Dimension,
+    warehouse: Warehouse,
+    countries: DataFrame | None = None,
+) -> DataFrame:
+    """Check and append the members that one dimension lacks; return :attr:`Extension.index`."""
+    named = events.groupBy(*dimension.natural_key).agg(F.min("time").alias("first_seen"))
+    first_events = materialize(named.withColumn("time", F.col("first_seen")))
+    extension = plan_extension(first_events, dimension, warehouse, countries)
+    enforce(extension.rules())
+    extension.store(warehouse)
+    return extension.index

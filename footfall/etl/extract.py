@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.envelopes import flatten_envelope, is_json_object, parse_envelope_list
 from footfall.functions.moments import WHOLE_SECONDS
 from footfall.functions.periods import ALL_TIME, Period, batch_id, period_bounds
+from footfall.operators.concurrency import side_by_side
 from footfall.operators.lineage import materialize, with_column_once
 from footfall.schemas import BATCH_KEY, FETCH_PROBLEMS, VISITOR
 from footfall.storage.stages import StageStore
@@ -72,12 +73,22 @@ def record_problems(fetches: DataFrame, store: StageStore) -> None:
     store.fetch_problems.append_missing(problem_fetches(fetches), ["fetched_at", "fetch_id"])
 
 
-def extract_batches(
+def stage_responses(
     responses: DataFrame, store: StageStore, period: Period = ALL_TIME
 ) -> DataFrame:
-    """Stage the responses whose range lies within ``period``, and return the problem fetches."""
+    """Stage the responses whose range lies within ``period``, and return them as parsed."""
     within = period.holds(F.col("start_time")) & period.holds(F.col("end_time"))
     fetches = materialize(parse_responses(responses).where(F.coalesce(within, F.lit(True))))
-    store.write_batches(batch_rows(materialize(latest_fetches(fetches))))
-    record_problems(fetches, store)
-    return problem_fetches(fetches)
+    side_by_side(
+        store.spark,
+        lambda: store.write_batches(batch_rows(materialize(latest_fetches(fetches)))),
+        lambda: record_problems(fetches, store),
+    )
+    return fetches
+
+
+def extract_batches(
+    responses: DataFrame, store: StageStore, period: Period = ALL_TIME
+) -> DataFrame:
+    """:func:`stage_responses`, returning only the problem fetches."""
+    return problem_fetches(stage_responses(responses, store, period))

@@ -1,14 +1,16 @@
-"""The whole pipeline in one application, from the source table to the report."""
+"""The whole pipeline in one application, from the source table or the events API to the report."""
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.etl import cleaning, report, slices, star
+from footfall.etl import cleaning, extract, polling, report, slices, star
 from footfall.functions.periods import ALL_TIME, Period
+from footfall.quality.polling import coverage_gaps
+from footfall.sources.events_api import Transport, fetch_responses
 from footfall.storage import files
 from footfall.storage.stages import STAGES, StageStore
 from footfall.storage.warehouse import Warehouse
@@ -98,7 +100,8 @@ class Refresh:
 
     def clean(self) -> None:
         """Clean the raw stage into the preprocess stage."""
-        cleaning.clean_stage(self.stages.raw.read(), self.countries, self.stages.preprocess)
+        cleaning.clean_store(self.stages, self.countries)
+        self.__dict__.pop("_star_load", None)
 
     def reset_warehouse(self) -> None:
         """Recreate the warehouse's tables, and keep reports off it until its facts are loaded."""
@@ -106,15 +109,47 @@ class Refresh:
 
     def load_dimensions(self) -> None:
         """Check and store the four dimensions."""
-        star.load_dimensions(self.stages.preprocess.read(), self.countries, self.warehouse)
+        self._star_load.load_dimensions()
 
     def load_facts(self) -> None:
         """Check and store the facts."""
-        star.load_facts(self.stages.preprocess.read(), self.warehouse)
+        self._star_load.load_facts()
 
     def write_report(self) -> None:
         """Write the report from the stored tables."""
         report.write_report(self.warehouse.read_complete(), self.report_location)
 
+    @cached_property
+    def _star_load(self) -> star.StarLoad:
+        """Lets the two loading steps share their pass over the stage as it was last cleaned."""
+        return star.StarLoad(self.stages.preprocess.read(), self.countries, self.warehouse)
+
     def _record(self, finished: list[str]) -> None:
         files.write_note(self.spark, f"{self.root}/_finished_steps", "\n".join(finished))
+
+
+@dataclass(frozen=True)
+class ApiRefresh(Refresh):
+    """A refresh whose ``source`` holds responses of the events API.
+
+    With a ``transport`` it holds planned requests instead, which are sent when their step comes.
+    Failed fetches, skipped envelopes and stretches without a good fetch are stored beside the
+    stages. With ``strict``, such a stretch fails the run before the warehouse changes.
+    """
+
+    strict: bool = False
+    transport: Transport | None = None
+
+    def stage_source(self) -> None:
+        """Extract the responses into the raw stage, in place of anything an earlier try left."""
+        stages = self.stages
+        for table in (stages.raw, stages.fetch_problems):
+            if table.parts():
+                table.truncate()
+        if self.transport:
+            fetches = extract.stage_responses(fetch_responses(self.source, self.transport), stages)
+        else:
+            fetches = extract.stage_responses(self.source, stages, self.period)
+        stages.fetch_gaps.overwrite(coverage_gaps(fetches))
+        if self.strict:
+            polling.require_no_gaps(stages.fetch_gaps.read())

@@ -1,4 +1,7 @@
-"""Repairs of a stored warehouse. Running one a second time changes nothing."""
+"""Repairs of a stored warehouse.
+
+Each rewrites only the partitions that it changes, and changes nothing when it runs a second time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from footfall.operators.concurrency import for_each
 from footfall.operators.constraints import enforce
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
-from footfall.schemas import DEVICES, FACT_KEY, FACTS, TIMES, USERS, VISITOR, Dimension
+from footfall.schemas import DEVICES, FACT_KEY, TIMES, USERS, VISITOR, Dimension
 from footfall.storage.warehouse import Star, Warehouse
 
 
@@ -28,12 +31,9 @@ def fill_anonymous_facts(warehouse: Warehouse) -> DataFrame:
     """
     star = warehouse.read()
     anonymous = star.facts.where("ha_user_key IS NULL").drop("ha_user_key")
-    filled = materialize(lookup(anonymous, materialize(_first_users(star)), [VISITOR]))
-    updated = filled.where("ha_user_key IS NOT NULL").select(*FACT_KEY, "ha_user_id")
-    if not updated.isEmpty():
-        identified = star.facts.where("ha_user_key IS NOT NULL")
-        warehouse.facts.rewrite(identified.unionByName(filled.select(FACTS.names)))
-    return updated
+    filled = materialize(lookup(anonymous, materialize(_first_users(star)), [VISITOR], "inner"))
+    warehouse.facts.replace(filled, FACT_KEY)
+    return filled.select(*FACT_KEY, "ha_user_id")
 
 
 def _duplicate_ids(star: Star, dimension: Dimension) -> DataFrame:
@@ -47,19 +47,22 @@ def _duplicate_ids(star: Star, dimension: Dimension) -> DataFrame:
     return materialize(duplicates.select(dimension.fact_key, "survivor"))
 
 
-def _repoint(star: Star, devices: DataFrame, times: DataFrame) -> DataFrame:
-    """The facts under surviving ids. Only those of a repeated time can collide and are shuffled."""
-    facts = star.attach(star.facts, devices)
-    facts = facts.withColumn("device_key", F.coalesce("survivor", "device_key")).drop("survivor")
-    facts = star.attach(facts, times)
+def _repoint(warehouse: Warehouse, star: Star, devices: DataFrame, times: DataFrame) -> None:
+    """Move facts to surviving ids. Only those of a retired device or a repeated time change."""
+    facts = star.attach(star.facts, devices.withColumnRenamed("survivor", "device_survivor"))
+    facts = materialize(
+        star.attach(facts, times)
+        .where("device_survivor != device_key OR survivor IS NOT NULL")
+        .withColumn("device_key", F.coalesce("device_survivor", "device_key"))
+        .withColumn("survivor", F.coalesce("survivor", "event_date_key"))
+    )
     oldest = F.min_by(F.struct("ha_user_key", "location_key", "device_key"), "event_date_key")
-    merged = (
-        facts.where("survivor IS NOT NULL")
-        .groupBy("event", "survivor", VISITOR)
+    merged = materialize(
+        facts.groupBy("event", "survivor", VISITOR)
         .agg(oldest.alias("oldest"))
         .select("event", F.col("survivor").alias("event_date_key"), VISITOR, "oldest.*")
     )
-    return facts.where("survivor IS NULL").select(FACTS.names).unionByName(merged)
+    warehouse.facts.replace(merged, FACT_KEY, deleted=facts)
 
 
 def merge_members(warehouse: Warehouse) -> None:
@@ -76,13 +79,14 @@ def merge_members(warehouse: Warehouse) -> None:
     }
     if not retired:
         return
-    warehouse.facts.rewrite(_repoint(star, duplicates[DEVICES], duplicates[TIMES]))
+    _repoint(warehouse, star, duplicates[DEVICES], duplicates[TIMES])
 
     def drop_retired(dimension: Dimension) -> None:
         ids = retired[dimension]
         stranded = lookup(warehouse.facts.read(), ids, [dimension.fact_key], "left_semi")
         enforce({(dimension.table, "retired_id_in_use"): stranded.selectExpr("1 AS violations")})
-        kept = lookup(star.dimensions[dimension], ids.toDF("id"), ["id"], "left_anti")
-        warehouse.dimension(dimension).rewrite(kept)
+        table, ids = warehouse.dimension(dimension), ids.toDF("id")
+        parts = table.parts_of(lookup(table.read(), ids, ["id"], "left_semi"))
+        table.rewrite(lookup(table.read(parts), ids, ["id"], "left_anti"), parts)
 
     for_each(spark, list(retired), drop_retired)

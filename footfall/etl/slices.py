@@ -21,7 +21,7 @@ from footfall.schemas import BATCHED_EVENTS, VISITOR
 from footfall.storage.stages import StageStore
 
 
-def _whole_days(events: DataFrame) -> tuple[datetime | None, datetime | None]:
+def whole_days(events: DataFrame) -> tuple[datetime | None, datetime | None]:
     """The first and the last moment of the days that hold events."""
     first, last = extent(events, "time")
     if first is None:
@@ -37,7 +37,7 @@ def slice_events(events: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """
     first = period.start
     if first == datetime.min:
-        first = _whole_days(events)[0] or first
+        first = whole_days(events)[0] or first
 
     own, start = F.col("own_slice"), F.col("start")
     starts = F.when(F.col("time") == own, F.array(own - minutes(SLICE_MINUTES), own))
@@ -79,7 +79,7 @@ def slice_schedule(events: DataFrame) -> DataFrame:
     )
     counts = credits.columns[1:]
     return (
-        time_spine(events.sparkSession, *_whole_days(events), SLICE_MINUTES, "slice_start")
+        time_spine(events.sparkSession, *whole_days(events), SLICE_MINUTES, "slice_start")
         .join(credits, "slice_start", "left")
         .groupBy("slice_start")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))

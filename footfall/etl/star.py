@@ -1,31 +1,40 @@
 """Loading cleaned events into the star schema, from scratch or as an increment.
 
-Parquet has no transaction across tables. Every table is checked before it is written and the
+Parquet has no transaction across tables. Every table is checked before anyone can read it and the
 facts come last, so a load that breaks off leaves no fact without its members.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.errors import ConstraintError
 from footfall.etl.dimensions import (
     build_dimension,
     describe_members,
-    extend_dimension,
+    names_member,
+    plan_extension,
     with_keys,
     within_times_of,
 )
+from footfall.functions.moments import moment
 from footfall.functions.users import user_type
-from footfall.operators.concurrency import for_each
-from footfall.operators.constraints import enforce
+from footfall.operators.concurrency import for_each, side_by_side
+from footfall.operators.constraints import Rules, enforce, null_rows, orphan_keys, repeated_ids
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
-from footfall.operators.ranking import split_first
+from footfall.operators.ranking import rank_in_time
 from footfall.operators.spines import extent
 from footfall.quality.integrity import dimension_rules, fact_rules
 from footfall.schemas import (
+    CLEAN_EVENTS,
     DEVICES,
     DIMENSIONS,
     EVENT_KEY,
+    FACT_KEY,
+    FACT_TABLE,
     FACTS,
     LOCATIONS,
     TIMES,
@@ -38,75 +47,203 @@ from footfall.storage.warehouse import Star, Warehouse
 # Of the cleaned rows that share a fact's key, the largest by these columns becomes the fact.
 _PRECEDENCE = ("browser", "os", "country", "ha_user_id")
 
+_LOOKED_UP = (DEVICES, LOCATIONS, USERS)
 
-def load_dimensions(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the four dimensions with those of the preprocess stage."""
 
-    def load(dimension: Dimension) -> None:
-        members = build_dimension(cleaned, dimension, countries)
-        enforce(dimension_rules(members, dimension))
-        warehouse.dimension(dimension).overwrite(members)
+def _key_rules(star: Star) -> Rules:
+    """The rules for facts, with foreign keys checked in the way that shuffles least."""
+    return dict(fact_rules(Star(star.facts, {}))) | {
+        (FACT_TABLE, f"fk_{each.fact_key}"): orphan_keys(star.facts, each.fact_key, members)
+        for each, members in star.dimensions.items()
+    }
+
+
+@dataclass(frozen=True)
+class StarLoad:
+    """A load of the preprocess stage into an empty warehouse, in two steps that can run apart.
+
+    The events are shuffled once, by time. That one pass picks each fact, numbers the times and
+    counts what the uniqueness checks need, so facts are never joined to the time dimension.
+    """
+
+    cleaned: DataFrame
+    countries: DataFrame
+    warehouse: Warehouse
+
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        identity = [name for name in EVENT_KEY if name != "time"]
+        return rank_in_time(self.cleaned, identity, [F.desc(name) for name in _PRECEDENCE])
 
-    for_each(warehouse.spark, DIMENSIONS, load)
+    def _times(self) -> DataFrame:
+        return self._ranked.where("opens_time").selectExpr("time_number AS id", "time")
 
+    def _marked(self, mark: str) -> DataFrame:
+        return self._ranked.where(mark).selectExpr("1 AS violations")
 
-def load_facts(cleaned: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the facts, keyed by the stored dimensions, and quarantine rows that repeat a key."""
-    star = warehouse.read()
-    chosen, rejected = split_first(cleaned, EVENT_KEY, [F.desc(name) for name in _PRECEDENCE])
-    keyed = with_keys(chosen, {dimension: star.members(dimension) for dimension in DIMENSIONS})
-    facts = materialize(keyed.select(FACTS.names))
-    enforce(fact_rules(Star(facts, star.dimensions)))
+    def _checked_members(self, dimension: Dimension) -> tuple[DataFrame, Rules]:
+        if dimension != TIMES:
+            members = build_dimension(self.cleaned, dimension, self.countries)
+            return members, dimension_rules(members, dimension)
+        members = describe_members(self._times(), TIMES)
+        return members, {
+            (TIMES.table, "not_null"): null_rows(members, members.columns),
+            (TIMES.table, "primary_key"): repeated_ids(members),
+            (TIMES.table, "natural_key"): self._marked("repeats_time"),
+        }
 
-    warehouse.quarantine.overwrite(rejected)
-    warehouse.facts.overwrite(facts)
-    warehouse.finish_load()
+    def load_dimensions(self) -> None:
+        """Check and replace the four dimensions."""
+
+        def load(dimension: Dimension) -> None:
+            members, rules = self._checked_members(dimension)
+            enforce(rules)
+            self.warehouse.dimension(dimension).overwrite(members, gather=False)
+
+        for_each(self.warehouse.spark, DIMENSIONS, load)
+
+    def facts(self) -> DataFrame:
+        """One fact per event, keyed by the stored dimensions."""
+        star = self.warehouse.read()
+        chosen = self._ranked.where("is_first").withColumnRenamed("time_number", TIMES.fact_key)
+        return with_keys(chosen, {each: star.members(each) for each in _LOOKED_UP})[FACTS.names]
+
+    def load_facts(self) -> None:
+        """Replace the facts, and quarantine the rows that repeat a key.
+
+        The facts are checked as they were written. If they break a rule they are taken out again,
+        and the warehouse stays marked as incomplete.
+        """
+        warehouse, rejected = self.warehouse, self._ranked.where("NOT is_first")
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.quarantine.overwrite(rejected),
+            lambda: warehouse.facts.overwrite(self.facts(), gather=False),
+        )
+        star = warehouse.read()
+        both_numberings = self._times().union(star.dimensions[TIMES].select("id", "time"))
+        rules = _key_rules(star) | {
+            (FACT_TABLE, "primary_key"): self._marked("repeats_key"),
+            (TIMES.table, "same_numbering"): both_numberings.selectExpr(
+                "int(bit_xor(xxhash64(id, time)) != 0) AS violations"
+            ),
+        }
+        try:
+            enforce(rules)
+        except ConstraintError:
+            warehouse.facts.truncate()
+            raise
+        warehouse.finish_load()
 
 
 def load_star(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild the warehouse from the preprocess stage. Keys may differ from the last build's."""
     warehouse.reset(loading=True)
-    load_dimensions(cleaned, countries, warehouse)
-    load_facts(cleaned, warehouse)
+    load = StarLoad(cleaned, countries, warehouse)
+    load.load_dimensions()
+    load.load_facts()
+
 
+def _chosen(cleaned: DataFrame) -> DataFrame:
+    by_key = cleaned.groupBy(*EVENT_KEY)
+    return by_key.agg(F.max(F.struct(*_PRECEDENCE)).alias("row")).select(*EVENT_KEY, "row.*")
 
-def _not_loaded(events: DataFrame, star: Star) -> DataFrame:
-    """The events that no stored fact stands for, under any id of their time."""
+
+def _facts_near(events: DataFrame, star: Star) -> DataFrame | None:
+    """The stored facts within the events' stretch of time, with their ``time``; None if none."""
     times = within_times_of(events, star.dimensions[TIMES])
     times = times.select(F.col("id").alias(TIMES.fact_key), "time")
     first_key, last_key = extent(times, TIMES.fact_key)
     if first_key is None:
-        return events
+        return None
     nearby = star.facts.where(F.col(TIMES.fact_key).between(first_key, last_key))
-    loaded = lookup(nearby, times, [TIMES.fact_key], "inner").select(*EVENT_KEY).distinct()
-    return materialize(events.join(loaded, list(EVENT_KEY), "left_anti"))
+    return lookup(nearby, times, [TIMES.fact_key], "inner")
+
+
+def _new_facts(events: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Key stored events, check them with their new members in one go, and store those members."""
+    spark = warehouse.spark
+    extensions = for_each(
+        spark, DIMENSIONS, lambda each: plan_extension(events, each, warehouse, countries)
+    )
+    indexes = {each: extension.index.drop("is_new") for each, extension in extensions.items()}
+    facts = materialize(with_keys(events, indexes).select(FACTS.names))
+
+    members = {each: index.select(each.fact_key).toDF("id") for each, index in indexes.items()}
+    rules = _key_rules(Star(facts, members))
+    for extension in extensions.values():
+        rules |= extension.rules()
+    enforce(rules)
+    for_each(spark, DIMENSIONS, lambda each: extensions[each].store(warehouse))
+    return facts
 
 
 def append_events(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add cleaned events to a warehouse without changing any stored key; return the added facts.
 
     What is stored already is skipped, member or fact, so the job can simply run again after a stop.
+    The warehouse may be new, but not one whose full load is unfinished.
     """
-    chosen = cleaned.groupBy(*EVENT_KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("row"))
-    fresh = _not_loaded(materialize(chosen.select(*EVENT_KEY, "row.*")), warehouse.read())
-    indexes = for_each(
-        warehouse.spark,
-        DIMENSIONS,
-        lambda dimension: extend_dimension(fresh, dimension, warehouse, countries).drop("is_new"),
-    )
-    facts = materialize(with_keys(fresh, indexes).select(FACTS.names))
-    stored = warehouse.read().dimensions
-    enforce(fact_rules(Star(facts, {**stored, TIMES: within_times_of(fresh, stored[TIMES])})))
+    star = warehouse.read_complete(may_be_new=True)
+    fresh = materialize(_chosen(cleaned))
+    if (stored := _facts_near(fresh, star)) is not None:
+        fresh = materialize(fresh.join(stored, list(EVENT_KEY), "left_anti"))
+    facts = _new_facts(fresh, countries, warehouse)
     warehouse.facts.append(facts)
     return facts
 
 
+def revise_facts(
+    changed: DataFrame, cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Insert, update and delete the facts of some events; members keep their ids.
+
+    ``changed`` names the events by their key, and ``cleaned`` holds at least all their present
+    cleaned rows. Returns the facts that differed from those rows, each with its ``outcome`` and its
+    new values, or its last ones if it was deleted. A second run therefore returns none.
+    """
+    star, key = warehouse.read_complete(), list(EVENT_KEY)
+    events = materialize(changed.select(key).distinct())
+    wanted = _chosen(lookup(cleaned, events, key, "left_semi"))
+    values = [name for name in CLEAN_EVENTS.names if name not in key]
+    read_back = {
+        name: F.when(names_member(each), F.col(name))
+        for each in _LOOKED_UP
+        for name in each.natural_key
+    }
+    wanted = wanted.withColumns(read_back).select(*key, F.struct(*values).alias("new"))
+
+    stored = _facts_near(events, star)
+    if stored is None:
+        stored = star.facts.limit(0).withColumn("time", moment(None))
+    stored = lookup(stored, events, key, "left_semi")
+    for dimension in _LOOKED_UP:
+        stored = star.attach(stored, star.members(dimension))
+    stored = stored.select(*key, TIMES.fact_key, F.struct(*values).alias("old"))
+
+    outcome = F.expr("if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))")
+    revisions = materialize(
+        wanted.join(stored, key, "full")
+        .where("new IS DISTINCT FROM old")
+        .withColumns({"outcome": outcome, "shown": F.coalesce("new", "old")})
+        .select(*key, "shown.*", "outcome", TIMES.fact_key)
+    )
+    # An event that a repeated import stored twice has two revisions but gets one fact.
+    upserts = _chosen(revisions.where("outcome != 'deleted'").fillna(""))
+    facts = _new_facts(materialize(upserts), countries, warehouse)
+    warehouse.facts.replace(facts, FACT_KEY, deleted=revisions.where("outcome != 'inserted'"))
+    return revisions.drop(TIMES.fact_key)
+
+
 def import_star(star: Star, warehouse: Warehouse, countries: DataFrame | None = None) -> None:
     """Store an exported star under its own keys, deriving the attributes of its dimensions."""
-    tables = {warehouse.facts: star.facts}
-    for dimension, members in star.dimensions.items():
-        tables[warehouse.dimension(dimension)] = describe_members(members, dimension, countries)
-    for_each(warehouse.spark, list(tables), lambda table: table.overwrite(tables[table]))
+
+    def store(dimension: Dimension) -> None:
+        members = describe_members(star.dimensions[dimension], dimension, countries)
+        warehouse.dimension(dimension).overwrite(members)
+
+    for_each(warehouse.spark, list(star.dimensions), store)
+    warehouse.facts.overwrite(star.facts)
 
 
 def wide_facts(star: Star, countries: DataFrame) -> DataFrame:

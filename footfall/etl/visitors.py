@@ -11,6 +11,8 @@ from footfall.functions.devices import device_sighting
 from footfall.functions.users import sighting, user_id
 from footfall.schemas import VISITOR
 
+PROFILED = ("ha_user_id", "browser", "os")
+
 
 def tally(events: DataFrame, *by: Column | str) -> DataFrame:
     """``n_rows``, ``first_time`` and ``last_time`` per visitor and value of ``by``."""
@@ -49,12 +51,14 @@ def visitor_profiles(events: DataFrame) -> DataFrame:
     Minima of text make Spark sort, so a table is first reduced by hashing to a few rows per
     visitor. A stream allows only one aggregate, and each of its rows is a tally of one.
     """
-    if events.isStreaming:
-        time = F.col("time")
-        tallies = events.withColumns({"n_rows": F.lit(1), "first_time": time, "last_time": time})
-    else:
-        tallies = tally(events, "ha_user_id", "browser", "os")
+    if not events.isStreaming:
+        return merge_tallies(tally(events, *PROFILED))
+    time = F.col("time")
+    return merge_tallies(events.withColumns(dict(n_rows=F.lit(1), first_time=time, last_time=time)))
+
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """:func:`visitor_profiles` from any tallies that keep the ``PROFILED`` columns apart."""
     device = F.min(device_sighting("first_time"))
     by_visitor = tallies.withColumn("user_id", user_id()).groupBy(VISITOR)
     return by_visitor.agg(

@@ -2,13 +2,14 @@
 
 import re
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.moments import (
     LOOSELY_PADDED,
+    WHOLE_SECONDS,
     floor_minutes,
     minutes,
     moment,
@@ -17,6 +18,7 @@ from footfall.functions.moments import (
 
 SEPARATOR = "::"
 SLICE_MINUTES = 5
+SLICE = timedelta(minutes=SLICE_MINUTES)
 
 
 def parse_bound(text: str) -> datetime:
@@ -52,6 +54,13 @@ class Period:
             raise ValueError(f"the start {start!r} lies after the end {end!r}")
         return period
 
+    def in_whole_slices(self) -> "Period":
+        """The range widened to slices that are aligned to midnight. It must have both its ends."""
+        if self.start == datetime.min or self.end == datetime.max:
+            raise ValueError("polling needs both a start and an end")
+        past_start, to_end = (self.start - datetime.min) % SLICE, (datetime.min - self.end) % SLICE
+        return Period(self.start - past_start, self.end + to_end)
+
     def holds(self, time: Column) -> Column:
         """True for times within the range."""
         return time.between(moment(self.start), moment(self.end))
@@ -90,6 +99,15 @@ def batch_id(start: Column, end: Column) -> Column:
     return F.concat(_compact(start), F.lit("_"), _compact(end))
 
 
+def batch_bounds(batch: Column) -> Column:
+    """:func:`period_bounds` of a batch id."""
+    digits = "([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})"
+    pattern = rf"\A{digits}_{digits}\z"
+    spelled = f"$1-$2-$3 $4:$5:$6{SEPARATOR}$7-$8-$9 $10:$11:$12"
+    timeperiod = F.when(batch.rlike(pattern), F.regexp_replace(batch, pattern, spelled))
+    return period_bounds(timeperiod, WHOLE_SECONDS)
+
+
 def slice_start(time: Column) -> Column:
     """The start of the five-minute slice that holds ``time``, its end excluded."""
     return floor_minutes(time, SLICE_MINUTES)

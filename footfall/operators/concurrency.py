@@ -18,3 +18,8 @@ def for_each(
     with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs at once, and return their results in order."""
+    return list(for_each(spark, jobs, lambda job: job()).values())

@@ -39,6 +39,27 @@ def orphan_rows(rows: DataFrame, foreign_key: str, members: DataFrame) -> DataFr
     return used.where("id IS NOT NULL").join(members, "id", "left_anti").select("violations")
 
 
+def _id_sets(rows: DataFrame, column: str) -> DataFrame:
+    """A column of whole numbers as one bit for each, 64 to a ``word``, with each word's rows."""
+    return (
+        rows.where(F.isnotnull(column))
+        .groupBy(F.shiftright(column, 6).alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits"), F.count("*").alias("n"))
+    )
+
+
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """:func:`repeated_keys` for ``id``. Where ids run on, one row is shuffled for 64."""
+    return _id_sets(rows, "id").selectExpr("n - bit_count(bits) AS violations")
+
+
+def orphan_keys(rows: DataFrame, foreign_key: str, members: DataFrame) -> DataFrame:
+    """Like :func:`orphan_rows` and as cheap as :func:`repeated_ids`, but counts each key once."""
+    known = _id_sets(members, "id").selectExpr("word", "bits AS known")
+    used = _id_sets(rows, foreign_key).join(known, "word", "left")
+    return used.selectExpr("bit_count(bits & ~ifnull(known, 0L)) AS violations")
+
+
 def count_violations(rules: Rules) -> DataFrame:
     """``(table_name, rule, violations)`` for rules keyed by table and name, zeros included."""
     spark = next(iter(rules.values())).sparkSession
@@ -58,6 +79,6 @@ def count_violations(rules: Rules) -> DataFrame:
 
 def enforce(rules: Rules) -> None:
     """Raise :class:`ConstraintError` naming every rule that some row breaks."""
-    broken = sorted(count_violations(rules).where("violations > 0").collect())
+    broken = rules and sorted(count_violations(rules).where("violations > 0").collect())
     if broken:
         raise ConstraintError("; ".join(f"{table} {rule}: {n} rows" for table, rule, n in broken))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.operators.lineage import materialize, snapshot
+from footfall.operators.lineage import materialize, scratch_folder, snapshot
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
@@ -67,26 +67,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_jumps(arcs: DataFrame) -> DataFrame:
-    """Every arc as a jump of length one, with the way ``onward`` if its target has only one.
+    """Arcs as jumps of length one, each with the way ``onward`` if its target has only one.
 
-    A dead end is no way onward, so a chain with leaves along it still counts as a corridor.
+    Of nodes with the same neighbours, one is as good a way as all, and a dead end is no way onward.
+    So a chain still counts as a corridor if its links are doubled or it has leaves along it.
     """
-    dead_ends = (
-        arcs.groupBy("node")
-        .agg(F.count("*"), F.min("neighbour"))
-        .toDF("neighbour", "degree", "node")
-        .where("degree = 1")
+    nodes = arcs.groupBy("node").agg(
+        F.count("*").alias("degree"), F.bit_xor(F.xxhash64("neighbour")).alias("surroundings")
     )
+    ways = materialize(nodes.where("degree > 1").groupBy("surroundings").agg(F.min("node")))
+    ways = ways.drop("surroundings")
+    for end in ("node", "neighbour"):
+        arcs = lookup(arcs, ways.toDF(end), [end], "left_semi")
+    arcs = materialize(arcs)
     corridors = (
-        arcs.join(dead_ends, ["node", "neighbour"], "left_anti")
-        .groupBy("node")
+        arcs.groupBy("node")
         .agg(F.count("*"), F.min("neighbour"), F.max("neighbour"))
         .toDF("neighbour", "degree", "x", "y")
         .where("degree = 2")
         .selectExpr("neighbour", "stack(2, x, y, y, x) AS (node, onward)")
     )
     return arcs.join(corridors, ["node", "neighbour"], "left").withColumns(
-        {"target": F.col("neighbour"), "length": F.lit(1).cast("long")}
+        {"target": F.col("neighbour"), "length": F.lit(1).cast("long"), "is_new": F.lit(False)}
     )
 
 
@@ -103,8 +105,16 @@ def _double_jumps(jumps: DataFrame) -> DataFrame:
         "then.target",
         "then.onward",
         (F.col("length") + F.col("then.length")).alias("length"),
+        F.lit(True).alias("is_new"),
     )
-    return jumps.where("onward IS NULL").unionByName(extended)
+    return jumps.where("onward IS NULL").withColumn("is_new", F.lit(False)).unionByName(extended)
+
+
+def _offers(moves: DataFrame, labelled: DataFrame) -> DataFrame:
+    """What the labelled nodes offer to the nodes from which a move leads to them."""
+    offered = lookup(moves, labelled.withColumnRenamed("node", "target"), ["target"], "inner")
+    further = (F.col("best.distance") + F.col("length")).alias("distance")
+    return offered.select("node", F.struct(further, "best.label").alias("best"))
 
 
 def nearest_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -113,29 +123,28 @@ def nearest_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Of equally near seeds the smallest label wins. Labels move one edge per iteration, and also
     along jumps through corridors of nodes with two neighbours. The jumps double in length each
     time without growing in number, so a chain of n nodes takes about log n iterations, plus one for
-    each junction on the way.
+    each junction on the way. An iteration sends on and stores only the labels that changed, apart
+    from trying each lengthened jump once.
     """
-    jumps = snapshot(_first_jumps(materialize(_arcs(edges.where("a != b")).distinct())))
-    steps = jumps.select("node", "target", "length")
-    n_doublings = steps.count().bit_length()
+    spark, best = edges.sparkSession, F.min("best").alias("best")
+    arcs = materialize(_arcs(edges.where("a != b")).distinct())
+    steps = arcs.select("node", F.col("neighbour").alias("target"), F.lit(1).alias("length"))
+    jumps = snapshot(_first_jumps(arcs))
+    n_doublings = jumps.where("onward IS NOT NULL").count().bit_length()
 
     at_seed = F.struct(F.lit(0).cast("long").alias("distance"), "label")
-    known = snapshot(seeds.groupBy("node").agg(F.min(at_seed).alias("best")))
+    changed = seeds.select("node", at_seed.alias("best")).groupBy("node").agg(best)
+    folder, stored = scratch_folder(spark, "labels"), spark.read.schema(changed.schema)
     for iteration in count():
-        moves = steps.unionByName(jumps.where("length > 1").select(steps.columns))
-        targets = known.select(F.col("node").alias("target"), "best")
-        further = (F.col("best.distance") + F.col("length")).alias("distance")
-        offers = lookup(moves, targets, ["target"], "inner").select(
-            "node", F.struct(further, "best.label").alias("best")
-        )
-        known = snapshot(
-            known.select("node", "best", F.col("best").alias("before"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("best").alias("best"), F.min("before").alias("before"))
-        )
-        if known.where("best IS DISTINCT FROM before").isEmpty():
-            break
+        changed.write.parquet(f"{folder}/{iteration}")
+        frontier, known = stored.parquet(f"{folder}/{iteration}"), stored.parquet(f"{folder}/*")
+        if frontier.isEmpty():
+            return known.groupBy("node").agg(best).select("node", "best.distance", "best.label")
+
+        offers = _offers(steps.union(jumps.where("length > 1").select(steps.columns)), frontier)
         if iteration < n_doublings:
             jumps = snapshot(_double_jumps(jumps))
-    return known.select("node", "best.distance", "best.label")
+            offers = offers.union(_offers(jumps.where("is_new").select(steps.columns), known))
+        offers = snapshot(offers.groupBy("node").agg(best))
+        rivals = lookup(known, offers.select("node"), ["node"], "left_semi").toDF("rival", "held")
+        changed = offers.join(rivals, F.expr("node = rival AND held <= best"), "left_anti")

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from footfall.operators.skew import HotKeys, find_hot_keys, salt
+from footfall.operators.skew import SALT, HotKeys, find_hot_keys
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _ROW_BYTES = 24
 _FIELD_BYTES = 8
-_SALT = "_salt"
 
 
 def _field_bytes(field: StructField) -> str:
@@ -28,9 +27,22 @@ def _field_bytes(field: StructField) -> str:
     return str(_FIELD_BYTES)
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size that file listings give for some columns of a whole table; 0 for any other plan."""
+    node = plan = rows._jdf.queryExecution().analyzed()
+    while node.nodeName() == "Project":
+        node = node.child()
+    return int(str(plan.stats().sizeInBytes())) if node.nodeName() == "LogicalRelation" else 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and tell whether they stay within ``spark.footfall.broadcastBytes``."""
+    """Measure the rows and tell whether they stay within ``spark.footfall.broadcastBytes``.
+
+    A stored table whose files alone exceed that is not read.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if _stored_bytes(rows) > limit:
+        return False
     row_bytes = " + ".join([f"bigint({_ROW_BYTES})", *map(_field_bytes, rows.schema)])
     [(size,)] = rows.selectExpr(f"sum({row_bytes})").collect()
     return (size or 0) <= limit
@@ -41,10 +53,7 @@ def salted_join(rows: DataFrame, members: DataFrame, hot: HotKeys, how: str = "l
     key = list(hot.columns)
     if not hot:
         return rows.join(members, key, how)
-    pieces = hot.pieces_of_row()
-    scattered = rows.withColumn(_SALT, salt(rows, pieces))
-    repeated = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(repeated, [*key, _SALT], how).drop(_SALT)
+    return hot.scattered(rows).join(hot.repeated(members), [*key, SALT], how).drop(SALT)
 
 
 def lookup(

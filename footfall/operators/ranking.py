@@ -1,34 +1,73 @@
-"""Telling each key's first row from its others, in one shuffle."""
+"""Numbering times and telling each event's first row from its others, in one shuffle."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.operators.lineage import materialize
-from footfall.operators.skew import find_hot_keys, salt
+from footfall.operators.lineage import materialize, snapshot
+from footfall.operators.skew import (
+    PIECES,
+    PIECES_PER_TASK,
+    hot_keys_of_sample,
+    sample_rows,
+    shuffle_width,
+)
+from footfall.operators.timeline import time_cuts, time_position, with_time_chunk
 
-_PIECE = "_piece"
+_CHUNK, _PIECE, _RANK = "_chunk", "_piece", "_rank"
 
 
-def _is_first(key: Sequence[str], order: Sequence[Column]) -> Column:
-    return F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
+def _chunked(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Cut time into chunks of about equal size. A hot time is a chunk of its own, in pieces."""
+    sample = materialize(sample_rows(rows.select("time")))
+    hot = hot_keys_of_sample(sample, ["time"])
+    cuts = time_cuts(sample, PIECES_PER_TASK * shuffle_width(rows.sparkSession))
+    if hot:
+        for (position,) in hot.hot_rows(sample).select(time_position()).distinct().collect():
+            cuts += [position, position + 1]
+    chunked = with_time_chunk(hot.with_pieces(rows), cuts, _CHUNK)
+    is_alone = F.abs(time_position()) < 2**53
+    piece = F.when(is_alone, F.pmod(F.hash(*identity), F.col(PIECES))).otherwise(0)
+    return chunked.withColumn(_PIECE, piece).drop(PIECES)
 
 
-def split_first(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column]
-) -> tuple[DataFrame, DataFrame]:
-    """The first row of each key in ``order``, and all other rows.
+def rank_in_time(rows: DataFrame, identity: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Store the rows with five more columns, from one shuffle and one sort.
 
-    A hot key is ranked in pieces, and only the winners of its pieces are ranked against each other.
+    ``time_number`` counts the distinct values of ``time`` from 1, and ``opens_time`` marks one row
+    of each. ``is_first`` marks the first in ``order`` of the rows that share time and ``identity``.
+    ``repeats_time`` and ``repeats_key`` mark any second row with one of those marks; they let a
+    caller check both for uniqueness without shuffling again.
     """
-    hot = find_hot_keys(rows, key)
-    pieces = rows.withColumn(_PIECE, salt(rows, hot.pieces_of_row()))
-    ranked = materialize(pieces.withColumn("_first", _is_first([*key, _PIECE], order)))
-    if hot:
-        in_final = F.col("_first") & hot.holds_row()
-        final = materialize(ranked.where(in_final).withColumn("_first", _is_first(key, order)))
-        ranked = ranked.where(~in_final).unionByName(final)
+    same_time, same_key = [_CHUNK, _PIECE, "time"], [_CHUNK, _PIECE, "time", *identity]
+    in_time = Window.partitionBy(*same_time).orderBy(*identity, *order)
+    in_key = Window.partitionBy(*same_key).orderBy(*order)
+
+    def repeats(mark: str, among: WindowSpec) -> Column:
+        so_far = among.rowsBetween(Window.unboundedPreceding, 0)
+        return F.col(mark) & (F.count_if(mark).over(so_far) > 1)
+
+    ranked = snapshot(
+        _chunked(rows, identity)
+        .repartition(_CHUNK, _PIECE)
+        .sortWithinPartitions(*same_key, *order)
+        .withColumn("is_first", F.row_number().over(in_key) == 1)
+        .withColumn("repeats_key", repeats("is_first", in_key))
+        .withColumn("opens_time", F.row_number().over(in_time) == 1)
+        .withColumn("repeats_time", repeats("opens_time", in_time))
+        .withColumn(_RANK, F.dense_rank().over(Window.partitionBy(_CHUNK, _PIECE).orderBy("time")))
+    )
 
-    firsts, others = ranked.where("_first"), ranked.where("NOT _first")
-    return firsts.select(rows.columns), others.select(rows.columns)
+    # A few rows per shuffle partition: each chunk's number of times, and its first piece.
+    chunks = ranked.groupBy(_CHUNK).agg(F.max(_RANK), F.min(_PIECE)).toArrow().sort_by(_CHUNK)
+    *before, _ = accumulate(chunks[1].to_pylist(), initial=0)
+    starts = pa.table({_CHUNK: chunks[0], "_before": pa.array(before, "int64"), "_lead": chunks[2]})
+    return (
+        ranked.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), _CHUNK)
+        .withColumn("time_number", F.col("_before") + F.col(_RANK))
+        .withColumn("opens_time", F.col("opens_time") & (F.col(_PIECE) == F.col("_lead")))
+        .drop(_CHUNK, _PIECE, _RANK, "_before", "_lead")
+    )

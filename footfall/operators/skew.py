@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +16,18 @@ MIN_HOT_ROWS = 2_000
 # A hot key is cut into pieces of about a quarter of a task, so that hashing them evens out.
 PIECES_PER_TASK = 4
 
+PIECES = "_pieces"
+SALT = "_salt"
+_HASH = "_key_hash"
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the hot keys of a table, largest first, with the pieces that each needs.
 
     A key is hot above half a task's share of the rows, so there are never more than two for each
-    shuffle partition. They only steer where rows go: a wrong guess changes no result.
+    shuffle partition, and they can be broadcast. They only steer where rows go: a wrong guess
+    changes no result.
     """
 
     columns: tuple[str, ...]
@@ -30,18 +36,38 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def holds_row(self) -> Column:
-        """True for the rows of a hot key."""
-        return F.xxhash64(*self.columns).isin(list(self.pieces))
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``PIECES``, over how many the row's key is scattered; 1 unless it is hot."""
+        if not self:
+            return rows.withColumn(PIECES, F.lit(1))
+        return self._joined(rows, "left").withColumn(PIECES, F.coalesce(PIECES, F.lit(1)))
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return self._joined(rows, "left_semi") if self else rows.limit(0)
 
-    def pieces_of_row(self) -> Column:
-        """The number of pieces over which to scatter the row's key; 1 unless it is hot."""
-        return F.when(self.holds_row(), max(self.pieces.values(), default=1)).otherwise(1)
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._joined(rows, "left_anti") if self else rows
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, shuffled by key, and the rows of hot keys as they lie."""
-        is_hot = self.holds_row()
-        return rows.where(~is_hot).repartition(*self.columns), rows.where(is_hot)
+        return self.ordinary_rows(rows).repartition(*self.columns), self.hot_rows(rows)
+
+    def scattered(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
+        """Add ``SALT``, the row's piece of its key. Rows with equal ``by`` get the same one."""
+        piece = salt(rows, F.col(PIECES)) if by is None else F.pmod(F.hash(by), F.col(PIECES))
+        return self.with_pieces(rows).withColumn(SALT, piece).drop(PIECES)
+
+    def repeated(self, members: DataFrame) -> DataFrame:
+        """Each row once for every ``SALT`` that its own key has."""
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+        return self.with_pieces(members).withColumn(SALT, every_piece).drop(PIECES)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        table = {_HASH: list(self.pieces), PIECES: pa.array(self.pieces.values(), pa.int32())}
+        hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table(table)))
+        return rows.join(hot, F.xxhash64(*self.columns) == F.col(_HASH), how).drop(_HASH)
 
 
 def salt(rows: DataFrame, n_pieces: Column | int) -> Column:
@@ -66,12 +92,18 @@ def sample_rows(rows: DataFrame) -> DataFrame:
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> HotKeys:
     """Find the hot keys from a sample, or from a ``weight`` column that counts each key's rows."""
-    hashed = F.xxhash64(*key).alias("hash")
     if weight:
-        loads = rows.select(hashed, F.col(weight).alias("load"))
-    else:
-        loads = sample_rows(rows).select(hashed, F.lit(1 / SAMPLE_FRACTION).alias("load"))
+        return _hot_keys(rows, key, F.col(weight))
+    return hot_keys_of_sample(sample_rows(rows), key)
+
+
+def hot_keys_of_sample(sample: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The hot keys of the table that :func:`sample_rows` drew ``sample`` from."""
+    return _hot_keys(sample, key, F.lit(1 / SAMPLE_FRACTION))
+
 
+def _hot_keys(rows: DataFrame, key: Sequence[str], load: Column) -> HotKeys:
+    loads = rows.select(F.xxhash64(*key).alias("hash"), load.alias("load"))
     width = shuffle_width(rows.sparkSession)
     heaviest = loads.rollup("hash").agg(F.sum("load").alias("load")).orderBy(F.desc("load"))
     load_of = dict(heaviest.limit(2 * width + 1).collect())
@@ -90,5 +122,6 @@ def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame])
     For ordinary keys the whole chain shares one shuffle by key. Hot keys take a shuffle for each
     aggregate instead, ahead of which every task combines its rows.
     """
-    ordinary, hot = find_hot_keys(rows, [key]).split(rows)
-    return steps(ordinary).unionByName(steps(hot))
+    hot = find_hot_keys(rows, [key])
+    ordinary_rows, hot_rows = hot.split(rows)
+    return steps(ordinary_rows).unionByName(steps(hot_rows)) if hot else steps(ordinary_rows)

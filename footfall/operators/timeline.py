@@ -16,15 +16,33 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.moments import moment, seconds_between
-from footfall.operators.skew import find_hot_keys, sample_rows
+from footfall.operators.lineage import materialize
+from footfall.operators.skew import hot_keys_of_sample, sample_rows
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
-_SECONDS = "_seconds"
+_POSITION = "_position"
 
 
-def _seconds() -> Column:
-    return seconds_between(moment(datetime(2000, 1, 1)), F.col("time")).cast("double")
+def time_position() -> Column:
+    """A double that rises with ``time``. For times from 1715 to 2284, no two share one."""
+    seconds = seconds_between(moment(datetime(2000, 1, 1)), F.col("time"))
+    return F.zeroifnull(seconds * 1_000_000).cast("double")
+
+
+def time_cuts(sample: DataFrame, n_chunks: int) -> list[float]:
+    """The positions that cut a sample into about equal chunks of time."""
+    shares = F.expr(f"array({', '.join(f'{n + 1}D / {n_chunks}' for n in range(n_chunks))})")
+    [(cuts,)] = sample.agg(F.percentile_approx(time_position(), shares, 10 * n_chunks)).collect()
+    return (cuts or [])[:-1]
+
+
+def with_time_chunk(rows: DataFrame, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add the number of cuts at or before each row's time."""
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    cutter = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=name)
+    numbered = cutter.transform(rows.withColumn(_POSITION, time_position()))
+    return numbered.select(*rows.columns, F.col(name).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -42,13 +60,17 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
-        """Part the rows into those of ordinary and of hot keys."""
-        hot = find_hot_keys(rows, [key])
+        """Part the rows into those of ordinary and of hot keys. Pass only the columns needed.
+
+        The sample and the hot rows are stored, so any number of windows take three scans at most.
+        """
+        sample = materialize(sample_rows(rows))
+        hot = hot_keys_of_sample(sample, [key])
         ordinary_rows, hot_rows = hot.split(rows)
         if not hot:
             return cls(key, ordinary_rows)
-        sample = sample_rows(rows).where(hot.holds_row())
-        return cls(key, ordinary_rows, hot_rows, sample, sum(hot.pieces.values()))
+        n_chunks = sum(hot.pieces.values())
+        return cls(key, ordinary_rows, materialize(hot_rows), hot.hot_rows(sample), n_chunks)
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""
@@ -93,14 +115,8 @@ class Timeline:
 
     def _chunked(self) -> DataFrame:
         """The hot rows with their chunk: a struct of key and number, which is never null."""
-        shares = [chunk / self.n_chunks for chunk in range(1, self.n_chunks)]
-        quantiles = F.percentile_approx(_seconds(), shares, accuracy=10 * self.n_chunks)
-        [(cuts,)] = self.hot_sample.agg(quantiles).collect()
-
-        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-        cutter = Bucketizer(splits=splits, inputCol=_SECONDS, outputCol=_CHUNK)
-        numbered = cutter.transform(self.hot.withColumn(_SECONDS, _seconds()))
-        return numbered.withColumn(_CHUNK, F.struct(self.key, F.col(_CHUNK).cast("int")))
+        numbered = with_time_chunk(self.hot, time_cuts(self.hot_sample, self.n_chunks), _CHUNK)
+        return numbered.withColumn(_CHUNK, F.struct(self.key, _CHUNK))
 
     def _with_window(
         self,

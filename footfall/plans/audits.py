@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.etl.extract import parse_responses
 from footfall.plans.inputs import cleaning_inputs
 from footfall.quality import feed, integrity, polling, requests, stage
 from footfall.schemas import DIMENSIONS
@@ -32,7 +33,7 @@ def request_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches that were never fetched successfully from an endpoint, to request again."""
-    return polling.coverage_gaps(read_table(spark, data_dir, "api_responses"))
+    return polling.coverage_gaps(parse_responses(read_table(spark, data_dir, "api_responses")))
 
 
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.etl import extract, landing, slices
+from footfall.etl.polling import Poller, TableSource
+from footfall.functions.periods import Period
 from footfall.operators.lineage import materialize, scratch_folder
 from footfall.schemas import EVENT_KEY
 from footfall.sources.dataset import read_table
@@ -77,6 +79,20 @@ def replace_stage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.raw.read().drop("endpoint_id")
 
 
+def poll_due_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices of the landing table that the raw stage lacked, as polled in two runs."""
+    store = StageStore(spark, scratch_folder(spark, "stages"))
+    store.replace_raw(read_table(spark, data_dir, "raw_stage"))
+    source = TableSource(lambda: read_table(spark, data_dir, "raw_events"))
+    first, last = slices.whole_days(source.read_events())
+    if first is not None:
+        stopped = Poller(store, source)
+        stopped.plan(Period(first, last))
+        stopped.poll(before=first + (last - first) / 2)
+        Poller(store, source).catch_up(Period(first, last))
+    return store.polled_slices.read().drop("endpoint_id")
+
+
 def tumbling_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute polling schedule for the landing table's days, with each slice's traffic."""
     return slices.slice_schedule(read_table(spark, data_dir, "raw_events"))

@@ -1,9 +1,13 @@
 """Inputs that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.etl.cleaning import clean
+from footfall.etl.cleaning import clean, clean_store
+from footfall.operators.lineage import scratch_folder
+from footfall.operators.spines import extent
 from footfall.sources.dataset import read_table
+from footfall.storage.stages import StageStore
 
 
 def cleaning_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -14,3 +18,17 @@ def cleaning_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def cleaned_events(spark: SparkSession, data_dir: str, *, dedup: bool = True) -> DataFrame:
     """The dataset's raw stage, cleaned but not stored."""
     return clean(*cleaning_inputs(spark, data_dir), dedup=dedup)
+
+
+def stages_a_day_behind(spark: SparkSession, data_dir: str) -> tuple[StageStore, set[str]]:
+    """Stages that were cleaned before the latest day's rows came, and those rows' batch days."""
+    raw, countries = cleaning_inputs(spark, data_dir)
+    day = F.col("time").cast("date")
+    is_new = day == F.lit(extent(raw, day)[1]).cast("date")
+
+    store = StageStore(spark, scratch_folder(spark, "stages"))
+    store.replace_raw(raw.where(~is_new))
+    clean_store(store, countries)
+    arrived = raw.where(is_new).withColumn("endpoint_id", F.lit(None))
+    store.raw.append(arrived)
+    return store, store.raw.parts_of(arrived)

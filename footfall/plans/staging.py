@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.etl import cleaning, report
+from footfall.etl import cleaning, report, updates
 from footfall.operators.lineage import materialize, scratch_folder
-from footfall.operators.spines import extent
-from footfall.plans.inputs import cleaned_events, cleaning_inputs
+from footfall.plans.inputs import cleaned_events, cleaning_inputs, stages_a_day_behind
 from footfall.schemas import CLEAN_EVENTS
+from footfall.sources.dataset import read_table
 from footfall.storage.stages import STAGES, StageStore
 
 
@@ -33,13 +33,8 @@ def conflicting_visitor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest day changes in a stage that was cleaned up to the day before."""
-    raw, countries = cleaning_inputs(spark, data_dir)
-    day = F.col("time").cast("date")
-    is_new = day == F.lit(extent(raw, day)[1]).cast("date")
-
-    target = StageStore(spark, scratch_folder(spark, "stages")).preprocess
-    cleaning.clean_stage(raw.where(~is_new), countries, target)
-    return cleaning.update_stage(raw, is_new, countries, target)
+    countries = read_table(spark, data_dir, "countries")
+    return updates.update_stage(*stages_a_day_behind(spark, data_dir), countries)
 
 
 def truncate_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.etl import dimensions, repairs, report, slices, star
-from footfall.etl.refresh import Refresh
+from footfall.etl import dimensions, repairs, report, slices, star, updates
+from footfall.etl.refresh import ApiRefresh, Refresh
 from footfall.etl.visitors import visitor_profiles
 from footfall.functions.periods import Period
 from footfall.operators.concurrency import for_each
 from footfall.operators.lineage import scratch_folder
 from footfall.operators.spines import extent
-from footfall.plans.inputs import cleaned_events
+from footfall.plans.inputs import cleaned_events, stages_a_day_behind
 from footfall.plans.staging import clean_events
 from footfall.schemas import (
     CLEAN_EVENTS,
@@ -24,8 +24,11 @@ from footfall.schemas import (
     Dimension,
 )
 from footfall.sources.dataset import EXPORTED_NAMES, read_dimensions, read_star, read_table
+from footfall.storage import catalog
 from footfall.storage.warehouse import Star, Warehouse
 
+PUBLISHED_NAME = "footfall_dataset"
+
 
 def _new_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     cleaned = cleaned_events(spark, data_dir, dedup=False)
@@ -95,6 +98,15 @@ def append_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star(added, warehouse.read().dimensions).resolved().select(CLEAN_EVENTS.names)
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the latest day inserts, updates and deletes in the star of the day before."""
+    countries = read_table(spark, data_dir, "countries")
+    store, batch_days = stages_a_day_behind(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    star.load_star(store.preprocess.read(), countries, warehouse)
+    return updates.update_warehouse(store, batch_days, countries, warehouse)
+
+
 def extend_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users plus the cleaned stage's unseen ones, numbered in order of appearance."""
     warehouse = _working_copy(spark, data_dir, USERS)
@@ -132,6 +144,13 @@ def denormalize_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the published warehouse, as a second session finds them by name alone."""
+    catalog.register(_working_copy(spark, data_dir, *DIMENSIONS), PUBLISHED_NAME)
+    seen = catalog.profile_tables(spark.newSession(), PUBLISHED_NAME)
+    return spark.createDataFrame(seen.toArrow())
+
+
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of the stored warehouse: events per country and by user type."""
     stored = read_star(spark, data_dir, LOCATIONS, USERS)
@@ -145,6 +164,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read_report(spark, refresh.report_location)
 
 
+def refresh_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report after extracting, cleaning and loading the API's responses from scratch."""
+    inputs = (read_table(spark, data_dir, name) for name in ("api_responses", "countries"))
+    refresh = ApiRefresh(spark, scratch_folder(spark, "refresh"), *inputs)
+    refresh.run()
+    return report.read_report(spark, refresh.report_location)
+
+
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the row counts after a refresh that was stopped and restarted twice.
 

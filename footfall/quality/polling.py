@@ -11,15 +11,14 @@ from footfall.operators.spines import extent
 from footfall.schemas import EVENT_KEY
 
 
-def _range_boundaries(responses: DataFrame) -> DataFrame:
+def _range_boundaries(fetches: DataFrame) -> DataFrame:
     """Per endpoint and moment: the change in good fetches covering it, and all that open or close.
 
     Bounds are whole seconds, so an endpoint's rows are limited by the calendar, not by its traffic.
     """
     ends = F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("time", "step")
     return (
-        parse_responses(responses)
-        .where("start_time < end_time")
+        fetches.where("start_time < end_time")
         .select("endpoint_id", "failure", ends)
         .groupBy("endpoint_id", "time")
         .agg(
@@ -30,14 +29,14 @@ def _range_boundaries(responses: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(responses: DataFrame) -> DataFrame:
-    """The stretches of the polled span that no good fetch from an endpoint covers.
+def coverage_gaps(fetches: DataFrame) -> DataFrame:
+    """The stretches of the polled span that none of an endpoint's good parsed fetches covers.
 
     A sweep over each endpoint's range boundaries finds where its coverage drops to none and where
     it resumes. The fetches that overlap a gap, all failed, are those opened before its end and not
     closed by its start.
     """
-    boundaries = materialize(_range_boundaries(responses))
+    boundaries = materialize(_range_boundaries(fetches))
     first, last = extent(boundaries, "time")
 
     # Time outside the span counts as covered once, so a gap can open or close at either end.

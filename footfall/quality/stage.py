@@ -12,7 +12,6 @@ from footfall.functions.text import has_text, null_to_blank
 from footfall.functions.users import user_id
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
-from footfall.operators.skew import per_key
 from footfall.operators.spines import extent, time_spine
 from footfall.schemas import DECLARED_LENGTHS, EVENT_DETAILS, EVENT_KEY, EVENTS, VISITOR
 
@@ -26,17 +25,17 @@ def _rows_where(condition: Column) -> Column:
 
 
 def event_copies(raw: DataFrame) -> DataFrame:
-    """Each distinct row once, with how often and in how many batches it was staged."""
-
-    def copies(rows: DataFrame) -> DataFrame:
-        per_batch = rows.groupBy(*EVENTS.names, "batch_id").count()
-        return per_batch.groupBy(EVENTS.names).agg(
-            F.sum("count").alias("n_copies"),
-            F.count("*").alias("n_batches"),
-            F.min("batch_id").alias("first_batch_id"),
-        )
+    """Each distinct row once, with how often and in how many batches it was staged.
 
-    return per_key(raw, VISITOR, copies)
+    The time is part of the grouping, so a busy visitor is spread over all tasks by itself. A row's
+    set of batches is limited by the polling schedule, however many copies it has.
+    """
+    batches = F.collect_set("batch_id")
+    return raw.groupBy(EVENTS.names).agg(
+        F.count("*").alias("n_copies"),
+        F.size(batches).cast("long").alias("n_batches"),
+        F.array_min(batches).alias("first_batch_id"),
+    )
 
 
 def country_code_usage(raw: DataFrame, countries: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Polling the events API, ``GET /v1/events/?timeperiod=start::end``, from the executors."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from http.client import HTTPException
 from time import sleep
 from urllib.error import HTTPError
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall import schemas
-from footfall.functions.moments import moment
-from footfall.functions.periods import SLICE_MINUTES, Period, slice_end, timeperiod_text
+from footfall.functions.periods import SLICE, SLICE_MINUTES, Period, slice_end, timeperiod_text
 from footfall.operators.lineage import materialize
 from footfall.operators.spines import time_spine
+from footfall.operators.workers import expose_library
 from footfall.storage.table import conform
 
 EVENTS_ROUTE = "/v1/events/"
@@ -40,24 +41,40 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return None, None
 
 
-def plan_requests(spark: SparkSession, endpoints: Sequence[str], period: Period) -> DataFrame:
-    """One row per endpoint and five-minute slice of the period.
+def endpoint_table(spark: SparkSession, endpoints: Sequence[str]) -> DataFrame:
+    """``(endpoint, endpoint_id)`` for base URLs.
 
     An endpoint's id is a hash of its URL, so polling one never replaces the batches of another.
     """
-    if period.start == datetime.min or period.end == datetime.max:
-        raise ValueError("polling needs both a start and an end")
-    last_start = period.end - timedelta(microseconds=1)
-    start = F.col("start")
-    end = F.least(slice_end(start), moment(period.end))
-    servers = F.explode(F.lit(sorted({endpoint.rstrip("/") for endpoint in endpoints})))
+    urls = F.explode(F.lit(sorted({endpoint.rstrip("/") for endpoint in endpoints})))
+    named = spark.range(0, 1, numPartitions=1).select(urls.alias("endpoint"))
+    return named.withColumn("endpoint_id", F.xxhash64("endpoint"))
+
+
+def plan_requests(spark: SparkSession, endpoints: Sequence[str], period: Period) -> DataFrame:
+    """One row per endpoint and five-minute slice, aligned to midnight, that overlaps the period."""
+    period, start = period.in_whole_slices(), F.col("start")
+    urls = F.explode(F.lit(sorted({endpoint.rstrip("/") for endpoint in endpoints})))
     return (
-        time_spine(spark, period.start, last_start, SLICE_MINUTES, "start")
-        .select(timeperiod_text(start, end).alias("timeperiod"), servers.alias("endpoint"))
+        time_spine(spark, period.start, period.end - SLICE, SLICE_MINUTES, "start")
+        .select(timeperiod_text(start, slice_end(start)), urls)
+        .toDF("timeperiod", "endpoint")
         .withColumn("endpoint_id", F.xxhash64("endpoint"))
     )
 
 
+def _is_whole(body: str | None) -> bool:
+    """Tell a JSON object from an error page or a body that was cut off."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        return isinstance(json.loads(body or "", parse_int=str, parse_constant=refuse), dict)
+    except (ValueError, RecursionError):
+        return False
+
+
 def fetch_responses(
     requests: DataFrame,
     transport: Transport = http_get,
@@ -67,9 +84,9 @@ def fetch_responses(
 ) -> DataFrame:
     """Send the planned requests, and return one row per attempt as ``extract_batches`` takes it.
 
-    A request is repeated, after a growing pause, until it is answered with status 200 or has had
-    ``max_attempts``. At most ``connections`` are under way at once. The answers are checkpointed,
-    so reading the result again never polls again.
+    A request is repeated, after a growing pause, until it is answered with status 200 and a whole
+    body, or has had ``max_attempts``. At most ``connections`` are under way at once. The answers
+    are checkpointed, so reading the result again never polls again.
     """
 
     def attempts_at(request: dict) -> Iterator[dict]:
@@ -79,7 +96,7 @@ def fetch_responses(
             now = datetime.now(UTC).replace(tzinfo=None)
             status, body = transport(f"{request['endpoint']}{EVENTS_ROUTE}?{query}")
             yield {**request, "attempt": attempt, "fetched_at": now, "status": status, "body": body}
-            if status == 200:
+            if status == 200 and _is_whole(body):
                 return
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +105,7 @@ def fetch_responses(
             for request in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(attempts_at(request)), layout)
 
+    expose_library()
     n_tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
     attempts = (
         requests.select("endpoint_id", "endpoint", "timeperiod")

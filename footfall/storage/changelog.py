@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,35 +14,43 @@ from footfall.storage.table import conform, no_rows
 
 _EPOCH = "_epoch"
 _LIVE = "_live"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """One Parquet folder for each increment (epoch); readers take the latest row of each key.
+    """Parquet folders that each hold a run of epochs; readers take the latest row of each key.
 
-    An epoch that runs again writes the same folder from the same earlier ones, so a restart loses
-    and doubles nothing. Once ``max_folders`` are in use, an epoch stores the whole table instead;
-    earlier folders are not read again and may be expired by the storage.
+    An epoch (increment) that runs again writes the same folder from the same earlier ones, so a
+    restart loses and doubles nothing. Every ``fan_in`` folders of one size are merged into one, so
+    a row is rewritten a logarithmic number of times. Merged folders are not read again and may be
+    expired by the storage. Files are ordered by the column ``sorted_by``, if there is one.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    max_folders: int = 24
+    fan_in: int = 16
+    sorted_by: str | None = None
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or those before an epoch.
 
         ``matching`` holds distinct values of some key columns, and narrows the log to those before
-        it is shuffled.
+        it is shuffled. ``where`` is pushed into the scan; if it holds for one version of a row, it
+        must hold for all later ones.
         """
         log = self._scan(self._folders(before))
+        if where is not None:
+            log = log.where(where)
         if matching is not None:
             log = lookup(log, matching, matching.columns, "left_semi")
-        return self._latest(log).select(self.schema.names)
+        return self._latest(log).where(_LIVE).select(self.schema.names)
 
     def commit(self, epoch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store an epoch's new or changed rows, and the rows that it removes."""
@@ -51,21 +59,29 @@ class ChangeLog:
             log = log.unionByName(conform(deletes, self.schema).withColumn(_LIVE, F.lit(False)))
         log = log.withColumn(_EPOCH, F.lit(epoch).cast(LONG))
 
-        kind, earlier = _CHANGES, self._folders(epoch)
-        if len(earlier) >= self.max_folders:
-            kind, log = _SNAPSHOT, self._latest(log.unionByName(self._scan(earlier)))
-        log.write.parquet(f"{self.path}/{epoch:012d}.{kind}", mode="overwrite")
+        n_epochs = 1
+        while (epoch + 1) % (n_epochs * self.fan_in) == 0:
+            n_epochs *= self.fan_in
+        first = epoch + 1 - n_epochs
+        if first < epoch:
+            log = self._latest(log.unionByName(self._scan(self._folders(epoch, since=first))))
+            # A removal has to be remembered as long as an earlier folder may hold the row.
+            log = log if first else log.where(_LIVE)
+        if self.sorted_by:
+            order = log.orderBy if first < epoch else log.sortWithinPartitions
+            log = order(self.sorted_by)
+        log.write.parquet(f"{self.path}/{epoch:012d}.from.{first}", mode="overwrite")
 
-    def _folders(self, before: int | None) -> list[str]:
-        """The finished folders back to the latest snapshot."""
+    def _folders(self, before: int | None, since: int = 0) -> list[str]:
+        """The finished folders that between them hold each epoch of a range once."""
         folders = []
         for name in reversed(files.children(self.spark, self.path)):
-            epoch, _, kind = name.partition(".")
-            in_range = epoch.isdigit() and (before is None or int(epoch) < before)
-            if in_range and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            last, _, first = name.partition(".from.")
+            if not first or int(last) < since or (before is not None and int(last) >= before):
+                continue
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 folders.append(f"{self.path}/{name}")
-                if kind == _SNAPSHOT:
-                    break
+                before = int(first)
         return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -77,4 +93,4 @@ class ChangeLog:
     def _latest(self, log: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         latest = log.groupBy(*self.key).agg(F.max(F.struct(_EPOCH, _LIVE, *values)).alias("row"))
-        return latest.select(*self.key, "row.*").where(_LIVE)
+        return latest.select(*self.key, "row.*")

@@ -1,12 +1,13 @@
 """The tables between the source and the warehouse."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.periods import Period
+from footfall.functions.periods import ALL_TIME, Period
 from footfall.storage.table import Table, by_time
 
 STAGES = ("raw", "preprocess")
@@ -14,6 +15,9 @@ STAGES = ("raw", "preprocess")
 # How many leading characters of a batch id name its partition.
 BATCH_GRAINS = {"day": 8, "hour": 11, "batch": 31}
 
+# The day on which a batch starts, as in its id: 20220117.
+BATCH_DAY = f"rpad(batch_id, {BATCH_GRAINS['day']}, '_')"
+
 
 def _with_endpoint(batches: DataFrame) -> DataFrame:
     """Batches that come from no API endpoint may leave ``endpoint_id`` out."""
@@ -22,6 +26,13 @@ def _with_endpoint(batches: DataFrame) -> DataFrame:
     return batches.withColumn("endpoint_id", F.lit(None).cast(schemas.LONG))
 
 
+def _forget(*tables: Table) -> None:
+    """Empty those tables that have rows, because the stage that they describe is replaced."""
+    for table in tables:
+        if table.parts():
+            table.truncate()
+
+
 @dataclass(frozen=True)
 class Landing:
     """The source's own table of events, and the feed lines that it refused."""
@@ -72,12 +83,46 @@ class StageStore:
         """Cleaned events, filed by day."""
         return Table(self.spark, f"{self.root}/preprocess", schemas.CLEAN_EVENTS, by_time("time"))
 
+    @property
+    def tallies(self) -> Table:
+        """What each day's batches said about each visitor when they were last cleaned."""
+        path = f"{self.root}/visitor_tallies"
+        return Table(self.spark, path, schemas.VISITOR_TALLIES, "batch_day")
+
+    @property
+    def planned_slices(self) -> Table:
+        """Every slice that polling has looked at, with the reason to fetch it if there is one."""
+        path = f"{self.root}/planned_slices"
+        return Table(self.spark, path, schemas.PLANNED_SLICES, by_time("slice_start", "month"))
+
+    @property
+    def polled_slices(self) -> Table:
+        """The planned slices that have been fetched, empty ones included."""
+        path = f"{self.root}/polled_slices"
+        return Table(self.spark, path, schemas.POLLED_SLICES, by_time("slice_start", "month"))
+
+    @property
+    def fetch_gaps(self) -> Table:
+        """The stretches for which the latest refresh from the API had no good fetch."""
+        return Table(self.spark, f"{self.root}/fetch_gaps", schemas.FETCH_GAPS)
+
     @property
     def fetch_problems(self) -> Table:
         """The fetches that failed or held unusable envelopes."""
         path = f"{self.root}/fetch_problems"
         return Table(self.spark, path, schemas.FETCH_PROBLEMS, by_time("fetched_at"))
 
+    def raw_of_days(self, batch_days: Collection[str]) -> DataFrame:
+        """The batches that start on some days. No other partition is read."""
+        width = BATCH_GRAINS["day"]
+        return self.raw.read({part for part in self.raw.parts() if part[:width] in batch_days})
+
+    def batch_days(self, period: Period) -> set[str]:
+        """The days of a period on which batches start, or did when they were last cleaned."""
+        days = {part[: BATCH_GRAINS["day"]] for part in [*self.raw.parts(), *self.tallies.parts()]}
+        first, last = (str(end.date()).replace("-", "") for end in (period.start, period.end))
+        return days if period == ALL_TIME else {day for day in days if first <= day <= last}
+
     def stage(self, name: str) -> Table:
         """The stage of that name, in any case."""
         if name.lower() not in STAGES:
@@ -86,10 +131,13 @@ class StageStore:
 
     def truncate(self, name: str) -> None:
         """Empty one stage and leave the other alone."""
+        is_raw = self.stage(name) == self.raw
+        _forget(*((self.polled_slices, self.planned_slices) if is_raw else (self.tallies,)))
         self.stage(name).truncate()
 
     def replace_raw(self, batches: DataFrame) -> None:
         """Empty the raw stage, and store these batches in it."""
+        _forget(self.polled_slices, self.planned_slices)
         self.raw.overwrite(_with_endpoint(batches))
 
     def write_batches(self, batches: DataFrame) -> None:

@@ -22,13 +22,14 @@ _PIECE = "_piece"
 _PIECES_PER_PARTITION = 8
 
 _TIME_PARTITIONS = {
+    "month": "left(string(date({0})), 7)",
     "day": "string(date({0}))",
     "hour": "concat(string(date({0})), 'T', lpad(hour({0}), 2, '0'))",
 }
 
 
 def by_time(column: str, grain: str = "day") -> str:
-    """A partition expression that files rows under the day or the hour of a time column."""
+    """A partition expression that files rows under the month, day or hour of a time column."""
     if grain not in _TIME_PARTITIONS:
         raise ValueError(f"unknown grain {grain!r}; expected one of {list(_TIME_PARTITIONS)}")
     return _TIME_PARTITIONS[grain].format(column)
@@ -99,9 +100,10 @@ class Table:
         writer = self._writer(self.gathered(rows) if gather else rows)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, gather: bool = True) -> None:
         """Add rows, matching their columns by name."""
-        self._writer(self.gathered(conform(rows, self.schema))).save(self.path, mode="append")
+        rows = conform(rows, self.schema)
+        self._writer(self.gathered(rows) if gather else rows).save(self.path, mode="append")
 
     def rewrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Replace some or all partitions with rows that are read from them or :meth:`gathered`.
@@ -127,13 +129,18 @@ class Table:
         present = lookup(stored, incoming.select(_KEY), [_KEY], "left_semi")
         self.append(incoming.join(present, _KEY, "left_anti"))
 
-    def replace(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store the rows in place of all stored rows that share a key with any of them.
+    def replace(
+        self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None
+    ) -> None:
+        """Store the rows in place of all that share a key with any of them or of ``deleted``.
 
         Only partitions that hold such a key are rewritten; elsewhere the rows are appended.
         ``rows`` is read more than once, and the key must determine the partition.
         """
-        distinct_keys = materialize(rows.select(*key).distinct())
+        replaced = rows.select(*key)
+        if deleted is not None:
+            replaced = replaced.union(deleted.select(*key))
+        distinct_keys = materialize(replaced.distinct())
         parts = self.parts_of(distinct_keys)
         keys = distinct_keys.select(F.struct(*key).alias(_KEY))
 
@@ -145,11 +152,12 @@ class Table:
         affected = self.parts_of(stored_rows(occupied, "left_semi")) if occupied else set()
         incoming = conform(rows, self.schema)
         is_affected = self.belongs_in(affected)
+        # Appending comes first, so that a row which changes partition is never in neither.
+        if parts - affected:
+            self.append(incoming.where(~is_affected))
         if affected:
             kept = stored_rows(affected, "left_anti")
             self.rewrite(kept.unionByName(self.gathered(incoming.where(is_affected))), affected)
-        if parts - affected:
-            self.append(incoming.where(~is_affected))
 
     def _part(self) -> Column:
         return F.expr(self.partition) if self.partition else F.lit("all")

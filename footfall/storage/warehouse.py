@@ -1,7 +1,8 @@
 """The star schema: one fact table and four dimensions."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from footfall.errors import IncompleteLoadError
 from footfall.operators.concurrency import for_each
 from footfall.operators.joins import lookup
 from footfall.operators.spines import extent
-from footfall.schemas import DIMENSIONS, FACT_TABLE, Dimension
+from footfall.schemas import DIMENSIONS, FACT_TABLE, TIMES, Dimension
 from footfall.storage import files
-from footfall.storage.table import Table
+from footfall.storage.table import Table, by_time
 
 _LOADING = "loading"
 _READY = "ready"
@@ -41,6 +42,18 @@ class Star:
         return reduce(self.attach, map(self.members, DIMENSIONS), self.facts)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How the two tables that grow with the events are partitioned, and so what a change rewrites.
+
+    Facts are filed by ranges of ``date_keys`` values of ``event_date_key``, and times by ``month``,
+    ``day`` or ``hour``.
+    """
+
+    date_keys: int = 1 << 24
+    time_grain: str = "month"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A star schema stored under one folder."""
@@ -48,10 +61,16 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @property
+    def layout(self) -> Layout:
+        """The layout that the warehouse was last reset with."""
+        return Layout(**json.loads(files.read_note(self.spark, f"{self.root}/_layout") or "{}"))
+
     @property
     def facts(self) -> Table:
         """The fact table."""
-        return Table(self.spark, f"{self.root}/{FACT_TABLE}", schemas.FACTS)
+        key_range = f"string({TIMES.fact_key} DIV {self.layout.date_keys})"
+        return Table(self.spark, f"{self.root}/{FACT_TABLE}", schemas.FACTS, key_range)
 
     @property
     def quarantine(self) -> Table:
@@ -65,7 +84,8 @@ class Warehouse:
 
     def dimension(self, dimension: Dimension) -> Table:
         """One of the dimension tables."""
-        return Table(self.spark, f"{self.root}/{dimension.table}", dimension.schema)
+        partition = by_time("time", self.layout.time_grain) if dimension == TIMES else None
+        return Table(self.spark, f"{self.root}/{dimension.table}", dimension.schema, partition)
 
     def tables(self) -> dict[str, Table]:
         """The five tables by name."""
@@ -77,19 +97,22 @@ class Warehouse:
         dimensions = {dimension: self.dimension(dimension).read() for dimension in DIMENSIONS}
         return Star(self.facts.read(), dimensions)
 
-    def read_complete(self) -> Star:
+    def read_complete(self, *, may_be_new: bool = False) -> Star:
         """The tables, unless there are none or a full load is under way or broke off."""
-        if self._state() == _LOADING or not files.exists(self.spark, self.facts.path):
+        is_there = may_be_new or files.exists(self.spark, self.facts.path)
+        if self._state() == _LOADING or not is_there:
             raise IncompleteLoadError(f"the warehouse at {self.root} is not fully loaded")
         return self.read()
 
-    def reset(self, *, loading: bool = False) -> None:
+    def reset(self, *, loading: bool = False, layout: Layout | None = None) -> None:
         """Drop the five tables, and no others, and create them empty.
 
         With ``loading``, the warehouse counts as incomplete until :meth:`finish_load`.
         """
         self._set_state(_LOADING)
         for_each(self.spark, list(self.tables().values()), Table.truncate)
+        if layout:
+            files.write_note(self.spark, f"{self.root}/_layout", json.dumps(asdict(layout)))
         if not loading:
             self.finish_load()
 

@@ -9,23 +9,27 @@ from footfall.etl import extract, landing, star
 from footfall.etl.countries import country_spellings, with_country
 from footfall.functions.devices import has_device
 from footfall.functions.users import user_id
+from footfall.operators.concurrency import side_by_side
 from footfall.operators.lineage import materialize
 from footfall.schemas import BATCH_KEY, CLEAN_EVENTS, EVENTS, FETCH_LEDGER, REJECTED_LINES
-from footfall.storage.stages import StageStore
+from footfall.storage.stages import BATCH_DAY, StageStore
 from footfall.storage.table import Table, by_time
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.job import StreamJob
 
+QUARANTINE_LINE_IDS = 1 << 24
+
 
 @dataclass(frozen=True)
 class IngestResponses(StreamJob):
     """Keeps each batch of the raw stage at its latest fetch that brought events.
 
     A ledger remembers the fetches seen, without their events, so that an older one which arrives
-    after a newer one is passed over.
+    after a newer one is passed over. The stage has a partition per batch unless ``grain`` says
+    otherwise, so a new slice reads no stored event and a refetch rewrites only its own.
     """
 
-    grain: str = "day"
+    grain: str = "batch"
 
     @property
     def store(self) -> StageStore:
@@ -37,9 +41,14 @@ class IngestResponses(StreamJob):
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
         fetches = materialize(increment)
-        offered = materialize(extract.latest_fetches(fetches))
+        side_by_side(
+            self.spark,
+            lambda: self._stage(materialize(extract.latest_fetches(fetches))),
+            lambda: extract.record_problems(fetches, self.store),
+        )
 
-        ledger = Table(self.spark, f"{self.root}/fetches", FETCH_LEDGER, self.store.raw.partition)
+    def _stage(self, offered: DataFrame) -> None:
+        ledger = Table(self.spark, f"{self.root}/fetches", FETCH_LEDGER, BATCH_DAY)
         ledger.append(offered)
         latest = (
             ledger.read(ledger.parts_of(offered))
@@ -48,7 +57,6 @@ class IngestResponses(StreamJob):
         )
         winners = materialize(offered.join(latest, [*BATCH_KEY, "fetch_id"], "left_semi"))
         self.store.write_batches(extract.batch_rows(winners))
-        extract.record_problems(fetches, self.store)
 
     def result(self) -> DataFrame:
         return self.store.raw.read()
@@ -62,7 +70,7 @@ class DeduplicateFeed(StreamJob):
     ever. The table holds them anyway: an increment is checked against the partitions it falls in.
     """
 
-    grain: str = "day"
+    grain: str = "hour"
 
     @property
     def events(self) -> Table:
@@ -71,8 +79,9 @@ class DeduplicateFeed(StreamJob):
 
     @property
     def quarantine(self) -> Table:
-        """The invalid lines."""
-        return Table(self.spark, f"{self.root}/rejected_lines", REJECTED_LINES)
+        """The invalid lines, filed by ranges of their ids."""
+        id_range = f"string(line_id DIV {QUARANTINE_LINE_IDS})"
+        return Table(self.spark, f"{self.root}/rejected_lines", REJECTED_LINES, id_range)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return landing.parse_feed(stream)

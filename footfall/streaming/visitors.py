@@ -1,16 +1,26 @@
 """Live state per visitor. Events are aggregated before they meet any state, robots' included."""
 
+import json
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from footfall.analytics.journeys import SESSION_GAP_MINUTES, number_sessions
-from footfall.etl.visitors import user_tallies, visitor_profiles, visitor_users
-from footfall.functions.moments import floor_minutes
-from footfall.functions.users import sighting, user_type
+from footfall.etl.visitors import visitor_profiles
+from footfall.functions.moments import floor_minutes, minutes, moment, seconds_between
+from footfall.functions.text import null_to_blank
+from footfall.functions.users import UNAUTHENTICATED, user_id, user_type
 from footfall.operators.lineage import materialize
-from footfall.schemas import FLAG, LONG, MOMENT, TEXT, VISITOR, schema_of
+from footfall.operators.spines import extent
+from footfall.operators.workers import expose_library
+from footfall.schemas import DATE, FLAG, LONG, MOMENT, TEXT, VISITOR, schema_of
 from footfall.storage.changelog import ChangeLog
 from footfall.streaming.job import AggregateJob, StreamJob
 
@@ -23,8 +33,8 @@ IDENTITIES = schema_of(
     os=TEXT,
     last_seen=MOMENT,
 )
-USER_TALLIES = schema_of(
-    unique_visitor_id=TEXT, user_id=TEXT, n_rows=LONG, first_time=MOMENT, last_time=MOMENT
+_TALLIES = schema_of(
+    unique_visitor_id=TEXT, user_id=TEXT, user_type=TEXT, n_rows=LONG, first=LONG, last=LONG
 )
 USER_TYPES = schema_of(user_type=TEXT, nevents=LONG)
 SESSIONS = schema_of(unique_visitor_id=TEXT, start_time=MOMENT, end_time=MOMENT, nevents=LONG)
@@ -43,61 +53,73 @@ class TrackIdentities(AggregateJob):
         return visitor_profiles(stream).withColumnsRenamed(names).select(IDENTITIES.names)
 
 
-def _surviving_rows(tallies: DataFrame) -> DataFrame:
-    """Per visitor, how many rows cleaning would keep, and under which ``user_type``."""
-    users = visitor_users()
-    kept, first = users["kept_user_id"], users["first_user_id"]
-    n_anonymous = F.sum(F.when(F.isnull("user_id"), F.col("n_rows")).otherwise(0))
-    n_first = F.zeroifnull(F.min_by("n_rows", sighting("first_time", "user_id")))
-    n_latest = F.max_by("n_rows", sighting("last_time", "user_id"))
-
-    n_kept = F.when(kept.eqNullSafe(first), n_first + n_anonymous).otherwise(n_latest)
-    by_visitor = tallies.groupBy(VISITOR)
-    return by_visitor.agg(user_type(kept).alias("user_type"), n_kept.alias("nevents")).drop(VISITOR)
+def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine each task's events ahead of the shuffle, as Spark does for its own aggregates."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(_TALLIES.names[:3], use_threads=False)
+        tallies = groups.aggregate([([], "count_all"), ("time", "min"), ("time", "max")])
+        yield from tallies.rename_columns(_TALLIES.names).to_batches()
+
+
+def _surviving_rows(tallies: dict[str, tuple]) -> tuple[str, int]:
+    """Under which user type cleaning would keep how many of a visitor's rows."""
+    users = {user: tally for user, tally in tallies.items() if user}
+    _, n_anonymous, _, last_anonymous = tallies.get("", (UNAUTHENTICATED, 0, 0, -math.inf))
+    if not users:
+        return UNAUTHENTICATED, n_anonymous
+    _, first = min((first_time, user) for user, (_, _, first_time, _) in users.items())
+    sightings = [(last_time, user) for user, (*_, last_time) in users.items()]
+    _, kept = max(*sightings, (last_anonymous, first))
+    kind, n_rows, *_ = users[kept]
+    return kind, n_rows + n_anonymous * (kept == first)
+
+
+def _revise_visitor(
+    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge tallies into a visitor's state, and take back what it added to the report before."""
+    tallies = json.loads(state.get[0]) if state.exists else {}
+    kind_before, n_before = _surviving_rows(tallies)
+    for arrived in arrivals:
+        for _, user, kind, n_rows, first, last in arrived.to_numpy().tolist():
+            _, n_known, first_known, last_known = tallies.get(user, (kind, 0, first, last))
+            tallies[user] = kind, n_known + n_rows, min(first_known, first), max(last_known, last)
+    state.update((json.dumps(tallies),))
+    changes = [(kind_before, -n_before), _surviving_rows(tallies)]
+    yield pd.DataFrame(changes, columns=USER_TYPES.names)
 
 
 @dataclass(frozen=True)
 class ReportUserTypes(StreamJob):
     """Keeps events by user type current, though a login changes what earlier events count as.
 
-    A tally per visitor and user decides what that visitor adds to the report. An increment takes
-    back what its visitors added before it, and adds what they add now.
+    Spark's state store holds each visitor's tally per user, which decides what that visitor adds to
+    the report. An increment looks up only its own visitors, takes back what they added before it,
+    and adds what they add now.
     """
 
-    @property
-    def tallies(self) -> ChangeLog:
-        """Rows and first and last time per visitor and user."""
-        return ChangeLog(self.spark, f"{self.root}/tallies", USER_TALLIES, [VISITOR, "user_id"])
-
     @property
     def report(self) -> ChangeLog:
         """The report as it stood after each increment."""
         return ChangeLog(self.spark, f"{self.root}/user_types", USER_TYPES, ["user_type"])
 
-    def apply(self, increment: DataFrame, epoch: int) -> None:
-        arrived = materialize(user_tallies(increment))
-        before = materialize(self.tallies.read(epoch, arrived.select(VISITOR).distinct()))
-        after = materialize(
-            before.unionByName(arrived)
-            .groupBy(VISITOR, "user_id")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-            )
-        )
-        totals = materialize(
-            self.report.read(epoch)
-            .unionByName(_surviving_rows(before).withColumn("nevents", -F.col("nevents")))
-            .unionByName(_surviving_rows(after))
-            .groupBy("user_type")
-            .agg(F.sum("nevents").alias("nevents"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        expose_library()
+        micros = seconds_between(moment(datetime.min), F.col("time")) * 1_000_000
+        events = stream.select(
+            VISITOR, null_to_blank(user_id()), user_type(user_id()), micros.cast(LONG)
+        ).toDF(*_TALLIES.names[:3], "time")
+        by_visitor = events.mapInArrow(_tally_batches, _TALLIES).groupBy(VISITOR)
+        return by_visitor.applyInPandasWithState(
+            _revise_visitor, USER_TYPES, "tallies string", "update", GroupStateTimeout.NoTimeout
         )
-        self.tallies.commit(epoch, after)
-        self.report.commit(epoch, totals.where("nevents > 0"), totals.where("nevents = 0"))
+
+    def apply(self, increment: DataFrame, epoch: int) -> None:
+        by_type = self.report.read(epoch).unionByName(increment).groupBy("user_type")
+        self.report.commit(epoch, by_type.agg(F.sum("nevents").alias("nevents")))
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().where("nevents > 0")
 
 
 def _merge_spans(spans: DataFrame, group: str) -> DataFrame:
@@ -119,8 +141,15 @@ class TrackSessions(StreamJob):
 
     @property
     def table(self) -> ChangeLog:
-        """The sessions, those still open included."""
-        return ChangeLog(self.spark, f"{self.root}/sessions", SESSIONS, [VISITOR, "start_time"])
+        """The sessions, those still open included. Parquet skips files by their ``end_date``."""
+        path, schema = f"{self.root}/sessions", schema_of(SESSIONS, end_date=DATE)
+        return ChangeLog(self.spark, path, schema, [VISITOR, "start_time"], sorted_by="end_date")
+
+    def within_reach(self, spans: DataFrame, epoch: int) -> DataFrame:
+        """The stored sessions of some spans' visitors, but none that ended days before them all."""
+        earliest = moment(extent(spans, "start_time")[0]) - minutes(SESSION_GAP_MINUTES)
+        recent = F.col("end_date") >= earliest.cast(DATE)
+        return self.table.read(epoch, spans.select(VISITOR).distinct(), recent).drop("end_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = floor_minutes(F.col("time"), SESSION_GAP_MINUTES)
@@ -128,14 +157,14 @@ class TrackSessions(StreamJob):
 
     def apply(self, increment: DataFrame, epoch: int) -> None:
         spans = materialize(_merge_spans(increment, "slot"))
-        before = materialize(self.table.read(epoch, spans.select(VISITOR).distinct()))
+        before = materialize(self.within_reach(spans, epoch))
         numbered = number_sessions(before.unionByName(spans))
         after = materialize(_merge_spans(numbered, "session_number"))
-        self.table.commit(
-            epoch,
-            upserts=after.join(before, SESSIONS.names, "left_anti"),
-            deletes=before.join(after, list(self.table.key), "left_anti"),
-        )
+        upserts = after.join(before, SESSIONS.names, "left_anti")
+        deletes = before.join(after, list(self.table.key), "left_anti")
+        end_date = F.col("end_time").cast(DATE)
+        dated = (rows.withColumn("end_date", end_date) for rows in (upserts, deletes))
+        self.table.commit(epoch, *dated)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("end_date")

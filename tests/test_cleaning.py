@@ -3,15 +3,16 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.errors import DataError
-from footfall.etl import cleaning, slices
-from footfall.functions.moments import moment
+from footfall.etl import cleaning, slices, star, updates
+from footfall.plans.inputs import stages_a_day_behind
+from footfall.sources.dataset import read_table
 from footfall.storage.stages import StageStore
+from footfall.storage.warehouse import Warehouse
 from tests.golden_day import CLEANED, EVENTS, at
-from tests.helpers import frame, rows
+from tests.helpers import frame, measured, rows
 
 
 @pytest.fixture
@@ -52,22 +53,64 @@ def test_empty_raw_stage_empties_the_preprocess_stage(spark, tmp_path, countries
     assert stage.read().isEmpty()
 
 
-def test_daily_updates_fill_delete_and_restore_earlier_days(spark, countries, stage):
-    history = [visit(10, "9", visitor="bystander")]
-    cleaning.clean_stage(frame(spark, schemas.EVENTS, history), countries, stage)
-    untouched = set(stage.read().inputFiles())
+def batches(spark, *visits):
+    """Each visit in the batch of its own day."""
+    return frame(spark, schemas.BATCHED_EVENTS, [(*row, f"{row[1]:%Y%m%d}T12") for row in visits])
 
+
+@pytest.fixture
+def store(spark, tmp_path, countries):
+    stages = StageStore(spark, str(tmp_path))
+    stages.replace_raw(batches(spark, visit(10, "9", visitor="bystander")))
+    cleaning.clean_store(stages, countries)
+    return stages
+
+
+def test_daily_updates_fill_delete_and_restore_earlier_days(spark, countries, store):
+    untouched = set(store.preprocess.read().inputFiles())
     arrivals = [visit(20, ""), visit(21, "1"), visit(22, "2"), visit(23, "")]
     deltas = [[1], [-1, 1, 1], [-1, -1, 1], [1, 1, -1, 1]]
     for arrival, expected in zip(arrivals, deltas, strict=True):
-        history.append(arrival)
-        raw, new_day = frame(spark, schemas.EVENTS, history), F.col("time") == moment(arrival[1])
-        changes = cleaning.update_stage(raw, new_day, countries, stage)
+        store.write_batches(batches(spark, arrival))
+        changes = updates.update_stage(store, {f"{arrival[1]:%Y%m%d}"}, countries)
         assert [change[-1] for change in rows(changes)] == expected
-        assert rows(stage.read()) == rows(cleaning.clean(raw, countries))
+        assert rows(store.preprocess.read()) == rows(cleaning.clean(store.raw.read(), countries))
 
-    assert cleaning.update_stage(raw, new_day, countries, stage).isEmpty()
-    assert untouched <= set(stage.read().inputFiles())
+    assert updates.update_stage(store, {"20201023"}, countries).isEmpty()
+    assert untouched <= set(store.preprocess.read().inputFiles())
+
+
+def test_a_withdrawn_login_is_taken_back_from_stage_and_star(spark, tmp_path, countries, store):
+    store.write_batches(batches(spark, visit(20, ""), visit(21, "7")))
+    cleaning.clean_store(store, countries)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    star.load_star(store.preprocess.read(), countries, warehouse)
+    users = rows(warehouse.dimension(schemas.USERS).read())
+
+    store.write_batches(batches(spark, visit(21, "8", visitor="W")))
+    revised = updates.update_warehouse(store, {"20201021"}, countries, warehouse)
+    assert rows(revised, "time", "unique_visitor_id", "ha_user_id", "outcome") == [
+        (at("12:00", 20), "V", None, "updated"),
+        (at("12:00", 21), "V", "7", "deleted"),
+        (at("12:00", 21), "W", "8", "inserted"),
+    ]
+    whose, identified = ("unique_visitor_id", "ha_user_id"), [("W", "8"), ("bystander", "9")]
+    assert rows(store.preprocess.read(), *whose) == [("V", ""), *identified]
+    assert rows(warehouse.read().resolved(), *whose) == [("V", None), *identified]
+    assert rows(warehouse.dimension(schemas.USERS).read()) == [*users, (3, "8")]
+    assert updates.update_warehouse(store, {"20201021"}, countries, warehouse).isEmpty()
+
+
+def test_an_update_reads_less_than_a_full_clean_and_gives_the_same(spark, data_root):
+    countries = read_table(spark, f"{data_root}/sf0.01", "countries")
+    store, batch_days = stages_a_day_behind(spark, f"{data_root}/sf0.01")
+    with measured(spark) as update:
+        updates.update_stage(store, batch_days, countries)
+    updated = rows(store.preprocess.read())
+    with measured(spark) as full:
+        cleaning.clean_stage(store.raw.read(), countries, store.preprocess)
+    assert updated == rows(store.preprocess.read())
+    assert update.rows_read < full.rows_read
 
 
 def clean_one_visitor(raw_rows):

@@ -38,6 +38,10 @@ def test_pipeline_one_command_at_a_time(spark, tmp_path, run):
     assert summary == "3 rows were in conflict and 2 were deleted\n"
     assert run("update @stages --countries @countries") == "0 cleaned rows changed\n"
     run("load @stages @warehouse --countries @countries")
+    carry = "update @stages --countries @countries --day 2020-10-22 --warehouse @warehouse"
+    assert run(carry) == "0 facts changed\n"
+    run("register @warehouse golden")
+    assert spark.table("golden.fact_events").count() == 7
     run("repair @warehouse users")
     assert spark.read.parquet(run("publish @warehouse --countries @countries").strip()).count() == 7
     assert rows(read_report(spark, run("report @warehouse @report").strip(), "csv")) == REPORT
@@ -62,6 +66,21 @@ def test_extract_from_recorded_responses(spark, tmp_path, run):
     assert StageStore(spark, f"{tmp_path}/stages").raw.read().count() == len(EVENTS)
 
 
+def test_a_stretch_without_a_good_fetch_fails_extraction_and_a_strict_refresh(spark, tmp_path, run):
+    fetch = 1, 1, f"{at('00:00')}::{at('01:00')}", at("01:00"), 503, None
+    frame(spark, schemas.RESPONSES, [fetch]).write.parquet(f"{tmp_path}/responses")
+    for command in ("extract @stages", "refresh-api @root --countries @countries --strict"):
+        with pytest.raises(SystemExit, match="1 stretches have had no good fetch"):
+            run(f"{command} --responses @responses")
+    assert not (tmp_path / "root" / "warehouse").exists()
+
+
+def test_polling_goes_on_where_it_stopped(spark, tmp_path, run):
+    run("poll @stages --events @events --start '2020-10-22 0:0:0' --end '2020-10-22 0:5:0'")
+    run("poll @stages --events @events --end '2020-10-22 1:0:0'")
+    assert StageStore(spark, f"{tmp_path}/stages").raw.read().count() == len(EVENTS) + 1
+
+
 def test_stream_until_drained(spark, tmp_path, countries, run):
     run("stream country-slices @events @live --countries @countries --drain --max-files 3")
     counts = CountCountrySlices(spark, f"{tmp_path}/live", countries).result()

@@ -13,10 +13,10 @@ from footfall.functions.moments import microsecond, minutes, moment
 from footfall.operators import constraints, graphs, lineage
 from footfall.operators.joins import fits_broadcast, lookup
 from footfall.operators.numbering import exact_quantiles, number_rows
-from footfall.operators.ranking import split_first
+from footfall.operators.ranking import rank_in_time
 from footfall.operators.skew import find_hot_keys
 from footfall.operators.timeline import Timeline
-from tests.helpers import assert_same_rows, frame, rows, settings
+from tests.helpers import assert_same_rows, frame, measured, rows, settings
 
 N_ROWS = 90_000
 EDGES = "a string, b string"
@@ -44,7 +44,7 @@ def largest_task_share(result):
 def test_hot_keys_are_found_by_sample_and_by_weight(skewed):
     counted = skewed.groupBy("key").count()
     for hot in (find_hot_keys(skewed, ["key"]), find_hot_keys(counted, ["key"], "count")):
-        assert rows(skewed.where(hot.holds_row()).select("key").distinct()) == [("hot",)]
+        assert rows(hot.hot_rows(skewed).select("key").distinct()) == [("hot",)]
     assert not find_hot_keys(skewed, ["id"])
     assert not find_hot_keys(skewed.limit(0), ["key"])
 
@@ -100,12 +100,44 @@ def test_timeline_cuts_follow_times_that_a_step_moves(skewed, no_broadcast):
     assert largest_task_share(moved.with_running_max("x", F.col("id")).rows()) < 0.25
 
 
-def test_first_rows_are_split_from_all_others_even_among_copies(skewed):
-    table = skewed.select("key", (F.col("id") % 7).alias("score"))
-    firsts, others = split_first(table, ["key"], [F.desc("score")])
-    assert rows(firsts) == rows(table.groupBy("key").max("score"))
-    assert rows(firsts.unionByName(others)) == rows(table)
-    assert largest_task_share(others) < 0.25
+def test_a_mildly_hot_key_is_repeated_only_as_often_as_it_needs(spark):
+    weights = frame(spark, "key string, n long", [("robot", 10**6), ("mild", 3_000), ("cold", 9)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        hot = find_hot_keys(weights, ["key"], "n")
+    copies = dict(rows(hot.repeated(weights).groupBy("key").count()))
+    assert copies == dict(robot=1_995, mild=6, cold=1)
+
+
+def test_a_large_stored_table_is_ruled_out_without_being_read(spark, tmp_path):
+    spark.range(50_000).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    with settings(spark, {"spark.footfall.broadcastBytes": "5000"}):
+        with measured(spark) as work:
+            assert not fits_broadcast(table.select("id"))
+        assert work.n_jobs == 0
+        assert fits_broadcast(table.where("id < 5"))
+
+
+def test_times_are_numbered_and_first_rows_marked_even_if_one_time_is_hot(skewed):
+    one_time = moment(datetime(2022, 1, 1, 3))
+    table = skewed.select(
+        F.when(F.col("key") == "hot", one_time).otherwise(F.col("time")).alias("time"),
+        (F.col("id") % 9_000).alias("item"),
+        F.col("id").alias("score"),
+    )
+    with measured(table.sparkSession) as work:
+        ranked = rank_in_time(table, ["item"], [F.desc("score")])
+    assert work.rows_shuffled < 1.05 * N_ROWS
+    files = ranked.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(rows(files, "count")) < (0.25 * N_ROWS,)
+
+    best = table.groupBy("time", "item").max("score")
+    assert rows(ranked.where("is_first"), *table.columns) == rows(best)
+    assert rows(ranked, *table.columns) == rows(table)
+    numbering = [(n, *time) for n, time in enumerate(rows(table.select("time").distinct()), 1)]
+    assert rows(ranked.where("opens_time"), "time_number", "time") == numbering
+    assert rows(ranked.select("time_number", "time").distinct()) == numbering
+    assert ranked.where("repeats_time OR repeats_key").isEmpty()
 
 
 def test_rows_are_numbered_in_order_across_partitions(skewed):
@@ -132,9 +164,12 @@ def test_enforce_names_every_broken_rule(spark):
         ("t", "not_null"): constraints.null_rows(table, ["id"]),
         ("t", "key"): constraints.repeated_keys(table, ["id"]),
         ("t", "parent"): constraints.orphan_rows(table, "parent", table),
+        ("t", "ids"): constraints.repeated_ids(table),
+        ("t", "parents"): constraints.orphan_keys(table, "parent", table),
         ("t", "sound"): constraints.repeated_keys(table, ["id", "parent"]),
     }
-    message = "^t key: 1 rows; t not_null: 1 rows; t parent: 2 rows$"
+    message = "^t ids: 1 rows; t key: 1 rows; t not_null: 1 rows; t parent: 2 rows; "
+    message += "t parents: 1 rows$"
     with pytest.raises(ConstraintError, match=message):
         constraints.enforce(rules)
 
@@ -203,6 +238,14 @@ def test_nearest_labels_equal_a_search_and_take_few_iterations(spark, snapshots)
     assert len(snapshots) < 25
 
 
+def test_a_chain_with_doubled_links_is_crossed_by_jumps(spark, snapshots):
+    edges = [(f"v{n + end}", f"{twin}{n}") for n in range(64) for twin in "ab" for end in (0, 1)]
+    seeds = frame(spark, "node string, label string", [("v0", "x")])
+    found = graphs.nearest_labels(frame(spark, EDGES, edges), seeds)
+    assert rows(found.where("node LIKE 'v%'")) == sorted((f"v{n}", 2 * n, "x") for n in range(65))
+    assert len(snapshots) < 25
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from footfall.analytics import traffic
-from footfall.etl import cleaning, landing
+from footfall.etl import cleaning, landing, star
 from footfall.models import sign_in
-from footfall.plans import analysis, audits
+from footfall.plans import analysis, audits, staging
 from footfall.schemas import LOCATIONS
 from footfall.sources.dataset import read_star, read_table
+from footfall.storage.warehouse import Warehouse
+from tests.helpers import measured
 
 
 @pytest.fixture
@@ -35,7 +37,6 @@ def shuffles(plan):
 @pytest.mark.parametrize(
     "query",
     [
-        audits.dedup_events,
         analysis.visitor_sessions,
         analysis.visitor_peak_rates,
         analysis.visitor_user_history,
@@ -69,3 +70,30 @@ def test_top_rows_of_a_group_are_picked_before_its_shuffle(spark, small_dir, pla
         sign_in.opening_events(read_table(spark, small_dir, "raw_stage")),
     ):
         assert re.search("WindowGroupLimit.*Partial", plan_of(result))
+
+
+def test_copies_are_counted_in_one_shuffle_by_whole_rows(spark, small_dir, plan_of):
+    assert shuffles(plan_of(audits.dedup_events(spark, small_dir))) == ["event"]
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(audits.dedup_events, 1), (analysis.visitor_user_history, 3.3)]
+)
+def test_a_hot_visitor_costs_few_scans(spark, data_root, query, scans):
+    n_rows = read_table(spark, f"{data_root}/sf0.1", "raw_stage").count()
+    with measured(spark) as work:
+        query(spark, f"{data_root}/sf0.1").write.format("noop").mode("overwrite").save()
+    assert n_rows <= work.rows_read <= scans * n_rows
+
+
+def test_the_star_load_shuffles_the_events_once_and_joins_no_times(
+    spark, data_root, countries, tmp_path, plan_of
+):
+    cleaned = staging.clean_events(spark, f"{data_root}/sf0.01")
+    load = star.StarLoad(cleaned, countries, Warehouse(spark, str(tmp_path)))
+    with measured(spark) as work:
+        load.load_dimensions()
+        load.load_facts()
+    assert work.rows_shuffled < 1.5 * cleaned.count()
+    plan = plan_of(load.facts())
+    assert shuffles(plan) == [] and "Join [time" not in plan

@@ -67,9 +67,9 @@ def test_append_missing_takes_nulls_as_equal(spark, table):
 
 
 def test_change_log_follows_upserts_deletes_and_repeated_epochs(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path), ITEMS, ["item"], max_folders=3)
+    log = ChangeLog(spark, str(tmp_path), ITEMS, ["item"], fan_in=2)
     history = [{}]
-    for epoch in range(5):
+    for epoch in range(6):
         upserts = [("a", None, epoch), ("a", f"item{epoch}", epoch)]
         deletes = [("a", f"item{epoch - 2}", None)]
         for _ in range(2):
@@ -77,9 +77,9 @@ def test_change_log_follows_upserts_deletes_and_repeated_epochs(spark, tmp_path)
         state = history[-1] | {item: amount for _, item, amount in upserts}
         history.append({item: amount for item, amount in state.items() if item != deletes[0][1]})
 
-    assert [dict(rows(log.read(before), "item", "amount")) for before in range(6)] == history
+    assert [dict(rows(log.read(before), "item", "amount")) for before in range(7)] == history
     assert len({file.split("/")[-2] for file in log.read().inputFiles()}) == 2
-    assert rows(log.read(matching=frame(spark, "item string", [("item3",)]))) == [("a", "item3", 3)]
+    assert rows(log.read(matching=frame(spark, "item string", [("item4",)]))) == [("a", "item4", 4)]
 
 
 @pytest.mark.parametrize("grain", BATCH_GRAINS)

@@ -1,7 +1,12 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import schemas
+from footfall.etl import landing
+from footfall.functions.moments import moment
+from footfall.operators.numbering import number_rows
 from footfall.plans.sql import statement
 from footfall.sources.dataset import read_table
 from footfall.sources.inbox import replay, watch_inbox
@@ -9,7 +14,7 @@ from footfall.streaming.loading import DeduplicateFeed, IngestResponses, LoadSta
 from footfall.streaming.slices import CountCountrySlices, WatchLateSlices
 from footfall.streaming.visitors import ReportUserTypes, TrackIdentities, TrackSessions
 from tests.golden_day import EVENTS, at, response_body
-from tests.helpers import assert_same_rows, frame, rows, run_sql
+from tests.helpers import assert_same_rows, frame, measured, rows, run_sql
 
 JOBS = {
     "stream_ingest": (IngestResponses, "api_responses"),
@@ -92,3 +97,37 @@ def test_older_fetch_that_arrives_later_changes_nothing(spark, tmp_path):
     assert len(staged) == 2
     assert deliver(job, schemas.RESPONSES, fetch(1, EVENTS[0]), fetch(4)) == staged
     assert deliver(job, schemas.RESPONSES, fetch(3, EVENTS[1])) == staged[:1]
+
+
+def test_a_refetch_rewrites_only_its_own_batch(spark, tmp_path):
+    def fetch(number, start, end):
+        timeperiod = f"{at(start)}::{at(end)}"
+        return number, 1, timeperiod, at(f"0{number}:00"), 200, response_body(EVENTS[0])
+
+    job = IngestResponses(spark, str(tmp_path))
+    deliver(job, schemas.RESPONSES, fetch(1, "00:00", "00:05"), fetch(2, "00:05", "00:10"))
+    before = set(job.result().inputFiles())
+    deliver(job, schemas.RESPONSES, fetch(3, "00:05", "00:10"))
+    [replaced] = before - set(job.result().inputFiles())
+    assert "T000500_20201022T001000" in replaced
+
+
+def as_feed(events, first_id):
+    """A valid and an invalid line for each event."""
+    lines = landing.as_envelopes(events).selectExpr("explode(array(envelope, '?')) AS payload")
+    numbered = number_rows(lines, ["payload"], "line_id", first_id)
+    return numbered.withColumn("received_at", moment(at("13:00")))
+
+
+@pytest.mark.parametrize("job_type", [TrackSessions, ReportUserTypes, DeduplicateFeed, LoadStar])
+def test_an_increment_skips_the_stored_history(spark, tmp_path, countries, job_type):
+    job = job_type(spark, str(tmp_path), *[countries] * (job_type is LoadStar))
+    history = [(at("00:00", 10) + timedelta(seconds=n), str(n)) for n in range(3_000)]
+    for epoch, visits in enumerate([history, [(at("12:00", 20), "1")], [(at("12:00"), "1")]]):
+        events = frame(spark, schemas.EVENTS, [("view", *each, "7", "", "", "") for each in visits])
+        arrivals = as_feed(events, epoch * 10**9) if job_type is DeduplicateFeed else events
+        arrivals.write.parquet(f"{tmp_path}/inbox", mode="append")
+        with measured(spark) as work:
+            inbox = watch_inbox(spark, f"{tmp_path}/inbox", arrivals.schema)
+            job.start(inbox, drain=True).awaitTermination()
+    assert work.rows_read < 0.2 * len(history)

@@ -7,7 +7,8 @@ from footfall.etl.refresh import STEPS, Refresh
 from footfall.quality.integrity import audit_star
 from footfall.schemas import DEVICES, DIMENSIONS, LOCATIONS, TIMES, USERS
 from footfall.sources.dataset import read_star
-from footfall.storage.warehouse import Star, Warehouse
+from footfall.storage import catalog
+from footfall.storage.warehouse import Layout, Star, Warehouse
 from tests.golden_day import CLEANED, REPORT, at
 from tests.helpers import frame, rows
 
@@ -46,10 +47,13 @@ def test_load_builds_the_golden_star_and_quarantines_rivals(spark, countries, wa
 
 def test_facts_without_their_members_fail_the_load(spark, countries, warehouse):
     warehouse.reset(loading=True)
-    star.load_dimensions(cleaned(spark, CLEANED[:1]), countries, warehouse)
-    with pytest.raises(ConstraintError, match="fact_events not_null: 6 rows"):
-        star.load_facts(cleaned(spark), warehouse)
+    star.StarLoad(cleaned(spark, CLEANED[:1]), countries, warehouse).load_dimensions()
+    broken = "same_numbering: 1 rows.*fk_event_date_key: 5 rows; fact_events not_null: 4 rows"
+    with pytest.raises(ConstraintError, match=broken):
+        star.StarLoad(cleaned(spark), countries, warehouse).load_facts()
     assert warehouse.facts.read().isEmpty()
+    with pytest.raises(IncompleteLoadError):
+        star.append_events(cleaned(spark), countries, warehouse)
 
 
 def test_append_keeps_keys_and_survives_a_stop_after_the_dimensions(spark, countries, warehouse):
@@ -110,6 +114,48 @@ def test_filling_users_changes_nothing_else_and_is_final(spark, odd_dir, warehou
     assert repairs.fill_anonymous_facts(warehouse).isEmpty()
 
 
+def test_repairs_rewrite_only_the_partitions_that_they_change(spark, warehouse):
+    times = [(1, at("01:00", 20)), (11, at("01:00", 21)), (21, at("01:00", 21)), (31, at("01:00"))]
+    facts = [("a", 1, "A", 5, 1, 1), ("a", 21, "B", 5, 1, 1), ("a", 31, "A", None, 1, 1)]
+    members = {
+        TIMES: frame(spark, TIMES.key_schema, times),
+        USERS: frame(spark, USERS.key_schema, [(5, "7")]),
+        DEVICES: frame(spark, DEVICES.key_schema, [(1, "b", "o")]),
+    }
+    warehouse.reset(layout=Layout(date_keys=10, time_grain="day"))
+    star.import_star(Star(frame(spark, schemas.FACTS, facts), members), warehouse)
+
+    def folders_rewritten_by(repair):
+        tables = warehouse.tables().values()
+        before = {file for table in tables for file in table.read().inputFiles()}
+        repair(Warehouse(spark, warehouse.root))
+        after = {file for table in tables for file in table.read().inputFiles()}
+        return {file.split("/")[-2] for file in before - after}
+
+    assert folders_rewritten_by(repairs.fill_anonymous_facts) == {"part=3"}
+    assert folders_rewritten_by(repairs.merge_members) == {"part=2", "part=2020-10-21"}
+    keys = rows(warehouse.facts.read(), "event_date_key", "ha_user_key")
+    assert keys == [(1, 5), (11, 5), (31, 5)]
+
+
+def test_another_session_finds_the_tables_and_later_rows_by_name(spark, countries, warehouse):
+    star.append_events(cleaned(spark, CLEANED[3:]), countries, warehouse)
+    catalog.register(warehouse, "site")
+    spark.range(3).write.saveAsTable("site.notes")
+    catalog.register(warehouse, "site")
+
+    other = spark.newSession()
+    joined = "SELECT * FROM site.fact_events JOIN site.event_date ON id = event_date_key"
+    assert (other.sql(joined).count(), other.table("site.notes").count()) == (4, 3)
+    star.append_events(cleaned(spark), countries, warehouse)
+    assert spark.newSession().sql(joined).count() == 7
+
+    spark.sql("DROP TABLE site.users")
+    spark.range(3).write.saveAsTable("site.users")
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.register(warehouse, "site")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_report_reads_back_as_written(spark, tmp_path, file_format):
     labels = ["", " padded ", 'Zed, "the\nIsles"', "back\\slash"]
