@@ -26,7 +26,7 @@ from footfall.llm import (
     warc,
 )
 from footfall.llm.batches import flat_lists, map_column
-from footfall.llm.tokenizing import token_ids, vocabulary_file
+from footfall.llm.tokenizing import ID_BYTES, token_ids, vocabulary_file
 from footfall.operators.lineage import scratch_folder, with_column_once
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -128,8 +128,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a range-coded token store, and list what is read back from it."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     token_store.write_token_store(docs, folder, vocabulary_file(TOKENIZER), STORED_END_ID)
-    return token_store.read_token_store(spark, folder).select(
-        "doc_id", "start", F.array_size("ids").cast("long").alias("n_tokens"), _crc32(F.col("ids"))
+    return token_store.read_token_store(spark, folder, as_bytes=True).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

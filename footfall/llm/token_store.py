@@ -32,15 +32,13 @@ from footfall.errors import DataError, IncompleteLoadError
 from footfall.llm import range_coder
 from footfall.llm.batches import Batches, list_array, map_batches, offsets_of, slices, text_or_empty
 from footfall.llm.record_files import read_records, write_records
-from footfall.llm.tokenizing import IDS, load_tokenizer
+from footfall.llm.tokenizing import IDS, load_tokenizer, packed_ids
 from footfall.storage import files
 
 SYNC_MARKER = "\0e4b7a1c95d02f8361f7c\n"
 MANIFEST = "_manifest.json"
 BLOCK_IDS = 1 << 22
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": IDS})
-
 _MAGIC = b"FTK1"
 _HEADER = struct.Struct("<4sIQIIII")
 _BLOCKS = pa.schema({"block": pa.binary()})
@@ -167,9 +165,10 @@ def write_token_store(
     files.write_note(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
 
 
-def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_store(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """``(doc_id, start, ids)`` of a store, where ``start`` counts the ids of all earlier documents.
 
+    ``ids`` is a list, or with ``as_bytes`` little-endian 32-bit integers, which is cheaper to move.
     An unfinished store, a missing file and a damaged block each fail the job.
     """
     note = files.read_note(spark, f"{folder}/{MANIFEST}")
@@ -177,6 +176,8 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
         raise IncompleteLoadError(f"{folder} holds no finished token store")
     manifest = json.loads(note)
     part_starts = manifest["part_starts"]
+    as_column, kind = (packed_ids, pa.binary()) if as_bytes else (list_array, IDS)
+    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": kind})
 
     def decode_partition(batches: Batches) -> Batches:
         for batch in batches:
@@ -184,8 +185,9 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                 block = decode_block(stored.as_py())
                 offsets = offsets_of(block.lengths)
                 starts = part_starts[block.part] + block.start + offsets[:-1]
-                columns = [block.doc_ids, starts, list_array(block.ids, offsets)]
-                yield pa.record_batch(columns, DOCUMENTS)
+                ids = as_column(block.ids, offsets).cast(kind)
+                documents = pa.record_batch([block.doc_ids, starts, ids], schema)
+                yield from (documents[part] for part in slices(ids))
 
     stored = _stored_blocks(spark, folder, manifest["files"])
-    return map_batches(stored, decode_partition, DOCUMENTS)
+    return map_batches(stored, decode_partition, schema)

@@ -7,8 +7,8 @@ wherever a match is sure to end, and most of the resulting chunks have been seen
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import chain, islice, pairwise
+from functools import lru_cache, partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,14 @@ from footfall.llm.batches import (
 )
 
 IDS = pa.list_(pa.int32())
+ID_BYTES = 4
 
 # The pattern by which the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # How many chunks a Python worker remembers; each takes about 150 bytes.
 REMEMBERED_CHUNKS = 600_000
+_RUNS_PER_CALL = 256
 
 # Ids end to end, and the offsets between the texts that they encode.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -51,6 +53,10 @@ def _kind_of(byte: int) -> int:
 _KINDS = bytes(map(_kind_of, range(256)))
 
 
+def _kinds_of(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default ``$TOKENIZER_DIR``.
 
@@ -65,7 +71,7 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     Only ASCII bytes are looked at: a cut lies before white space that touches a visible character,
     between a line break or tab and a visible character, and between a word and punctuation.
     """
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    kinds = _kinds_of(data)
     visible, control = kinds >= _LETTER_OR_DIGIT, kinds == _CONTROL_SPACE
     blank = control | (kinds == _SPACE)
     cuts = np.zeros(len(data) + 1, bool)
@@ -83,10 +89,15 @@ def flattened(id_lists: list[list[int]]) -> Encoded:
     return np.fromiter(chain.from_iterable(id_lists), np.int32, offsets[-1]), offsets
 
 
+def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of ids as bytes: little-endian 32-bit integers, as a training loader takes them."""
+    return binary_array(np.ascontiguousarray(ids, "<i4").view(np.uint8), ID_BYTES * offsets)
+
+
 class ChunkMemo:
     """Encodes texts with an encoder that splits by ``SPLIT_PATTERN``, remembering its answers."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Encoded]):
+    def __init__(self, encode_chunks: Callable[[pa.Array], Encoded]):
         self._encode_chunks = encode_chunks
         self._known: dict[bytes, bytes] = {}
 
@@ -94,22 +105,22 @@ class ChunkMemo:
         data, text_offsets = flat_bytes(texts)
         cuts = chunk_offsets(data, text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        ids, offsets = flat_bytes(packed.take(chunks.indices))
-        return ids.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // 4
+        ids, offsets = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
+        return ids.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // ID_BYTES
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_CHUNKS:
-            # Frequent chunks tend to be met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS // 2))
-        found = list(map(self._known.get, chunks))
-        if missing := [index for index, packed in enumerate(found) if packed is None]:
-            ids, offsets = self._encode_chunks([chunks[index].decode() for index in missing])
-            packed = ids.tobytes()
-            for index, (start, end) in zip(missing, pairwise((4 * offsets).tolist()), strict=True):
-                found[index] = self._known[chunks[index]] = packed[start:end]
-        return found
+            # Frequent chunks tend to be met early, so the older ones are those worth keeping.
+            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS * 3 // 4))
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, chunks), object, len(chunks))
+        missing = np.flatnonzero(~found.astype(bool))
+        if len(missing):
+            unknown = distinct.take(missing).cast(pa.large_string())
+            learned = packed_ids(*self._encode_chunks(unknown))
+            found[missing] = learned.to_numpy(zero_copy_only=False)
+            self._known.update(zip(chunks[missing], found[missing], strict=True))
+        return pa.array(found, pa.large_binary())
 
 
 class BatchTokenizer:
@@ -151,14 +162,21 @@ class BatchTokenizer:
             and np.count_nonzero(self._token_bytes == 1) == 256
         )
 
-    def _encode_chunks(self, chunks: list[str]) -> Encoded:
-        """One call for all chunks; the tokens' lengths in bytes tell where each chunk ends."""
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [chunks], is_pretokenized=True, add_special_tokens=False
+    def _encode_chunks(self, chunks: pa.Array) -> Encoded:
+        """Chunks that cannot merge are passed as one text, which the library is quicker at.
+
+        The lengths of the tokens in bytes then tell where each chunk ends.
+        """
+        data, offsets = flat_bytes(chunks)
+        kinds, joints = _kinds_of(data), offsets[1:-1]
+        safe = (kinds[joints - 1] >= _LETTER_OR_DIGIT) & (kinds[joints] == _SPACE)
+        runs = binary_array(data, np.r_[0, joints[~safe], len(data)]).cast(pa.large_string())
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoding.ids, np.int32)
-        chunk_ends = offsets_of([len(chunk.encode()) for chunk in chunks])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_ends)
+        calls = (runs[at : at + _RUNS_PER_CALL] for at in range(0, len(runs), _RUNS_PER_CALL))
+        ids, _ = flattened([encode([some.to_pylist()])[0].ids for some in calls])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 @lru_cache(maxsize=1)
