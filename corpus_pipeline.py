@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences; return each piece of a document with its place and its ids.
 
-    A null or empty text is a lone end id, and a long one is cut into several pieces.
+    The ids are little-endian 32-bit integers. A null or empty text is a lone end id, and a long
+    one is cut into several pieces.
     """
     return packing.unpack_pieces(pack_documents(docs))
 

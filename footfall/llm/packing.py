@@ -18,18 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.batches import Batches, expose_library, flat_lists, list_array, offsets_of
-from footfall.llm.tokenizing import IDS
+from footfall.llm.batches import Batches, flat_bytes, flat_lists, list_array, offsets_of
+from footfall.llm.tokenizing import ID_BYTES, IDS, id_count, id_range, packed_ids
+from footfall.operators.workers import expose_library
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
-SEQUENCES = pa.schema(
-    {
-        "sequence_id": pa.int64(),
-        "n_tokens": pa.int64(),
-        "input_ids": IDS,
-        "pieces": pa.list_(pa.struct(dict.fromkeys(_PIECE_FIELDS, pa.int64()))),
-    }
-)
+_LAYOUT = pa.list_(pa.struct(dict.fromkeys(_PIECE_FIELDS, pa.int64())))
 
 # A stream that holds more ids than this in open windows closes them and goes on with none.
 MAX_OPEN_IDS = 1 << 24
@@ -135,13 +129,19 @@ def pack_stream(pieces: Iterable[Piece], capacity: int, max_padding: float) -> I
 
 def _read_pieces(batches: Batches) -> Iterator[Piece]:
     for batch in batches:
-        ids, offsets = flat_lists(batch["ids"])
+        if pa.types.is_list(batch["ids"].type):
+            ids, offsets = flat_lists(batch["ids"])
+        else:
+            data, byte_offsets = flat_bytes(batch["ids"])
+            ids, offsets = data.view("<i4"), byte_offsets // ID_BYTES
         columns = (batch[name].to_pylist() for name in ("doc_id", "start", "doc_tokens"))
         for row, place in enumerate(zip(*columns, strict=True)):
             yield Piece(*place, ids[offsets[row] : offsets[row + 1]].copy())
 
 
-def _sequences(windows: list[Window], first_id: int, capacity: int, pad_id: int) -> pa.RecordBatch:
+def _sequences(
+    windows: list[Window], first_id: int, capacity: int, pad_id: int, schema: pa.Schema
+) -> pa.RecordBatch:
     padding = np.full(capacity, pad_id, np.int32)
     runs, levels, lengths, layouts = [], [], [], []
     for window in windows:
@@ -154,9 +154,11 @@ def _sequences(windows: list[Window], first_id: int, capacity: int, pad_id: int)
         runs.append(padding[level : lengths[-1]])
         levels.append(level)
         layouts.append(layout)
-    input_ids = list_array(np.concatenate(runs), offsets_of(lengths))
+    kind = schema.field("input_ids").type
+    as_column = list_array if pa.types.is_list(kind) else packed_ids
+    input_ids = as_column(np.concatenate(runs), offsets_of(lengths)).cast(kind)
     sequence_ids = first_id + np.arange(len(windows))
-    return pa.record_batch([sequence_ids, levels, input_ids, layouts], SEQUENCES)
+    return pa.record_batch([sequence_ids, levels, input_ids, layouts], schema)
 
 
 def pack_sequences(
@@ -168,8 +170,9 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack ``docs (doc_id, ids)`` into rows of ``(sequence_id, n_tokens, input_ids, pieces)``.
 
-    ``pieces`` says which ids of which document lie at each offset. ``input_ids`` is padded to
-    ``capacity`` unless its length is a power of two. Sequence ids are unique but have gaps.
+    ``pieces`` says which ids of which document lie at each offset. ``input_ids`` is a list or
+    bytes, as ``ids`` is, and padded to ``capacity`` unless its length is a power of two. Sequence
+    ids are unique but have gaps.
 
     A longer document is cut into full windows and a rest; a shorter one stays whole, unless its
     stream ends with more padding than ``max_padding`` per id and it lies in one of the emptiest
@@ -178,12 +181,16 @@ def pack_sequences(
     and the result does not depend on how the rows were ordered or partitioned.
     """
     n_streams = max(-(-docs.count() // docs_per_stream), 1)
-    size = F.array_size("ids")
+    kind = pa.binary() if dict(docs.dtypes)["ids"] == "binary" else IDS
+    schema = pa.schema(
+        {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "input_ids": kind, "pieces": _LAYOUT}
+    )
+    size = id_count(docs, "ids")
     starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(capacity)))
     pieces = (
-        docs.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+        docs.select(F.col("doc_id").cast("long"), "ids")
         .select("*", size.alias("doc_tokens"), F.explode(starts).alias("start"))
-        .withColumn("ids", F.slice("ids", F.col("start") + 1, capacity))
+        .withColumn("ids", id_range(docs, "ids", F.col("start"), F.lit(capacity)))
         .withColumn("turn", F.xxhash64("doc_id", "start", F.hash("ids")))
         .withColumn("stream", F.pmod("turn", F.lit(n_streams)).cast("int"))
     )
@@ -192,16 +199,16 @@ def pack_sequences(
         windows = pack_stream(_read_pieces(batches), capacity, max_padding)
         next_id = key[0].as_py() << 32
         while some := list(islice(windows, _SEQUENCES_PER_BATCH)):
-            yield _sequences(some, next_id, capacity, pad_id)
+            yield _sequences(some, next_id, capacity, pad_id, schema)
             next_id += len(some)
 
     expose_library()
     streams = pieces.repartitionById(n_streams, "stream").sortWithinPartitions("stream", "turn")
-    return streams.groupBy("stream").applyInArrow(pack, from_arrow_schema(SEQUENCES))
+    return streams.groupBy("stream").applyInArrow(pack, from_arrow_schema(schema))
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
     """The same packing with a row per piece, holding the ``ids`` that lie at its offset."""
     pieces = sequences.select("sequence_id", "input_ids", F.inline("pieces"))
-    ids = F.slice("input_ids", (F.col("offset") + 1).cast("int"), F.col("length").cast("int"))
+    ids = id_range(pieces, "input_ids", F.col("offset"), F.col("length"))
     return pieces.select(*_PIECE_FIELDS, "sequence_id", ids.alias("ids"))

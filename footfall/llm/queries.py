@@ -4,12 +4,9 @@ A dataset is a folder with ``documents``, ``labels``, ``embeddings`` and ``pages
 """
 
 import hashlib
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import (
@@ -26,7 +23,7 @@ from footfall.llm import (
     warc,
 )
 from footfall.llm.batches import flat_lists, map_column
-from footfall.llm.tokenizing import ID_BYTES, token_ids, vocabulary_file
+from footfall.llm.tokenizing import id_count, packed_ids, token_ids, vocabulary_file
 from footfall.operators.lineage import scratch_folder, with_column_once
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -47,30 +44,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _digest(ids: Column, function: Callable, result: pa.DataType) -> Column:
-    """A digest of each list of ids, taken as little-endian unsigned 32-bit integers."""
-
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        flat, offsets = flat_lists(lists)
-        flat = flat.astype("<u4")
-        return pa.array([function(flat[start:end]) for start, end in pairwise(offsets)], result)
-
-    return map_column(ids, digest_ids, result)
-
-
-def _crc32(ids: Column) -> Column:
-    return _digest(ids, zlib.crc32, pa.int64()).alias("ids_crc32")
+def _digest_ids(lists: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids, taken as little-endian 32-bit integers."""
+    packed = packed_ids(*flat_lists(lists)).to_pylist()
+    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of ids, and digests of ids and decoded bytes."""
     ranks = vocabulary_file(MULTILINGUAL_RANKS)
     docs = read_corpus_table(spark, data_dir, "documents")
-    sha256 = _digest(F.col("ids"), lambda ids: hashlib.sha256(ids).hexdigest(), pa.string())
     return with_column_once(docs, "ids", bpe.encode("text", ranks)).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
-        sha256.alias("ids_sha256"),
+        map_column(F.col("ids"), _digest_ids, pa.string()).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
 
@@ -84,16 +71,15 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize documents, end each with the end id, and pack them into training sequences."""
-    ids = token_ids("text", vocabulary_file(TOKENIZER), PACKED_END_ID)
+    ids = token_ids("text", vocabulary_file(TOKENIZER), PACKED_END_ID, as_bytes=True)
     return packing.pack_sequences(docs.select("doc_id", ids.alias("ids")), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of it."""
     pieces = packing.unpack_pieces(pack_documents(read_corpus_table(spark, data_dir, "documents")))
-    return pieces.select(
-        "doc_id", "start", "length", _crc32(F.col("ids")), "doc_tokens", "sequence_id", "offset"
-    )
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +114,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a range-coded token store, and list what is read back from it."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     token_store.write_token_store(docs, folder, vocabulary_file(TOKENIZER), STORED_END_ID)
-    return token_store.read_token_store(spark, folder, as_bytes=True).select(
-        "doc_id",
-        "start",
-        (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"),
-    )
+    stored = token_store.read_token_store(spark, folder, as_bytes=True)
+    n_tokens = id_count(stored, "ids").alias("n_tokens")
+    return stored.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

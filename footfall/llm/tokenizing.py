@@ -12,7 +12,8 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm.batches import (
@@ -185,10 +186,31 @@ def load_tokenizer(tokenizer_file: str) -> BatchTokenizer:
     return BatchTokenizer(tokenizer_file)
 
 
-def token_ids(text: Column | str, tokenizer_file: str, end_id: int | None = None) -> Column:
-    """The ids of a whole text, and then ``end_id`` if that is given. A null text is empty."""
+def token_ids(
+    text: Column | str, tokenizer_file: str, end_id: int | None = None, as_bytes: bool = False
+) -> Column:
+    """The ids of a whole text, and then ``end_id`` if that is given. A null text is empty.
+
+    They come as a list, or with ``as_bytes`` as :func:`packed_ids`, which is cheaper to move.
+    """
+    as_column, kind = (packed_ids, pa.binary()) if as_bytes else (list_array, IDS)
 
     def tokenize(texts: pa.Array) -> pa.Array:
-        return list_array(*load_tokenizer(tokenizer_file).encode(texts, end_id))
+        return as_column(*load_tokenizer(tokenizer_file).encode(texts, end_id))
+
+    return map_column(text_or_empty(text), tokenize, kind)
+
+
+def id_count(rows: DataFrame, name: str) -> Column:
+    """The number of ids in a column that holds them as lists or as bytes."""
+    if dict(rows.dtypes)[name] == "binary":
+        return (F.length(name) / ID_BYTES).cast("long")
+    return F.array_size(name).cast("long")
+
 
-    return map_column(text_or_empty(text), tokenize, IDS)
+def id_range(rows: DataFrame, name: str, start: Column, length: Column) -> Column:
+    """Up to ``length`` ids of such a column, after its first ``start``."""
+    start, length = start.cast("int"), length.cast("int")
+    if dict(rows.dtypes)[name] == "binary":
+        return F.substring(name, ID_BYTES * start + 1, ID_BYTES * length)
+    return F.slice(name, start + 1, length).cast("array<int>")
