@@ -93,8 +93,10 @@ def map_column(
 ) -> Column:
     """A column that ``function`` computes from slices of a column of strings or lists."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]).cast(result) for part in slices(batch)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch):
+                yield function(batch[part]).cast(result)
 
     expose_library()
     apply.__name__ = function.__name__

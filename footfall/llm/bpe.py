@@ -30,12 +30,14 @@ from footfall.llm.batches import (
     map_column,
     text_or_empty,
 )
-from footfall.llm.tokenizing import IDS, SPLIT_PATTERN, ChunkMemo, Encoded, flattened
+from footfall.llm.tokenizing import IDS, SPLIT_PATTERN, ChunkMemo, Encoded, flattened, packed_ids
 
 # How many verdicts on pairs of tokens a Python worker remembers.
 REMEMBERED_PAIRS = 300_000
 
 _NO_MERGE = 1 << 62
+_UNKNOWN_ID = "an id is null or not in {}"
+_ROUND_TRIP = pa.struct({"ids": pa.binary(), "decoded": pa.binary()})
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -63,10 +65,10 @@ class BacktrackingEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of texts without nulls, each match of the pattern encoded on its own."""
-        return self._memo.encode(texts) if self._memo else self._encode_each(texts.to_pylist())
+        return self._memo.encode(texts) if self._memo else self._encode_each(texts)
 
-    def _encode_each(self, texts: list[str]) -> Encoded:
-        return flattened([self._encode_text(text) for text in texts])
+    def _encode_each(self, texts: pa.Array) -> Encoded:
+        return flattened([self._encode_text(text) for text in texts.to_pylist()])
 
     def _encode_text(self, text: str) -> list[int]:
         tokens = []
@@ -130,6 +132,15 @@ def _tokens_by_id(ranks_file: str) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
+def _decoded(ids: np.ndarray, offsets: np.ndarray, ranks_file: str) -> pa.Array:
+    vocabulary = _tokens_by_id(ranks_file)
+    tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
+    if tokens.null_count:
+        raise DataError(_UNKNOWN_ID.format(ranks_file))
+    data, byte_offsets = flat_bytes(tokens)
+    return binary_array(data, byte_offsets[offsets])
+
+
 def encode(text: Column | str, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The ids of a whole text of any length, without special tokens; none if null or empty.
 
@@ -150,12 +161,22 @@ def decode(ids: Column | str, ranks_file: str) -> Column:
     """
 
     def decode_ids(lists: pa.Array) -> pa.Array:
-        vocabulary = _tokens_by_id(ranks_file)
-        known = np.flatnonzero(vocabulary.is_valid().to_numpy(zero_copy_only=False))
-        if not np.isin(lists.flatten().fill_null(-1).to_numpy(), known).all():
-            raise DataError(f"an id is null or not in {ranks_file}")
-        flat, id_offsets = flat_lists(lists)
-        data, byte_offsets = flat_bytes(vocabulary.take(flat))
-        return binary_array(data, byte_offsets[id_offsets])
+        if lists.flatten().null_count:
+            raise DataError(_UNKNOWN_ID.format(ranks_file))
+        return _decoded(*flat_lists(lists), ranks_file)
 
     return map_column(F.col(ids) if isinstance(ids, str) else ids, decode_ids, pa.binary())
+
+
+def round_trip(text: Column | str, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """:func:`encode` and then :func:`decode` in one Python worker, to verify a whole corpus.
+
+    A struct of the ``ids``, as little-endian 32-bit integers, and the bytes ``decoded`` from them.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = _encoder(ranks_file, pattern).encode(texts)
+        both = [packed_ids(*encoded), _decoded(*encoded, ranks_file)]
+        return pa.StructArray.from_arrays(both, _ROUND_TRIP.names)
+
+    return map_column(text_or_empty(text), there_and_back, _ROUND_TRIP)

@@ -3,9 +3,6 @@
 A dataset is a folder with ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +19,8 @@ from footfall.llm import (
     token_store,
     warc,
 )
-from footfall.llm.batches import flat_lists, map_column
-from footfall.llm.tokenizing import id_count, packed_ids, token_ids, vocabulary_file
-from footfall.operators.lineage import scratch_folder, with_column_once
+from footfall.llm.tokenizing import id_count, token_ids, vocabulary_file
+from footfall.operators.lineage import scratch_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,21 +40,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, taken as little-endian 32-bit integers."""
-    packed = packed_ids(*flat_lists(lists)).to_pylist()
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of ids, and digests of ids and decoded bytes."""
     ranks = vocabulary_file(MULTILINGUAL_RANKS)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return with_column_once(docs, "ids", bpe.encode("text", ranks)).select(
+    both = docs.select("doc_id", bpe.round_trip("text", ranks).alias("both"))
+    both = both.select("doc_id", "both.*")
+    return both.select(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        map_column(F.col("ids"), _digest_ids, pa.string()).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        id_count(both, "ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
