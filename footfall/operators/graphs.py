@@ -1,7 +1,7 @@
 """Exact graph algorithms on a table of undirected edges ``(a, b)``.
 
-Both run until nothing changes. A hub's edges are aggregated before any shuffle and joined through
-:func:`lookup`, so no task gathers a node's whole neighbourhood.
+Both run until nothing changes. A hub's edges are aggregated before any shuffle and scattered in
+joins, so no task gathers a node's whole neighbourhood.
 """
 
 from itertools import count
@@ -9,8 +9,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup
+from footfall.operators.joins import fits_broadcast, lookup, salted_join
 from footfall.operators.lineage import materialize, scratch_folder, snapshot
+from footfall.operators.skew import find_hot_keys
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
@@ -22,12 +23,15 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*both_ways)))
 
 
-def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+def _follow(rows: DataFrame, leaders: DataFrame, is_small: bool, *columns: str) -> DataFrame:
     """Replace the nodes in some columns with their leaders, where they have one."""
     followed = rows
     for column in columns:
         moves = leaders.select("node", "leader").toDF(column, "_to")
-        followed = lookup(followed, moves, [column], like=rows)
+        if is_small:
+            followed = followed.join(F.broadcast(moves), column, "left")
+        else:
+            followed = salted_join(followed, moves, find_hot_keys(rows, [column]))
         followed = followed.withColumn(column, F.coalesce("_to", column)).drop("_to")
     return followed
 
@@ -45,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lot. With fresh lots each time the graph shrinks geometrically whatever its shape, so a chain
     of n nodes takes about log n iterations (randomised contraction, Bögeholz et al., ICDE 2020).
     """
-    contractions = []
+    contractions, is_small = [], False
     for iteration in count():
         edges = snapshot(
             edges.where("a != b")
@@ -56,13 +60,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         lowest = F.min(F.least(_draw("node", iteration), _draw("neighbour", iteration)))
         leaders = materialize(_arcs(edges).groupBy("node").agg(lowest.node.alias("leader")))
-        contractions.append(leaders)
-        edges = _follow(edges, leaders, "a", "b")
+        # The graph only shrinks, so once its leaders are measured to be small, all later ones are.
+        is_small = is_small or fits_broadcast(leaders)
+        contractions.append((leaders, is_small))
+        edges = _follow(edges, leaders, is_small, "a", "b")
 
     # From the smallest graph back to the first, so that each table is read once.
-    components = contractions.pop()
-    while contractions:
-        components = materialize(_follow(contractions.pop(), components, "leader"))
+    components, is_small = contractions.pop()
+    for leaders, are_small in reversed(contractions):
+        components = materialize(_follow(leaders, components, is_small, "leader"))
+        is_small = are_small
     return components.select("node", "leader")
 
 

@@ -130,11 +130,10 @@ class Warehouse:
         keys = ids.union(self.facts.read().select(dimension.fact_key))
 
         note = f"{self.root}/_last_keys/{dimension.table}"
-        hint, last = files.read_note(self.spark, note), None
-        if hint.isdigit():
-            _, last = extent(keys.where(F.col("id") >= int(hint)), "id")
-        if last is None:
-            _, last = extent(keys, "id")
+        hint = files.read_note(self.spark, note)
+        for searched in [f"id > {hint}", f"id = {hint}"] * hint.isdigit() + ["true"]:
+            if (last := extent(keys.where(searched), "id")[1]) is not None:
+                break
         files.write_note(self.spark, note, str(last or 0))
         return last or 0
 

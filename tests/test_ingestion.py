@@ -149,7 +149,7 @@ def test_polling_retries_and_gives_the_same_batches_as_slicing(spark, tmp_path,
     assert set(rows(responses.join(down_alone, "endpoint_id"), "status")) == {(None,)}
 
     store = StageStore(spark, str(tmp_path))
-    assert extract.extract_batches(responses, store, period).count() == 24
+    assert extract.extract_batches(responses, store, period.in_whole_slices()).count() == 24
     staged = rows(store.raw.read(), *schemas.BATCHED_EVENTS.names)
     assert staged == rows(slices.slice_events(golden_events))
 
