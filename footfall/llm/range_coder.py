@@ -3,7 +3,7 @@
 The chance of the next id is a weighted sum of three predictions: how often each id has occurred
 (order 0), the id that tends to follow the last one (order 1), and the id that tends to follow the
 last two (order 2). The weights depend on how confident the two guesses are and are learned as the
-block goes by. Everything starts afresh in each block, and all arithmetic is on integers.
+block goes by. Everything starts afresh in each block, and all arithmetic is exact.
 
 A block is cut into *lanes* of consecutive ids. Each lane has its own range coder, and all advance
 one id per step against a shared model, so that a step is a few dozen array operations.
@@ -12,7 +12,7 @@ one id per step against a shared model, so that a step is a few dozen array oper
 import numpy as np
 
 MAX_VOCABULARY = 1 << 20
-LANE_IDS = 1024
+LANE_IDS = 1000
 
 _TOTAL_BITS = 30
 _WORD_BITS = 32
@@ -24,26 +24,35 @@ _LEVELS = 1 << _CONFIDENCE_BITS
 # A guess gains this much confidence when right and loses one when wrong, so it holds its place
 # as long as it is right about one time in four.
 _REWARD = 3
-_CONFIDENCE_CHANGE = np.array(
-    [[-min(level, 1), min(_REWARD, _LEVELS - 1 - level)] for level in range(_LEVELS)]
-).ravel()
+
+# Orders 0 and 1 and the weights have few contexts. After this many ids they hardly move any more,
+# and learn from only one step in a few.
+_SETTLING_IDS = 1 << 19
+_SETTLED_STRIDE = 7
+
+
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Look up places that are known to exist, by numpy's quickest way."""
+    return table.take(places, mode="wrap")
 
 
 class _Guesses:
     """For each context, the id that tends to follow it and the confidence in that id."""
 
     def __init__(self, n_contexts: int):
-        self._table = np.zeros(n_contexts, np.int64)
+        self._table = np.zeros(n_contexts, np.int32)
 
     def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts)
+        self._contexts, self._entries = contexts, _at(self._table, contexts)
         self.ids = self._entries >> _CONFIDENCE_BITS
         self.confidence = self._entries & (_LEVELS - 1)
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
         """A guess without confidence gives way. Of lanes in one context, the last has its say."""
-        entries = np.where(self.confidence, self._entries, ids << _CONFIDENCE_BITS)
-        self._table[self._contexts] = entries + _CONFIDENCE_CHANGE.take(2 * self.confidence + right)
+        guesses = self.ids + (ids - self.ids) * (self.confidence == 0)
+        change = right.view(np.int8) * (_REWARD + 1) - 1
+        confidence = np.minimum(np.maximum(self.confidence + change, 0), _LEVELS - 1)
+        self._table[self._contexts] = guesses << _CONFIDENCE_BITS | confidence
 
 
 class _Mixture:
@@ -54,34 +63,33 @@ class _Mixture:
         self._counts = np.zeros(vocabulary, np.int64)
         self._first, self._second = _Guesses(vocabulary), _Guesses(1 << _ORDER_2_BITS)
         self._wins = np.zeros(3 * 2 * _LEVELS**2, np.int64)
-        self._unlearned: list[tuple[np.ndarray, np.ndarray]] = []
         self._n_steps = 0
-        self._last = np.zeros(n_lanes, np.int64)
+        self._last = np.zeros(n_lanes, np.int32)
         self._rescale()
-        self._predict(self._last)
+        self._predict(self._last, self._last)
 
     def _rescale(self) -> None:
         """Turn the counts into order-0 frequencies and mixing weights, none of them zero."""
         spare = (1 << self._order_0_bits) - len(self._counts)
         counts = 64 * self._counts + 1
-        self._frequencies = 1 + counts * spare // counts.sum()
-        self._below = np.cumsum(self._frequencies) - self._frequencies
+        self._frequencies = (1 + counts * spare // counts.sum()).astype(np.int32)
+        self._below = np.cumsum(self._frequencies, dtype=np.int32) - self._frequencies
         self._id_at = None
 
         wins = self._wins.reshape(-1, 3).T + [[4], [1], [1]]
         scale = np.maximum((wins[0] << (_TOTAL_BITS - self._order_0_bits)) // wins.sum(0), 1)
         rest = (1 << _TOTAL_BITS) - (scale << self._order_0_bits)
         first_mass = rest * wins[1] // (wins[1] + wins[2])
-        self._weights = scale, first_mass, rest - first_mass
+        self._weights = list(np.array([scale, first_mass, rest - first_mass], np.int32))
 
-    def _predict(self, ids: np.ndarray) -> None:
+    def _predict(self, ids: np.ndarray, as_index: np.ndarray) -> None:
         first, second = self._first, self._second
-        first.look_up(ids)
-        second.look_up((self._last * 40_503 + ids) & ((1 << _ORDER_2_BITS) - 1))
+        first.look_up(as_index)
+        second.look_up(((self._last * 40_503 + ids) & (1 << _ORDER_2_BITS) - 1).astype(np.intp))
         self._last = ids
         levels = first.confidence * _LEVELS + second.confidence
-        self._states = 2 * levels + (first.ids == second.ids)
-        self._scale, self._mass_1, self._mass_2 = (w.take(self._states) for w in self._weights)
+        self._states = (2 * levels + (first.ids == second.ids)).astype(np.intp)
+        self._scale, self._mass_1, self._mass_2 = [_at(w, self._states) for w in self._weights]
 
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
@@ -90,34 +98,32 @@ class _Mixture:
             self._id_at = np.repeat(every_id, self._frequencies)
         # A guess's mass lies at the start of its id's interval. Taking both out leaves order 0.
         first, second = self._first.ids, self._second.ids
-        past_1 = points - self._scale * self._below.take(first) - self._mass_2 * (second < first)
-        points = points - np.minimum(np.maximum(past_1, 0), self._mass_1)
-        past_2 = points - self._scale * self._below.take(second)
-        points -= np.minimum(np.maximum(past_2, 0), self._mass_2)
-        return self._id_at.take(points // self._scale).astype(np.int64)
+        start_1 = self._scale * _at(self._below, first) + self._mass_2 * (second < first)
+        points = np.maximum(np.minimum(points, start_1), points - self._mass_1)
+        start_2 = self._scale * _at(self._below, second)
+        points = np.maximum(np.minimum(points, start_2), points - self._mass_2)
+        # Doubles divide numbers of this size exactly enough, and much faster than integers do.
+        return _at(self._id_at, (points / self._scale).astype(np.intp)).astype(np.int32)
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of each lane's interval for its next id, and learn that id."""
-        first, second = self._first, self._second
+        first, second, as_index = self._first, self._second, ids.astype(np.intp)
         right_1, right_2 = ids == first.ids, ids == second.ids
-        start = self._scale * self._below.take(ids)
+        start = self._scale * _at(self._below, as_index)
         start += self._mass_1 * (ids > first.ids) + self._mass_2 * (ids > second.ids)
-        size = self._scale * self._frequencies.take(ids)
+        size = self._scale * _at(self._frequencies, as_index)
         size += self._mass_1 * right_1 + self._mass_2 * right_2
 
-        first.learn(ids, right_1)
-        second.learn(ids, right_2)
-        winner = (right_1 | right_2).view(np.uint8) + right_2.view(np.uint8)
-        self._unlearned.append((ids, 3 * self._states + winner))
         self._n_steps += 1
+        second.learn(ids, right_2)
+        if self._n_steps * len(ids) <= _SETTLING_IDS or self._n_steps % _SETTLED_STRIDE == 0:
+            first.learn(ids, right_1)
+            np.add.at(self._counts, as_index, 1)
+            np.add.at(self._wins, 3 * self._states + (right_1 | right_2) + right_2, 1)
         if self._n_steps.bit_count() == 1:
-            seen, wins = map(np.concatenate, zip(*self._unlearned, strict=True))
-            self._counts += np.bincount(seen, minlength=len(self._counts))
-            self._wins += np.bincount(wins, minlength=len(self._wins))
-            self._unlearned.clear()
             self._rescale()
-        self._predict(ids)
-        return start.view(np.uint64), size.view(np.uint64)
+        self._predict(ids, as_index)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
 
 def _layout(n_ids: int) -> tuple[int, int]:
@@ -144,8 +150,8 @@ def compress(ids: np.ndarray, vocabulary: int) -> bytes:
         cursors[chosen], low[chosen] = places + 1, settled << _WORD_BITS
         span[chosen] <<= _WORD_BITS
 
-    for step in np.ascontiguousarray(lanes.T):
-        start, size = model.advance(step.astype(np.int64))
+    for step in np.ascontiguousarray(lanes.T, np.int32):
+        start, size = model.advance(step)
         span >>= _TOTAL_BITS
         start *= span
         low += start
@@ -177,7 +183,7 @@ def decompress(code: bytes, n_ids: int, vocabulary: int) -> np.ndarray:
     steps = np.empty((n_steps, n_lanes), np.int32)
     for step in steps:
         span >>= _TOTAL_BITS
-        step[:] = ids = model.ids_at((above_low // span).view(np.int64))
+        step[:] = ids = model.ids_at((above_low // span).astype(np.int32))
         start, size = model.advance(ids)
         above_low -= span * start
         span *= size
