@@ -28,6 +28,7 @@ from footfall.llm.page_examples import (
     Example,
     composed_example,
     labelled_by_markup,
+    telling_paths,
 )
 from footfall.llm.sampling import bounded_sample
 from footfall.llm.words import Spellings, Words
@@ -84,7 +85,8 @@ def _path_buckets(path: frozenset[str], block_tag: str) -> list[int]:
 def leaf_sequences(pages: Sequence[Page]) -> bilstm.Sequences:
     """The pages as the labeller reads them."""
     leaves: list[Leaf] = [leaf for page in pages for leaf in page.leaves]
-    paths = [_path_buckets(leaf.element.path, leaf.block.tag) for leaf in leaves]
+    block_tags = (leaf.block.tag for leaf in leaves)
+    paths = list(map(_path_buckets, chain.from_iterable(map(telling_paths, pages)), block_tags))
     marks = np.fromiter(chain.from_iterable(paths), np.int32)
 
     words = Words(pc.utf8_lower(pa.array([leaf.text for leaf in leaves], pa.large_string())))

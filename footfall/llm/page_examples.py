@@ -56,24 +56,42 @@ MARK_GROUPS = {
 }
 _HEADINGS = frozenset(("h1", "h2", "h3"))
 
+_PLAIN_BLOCKS = ("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>")
+_RICH_BLOCKS = (
+    "<p><b>{}</b></p>",
+    "<p><em>{}</em></p>",
+    "<p><strong>{}</strong></p>",
+    "<blockquote><p>{}</p></blockquote>",
+    "<ul><li>{}</li></ul>",
+    "<ol><li>{}</li></ol>",
+    "<dl><dd>{}</dd></dl>",
+    "<pre><code>{}</code></pre>",
+    "<figure><figcaption>{}</figcaption></figure>",
+)
+
 # Opens each block of a composed article until its label has been read off: a noncharacter.
-_ARTICLE_MARK = "﷐"
+_ARTICLE_MARK = "\ufdd0"
 
 Example = tuple[Page, list[bool]]
 
 
+def telling_paths(page: Page) -> list[frozenset[str]]:
+    """The leaves' tag paths, less names like "sidebar-left" on a wrapper of the whole page."""
+    paths = [leaf.element.path for leaf in page.leaves]
+    misleading = _BOILERPLATE_MARKS.intersection(*set(paths))
+    has_other_parts = any(path & _BOILERPLATE_MARKS != misleading for path in set(paths))
+    return [path - misleading for path in paths] if misleading and has_other_parts else paths
+
+
 def labelled_by_markup(page: Page) -> Example | None:
-    """The page with its article marked, if it has an ``article`` or ``main`` element with text."""
-    for container in ("article", "main"):
-        labels = [
-            container in (path := leaf.element.path)
-            and path.isdisjoint(_BOILERPLATE_MARKS)
-            and ("header" not in path or leaf.block.tag in _HEADINGS)
-            for leaf in page.leaves
-        ]
-        if any(labels):
-            return page, labels
-    return None
+    """The page with its article marked, if it has an ``article`` element with text."""
+    labels = [
+        "article" in path
+        and path.isdisjoint(_BOILERPLATE_MARKS)
+        and ("header" not in path or leaf.block.tag in _HEADINGS)
+        for leaf, path in zip(page.leaves, telling_paths(page), strict=True)
+    ]
+    return (page, labels) if any(labels) else None
 
 
 class _Composer:
@@ -84,6 +102,7 @@ class _Composer:
         self._semantic, self._named = rng.choice([(1, 0), (0.6, 0.7), (0, 1), (0.3, 0.4), (0, 0)])
         self._in_english = rng.random() < 0.4
         self._has_classes = rng.random() < 0.6
+        self._is_stub = max(self._semantic, self._named) == 1 and rng.random() < 0.2
         self._is_table = rng.random() < (0.03 if self._semantic else 0.2)
 
     def _maybe(self, chance: float) -> bool:
@@ -120,9 +139,9 @@ class _Composer:
         return inner
 
     def _prose(self, least: int, most: int) -> str:
-        return self._rng.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>"]).format(
-            self._words(least, most)
-        )
+        """Now and then in markup that articles use too, so that no such tag gives a block away."""
+        forms = _RICH_BLOCKS if self._maybe(0.25) else _PLAIN_BLOCKS
+        return self._rng.choice(forms).format(self._words(least, most))
 
     def _links(self, part: str, most_words: int = 2) -> str:
         around, item = self._rng.choice([("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "{} | ")])
@@ -138,7 +157,9 @@ class _Composer:
         return self._box("comment", line.format(self._phrase("comment")) + body + reply)
 
     def _part(self, part: str, telling: bool = False) -> str:
-        heading = f"<h3>{self._phrase(part if part in PHRASES else 'menu')}</h3>" * self._maybe(0.7)
+        level = self._rng.choice(["h2", "h2", "h3", "h3", "h4", "p"])
+        title = self._phrase(part if part in PHRASES else "menu", 5)
+        heading = f"<{level}>{title}</{level}>" * self._maybe(0.7)
         match part:
             case "header":
                 name = self._rng.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"])
@@ -168,7 +189,7 @@ class _Composer:
 
     def _article_block(self, paragraph: str) -> str:
         def own(least: int, most: int) -> str:
-            return _ARTICLE_MARK + self._words(least, most)
+            return _ARTICLE_MARK + self._words(*((1, 2) if self._is_stub else (least, most)))
 
         def cell() -> str:
             return f"<td>{own(1, 5)}</td>"
@@ -196,24 +217,26 @@ class _Composer:
         return "".join(self._rng.sample(parts, len(parts)) if self._maybe(0.3) else parts)
 
     def page(self) -> str:
-        title = self._words(2, 12)
+        title = self._words(1, 2 if self._is_stub else 12)
         paragraph = self._rng.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>"])
         intruders = dict.fromkeys(("advert", "share", "sidebar", "form", "notice"), 0.025)
         wrappers = ["<section><div>{}</div></section>", "<section>{}</section>", "<div>{}</div>"]
         wrapper = self._rng.choice(wrappers) if self._maybe(0.15) else "{}"
         body = self._some(
             1,
-            self._rng.choice([3, 8, 16]),
+            self._rng.choice([1, 3] if self._is_stub else [3, 8, 16]),
             lambda: wrapper.format(self._article_block(paragraph)) + self._parts(intruders, True),
         )
         level = self._rng.choice(["h1", "h1", "h1", "h2"])
         heading = f"<{level}>{_ARTICLE_MARK}{title}</{level}>" * self._maybe(0.85)
-        if self._semantic == 1 and self._maybe(0.3):
+        if self._semantic == 1 and self._maybe(0.45):
             heading = f"<header>{heading}{self._prose(2, 6) * self._maybe(0.5)}</header>"
         ending = self._parts({"share": 0.15, "footer": 0.1, "comments": 0.15}, telling=True)
-        article = self._box("article", heading + self._framed(body) + ending) * self._maybe(0.96)
+        article = heading + self._framed(body) + ending
+        if self._is_stub or self._is_table or "<header>" in heading or self._maybe(0.9):
+            article = self._box("article", article)
 
-        column = self._parts({"menu": 0.2, "advert": 0.2}) + article
+        column = self._parts({"menu": 0.2, "advert": 0.2}) + article * self._maybe(0.96)
         column += self._parts({"share": 0.2, "advert": 0.2, "comments": 0.5, "form": 0.15})
         left, right = self._parts({"sidebar": 0.2}), self._parts({"sidebar": 0.5})
         columns = [left, self._framed(column), right]
