@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from footfall.errors import DataError
 from footfall.llm.batches import Batches, map_batches, slices
-from footfall.llm.html_blocks import Page, attributes_of, read_page
+from footfall.llm.html_blocks import Page, attributes_of, skim_page
 from footfall.llm.warc import Headers, Record, digest, digest_matches
 
 DERIVED = pa.schema(
@@ -124,8 +124,8 @@ def _read_response(response: Record) -> tuple[dict, str | None]:
         return facts, text
     if not media_type and not text.lstrip().startswith("<"):
         return facts, None
-    page = read_page(text)
-    return {**facts, **_page_facts(page)}, "\n".join(leaf.text for leaf in page.leaves)
+    page, text = skim_page(text)
+    return {**facts, **_page_facts(page)}, text
 
 
 def _record_id(*parts: str) -> str:

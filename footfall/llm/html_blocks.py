@@ -3,6 +3,7 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -80,7 +81,11 @@ def unescape(text: str) -> str:
     """Decode character references. A number too long for Python to read stands for U+FFFD."""
     if "&" not in text:
         return text
-    return html.unescape(re.sub(r"&#\d{4000,};?", "�", text))
+    return html.unescape(re.sub(r"&#\d{4000,};?", "\ufffd", text))
+
+
+def _one_line(text: str) -> str:
+    return " ".join(text.split())
 
 
 def attributes_of(source: str) -> dict[str, str]:
@@ -110,7 +115,7 @@ class _Reader:
         self._runs: list[tuple[str, Element]] = []
 
     def text(self, run: str) -> None:
-        self._runs.append((unescape(run), self._open[-1]))
+        self._runs.append((run, self._open[-1]))
 
     def start(self, tag: str, source: str) -> None:
         is_block = tag in BLOCK_TAGS
@@ -158,7 +163,7 @@ class _Reader:
 
     def _end_leaf(self) -> None:
         runs, self._runs = self._runs, []
-        if runs and (text := " ".join("".join(run for run, _ in runs).split())):
+        if runs and (text := _one_line("".join(run for run, _ in runs))):
             sizes = [len(run.strip()) for run, _ in runs]
             linked = sum(n for n, (_, held) in zip(sizes, runs, strict=True) if "a" in held.path)
             block = self._open[self._open[-1].block_depth]
@@ -167,27 +172,48 @@ class _Reader:
             self.page.leaves.append(Leaf(text, element, block, linked / sum(sizes)))
 
 
+def _tokens(source: str, page: Page) -> Iterator[tuple[str, str, str, bool]]:
+    """Each tag as ``(text before it, name, attributes, is_end)``; other markup has no name.
+
+    What is never shown is skipped, and the title and references are noted on the page.
+    """
+    place = int(source.startswith("\ufeff"))
+    while markup := _MARKUP.search(source, place):
+        is_end, tag, attributes = markup.groups("")
+        text, tag, place = source[place : markup.start()], tag.lower(), markup.end()
+        if tag in _END_OF:
+            if not is_end and not attributes.endswith("/"):
+                end = _END_OF[tag].search(source, place)
+                if end and tag == "title" and page.title is None:
+                    page.title = _one_line(unescape(source[place : end.start()]))
+                place = end.end() if end else len(source)
+            tag = ""
+        elif tag in _NOTED_TAGS and not is_end:
+            page.references.append((tag, attributes))
+        yield text and unescape(text), tag, attributes, bool(is_end)
+    yield unescape(source[place:]), "", "", False
+
+
 def read_page(source: str) -> Page:
     """Split a whole page into leaves, with references decoded and white space made one space."""
-    reader, place = _Reader(), int(source.startswith("﻿"))
-    while markup := _MARKUP.search(source, place):
-        if markup.start() > place:
-            reader.text(source[place : markup.start()])
-        place = markup.end()
-        is_end, tag, attributes = markup.groups()
-        if not tag:
-            continue
-        tag = tag.lower()
-        if is_end:
+    reader = _Reader()
+    for text, tag, attributes, is_end in _tokens(source, reader.page):
+        if text:
+            reader.text(text)
+        if tag and is_end:
             reader.end(tag)
-        elif tag not in _END_OF:
-            if tag in _NOTED_TAGS:
-                reader.page.references.append((tag, attributes))
+        elif tag:
             reader.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            end = _END_OF[tag].search(source, place)
-            if end and tag == "title" and reader.page.title is None:
-                reader.page.title = " ".join(unescape(source[place : end.start()]).split())
-            place = end.end() if end else len(source)
-    reader.text(source[place:])
     return reader.finish()
+
+
+def skim_page(source: str) -> tuple[Page, str]:
+    """A page without its leaves, and all its text with a block to a line. No tree is built."""
+    page, lines, runs = Page(), [], []
+    for text, tag, _, _ in _tokens(source, page):
+        if text:
+            runs.append(text)
+        if runs and tag in BLOCK_TAGS:
+            lines.append("".join(runs))
+            runs = []
+    return page, "\n".join(filter(None, map(_one_line, [*lines, "".join(runs)])))

@@ -122,18 +122,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     filters = language.fit_language_filters(docs.where(~held_out))
-    predicted = docs.select(
-        "doc_id", held_out.alias("held_out"), language.predict_language("text", filters).alias("best")
-    )
-    return predicted.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
+    best = language.predict_language("text", filters).alias("best")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), best)
+    return predicted.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score")
 
 
 def archived_derivatives(records: DataFrame) -> DataFrame:
     """Write the derivatives of a crawl's records to WARC files, and list what the files hold."""
     spark = records.sparkSession
     paths = warc.write_warc(derivatives.derive_records(records), scratch_folder(spark, "derived"))
-    described = warc.read_warc(spark, paths).select(warc.describe(F.col("record")).alias("record"))
-    return described.select("record.*").select(
+    return warc.read_warc(spark, paths, described=True).select(
         *warc.HEADER_COLUMNS, "digest_matches", F.col("block").cast("string").alias("content")
     )
 

@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import DataError
@@ -21,7 +21,7 @@ from footfall.llm.record_files import read_records, write_records
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_START = b"WARC/1."
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.I)
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_FOLD = re.compile(r"\n[ \t]+")
 
 # A record that claims to be longer is taken to be damaged rather than searched for its end.
 _MAX_RECORD_BYTES = 1 << 30
@@ -40,15 +40,15 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
     "block_digest": "WARC-Block-Digest",
 }
-DESCRIPTION = pa.struct(
+_ROWS = pa.schema({"file": pa.string(), "record": pa.binary()})
+_DESCRIBED_ROWS = pa.schema(
     {
-        **dict.fromkeys(HEADER_COLUMNS, pa.string()),
+        **dict.fromkeys(["file", *HEADER_COLUMNS], pa.string()),
         "digest_matches": pa.bool_(),
         "block": pa.binary(),
         "problem": pa.string(),
     }
 )
-_ROWS = pa.schema({"file": pa.string(), "record": pa.binary()})
 
 
 class Headers:
@@ -61,8 +61,9 @@ class Headers:
     @classmethod
     def parse(cls, head: bytes) -> tuple[str, "Headers"]:
         """The first line of a WARC or HTTP head, and the fields after it."""
-        first, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
-        parts = (line.replace("\r", " ").partition(":") for line in lines)
+        text = head.decode(errors="replace").replace("\r", "")
+        first, *lines = _FOLD.sub(" ", text).split("\n")
+        parts = [line.partition(":") for line in lines]
         return first.strip(), cls([(name.strip(), value.strip()) for name, _, value in parts if _])
 
     def get(self, name: str) -> str | None:
@@ -124,15 +125,6 @@ def _describe(data: bytes | None) -> dict:
     return {**row, "digest_matches": matches, "block": record.block}
 
 
-def describe(record: Column) -> Column:
-    """A struct of a record's main headers and its block, or of the ``problem`` with reading it."""
-
-    def parse_records(records: pa.Array) -> pa.Array:
-        return pa.array(list(map(_describe, records.to_pylist())), DESCRIPTION)
-
-    return map_column(record, parse_records, DESCRIPTION)
-
-
 def _gzip_members(data: bytes) -> bytes:
     pieces = (data[at : at + _MAX_MEMBER_BYTES] for at in range(0, len(data), _MAX_MEMBER_BYTES))
     return b"".join(zlib.compress(piece, level=1, wbits=31) for piece in pieces)
@@ -184,25 +176,32 @@ def _whole_records(cuts: Iterator[bytes]) -> Iterator[bytes]:
             yield first.removesuffix(_BLANK_LINE)
 
 
-def _reassemble(batches: Batches) -> Batches:
+def _reassemble(batches: Batches, described: bool) -> Batches:
     cuts = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    rows, n_bytes = [], 0
+    rows, n_bytes, schema = [], 0, _DESCRIBED_ROWS if described else _ROWS
     for file, of_file in groupby(cuts, itemgetter(0)):
         for record in _whole_records(map(itemgetter(1), of_file)):
-            rows.append({"file": file, "record": record})
+            rows.append({"file": file, **(_describe(record) if described else {"record": record})})
             n_bytes += len(record)
             if n_bytes > SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _ROWS)
+                yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _ROWS)
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_warc(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_warc(spark: SparkSession, paths: Sequence[str], described: bool = False) -> DataFrame:
     """``(file, record)`` for each record of some ``.warc`` or ``.warc.gz`` files or folders.
 
+    With ``described``, the record gives way to its main headers, its ``block`` and whether that
+    matches its digest, or else the ``problem`` with reading it.
+
     Files are streamed, never held whole. A damaged record is passed on as it is. Spark shares a
     large uncompressed file among tasks, and a record that embeds another archive shows as damaged
     if it is split there.
     """
+
+    def whole_records(batches: Batches) -> Batches:
+        return _reassemble(batches, described)
+
     cuts = read_records(spark, paths, (_BLANK_LINE + _VERSION_START).decode())
-    return map_batches(cuts, _reassemble, _ROWS)
+    return map_batches(cuts, whole_records, _DESCRIBED_ROWS if described else _ROWS)
