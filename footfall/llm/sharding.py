@@ -5,22 +5,30 @@ stretch of the output form a hypergeometric *communication matrix* (Gustedt, 200
 drawn first; each partition permutes its rows and deals them out by its row of the matrix; and each
 stretch permutes what it receives.
 
-A shard is cut into *segments*, so that none has to pass through one task. The matrix is never held
-anywhere: each task derives its own row from the seed, as a retry of that task will again.
+The input partitions, or *sources*, are runs of rows of one file, so they stay the same however the
+files are shared among tasks. A shard is cut into *segments*, so that none has to pass through one
+task. The matrix is never held anywhere: each task derives the rows that it needs from the seed.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from footfall.errors import DataError
-from footfall.llm.batches import Batches, expose_library, offsets_of
+from footfall.llm.batches import Batches, offsets_of
 from footfall.operators.lineage import snapshot
 from footfall.operators.skew import shuffle_width
+from footfall.operators.workers import expose_library
+from footfall.schemas import INTEGER, LONG, schema_of
+
+SOURCE_ROWS = 1 << 20
+
+_DEALT = schema_of(segment=INTEGER, lot=LONG, first_slot=LONG)
 
 
 def draw_hypergeometric(rng: np.random.Generator, stock: np.ndarray, n: int) -> np.ndarray:
@@ -64,27 +72,32 @@ class CommunicationMatrix:
         return stock
 
 
-def _deal(rows: DataFrame, matrix: CommunicationMatrix, first_slots: np.ndarray) -> DataFrame:
-    """Give the rows of each source, in the order they come, their segment and its first slot."""
-
-    def deal(batches: Batches) -> Batches:
-        cuts, n_dealt = {}, {}
+@dataclass(frozen=True)
+class _Dealer:
+    """Tells each row its segment. ``sources`` maps a source's hash to its row of the matrix."""
+
+    matrix: CommunicationMatrix
+    sources: dict[int, int]
+    first_slots: np.ndarray
+
+    def _draw(self, source_hash: int) -> np.ndarray:
+        """For each row of a source: its segment, and its lot in that segment's permutation."""
+        source = self.sources[source_hash]
+        rng = np.random.default_rng([self.matrix.seed, source, source])
+        counts = self.matrix.row(source)
+        segments = rng.permutation(np.repeat(np.arange(len(counts)), counts))
+        return np.column_stack([segments, rng.integers(1 << 63, size=len(segments))])
+
+    def deal(self, batches: Batches) -> Batches:
+        draw = lru_cache(maxsize=2)(self._draw)
         for batch in batches:
-            sources, segments = batch["source"].to_numpy(), np.empty(len(batch), np.int64)
-            for source, n_rows in zip(*np.unique(sources, return_counts=True), strict=True):
-                if source not in cuts:
-                    cuts[source], n_dealt[source] = np.cumsum(matrix.row(source)), 0
-                ranks = n_dealt[source] + np.arange(n_rows)
-                segments[sources == source] = np.searchsorted(cuts[source][:-1], ranks, "right")
-                n_dealt[source] += n_rows
-            batch = batch.append_column("segment", pa.array(segments))
-            yield batch.append_column("first_slot", pa.array(first_slots[segments]))
-        if not n_dealt.items() <= dict(enumerate(matrix.sent)).items():
-            raise DataError("the partitions of the rows changed after they were counted")
-
-    expose_library()
-    added = [StructField("segment", LongType()), StructField("first_slot", LongType())]
-    return rows.mapInArrow(deal, StructType([*rows.schema, *added]))
+            sources, places = batch["source"].to_numpy(), batch["place"].to_numpy()
+            drawn = np.empty((len(batch), 2), np.int64)
+            for source in dict.fromkeys(sources.tolist()):
+                drawn[sources == source] = draw(source)[places[sources == source]]
+            segments, lots = drawn.T
+            added = [segments.astype(np.int32), lots, self.first_slots[segments]]
+            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *_DEALT.names])
 
 
 def shuffle_into_shards(
@@ -92,38 +105,39 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, which counts from 0 in each; shards differ by one row at most.
 
-    The rows are read twice and must fall into the same partitions both times. Pass ``stored`` if
-    they come straight from files; otherwise they are first written to the shared folder. The same
-    seed and partitions give the same result, and each output partition is a run of slots in order.
+    Rows are told apart by their place in a Parquet file. Pass ``stored`` if they are a whole stored
+    table; otherwise they are first written to the shared folder. The same seed, files and number of
+    shuffle partitions give the same result, and each output partition is a run of slots in order.
 
     Rows are never looked into: nulls, long texts and copies are all just rows, and copies are
     scattered like any others. Columns named ``shard`` or ``slot`` are replaced. With fewer rows
-    than shards the last shards are empty.
+    than shards, or none, the last shards are empty.
     """
     rows = rows.drop("shard", "slot")
     rows = rows if stored else snapshot(rows)
-    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    sent = np.array([counts.get(source, 0) for source in range(max(counts, default=0) + 1)])
-
-    per_shard = -(-max(len(sent), shuffle_width(rows.sparkSession)) // n_shards)
+    origin = rows.metadataColumn("_metadata")
+    source = [origin.file_path.alias("file"), F.floor(origin.row_index / SOURCE_ROWS).alias("run")]
+    source_hash, place = F.xxhash64("file", "run").alias("source"), origin.row_index % SOURCE_ROWS
+    placed = rows.select(F.struct("*").alias("row"), *source, place.alias("place"))
+
+    counted = placed.groupBy("file", "run").agg(source_hash, F.count("*"), F.max("place"))
+    in_order = counted.toArrow().sort_by([("file", "ascending"), ("run", "ascending")])
+    hashes, sent, last_places = (column.to_numpy() for column in in_order.columns[2:])
+    if not np.array_equal(sent, last_places + 1):
+        raise DataError("rows passed as stored must be a whole table, without filters or joins")
+
+    per_shard = -(-shuffle_width(rows.sparkSession) // n_shards)
     sizes = np.array([even_split(size, per_shard) for size in even_split(sent.sum(), n_shards)])
-    first_slots = (np.cumsum(sizes, axis=1) - sizes).ravel()
-    matrix = CommunicationMatrix(sent, sizes.ravel(), seed)
-
-    # A row's place in its file identifies it, so both permutations come out the same on a retry.
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        F.spark_partition_id().alias("source"),
-        F.monotonically_increasing_id().alias("place"),
+    dealer = _Dealer(
+        CommunicationMatrix(sent, sizes.ravel(), seed),
+        {value: number for number, value in enumerate(hashes.tolist())},
+        (np.cumsum(sizes, axis=1) - sizes).ravel(),
     )
-    first_lot, second_lot = (F.xxhash64(F.lit(seed), F.lit(step), "place") for step in (1, 2))
-    exchanged = (
-        _deal(placed.sortWithinPartitions(first_lot, "place"), matrix, first_slots)
-        .withColumn("segment", F.col("segment").cast("int"))
-        .repartitionById(sizes.size, "segment")
-    )
-    rank = F.row_number().over(Window.partitionBy("segment").orderBy(second_lot, "place"))
-    return exchanged.select(
+    expose_library()
+    placed = placed.select("row", source_hash, "place")
+    dealt = placed.mapInArrow(dealer.deal, StructType([*placed.schema, *_DEALT]))
+    rank = F.row_number().over(Window.partitionBy("segment").orderBy("lot", "source", "place"))
+    return dealt.repartitionById(sizes.size, "segment").select(
         "row.*",
         F.floor(F.col("segment") / per_shard).cast("int").alias("shard"),
         (F.col("first_slot") + rank - 1).alias("slot"),
