@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from footfall.llm.batches import expose_library, flat_bytes, map_column, text_or_empty
+from footfall.llm.batches import flat_bytes, map_column, text_or_empty
 from footfall.llm.pigeonring import BITS, Ring, link_leaders
 from footfall.llm.words import Words
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import snapshot
 from footfall.operators.skew import shuffle_width
+from footfall.operators.workers import expose_library
 
 SEED = 42
 SHINGLE_WORDS = 4
@@ -26,6 +27,7 @@ MAX_DISTANCE = 4
 # A task takes about twice this many fingerprints at most.
 CHUNK_FINGERPRINTS = 1_000_000
 
+_MAX_CELLS = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 16
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -83,10 +85,11 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 def _tiles(distinct: DataFrame, ring: Ring, chunk_size: int) -> DataFrame:
     """Deal fingerprints into tiles so that any two with an equal segment meet in one.
 
-    Segment values are hashed to a fixed number of cells. A cell too large for a task is cut into
+    Segment values are hashed to cells. A cell that is too large for a task is cut into
     chunks, and each pair of chunks is a tile.
     """
-    n_cells = shuffle_width(distinct.sparkSession)
+    n_cells = max(shuffle_width(distinct.sparkSession), distinct.count() // chunk_size)
+    n_cells = min(n_cells, _MAX_CELLS)
     cells = []
     for start in range(ring.n_segments):
         first, end = ring.first_bit(start), ring.first_bit(start + 1)
@@ -94,7 +97,7 @@ def _tiles(distinct: DataFrame, ring: Ring, chunk_size: int) -> DataFrame:
         cells.append(F.pmod(F.xxhash64(segment), F.lit(n_cells)))
     dealt = distinct.select("fingerprint", F.posexplode(F.array(*cells)).alias("start", "cell"))
 
-    # At most one row for each segment and shuffle partition.
+    # At most one row for each segment and cell.
     n_chunks = F.ceil(F.count("*") / chunk_size).alias("n_chunks")
     crowded = dealt.groupBy("start", "cell").agg(n_chunks).where("n_chunks > 2")
     dealt = dealt.join(F.broadcast(crowded), ["start", "cell"], "left").fillna({"n_chunks": 1})
@@ -128,17 +131,23 @@ def link_fingerprints(
 def group_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, chunk_size: int = CHUNK_FINGERPRINTS
 ) -> DataFrame:
-    """Add ``component_id`` to stored ``(doc_id, fingerprint)``: the least doc_id it can reach."""
-    distinct = snapshot(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    """Add ``component_id`` to stored ``(doc_id, fingerprint)``: the least doc_id it can reach.
+
+    Most documents are alone, so only the fingerprints with copies or links are joined back.
+    """
+    by_print = prints.groupBy("fingerprint")
+    distinct = snapshot(by_print.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     edges = link_fingerprints(distinct.select("fingerprint"), max_distance, chunk_size)
     leaders = connected_components(edges).toDF("fingerprint", "leader")
-    grouped = snapshot(distinct.join(leaders, "fingerprint", "left"))
-
-    linked, alone = grouped.where("leader IS NOT NULL"), grouped.where("leader IS NULL")
-    least = linked.groupBy("leader").agg(F.min("first_id").alias("component_id"))
-    components = lookup(linked, least, ["leader"]).select("fingerprint", "component_id")
-    components = components.union(alone.select("fingerprint", "first_id"))
-    return lookup(prints, components, ["fingerprint"]).select(*prints.columns, "component_id")
+    grouped = snapshot(
+        distinct.join(leaders, "fingerprint", "left")
+        .where("leader IS NOT NULL OR n > 1")
+        .withColumn("leader", F.coalesce("leader", "fingerprint"))
+    )
+    least = grouped.groupBy("leader").agg(F.min("first_id").alias("least"))
+    components = lookup(grouped, least, ["leader"]).select("fingerprint", "least")
+    component_id = F.coalesce("least", "doc_id").alias("component_id")
+    return lookup(prints, components, ["fingerprint"]).select(*prints.columns, component_id)
 
 
 def near_duplicates(
