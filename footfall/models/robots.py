@@ -62,6 +62,8 @@ def _pace(events: DataFrame) -> DataFrame:
         F.count("*").alias("nevents"),
         F.count(gap).alias("n_gaps"),
         F.try_divide(F.stddev_samp(gap), F.avg(gap)).alias("gap_variation"),
+        F.avg(F.log1p(gap)).alias("log_gap"),
+        F.stddev_samp(F.log1p(gap)).alias("log_gap_spread"),
     )
 
 
@@ -114,10 +116,11 @@ def _latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def _habits(events: DataFrame, measured: DataFrame) -> DataFrame:
-    """Traits: the shares of event names, hours and lengths of pauses, and bands of the measures."""
+    """Traits: the shares of names, moves, hours and lengths of pauses, and banded measures."""
     pause = F.coalesce(F.floor(2 * F.log1p("gap_seconds")), F.lit(-1))
     kinds = {"event": F.col("event"), "hour": F.hour("time"), "pause": pause}
     kinds["repeats"] = F.col("event").eqNullSafe(F.col("next_event"))
+    kinds["move"] = F.concat_ws("\n", "event", "next_event")
     shares = (
         events.withColumn("trait", F.explode(F.array(*starmap(trait_of, kinds.items()))))
         .groupBy(VISITOR, "trait")
@@ -127,7 +130,7 @@ def _habits(events: DataFrame, measured: DataFrame) -> DataFrame:
 
     bands = (
         trait_of(name, F.coalesce(F.floor(3 * F.log(F.col(name) + 0.01)), F.lit(-99)))
-        for name in ("nevents", *(sign.measure for sign in SIGNS))
+        for name in ("nevents", "log_gap", "log_gap_spread", *(sign.measure for sign in SIGNS))
     )
     return shares.selectExpr(VISITOR, "trait", "sqrt(count / nevents) AS value").union(
         measured.select(VISITOR, F.explode(F.array(*bands)), F.lit(1.0))
@@ -143,7 +146,7 @@ def learned_robot_scores(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     measured = materialize(_measured(events))
     visitors = measured.select(VISITOR, "nevents").join(_latest_verdicts(reviews), VISITOR, "left")
     labelled = visitors.withColumn("is_robot", F.col("verdict") != PERSON)
-    scored = score_out_of_fold(labelled, _habits(events, measured), "is_robot", "p_robot", 2e-4)
+    scored = score_out_of_fold(labelled, _habits(events, measured), "is_robot", "p_robot", 1e-4)
     return scored.withColumn("is_robot", F.col("p_robot") >= ROBOT_SCORE)
 
 

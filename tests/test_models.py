@@ -189,11 +189,16 @@ def test_held_out_visitors_are_matched_to_their_users(spark, countries):
             time = at(f"{random.randrange(24):02d}:00", day=random.randrange(10, 30))
             events.append(event(random.choice("abc"), time, f"{person}-{role}", user, *traits))
 
-    found = matching.likely_users(frame(spark, schemas.EVENTS, events), countries).toPandas()
+    raw = frame(spark, schemas.EVENTS, events)
+    found = matching.likely_users(raw, countries, min_precision=0).toPandas()
     matched = found.dropna()
+    assert (len(found), len(matched)) == (201, 200)
     is_right = matched[VISITOR] == matched.user_id + "-hidden"
-    assert len(found) == 201 and is_right.sum() >= 0.8 * 200
-    assert is_right.mean() >= 0.9
+    assert is_right.mean() >= 0.8
+
+    # About one person in five shares country and device with another, and is rightly left open.
+    trusted = is_right[matched.confidence >= matching.MIN_PRECISION]
+    assert len(trusted) >= 150 and trusted.mean() >= 0.95
     assert matched.confidence.mean() == pytest.approx(is_right.mean(), abs=0.15)
 
 
