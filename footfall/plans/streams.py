@@ -17,8 +17,11 @@ def _replayed(job: StreamJob, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stage as kept current from a stream of API responses."""
-    job = IngestResponses(spark, scratch_folder(spark, "stages"))
+    """The raw stage as kept current from a stream of API responses.
+
+    Each delivery of a replay touches nearly every batch, so they are filed by the hour.
+    """
+    job = IngestResponses(spark, scratch_folder(spark, "stages"), grain="hour")
     return _replayed(job, data_dir, "api_responses")
 
 
