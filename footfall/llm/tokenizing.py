@@ -7,11 +7,12 @@ wherever a match is sure to end, and most of the resulting chunks have been seen
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache, partial
-from itertools import chain, islice
+from functools import lru_cache, partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ from footfall.llm.batches import (
     offsets_of,
     text_or_empty,
 )
+from footfall.llm.words import chain_hashes
 
 IDS = pa.list_(pa.int32())
 ID_BYTES = 4
@@ -31,8 +33,12 @@ ID_BYTES = 4
 # The pattern by which the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# How many chunks a Python worker remembers; each takes about 150 bytes.
-REMEMBERED_CHUNKS = 600_000
+# How many chunks a Python worker can remember; each takes 64 bytes.
+MEMO_SLOTS = 1_500_000
+
+_KEY_BYTES, _SLOT_IDS = 24, 9
+_SLOT = np.dtype([("key", "u8", _KEY_BYTES // 8), ("n_ids", "i4"), ("ids", "i4", _SLOT_IDS)])
+_FIRST_IDS = np.tri(_SLOT_IDS + 1, _SLOT_IDS, -1, bool)
 _RUNS_PER_CALL = 256
 
 # Ids end to end, and the offsets between the texts that they encode.
@@ -95,12 +101,26 @@ def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binary_array(np.ascontiguousarray(ids, "<i4").view(np.uint8), ID_BYTES * offsets)
 
 
+def _memo_keys(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each chunk's bytes, padded and ending in its length, and whether they all fit."""
+    data, offsets = flat_bytes(chunks)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
+    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+    keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < _KEY_BYTES
+
+
 class ChunkMemo:
-    """Encodes texts with an encoder that splits by ``SPLIT_PATTERN``, remembering its answers."""
+    """Encodes texts with an encoder that splits by ``SPLIT_PATTERN``, remembering its answers.
+
+    Each chunk hashes to one slot of a table of fixed size, which holds the last chunk to have come
+    there. One that is too long for a slot is encoded again in each batch.
+    """
 
     def __init__(self, encode_chunks: Callable[[pa.Array], Encoded]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._slots = np.zeros(MEMO_SLOTS, _SLOT)
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_offsets = flat_bytes(texts)
@@ -110,18 +130,26 @@ class ChunkMemo:
         return ids.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // ID_BYTES
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > REMEMBERED_CHUNKS:
-            # Frequent chunks tend to be met early, so the older ones are those worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS * 3 // 4))
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, chunks), object, len(chunks))
-        missing = np.flatnonzero(~found.astype(bool))
-        if len(missing):
-            unknown = distinct.take(missing).cast(pa.large_string())
-            learned = packed_ids(*self._encode_chunks(unknown))
-            found[missing] = learned.to_numpy(zero_copy_only=False)
-            self._known.update(zip(chunks[missing], found[missing], strict=True))
-        return pa.array(found, pa.large_binary())
+        keys, fits = _memo_keys(distinct)
+        places = (reduce(chain_hashes, keys.T) % len(self._slots)).view(np.int64)
+        slots = self._slots.take(places)
+        is_known = reduce(np.logical_and, (slots["key"] == keys).T)
+        counts = slots["n_ids"] * is_known
+        packed = packed_ids(slots["ids"][_FIRST_IDS.take(counts, axis=0)], offsets_of(counts))
+        if is_known.all():
+            return packed
+
+        new = np.flatnonzero(~is_known)
+        ids, offsets = self._encode_chunks(distinct.take(new).cast(pa.large_string()))
+        learned = np.zeros(len(new), _SLOT)
+        learned["key"], learned["n_ids"] = keys[new], np.diff(offsets)
+        learned["ids"] = sliding_window_view(np.pad(ids, (0, _SLOT_IDS)), _SLOT_IDS)[offsets[:-1]]
+        kept = fits[new] & (learned["n_ids"] <= _SLOT_IDS)
+        self._slots.put(places[new[kept]], learned[kept])
+
+        order = np.arange(len(distinct))
+        order[new] = len(distinct) + np.arange(len(new))
+        return pa.concat_arrays([packed, packed_ids(ids, offsets)]).take(order)
 
 
 class BatchTokenizer:

@@ -81,7 +81,7 @@ def test_time_grows_in_proportion_to_an_unbroken_run(encoders):
 
 
 def test_a_full_memo_forgets_without_changing_results(monkeypatch, prose, plain_ids):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(tokenizing, "MEMO_SLOTS", 50)
     tokenizer = tokenizing.BatchTokenizer(vocabulary_file(queries.TOKENIZER))
     for row in prose[:20]:
         assert encoded(tokenizer, [row["text"]]) == [plain_ids(row["text"])]
