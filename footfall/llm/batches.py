@@ -1,15 +1,16 @@
 """Running numpy code over Arrow batches, a bounded slice of text at a time."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from footfall.operators.workers import expose_library
+
 # Working arrays are some tens of times as large as their text, so batches are taken in slices.
 SLICE_BYTES = 2 << 20
 
@@ -76,16 +77,16 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def expose_library() -> None:
-    """Let a local session's Python workers import this library from wherever it lies.
+def releasing_memory(batches: Iterator) -> Iterator:
+    """Give freed memory back to the machine before each batch and after the last.
 
-    On a cluster it is installed, or sent along with ``--py-files``.
+    Python workers outlive their tasks, and would otherwise hold the peak of every earlier one.
     """
-    context = SparkSession.active().sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join([root, *known])
+    for batch in chain(batches, [None]):
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        if batch is not None:
+            yield batch
 
 
 def map_column(
@@ -94,7 +95,7 @@ def map_column(
     """A column that ``function`` computes from slices of a column of strings or lists."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for part in slices(batch):
                 yield function(batch[part]).cast(result)
 

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.batches import Batches, flat_bytes, flat_lists, list_array, offsets_of
+from footfall.llm.batches import (
+    Batches,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    offsets_of,
+    releasing_memory,
+)
 from footfall.llm.tokenizing import ID_BYTES, IDS, id_count, id_range, packed_ids
 from footfall.operators.workers import expose_library
 
@@ -128,7 +135,7 @@ def pack_stream(pieces: Iterable[Piece], capacity: int, max_padding: float) -> I
 
 
 def _read_pieces(batches: Batches) -> Iterator[Piece]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         if pa.types.is_list(batch["ids"].type):
             ids, offsets = flat_lists(batch["ids"])
         else:
