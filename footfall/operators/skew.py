@@ -76,7 +76,12 @@ def salt(rows: DataFrame, n_pieces: Column | int) -> Column:
     It is a hash of the row and its partition. Exact copies are therefore scattered too, and a task
     that runs again sends each row to the same place, which a random number would not.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_pieces))
+    # Spark hashes neither maps nor variants.
+    values = [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+        for name, kind in rows.dtypes
+    ]
+    return F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(n_pieces))
 
 
 def shuffle_width(spark: SparkSession) -> int:
