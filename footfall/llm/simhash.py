@@ -7,7 +7,7 @@ and each task reduces the links that it finds to one per fingerprint.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -170,11 +170,19 @@ def drop_near_duplicates(
     """Keep the document with the least doc_id of each group, with all its columns.
 
     Of rows that repeat a kept doc_id, one stays for each text. Rows with a null doc_id cannot be
-    told apart and all stay.
+    told apart and all stay. The verdicts are reached on ids alone, and only the ids that go or
+    repeat are joined to the texts, which are not shuffled while those ids fit a broadcast.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    in_order = Window.partitionBy("doc_id", "row.text").orderBy(F.hash(F.col("row").cast("string")))
-    once = kept.withColumn("copy", F.row_number().over(in_order)).where("copy = 1")
-    return once.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    groups = near_duplicates(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    stays = F.expr("bool_or(doc_id = component_id)").alias("stays")
+    verdicts = groups.groupBy("doc_id").agg(stays, F.count("*").alias("n_rows"))
+    affected = snapshot(verdicts.where("NOT stays OR n_rows > 1"))
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti").select("row")
+    repeated = affected.where("stays").select("doc_id")
+    if not repeated.isEmpty():
+        copies = lookup(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id", "row.text")
+        one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.union(copies.agg(one).select("row"))
+    return kept.select("row.*")

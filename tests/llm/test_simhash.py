@@ -10,7 +10,8 @@ from xxhash import xxh64_intdigest
 
 from footfall.llm import pigeonring, queries, simhash
 from footfall.llm.pigeonring import Ring
-from tests.helpers import frame, rows
+from footfall.operators.lineage import snapshot
+from tests.helpers import frame, measured, rows
 from tests.llm.corpus import TEXTS, TRICKY_TEXT, repeatable, with_clashing_columns, words_of
 
 
@@ -108,3 +109,19 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert rows(kept, "doc_id", "text") == [(None, "c"), (2, "A  B"), (5, "c"), (8, " ")]
+
+
+def test_dropping_shuffles_no_text_while_the_ids_fit_a_broadcast(spark):
+    docs = snapshot(spark.range(300).selectExpr("id AS doc_id", "md5(string(id % 100)) AS text"))
+    kept = simhash.drop_near_duplicates(docs)
+    with measured(spark) as work:
+        found = rows(kept)
+    assert [doc_id for doc_id, _ in found] == list(range(100))
+    assert work.rows_shuffled == 0
+
+
+def test_a_row_that_fills_most_of_the_table_stays_once(spark, no_broadcast):
+    ids = spark.range(9_000, numPartitions=4).selectExpr("greatest(id - 8990, 0) AS doc_id")
+    docs = ids.selectExpr("doc_id", "md5(string(doc_id % 5)) AS text", "map('a', doc_id) AS tags")
+    kept = simhash.drop_near_duplicates(snapshot(docs))
+    assert rows(kept, "doc_id", "tags") == [(n, [("a", n)]) for n in range(5)]
