@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import schemas
 from footfall.session import build_session
 from tests import golden_day
-from tests.helpers import frame, settings
+from tests.helpers import NO_BROADCAST, frame, settings
 from tests.odd_dataset import write_odd_dataset
 
 
@@ -49,8 +49,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every join take the way that it takes when both sides are large."""
-    limits = {"spark.footfall.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with settings(spark, NO_BROADCAST):
         yield
 
 

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.dataset import TABLE_SCHEMAS
 
+NO_BROADCAST = {"spark.footfall.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(schema: StructType, values: Iterable[Sequence]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in values]

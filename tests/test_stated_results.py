@@ -1,19 +1,53 @@
-"""Every query with an exact result, against the independent statement of that result in SQL."""
+"""Every query with an exact result, against the independent statement of that result in SQL.
+
+On tables this small a query spends its time being planned, on one core. The comparisons of a
+dataset therefore run side by side, and each test waits for its own.
+"""
+
+import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from footfall.plans import named_queries
 from footfall.plans.sql import stated_queries, statement
-from tests.helpers import assert_same_rows, run_sql, settings
+from tests.helpers import NO_BROADCAST, assert_same_rows, run_sql, settings
+
+AT_ONCE = min(os.cpu_count() or 1, 8)
+
+
+def started_comparisons(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """The comparisons of the selected tests of one class. None outlasts the generator."""
+
+    def compare(name: str) -> None:
+        assert_same_rows(named_queries()[name](spark, data_dir), run_sql(data_dir, statement(name)))
+
+    selected = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_site_traffic(request, spark, data_root):
+    yield from started_comparisons(request, spark, f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="class")
+def on_edge_cases(request, spark, odd_dir):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.session.timeZone": "America/New_York"}):
+        yield from started_comparisons(request, spark, odd_dir)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_site_traffic(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_same_rows(named_queries()[name](spark, data_dir), run_sql(data_dir, statement(name)))
+class TestOnEdgeCases:
+    def test_without_broadcasts_in_another_zone(self, on_edge_cases, name):
+        on_edge_cases[name].result()
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_edge_cases_without_broadcasts_in_another_zone(spark, odd_dir, no_broadcast, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_same_rows(named_queries()[name](spark, odd_dir), run_sql(odd_dir, statement(name)))
+class TestOnSiteTraffic:
+    def test_with_the_usual_settings(self, on_site_traffic, name):
+        on_site_traffic[name].result()
