@@ -202,6 +202,19 @@ def test_held_out_visitors_are_matched_to_their_users(spark, countries):
     assert matched.confidence.mean() == pytest.approx(is_right.mean(), abs=0.15)
 
 
+def test_a_link_is_found_when_all_its_clues_are_crowded(spark, countries, monkeypatch):
+    """Made-up people share one country, device and hour, and differ only in what they do."""
+    monkeypatch.setattr(matching, "BLOCK_VISITORS", 25, raising=False)
+    events = [
+        event(f"habit{person}", at("01:00"), f"{person}-{role}", user, "browser", "os")
+        for person in range(1, 41)
+        for role, user in (("first", str(person)), ("second", str(person)), ("hidden", ""))
+    ]
+    found = matching.likely_users(frame(spark, schemas.EVENTS, events), countries)
+    expected = {(f"{person}-hidden", str(person), 40) for person in range(1, 41)}
+    assert set(rows(found, VISITOR, "user_id", "n_candidates")) == expected
+
+
 @pytest.mark.parametrize(("table", "least_links"), [("raw_stage", 0), ("tracked_events", 30)])
 def test_links_to_users_that_were_hidden_are_precise(spark, data_root, table, least_links):
     data_dir = f"{data_root}/sf0.1"
