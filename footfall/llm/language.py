@@ -24,9 +24,13 @@ UNDETERMINED = "und"
 ORDERS = (3, 4, 5)
 N_HASHES = 3
 
-# The filters take a byte per cell for every eight languages: 64 MiB at most by default.
+# The filters take a byte per cell for every eight languages.
 MAX_LANGUAGES = 256
 
+# The filters grow with the largest one's n-grams, which keeps false positives to about 3% at most.
+CELLS_PER_NGRAM = 8
+MIN_CELL_BITS = 21
+
 # A text is rejected if its best language holds less than this share of its n-grams.
 MIN_SCORE = 0.3
 
@@ -113,14 +117,14 @@ def _count_ngrams(batches: Batches) -> Batches:
 
 
 def fit_language_filters(
-    docs: DataFrame, cell_bits: int = 21, min_share: float = 2e-6, min_relative_share: float = 0.2
+    docs: DataFrame, cell_bits: int | None = None, min_relative_share: float = 0.2
 ) -> LanguageFilters:
     """Build the filters from every row of ``docs (text, lang)`` that has a lang and a letter.
 
-    An n-gram joins a language's filter if it makes up ``min_share`` of that language's n-grams,
-    which keeps the filter from filling up however large the corpus is, and if that share is at
-    least ``min_relative_share`` of its share in any other language, which keeps out quotations and
-    wrong labels. Only the ``2 ** cell_bits`` cells are collected. Repeated rows count each time.
+    An n-gram joins a language's filter, however rare it is, if its share of that language's n-grams
+    is at least ``min_relative_share`` of its share in any other language, which keeps out
+    quotations and wrong labels. Only the ``2 ** cell_bits`` cells are collected; by default their
+    number follows from that of the distinct n-grams. Repeated rows count each time.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), text_or_empty("text").alias("text")
@@ -137,13 +141,20 @@ def fit_language_filters(
     index = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
     share = F.col("n") / F.get(F.lit([float(total) for total in totals.values()]), index)
     floor = min_relative_share * F.max("share").over(Window.partitionBy("ngram"))
+    members = snapshot(
+        counts.select("ngram", index.alias("language"), share.alias("share"))
+        .withColumn("floor", floor)
+        .where("share >= floor")
+        .select("language", "ngram")
+    )
+    if cell_bits is None:
+        [(largest,)] = members.groupBy("language").count().agg(F.max("count")).collect()
+        cell_bits = max((CELLS_PER_NGRAM * (largest or 0)).bit_length(), MIN_CELL_BITS)
+
     low, high = F.col("ngram").bitwiseAND(_HALF), F.shiftrightunsigned("ngram", 32)
     places = [(low + turn * high) % (1 << cell_bits) for turn in range(N_HASHES)]
     set_bits = (
-        counts.select("ngram", index.alias("language"), share.alias("share"))
-        .withColumn("floor", F.greatest(floor, F.lit(min_share)))
-        .where("share >= floor")
-        .select("language", F.explode(F.array(*places)).alias("cell"))
+        members.select("language", F.explode(F.array(*places)).alias("cell"))
         .groupBy("language", F.shiftright("cell", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(cell % 64)))"))
         .toArrow()

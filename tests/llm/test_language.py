@@ -61,6 +61,23 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     assert identified(filters, mixed) == [("sparse", pytest.approx(0.25, abs=0.03))]
 
 
+@pytest.mark.parametrize("n_docs", [100, 1_200])
+def test_a_large_alphabet_is_kept_whatever_the_size_of_the_corpus(spark, n_docs):
+    # Made-up unspaced prose of 1,500 n-grams a text: 150,000 in all, or 1.8 million.
+    random, alphabet = Random(0), [chr(0x4E00 + n) for n in range(3_000)]
+    words = ["".join(random.choices(alphabet, k=2)) for _ in range(20_000)]
+    zipf = np.cumsum(1 / np.arange(1, len(words) + 1)).tolist()
+    texts = ["".join(random.choices(words, cum_weights=zipf, k=250)) for _ in range(n_docs)]
+    foreign = babble("αβγδεζηθικλμνξοπ", 300)
+    docs = frame(spark, LABELLED, [*((text, "zh") for text in texts), (foreign, None)])
+
+    filters = fit_language_filters(docs)
+    kept = keep_identified(docs, filters).groupBy("lang").count()
+    assert rows(kept) == [("zh", n_docs)]
+    assert filters.shares(pa.array(texts)).min() == pytest.approx(1)
+    assert filters.false_positive_rates.max() < 0.035
+
+
 def test_odd_rows_ties_and_filtering(spark):
     labelled = [("abc abd", "b"), ("abc abd", "b"), ("abc abd", "a"), (None, "c"), ("12", "d")]
     docs = with_clashing_columns(frame(spark, LABELLED, [*labelled, ("ABC!", None), ("xyz", None)]))
