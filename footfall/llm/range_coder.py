@@ -25,10 +25,13 @@ _LEVELS = 1 << _CONFIDENCE_BITS
 # as long as it is right about one time in four.
 _REWARD = 3
 
-# Orders 0 and 1 and the weights have few contexts. After this many ids they hardly move any more,
-# and learn from only one step in a few.
-_SETTLING_IDS = 1 << 19
-_SETTLED_STRIDE = 7
+# Counts become frequencies and weights at steps 1, 2, 4 and so on, and then at this interval.
+_RESCALE_STEPS = 128
+
+# Only for decoding legacy blocks. After this many ids, their orders 0 and 1 and their weights
+# learned from one step in a few, and they were rescaled only at powers of two.
+_LEGACY_SETTLING_IDS = 1 << 19
+_LEGACY_STRIDE = 7
 
 
 def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -58,7 +61,8 @@ class _Guesses:
 class _Mixture:
     """The model that encoder and decoder keep in step. Chances are counts out of 2^30."""
 
-    def __init__(self, vocabulary: int, n_lanes: int):
+    def __init__(self, vocabulary: int, n_lanes: int, legacy: bool = False):
+        self._legacy = legacy
         self._order_0_bits = max(vocabulary.bit_length() + 4, 16)
         self._counts = np.zeros(vocabulary, np.int64)
         self._first, self._second = _Guesses(vocabulary), _Guesses(1 << _ORDER_2_BITS)
@@ -116,11 +120,13 @@ class _Mixture:
 
         self._n_steps += 1
         second.learn(ids, right_2)
-        if self._n_steps * len(ids) <= _SETTLING_IDS or self._n_steps % _SETTLED_STRIDE == 0:
+        strided = self._legacy and self._n_steps * len(ids) > _LEGACY_SETTLING_IDS
+        if not strided or self._n_steps % _LEGACY_STRIDE == 0:
             first.learn(ids, right_1)
             np.add.at(self._counts, as_index, 1)
             np.add.at(self._wins, 3 * self._states + (right_1 | right_2) + right_2, 1)
-        if self._n_steps.bit_count() == 1:
+        is_due = not self._legacy and self._n_steps % _RESCALE_STEPS == 0
+        if is_due or self._n_steps.bit_count() == 1:
             self._rescale()
         self._predict(ids, as_index)
         return start.astype(np.uint64), size.astype(np.uint64)
@@ -170,15 +176,15 @@ def compress(ids: np.ndarray, vocabulary: int) -> bytes:
     return n_words.astype("<u2").tobytes() + written.astype("<u4").tobytes()
 
 
-def decompress(code: bytes, n_ids: int, vocabulary: int) -> np.ndarray:
-    """The ids that :func:`compress` was given."""
+def decompress(code: bytes, n_ids: int, vocabulary: int, legacy: bool = False) -> np.ndarray:
+    """The ids that :func:`compress` was given; ``legacy`` reads the code of its earlier model."""
     n_lanes, n_steps = _layout(n_ids)
     n_words = np.frombuffer(code, "<u2", n_lanes).astype(np.int64)
     words = np.frombuffer(code, "<u4", offset=2 * n_lanes).astype(np.uint32)
     cursors = np.cumsum(n_words) - n_words + 2
     above_low = words[cursors - 2].astype(np.uint64) << _WORD_BITS | words[cursors - 1]
     span = np.full(n_lanes, 2**64 - 1, np.uint64)
-    model = _Mixture(vocabulary, n_lanes)
+    model = _Mixture(vocabulary, n_lanes, legacy)
 
     steps = np.empty((n_steps, n_lanes), np.int32)
     for step in steps:

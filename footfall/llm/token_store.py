@@ -6,13 +6,15 @@ blocks, each followed by ``SYNC_MARKER``, so that any number of tasks can share
 whole documents; all numbers are little-endian:
 
 ====================  =========================================================================
-header                ``FTK1``, part (u32), ids of the part before the block (u64), ids (u32),
+header                ``FTK2``, part (u32), ids of the part before the block (u64), ids (u32),
                       vocabulary size (u32), CRC-32 of the ids (u32), size of the index (u32)
 index                 zlib of three arrays with an entry per document: step from the previous
                       doc_id (i64), number of ids (i64), 1 if the doc_id is null (i64)
 ids                   the output of :mod:`footfall.llm.range_coder`
 checksum              CRC-32 of all the above (u32)
 ====================  =========================================================================
+
+Blocks marked ``FTK1`` have the same layout and the coder's earlier model. They can still be read.
 """
 
 import json
@@ -39,7 +41,7 @@ SYNC_MARKER = "\0e4b7a1c95d02f8361f7c\n"
 MANIFEST = "_manifest.json"
 BLOCK_IDS = 1 << 22
 
-_MAGIC = b"FTK1"
+_MAGIC, _LEGACY_MAGIC = b"FTK2", b"FTK1"
 _HEADER = struct.Struct("<4sIQIIII")
 _BLOCKS = pa.schema({"block": pa.binary()})
 _SIZES = pa.schema({"part": pa.int64(), "n_ids": pa.int64()})
@@ -76,13 +78,13 @@ def encode_block(block: Block) -> bytes:
 def decode_block(stored: bytes) -> Block:
     """The inverse of :func:`encode_block`. Damage raises a :class:`DataError`."""
     content = stored[:-4]
-    if not content.startswith(_MAGIC) or _checksum(content) != stored[-4:]:
+    if not content.startswith((_MAGIC, _LEGACY_MAGIC)) or _checksum(content) != stored[-4:]:
         raise DataError("a token block does not match its checksum")
-    _, part, start, n_ids, vocabulary, ids_crc, index_size = _HEADER.unpack_from(content)
+    magic, part, start, n_ids, vocabulary, ids_crc, index_size = _HEADER.unpack_from(content)
     index_end = _HEADER.size + index_size
     index = np.frombuffer(zlib.decompress(content[_HEADER.size : index_end]), "<i8")
     steps, lengths, is_null = index.reshape(3, -1)
-    ids = range_coder.decompress(content[index_end:], n_ids, vocabulary)
+    ids = range_coder.decompress(content[index_end:], n_ids, vocabulary, magic == _LEGACY_MAGIC)
     if zlib.crc32(np.ascontiguousarray(ids, "<i4")) != ids_crc:
         raise DataError("the ids of a token block do not match their checksum")
     return Block(part, start, pa.array(np.cumsum(steps), mask=is_null == 1), lengths, ids)

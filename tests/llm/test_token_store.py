@@ -41,6 +41,22 @@ def test_each_order_of_context_is_learned():
         assert bits_per_id(np.array(ids), 50_000) < 1.8
 
 
+def test_ids_late_in_a_large_block_are_learned_from():
+    # Each lane turns to 64 other ids after 550 steps, which is 1.1 million ids into the block.
+    lanes = np.random.default_rng(0).integers(64, size=(2_000, range_coder.LANE_IDS))
+    lanes[:, 550:] += 64
+    assert bits_per_id(lanes.ravel(), 50_000) < 9
+
+
+def test_order_1_learns_at_every_step_of_a_large_block():
+    n_lanes = 1 << 17
+    model = range_coder._Mixture(64, n_lanes)
+    for first in range(2, 30, 2):
+        for each in (first, first + 1, first):
+            model.advance(np.full(n_lanes, each, np.int32))
+        assert set(model._first.ids) == {first + 1}
+
+
 def test_store_gives_back_every_document_in_order(spark, corpus_dir, texts, plain_ids):
     expected, start = [], 0
     for doc_id, text in sorted(texts.items()):
