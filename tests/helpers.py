@@ -92,6 +92,8 @@ class Work:
     n_jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_written: int = 0
+    most_rows_in_task: int = 0
 
 
 @contextmanager
@@ -120,3 +122,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             if task := event.get("Task Metrics"):
                 work.rows_read += task["Input Metrics"]["Records Read"]
                 work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.rows_written += task["Output Metrics"]["Records Written"]
+                fetched = task["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_in_task = max(work.most_rows_in_task, fetched)

@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from footfall.models import newton
+from footfall import schemas
+from footfall.models import matching, newton
 from footfall.schemas import VISITOR
 from tests.helpers import measured, rows, settings
 
@@ -47,3 +48,18 @@ def test_a_fit_without_stored_examples_reaches_the_optimum_of_all(spark):
         slopes = (newton.chance_of(terms @ model) - labels)[:, None] * terms
         gradient = slopes[folds != fold].mean(axis=0) + model * [0.01, 0.01, 0]
         assert np.abs(gradient).max() < 1e-3
+
+
+def test_matching_scores_all_pairs_without_storing_them(spark, countries, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_VISITORS", 110)
+    raw = visits(
+        spark,
+        600,
+        event="string(id DIV 3)",
+        unique_visitor_id="string(id)",
+        ha_user_id="if(id % 3 = 0, '', string(id DIV 3 + 1))",
+    ).select(schemas.EVENTS.names)
+    with measured(spark) as work:
+        found = rows(matching.likely_users(raw, countries), VISITOR, "user_id", "n_candidates")
+    assert found == sorted((str(3 * n), str(n + 1), 200) for n in range(200))
+    assert work.rows_written + work.rows_shuffled < 600 * 400 / 3
