@@ -16,6 +16,9 @@ MIN_HOT_ROWS = 2_000
 # A hot key is cut into pieces of about a quarter of a task, so that hashing them evens out.
 PIECES_PER_TASK = 4
 
+TASK_ROWS_SETTING = "spark.footfall.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
 PIECES = "_pieces"
 SALT = "_salt"
 _HASH = "_key_hash"
@@ -25,13 +28,15 @@ _HASH = "_key_hash"
 class HotKeys:
     """The hashes of the hot keys of a table, largest first, with the pieces that each needs.
 
-    A key is hot above half a task's share of the rows, so there are never more than two for each
-    shuffle partition, and they can be broadcast. They only steer where rows go: a wrong guess
+    A key is hot above half a task's rows. At most two for each shuffle partition are kept, so they
+    can be broadcast. They and the estimated numbers of rows only steer where rows go: a wrong guess
     changes no result.
     """
 
     columns: tuple[str, ...]
     pieces: dict[int, int]
+    n_rows: float = 0
+    n_hot_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -52,7 +57,8 @@ class HotKeys:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, shuffled by key, and the rows of hot keys as they lie."""
-        return self.ordinary_rows(rows).repartition(*self.columns), self.hot_rows(rows)
+        n_ordinary = self.n_rows - self.n_hot_rows
+        return spread(self.ordinary_rows(rows), n_ordinary, *self.columns), self.hot_rows(rows)
 
     def scattered(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Add ``SALT``, the row's piece of its key. Rows with equal ``by`` get the same one."""
@@ -90,6 +96,26 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks for every core to have one, and for none to exceed :func:`task_rows`."""
+    return max(math.ceil(n_rows / task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, n_rows: float, *key: Column | str) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by a key, into more tasks the more of them there are.
+
+    Spark sizes tasks by compressed bytes, and events take over ten times that to sort or group.
+    """
+    if n_rows <= task_rows(rows.sparkSession):
+        return rows.repartition(*key)
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *key)
+
+
 def sample_rows(rows: DataFrame) -> DataFrame:
     """The sample from which the distribution of keys is estimated."""
     return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
@@ -112,21 +138,37 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], load: Column) -> HotKeys:
     width = shuffle_width(rows.sparkSession)
     heaviest = loads.rollup("hash").agg(F.sum("load").alias("load")).orderBy(F.desc("load"))
     load_of = dict(heaviest.limit(2 * width + 1).collect())
-    task_load = load_of.pop(None, 0) / width
+    n_rows = load_of.pop(None, 0)
+    task_load = min(n_rows / width, task_rows(rows.sparkSession))
     pieces = {
         key_hash: math.ceil(PIECES_PER_TASK * load / task_load)
         for key_hash, load in load_of.items()
         if load >= max(task_load / 2, MIN_HOT_ROWS)
     }
-    return HotKeys(tuple(key), pieces)
+    return HotKeys(tuple(key), pieces, n_rows, sum(map(load_of.get, pieces)))
 
 
-def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, key: str | Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Run a chain of aggregates that each group by ``key`` and perhaps more.
 
     For ordinary keys the whole chain shares one shuffle by key. Hot keys take a shuffle for each
     aggregate instead, ahead of which every task combines its rows.
     """
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows, [key] if isinstance(key, str) else key)
     ordinary_rows, hot_rows = hot.split(rows)
     return steps(ordinary_rows).unionByName(steps(hot_rows)) if hot else steps(ordinary_rows)
+
+
+def aggregate(rows: DataFrame, key: Sequence[str], n_keys: int, *values: Column) -> DataFrame:
+    """Group by a key that has up to about ``n_keys`` values.
+
+    If those are too many for a task, rows are shuffled first: combining them ahead of the shuffle
+    would hold nearly a whole input split in memory and save nothing.
+    """
+
+    def grouped(some: DataFrame) -> DataFrame:
+        return some.groupBy(*key).agg(*values)
+
+    return per_key(rows, key, grouped) if n_keys > task_rows(rows.sparkSession) else grouped(rows)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.moments import moment, seconds_between
 from footfall.operators.lineage import materialize
-from footfall.operators.skew import hot_keys_of_sample, sample_rows
+from footfall.operators.skew import hot_keys_of_sample, sample_rows, spread
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
@@ -57,6 +57,7 @@ class Timeline:
     hot: DataFrame | None = None
     hot_sample: DataFrame | None = None
     n_chunks: int = 1
+    n_hot_rows: float = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
@@ -69,8 +70,8 @@ class Timeline:
         ordinary_rows, hot_rows = hot.split(rows)
         if not hot:
             return cls(key, ordinary_rows)
-        n_chunks = sum(hot.pieces.values())
-        return cls(key, ordinary_rows, materialize(hot_rows), hot.hot_rows(sample), n_chunks)
+        sizes = sum(hot.pieces.values()), hot.n_hot_rows
+        return cls(key, ordinary_rows, materialize(hot_rows), hot.hot_rows(sample), *sizes)
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""
@@ -135,7 +136,8 @@ class Timeline:
         chunked = self._chunked()
         seams = chunked.groupBy(_CHUNK).agg(carried.alias(_CARRIED))
         hot = (
-            chunked.withColumn(name, over(in_order.partitionBy(_CHUNK)))
+            spread(chunked, self.n_hot_rows, _CHUNK)
+            .withColumn(name, over(in_order.partitionBy(_CHUNK)))
             .join(seams, _CHUNK, "left")
             .select(*self.hot.columns, combine(F.col(name), F.col(_CARRIED)).alias(name))
         )

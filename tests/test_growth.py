@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.analytics import journeys
 from footfall.models import matching, newton
 from footfall.schemas import VISITOR
 from tests.helpers import measured, rows, settings
@@ -63,3 +64,9 @@ def test_matching_scores_all_pairs_without_storing_them(spark, countries, monkey
         found = rows(matching.likely_users(raw, countries), VISITOR, "user_id", "n_candidates")
     assert found == sorted((str(3 * n), str(n + 1), 200) for n in range(200))
     assert work.rows_written + work.rows_shuffled < 600 * 400 / 3
+
+
+def test_peak_rates_take_more_tasks_for_more_events(spark):
+    raw = visits(spark, unique_visitor_id="if(id < 4000, 'robot', string(id DIV 40))")
+    found = in_small_tasks(spark, lambda: journeys.peak_rates(raw), "nevents", "peak_events")
+    assert found == [(40, 40)] * 400 + [(4000, 300)]
