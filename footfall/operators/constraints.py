@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import ConstraintError
+from footfall.operators.skew import aggregate
 
 Rules = Mapping[tuple[str, str], DataFrame]
 
@@ -27,16 +28,20 @@ def overlong_rows(rows: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     return rows.where(reduce(or_, too_long)).select(F.lit(1).alias("violations"))
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows beyond the first of each key."""
-    repeats = rows.groupBy(*key).agg((F.count("*") - 1).alias("violations"))
+def repeated_keys(rows: DataFrame, key: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Rows beyond the first of each key. Where ``n_rows`` is known, it sizes the tasks."""
+    repeats = aggregate(rows, key, n_rows, (F.count("*") - 1).alias("violations"))
     return repeats.where("violations > 0").select("violations")
 
 
-def orphan_rows(rows: DataFrame, foreign_key: str, members: DataFrame) -> DataFrame:
-    """Rows whose non-null key is no ``id`` of ``members``. Keys are counted before the join."""
-    used = rows.groupBy(F.col(foreign_key).alias("id")).agg(F.count("*").alias("violations"))
-    return used.where("id IS NOT NULL").join(members, "id", "left_anti").select("violations")
+def orphan_rows(
+    rows: DataFrame, foreign_key: str, members: DataFrame, n_members: int = 0
+) -> DataFrame:
+    """Rows whose non-null key is no ``id`` of ``members``, whose number sizes the tasks."""
+    used = rows.select(F.col(foreign_key).alias("id"), F.lit(False).alias("known")).dropna()
+    both = used.union(members.select("id", F.lit(True)))
+    values = F.count("*").alias("violations"), F.bool_or("known").alias("known")
+    return aggregate(both, ["id"], n_members, *values).where("NOT known").select("violations")
 
 
 def _id_sets(rows: DataFrame, column: str) -> DataFrame:

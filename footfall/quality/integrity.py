@@ -16,25 +16,30 @@ from footfall.schemas import DECLARED_LENGTHS, FACT_KEY, FACT_TABLE, OPTIONAL_KE
 from footfall.storage.warehouse import Star
 
 
-def dimension_rules(members: DataFrame, dimension: Dimension) -> Rules:
-    """No nulls, and no id or natural key twice."""
+def dimension_rules(members: DataFrame, dimension: Dimension, n_rows: int = 0) -> Rules:
+    """No nulls, and no id or natural key twice. Where ``n_rows`` is known, it sizes the tasks."""
     return {
         (dimension.table, "not_null"): null_rows(members, members.columns),
-        (dimension.table, "primary_key"): repeated_keys(members, ["id"]),
-        (dimension.table, "natural_key"): repeated_keys(members, dimension.natural_key),
+        (dimension.table, "primary_key"): repeated_keys(members, ["id"], n_rows),
+        (dimension.table, "natural_key"): repeated_keys(members, dimension.natural_key, n_rows),
     }
 
 
-def fact_rules(star: Star) -> Rules:
-    """No nulls in required columns, no key twice, and a member for every foreign key."""
+def fact_rules(star: Star, sizes: Mapping[str, int] | None = None) -> Rules:
+    """No nulls in required columns, no key twice, and a member for every foreign key.
+
+    ``sizes`` holds the numbers of rows by table, as far as they are known.
+    """
+    sizes = sizes or {}
+    n_facts = sizes.get(FACT_TABLE, 0)
     required = [name for name in star.facts.columns if name not in OPTIONAL_KEYS]
     rules = {
         (FACT_TABLE, "not_null"): null_rows(star.facts, required),
-        (FACT_TABLE, "primary_key"): repeated_keys(star.facts, FACT_KEY),
+        (FACT_TABLE, "primary_key"): repeated_keys(star.facts, FACT_KEY, n_facts),
     }
     for dimension, members in star.dimensions.items():
-        key = dimension.fact_key
-        rules[FACT_TABLE, f"fk_{key}"] = orphan_rows(star.facts, key, members)
+        key, n_members = dimension.fact_key, sizes.get(dimension.table, 0)
+        rules[FACT_TABLE, f"fk_{key}"] = orphan_rows(star.facts, key, members, n_members)
     return rules
 
 
@@ -52,9 +57,11 @@ def length_rules(star: Star) -> Rules:
 
 def audit_star(star: Star, names: Mapping[str, str] | None = None) -> DataFrame:
     """``(table_name, rule, violations)`` for every rule; ``names`` renames tables in the result."""
-    rules = {**fact_rules(star), **length_rules(star)}
+    sizes = {dimension.table: members.count() for dimension, members in star.dimensions.items()}
+    sizes[FACT_TABLE] = star.facts.count()
+    rules = {**fact_rules(star, sizes), **length_rules(star)}
     for dimension, members in star.dimensions.items():
-        rules |= dimension_rules(members, dimension)
+        rules |= dimension_rules(members, dimension, sizes[dimension.table])
     names = names or {}
     return count_violations(
         {(names.get(table, table), rule): rows for (table, rule), rows in rules.items()}

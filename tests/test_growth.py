@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.analytics import journeys
 from footfall.models import matching, newton
-from footfall.schemas import VISITOR
+from footfall.quality.integrity import audit_star
+from footfall.schemas import TIMES, VISITOR
+from footfall.storage.warehouse import Star
 from tests.helpers import measured, rows, settings
 
 N_ROWS = 20_000
@@ -70,3 +72,18 @@ def test_peak_rates_take_more_tasks_for_more_events(spark):
     raw = visits(spark, unique_visitor_id="if(id < 4000, 'robot', string(id DIV 40))")
     found = in_small_tasks(spark, lambda: journeys.peak_rates(raw), "nevents", "peak_events")
     assert found == [(40, 40)] * 400 + [(4000, 300)]
+
+
+def stored_star(spark):
+    """A fact for each time, of which the first three name no stored time."""
+    keys = dict.fromkeys(schemas.SURROGATE_KEYS, "1L")
+    keys |= {TIMES.fact_key: "id - 3", "ha_user_key": "nullif(id, 7)"}
+    events = visits(spark, **keys)
+    return Star(events.select(schemas.FACTS.names), {TIMES: events.select("id", "time")})
+
+
+def test_constraints_take_more_tasks_for_more_keys(spark):
+    stored = stored_star(spark)
+    doubled = stored.facts.union(stored.facts.where("event_date_key = -1"))
+    found = in_small_tasks(spark, lambda: audit_star(Star(doubled, stored.dimensions)))
+    assert [row[1:] for row in found if row[2]] == [("fk_event_date_key", 4), ("primary_key", 1)]
