@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.analytics import journeys
+from footfall.analytics import journeys, reach
 from footfall.models import matching, newton
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
@@ -87,3 +87,8 @@ def test_constraints_take_more_tasks_for_more_keys(spark):
     doubled = stored.facts.union(stored.facts.where("event_date_key = -1"))
     found = in_small_tasks(spark, lambda: audit_star(Star(doubled, stored.dimensions)))
     assert [row[1:] for row in found if row[2]] == [("fk_event_date_key", 4), ("primary_key", 1)]
+
+
+def test_reach_takes_more_tasks_for_more_events(spark):
+    found = in_small_tasks(spark, lambda: reach.reach_probabilities(visits(spark)))
+    assert found == [("confirm_booking", 10_000, 1.0), ("search", 10_000, 1.0)]
