@@ -92,3 +92,8 @@ def test_constraints_take_more_tasks_for_more_keys(spark):
 def test_reach_takes_more_tasks_for_more_events(spark):
     found = in_small_tasks(spark, lambda: reach.reach_probabilities(visits(spark)))
     assert found == [("confirm_booking", 10_000, 1.0), ("search", 10_000, 1.0)]
+
+
+def test_transitions_take_more_tasks_for_more_events(spark):
+    found = in_small_tasks(spark, lambda: journeys.transitions(visits(spark)), "n_transitions")
+    assert found == [(9_500,), (10_000,)]
