@@ -39,6 +39,7 @@ from footfall.schemas import (
     LOCATIONS,
     TIMES,
     USERS,
+    VISITOR,
     WIDE_FACTS,
     Dimension,
 )
@@ -72,7 +73,7 @@ class StarLoad:
 
     @cached_property
     def _ranked(self) -> DataFrame:
-        identity = [name for name in EVENT_KEY if name != "time"]
+        identity = [VISITOR, "event"]
         return rank_in_time(self.cleaned, identity, [F.desc(name) for name in _PRECEDENCE])
 
     def _times(self) -> DataFrame:

@@ -14,6 +14,9 @@ from footfall.operators.skew import (
     hot_keys_of_sample,
     sample_rows,
     shuffle_width,
+    spread,
+    task_count,
+    task_rows,
 )
 from footfall.operators.timeline import time_cuts, time_position, with_time_chunk
 
@@ -21,21 +24,23 @@ _CHUNK, _PIECE, _RANK = "_chunk", "_piece", "_rank"
 
 
 def _chunked(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Cut time into chunks of about equal size. A hot time is a chunk of its own, in pieces."""
+    """Shuffle by chunks of time of about equal size. A hot time is its own chunk, in pieces."""
     sample = materialize(sample_rows(rows.select("time")))
     hot = hot_keys_of_sample(sample, ["time"])
-    cuts = time_cuts(sample, PIECES_PER_TASK * shuffle_width(rows.sparkSession))
+    spark, n_rows = rows.sparkSession, hot.n_rows
+    n_tasks = task_count(spark, n_rows) if n_rows > task_rows(spark) else shuffle_width(spark)
+    cuts = time_cuts(sample, PIECES_PER_TASK * n_tasks)
     if hot:
         for (position,) in hot.hot_rows(sample).select(time_position()).distinct().collect():
             cuts += [position, position + 1]
     chunked = with_time_chunk(hot.with_pieces(rows), cuts, _CHUNK)
     is_alone = F.abs(time_position()) < 2**53
     piece = F.when(is_alone, F.pmod(F.hash(*identity), F.col(PIECES))).otherwise(0)
-    return chunked.withColumn(_PIECE, piece).drop(PIECES)
+    return spread(chunked.withColumn(_PIECE, piece).drop(PIECES), n_rows, _CHUNK, _PIECE)
 
 
 def rank_in_time(rows: DataFrame, identity: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Store the rows with five more columns, from one shuffle and one sort.
+    """Store the rows with five more columns, from one shuffle, filed by the first of ``identity``.
 
     ``time_number`` counts the distinct values of ``time`` from 1, and ``opens_time`` marks one row
     of each. ``is_first`` marks the first in ``order`` of the rows that share time and ``identity``.
@@ -52,13 +57,13 @@ def rank_in_time(rows: DataFrame, identity: Sequence[str], order: Sequence[Colum
 
     ranked = snapshot(
         _chunked(rows, identity)
-        .repartition(_CHUNK, _PIECE)
         .sortWithinPartitions(*same_key, *order)
         .withColumn("is_first", F.row_number().over(in_key) == 1)
         .withColumn("repeats_key", repeats("is_first", in_key))
         .withColumn("opens_time", F.row_number().over(in_time) == 1)
         .withColumn("repeats_time", repeats("opens_time", in_time))
         .withColumn(_RANK, F.dense_rank().over(Window.partitionBy(_CHUNK, _PIECE).orderBy("time")))
+        .sortWithinPartitions(*identity[:1], "time")
     )
 
     # A few rows per shuffle partition: each chunk's number of times, and its first piece.

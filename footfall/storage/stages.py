@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.periods import ALL_TIME, Period
-from footfall.storage.table import Table, by_time
+from footfall.operators.locality import sorted_runs
+from footfall.storage.table import Table, by_time, conform
 
 STAGES = ("raw", "preprocess")
 
@@ -76,18 +77,19 @@ class StageStore:
     def raw(self) -> Table:
         """Batches keyed by ``(endpoint_id, batch_id)``."""
         partition = f"rpad(batch_id, {BATCH_GRAINS[self.grain]}, '_')"
-        return Table(self.spark, f"{self.root}/raw", schemas.RAW_STAGE, partition)
+        return Table(self.spark, f"{self.root}/raw", schemas.RAW_STAGE, partition, schemas.VISITOR)
 
     @property
     def preprocess(self) -> Table:
         """Cleaned events, filed by day."""
-        return Table(self.spark, f"{self.root}/preprocess", schemas.CLEAN_EVENTS, by_time("time"))
+        path = f"{self.root}/preprocess"
+        return Table(self.spark, path, schemas.CLEAN_EVENTS, by_time("time"), schemas.VISITOR)
 
     @property
     def tallies(self) -> Table:
         """What each day's batches said about each visitor when they were last cleaned."""
         path = f"{self.root}/visitor_tallies"
-        return Table(self.spark, path, schemas.VISITOR_TALLIES, "batch_day")
+        return Table(self.spark, path, schemas.VISITOR_TALLIES, "batch_day", schemas.VISITOR)
 
     @property
     def planned_slices(self) -> Table:
@@ -138,7 +140,8 @@ class StageStore:
     def replace_raw(self, batches: DataFrame) -> None:
         """Empty the raw stage, and store these batches in it."""
         _forget(self.polled_slices, self.planned_slices)
-        self.raw.overwrite(_with_endpoint(batches))
+        staged = conform(_with_endpoint(batches), schemas.RAW_STAGE)
+        self.raw.overwrite(sorted_runs(staged, schemas.VISITOR))
 
     def write_batches(self, batches: DataFrame) -> None:
         """Store whole batches in the raw stage, each in place of any earlier one with its key."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.locality import lookup_few
 from footfall.operators.skew import salt
 from footfall.storage import files
 
@@ -49,13 +50,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """Rows in ``path/part=<value>``, where ``partition`` is a SQL expression over the columns.
 
-    A table that was never written reads as empty. It takes one writer at a time.
+    A table that was never written reads as empty. It takes one writer at a time. Rows that are
+    equal in the column ``together`` are shuffled and stored side by side, where they compress best.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str | None = None
+    together: str | None = None
 
     def parts(self) -> dict[str, str]:
         """The stored partitions, each with its folder."""
@@ -88,11 +91,17 @@ class Table:
         """Leave the table without rows, with its schema stored."""
         self._write_empty(self.path)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows shuffled so that each task holds few partitions, and so writes few files."""
+    def gathered(self, rows: DataFrame, *, scatter: bool = True) -> DataFrame:
+        """The rows shuffled so that each task holds few partitions, and so writes few files.
+
+        If no value of ``together`` has many rows, turn ``scatter`` off to keep each in one piece.
+        """
         if not self.partition:
             return rows
-        pieces = rows.withColumns({_PART: self._part(), _PIECE: salt(rows, _PIECES_PER_PARTITION)})
+        piece = salt(rows.select(self.together) if self.together else rows, _PIECES_PER_PARTITION)
+        if self.together and not scatter:
+            piece = F.pmod(F.hash(self.together), F.lit(_PIECES_PER_PARTITION))
+        pieces = rows.withColumns({_PART: self._part(), _PIECE: piece})
         return pieces.hint("rebalance", _PART, _PIECE).drop(_PART, _PIECE)
 
     def overwrite(self, rows: DataFrame, *, gather: bool = True) -> None:
@@ -146,7 +155,7 @@ class Table:
 
         def stored_rows(among: Collection[str], how: str) -> DataFrame:
             keyed = self.read(among).withColumn(_KEY, F.struct(*key))
-            return lookup(keyed, keys, [_KEY], how).select(self.schema.names)
+            return lookup_few(keyed, keys, [_KEY], how).select(self.schema.names)
 
         occupied = parts.intersection(self.parts())
         affected = self.parts_of(stored_rows(occupied, "left_semi")) if occupied else set()
@@ -164,6 +173,8 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         filed = conform(rows, self.schema).withColumn(_PART, self._part())
+        if self.together:
+            filed = filed.sortWithinPartitions(_PART, self.together)
         return filed.write.format("parquet").partitionBy(_PART)
 
     def _write_empty(self, folder: str) -> None:

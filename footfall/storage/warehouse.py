@@ -12,8 +12,9 @@ from footfall import schemas
 from footfall.errors import IncompleteLoadError
 from footfall.operators.concurrency import for_each
 from footfall.operators.joins import lookup
+from footfall.operators.locality import lookup_by_range
 from footfall.operators.spines import extent
-from footfall.schemas import DIMENSIONS, FACT_TABLE, TIMES, Dimension
+from footfall.schemas import DEVICES, DIMENSIONS, FACT_TABLE, LOCATIONS, TIMES, USERS, Dimension
 from footfall.storage import files
 from footfall.storage.table import Table, by_time
 
@@ -38,8 +39,16 @@ class Star:
         return lookup(rows, members, members.columns[:1], how, like=self.facts)
 
     def resolved(self) -> DataFrame:
-        """Every fact with the natural keys behind its surrogate keys, null where none matches."""
-        return reduce(self.attach, map(self.members, DIMENSIONS), self.facts)
+        """Every fact with the natural keys behind its surrogate keys, null where none matches.
+
+        The joins that may need a shuffle come first, while the rows are narrow.
+        """
+        named = self.attach(self.facts, self.members(USERS))
+        timed = lookup_by_range(named, self.members(TIMES), TIMES.fact_key, like=self.facts)
+        resolved = reduce(self.attach, map(self.members, (DEVICES, LOCATIONS)), timed)
+        keys = [each.fact_key for each in reversed(DIMENSIONS)]
+        values = (name for each in DIMENSIONS for name in each.natural_key)
+        return resolved.select(*keys, *self.facts.drop(*keys).columns, *values)
 
 
 @dataclass(frozen=True)

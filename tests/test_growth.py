@@ -1,11 +1,13 @@
 """What jobs shuffle, store and give to one task as tables grow. All events here are made up."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.analytics import journeys, reach
 from footfall.models import matching, newton
+from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
 from footfall.storage.warehouse import Star
@@ -97,3 +99,20 @@ def test_reach_takes_more_tasks_for_more_events(spark):
 def test_transitions_take_more_tasks_for_more_events(spark):
     found = in_small_tasks(spark, lambda: journeys.transitions(visits(spark)), "n_transitions")
     assert found == [(9_500,), (10_000,)]
+
+
+def test_a_join_by_range_equals_a_plain_one_and_shuffles_once(spark, no_broadcast):
+    facts = spark.range(N_ROWS).selectExpr("id", "if(id % 2 = 0, 7, nullif(id, 5)) AS key")
+    members = spark.range(9000).selectExpr("nullif(id % 8000, 3) AS key", "id AS value")
+    joined = lookup_by_range(facts, members, "key", like=facts)
+    with measured(spark) as work:
+        found = rows(joined)
+    assert found == rows(facts.join(members, "key", "left"))
+    assert work.rows_shuffled < 1.1 * (N_ROWS + 9000)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_sifted_join_equals_a_plain_one(spark, no_broadcast, how):
+    facts = spark.range(N_ROWS).selectExpr("nullif(id DIV 2, 5) AS key", "id")
+    members = spark.range(90).selectExpr("nullif(id % 80, 3) AS key", "id AS value")
+    assert rows(lookup_few(facts, members, ["key"], how)) == rows(facts.join(members, "key", how))
