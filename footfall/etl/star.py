@@ -4,6 +4,7 @@ Parquet has no transaction across tables. Every table is checked before anyone c
 facts come last, so a load that breaks off leaves no fact without its members.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.errors import ConstraintError
 from footfall.etl.dimensions import (
+    Extension,
     build_dimension,
     describe_members,
     names_member,
@@ -22,9 +24,17 @@ from footfall.etl.dimensions import (
 from footfall.functions.moments import moment
 from footfall.functions.users import user_type
 from footfall.operators.concurrency import for_each, side_by_side
-from footfall.operators.constraints import Rules, enforce, null_rows, orphan_keys, repeated_ids
+from footfall.operators.constraints import (
+    Rules,
+    enforce,
+    null_rows,
+    orphan_keys,
+    repeated_ids,
+    repeated_keys,
+)
 from footfall.operators.joins import lookup
-from footfall.operators.lineage import materialize
+from footfall.operators.lineage import materialize, snapshot
+from footfall.operators.locality import lookup_few
 from footfall.operators.ranking import rank_in_time
 from footfall.operators.spines import extent
 from footfall.quality.integrity import dimension_rules, fact_rules
@@ -59,6 +69,10 @@ def _key_rules(star: Star) -> Rules:
     }
 
 
+def _ranked(cleaned: DataFrame) -> DataFrame:
+    return rank_in_time(cleaned, [VISITOR, "event"], [F.desc(name) for name in _PRECEDENCE])
+
+
 @dataclass(frozen=True)
 class StarLoad:
     """A load of the preprocess stage into an empty warehouse, in two steps that can run apart.
@@ -73,8 +87,7 @@ class StarLoad:
 
     @cached_property
     def _ranked(self) -> DataFrame:
-        identity = [VISITOR, "event"]
-        return rank_in_time(self.cleaned, identity, [F.desc(name) for name in _PRECEDENCE])
+        return _ranked(self.cleaned)
 
     def _times(self) -> DataFrame:
         return self._ranked.where("opens_time").selectExpr("time_number AS id", "time")
@@ -161,36 +174,87 @@ def _facts_near(events: DataFrame, star: Star) -> DataFrame | None:
     return lookup(nearby, times, [TIMES.fact_key], "inner")
 
 
+def _stored_times(events: DataFrame, star: Star) -> DataFrame:
+    """Every stored key of the times at which some events happened, with its ``time``."""
+    times = within_times_of(events, star.dimensions[TIMES])
+    times = times.select(F.col("id").alias(TIMES.fact_key), "time")
+    return materialize(lookup_few(times, events.select("time"), ["time"], "left_semi"))
+
+
+def _facts_at(times: DataFrame, star: Star) -> DataFrame:
+    """The stored facts that have some keys of times, with their ``time``."""
+    nearby = star.facts.where(F.col(TIMES.fact_key).between(*extent(times, TIMES.fact_key)))
+    return materialize(lookup_few(nearby, times, [TIMES.fact_key], "inner"))
+
+
+def _store_members(
+    extensions: Mapping[Dimension, Extension], facts: DataFrame, rules: Rules, warehouse: Warehouse
+) -> None:
+    """Check facts with their new members in one go, and store those members."""
+    ids = {each: plan.index.select(each.fact_key).toDF("id") for each, plan in extensions.items()}
+    usual = dict(_key_rules(Star(facts, ids)))
+    for extension in extensions.values():
+        usual |= extension.rules()
+    enforce(usual | dict(rules))
+    for_each(warehouse.spark, DIMENSIONS, lambda each: extensions[each].store(warehouse))
+
+
 def _new_facts(events: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Key stored events, check them with their new members in one go, and store those members."""
-    spark = warehouse.spark
+    """Key stored events, check them, and store their new members."""
     extensions = for_each(
-        spark, DIMENSIONS, lambda each: plan_extension(events, each, warehouse, countries)
+        warehouse.spark, DIMENSIONS, lambda each: plan_extension(events, each, warehouse, countries)
     )
     indexes = {each: extension.index.drop("is_new") for each, extension in extensions.items()}
     facts = materialize(with_keys(events, indexes).select(FACTS.names))
-
-    members = {each: index.select(each.fact_key).toDF("id") for each, index in indexes.items()}
-    rules = _key_rules(Star(facts, members))
-    for extension in extensions.values():
-        rules |= extension.rules()
-    enforce(rules)
-    for_each(spark, DIMENSIONS, lambda each: extensions[each].store(warehouse))
+    _store_members(extensions, facts, {}, warehouse)
     return facts
 
 
+def _missing_at(times: DataFrame, cleaned: DataFrame, star: Star) -> DataFrame:
+    """The events at stored ``times`` that have no fact yet, with the smallest key of their time."""
+    events = materialize(_chosen(lookup_few(cleaned, times, ["time"], "left_semi")))
+    keys = _stored_times(events, star)
+    missing = events.join(_facts_at(keys, star), list(EVENT_KEY), "left_anti")
+    smallest = keys.groupBy("time").agg(F.min(TIMES.fact_key).alias(TIMES.fact_key))
+    return materialize(lookup(missing, smallest, ["time"], like=events))
+
+
 def append_events(cleaned: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add cleaned events to a warehouse without changing any stored key; return the added facts.
 
     What is stored already is skipped, member or fact, so the job can simply run again after a stop.
     The warehouse may be new, but not one whose full load is unfinished.
+
+    Only an event at a stored time can have a fact. The others are picked and their times numbered
+    and checked in one shuffle, as in a full load.
     """
-    star = warehouse.read_complete(may_be_new=True)
-    fresh = materialize(_chosen(cleaned))
-    if (stored := _facts_near(fresh, star)) is not None:
-        fresh = materialize(fresh.join(stored, list(EVENT_KEY), "left_anti"))
-    facts = _new_facts(fresh, countries, warehouse)
-    warehouse.facts.append(facts)
+    star, cleaned = warehouse.read_complete(may_be_new=True), snapshot(cleaned[CLEAN_EVENTS.names])
+    known = within_times_of(cleaned, star.dimensions[TIMES]).select("time")
+    ranked = _ranked(lookup_few(cleaned, known, ["time"], "left_anti"))
+    new_key = F.when(F.isnotnull("time"), F.col("time_number") + warehouse.last_key_used(TIMES))
+    ranked, columns = ranked.withColumn(TIMES.fact_key, new_key), ["time", TIMES.fact_key]
+
+    events = ranked.where("is_first").select(*CLEAN_EVENTS.names, TIMES.fact_key)
+    times = new_times = ranked.where("opens_time").select(columns).dropna()
+    repeats = ranked.where("repeats_key").selectExpr("1 AS violations")
+    if not known.isEmpty():
+        missing = _missing_at(known, cleaned, star)
+        events, times = events.unionByName(missing), times.union(missing[columns].distinct())
+        repeats = repeats.union(repeated_keys(missing, FACT_KEY))
+
+    extensions = for_each(
+        warehouse.spark, _LOOKED_UP, lambda each: plan_extension(events, each, warehouse, countries)
+    )
+    indexes = {each: extension.index.drop("is_new") for each, extension in extensions.items()}
+    facts = snapshot(with_keys(events, indexes).select(FACTS.names))
+    additions = describe_members(new_times.toDF("time", "id"), TIMES)
+    extensions[TIMES] = Extension(TIMES, times, additions)
+    rules = {
+        (FACT_TABLE, "primary_key"): repeats,
+        (TIMES.table, "natural_key"): ranked.where("repeats_time").selectExpr("1 AS violations"),
+    }
+    _store_members(extensions, facts, rules, warehouse)
+    warehouse.facts.append(facts, gather=False)
     return facts
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.analytics import journeys, reach
+from footfall.etl import star
 from footfall.models import matching, newton
 from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
-from footfall.storage.warehouse import Star
+from footfall.storage.warehouse import Star, Warehouse
 from tests.helpers import measured, rows, settings
 
 N_ROWS = 20_000
@@ -116,3 +117,12 @@ def test_a_sifted_join_equals_a_plain_one(spark, no_broadcast, how):
     facts = spark.range(N_ROWS).selectExpr("nullif(id DIV 2, 5) AS key", "id")
     members = spark.range(90).selectExpr("nullif(id % 80, 3) AS key", "id AS value")
     assert rows(lookup_few(facts, members, ["key"], how)) == rows(facts.join(members, "key", how))
+
+
+def test_an_increment_is_shuffled_once(spark, countries, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    star.append_events(visits(spark, 100), countries, warehouse)
+    with measured(spark) as work:
+        added = star.append_events(visits(spark), countries, warehouse)
+    assert rows(added, TIMES.fact_key) == [(key + 1,) for key in range(100, N_ROWS)]
+    assert work.rows_shuffled < 2 * N_ROWS
