@@ -179,10 +179,10 @@ def clean_store(
     raw = store.raw.read()
     if strict:
         require_known_countries(raw, countries)
-    tallies = materialize(batch_tallies(raw))
+    tallies = materialize(store.tallies.gathered(batch_tallies(raw), scatter=False))
     summary, _ = side_by_side(
         store.spark,
         lambda: _replace(raw, _kept_profiles(merge_tallies(tallies)), countries, store.preprocess),
-        lambda: store.tallies.overwrite(tallies),
+        lambda: store.tallies.overwrite(tallies, gather=False),
     )
     return summary

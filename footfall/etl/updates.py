@@ -17,8 +17,8 @@ from footfall.errors import IncompleteLoadError
 from footfall.etl.cleaning import DECISIVE, batch_tallies, clean_profiled
 from footfall.etl.star import revise_facts
 from footfall.etl.visitors import merge_tallies
-from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.locality import lookup_few
 from footfall.schemas import CLEAN_EVENTS, EVENTS, VISITOR
 from footfall.storage.stages import StageStore
 from footfall.storage.warehouse import Warehouse
@@ -38,7 +38,7 @@ def _days_to_clean(new: DataFrame, stored: DataFrame, batch_days: Collection[str
     """
     is_changed = F.col("batch_day").isin(sorted(batch_days))
     visitors = materialize(new.unionByName(stored.where(is_changed)).select(VISITOR).distinct())
-    earlier = materialize(lookup(stored, visitors, [VISITOR], "left_semi"))
+    earlier = materialize(lookup_few(stored, visitors, [VISITOR], "left_semi"))
     before, after = (
         merge_tallies(tallies).select(VISITOR, F.struct(*DECISIVE, "has_conflict").alias(name))
         for name, tallies in (("before", earlier), ("after", earlier.where(~is_changed).union(new)))
@@ -89,11 +89,11 @@ class StageUpdate:
         profiles = days.select(*_VISITOR_DAY, both)
         profiles = profiles.dropna(subset="profile").select(*_VISITOR_DAY, "delta", "profile.*")
         raw = _dated(store.raw_of_days(sources).select(EVENTS.names))
-        profiled = lookup(raw, profiles, _VISITOR_DAY, "inner").distinct()
+        profiled = lookup_few(raw, profiles, _VISITOR_DAY, "inner").distinct()
         versions = materialize(clean_profiled(profiled, countries, "delta"))
 
         touched = days.where("is_touched").select(_VISITOR_DAY)
-        held = lookup(_dated(target.read(touched_dates)), touched, _VISITOR_DAY, "left_semi")
+        held = lookup_few(_dated(target.read(touched_dates)), touched, _VISITOR_DAY, "left_semi")
         changes = materialize(
             versions.union(held.select(*CLEAN_EVENTS.names, F.lit(-1)))
             .groupBy(CLEAN_EVENTS.names)
@@ -107,7 +107,8 @@ class StageUpdate:
         """Rewrite the days that differ. Tallies come last, so a stopped update can run again."""
         target, tallies = self.store.preprocess, self.store.tallies
         if days := target.parts_of(self.changes):
-            kept = lookup(_dated(target.read(days)), self.visitor_days, _VISITOR_DAY, "left_anti")
+            held = _dated(target.read(days))
+            kept = lookup_few(held, self.visitor_days, _VISITOR_DAY, "left_anti")
             fresh = target.gathered(self.cleaned.where(target.belongs_in(days)))
             target.rewrite(kept.drop("date").unionByName(fresh), days)
         tallies.rewrite(tallies.gathered(self.tallies), self.batch_days)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.analytics import journeys, reach
-from footfall.etl import star
+from footfall.etl import cleaning, star, updates
 from footfall.models import matching, newton
 from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
+from footfall.storage.stages import StageStore
 from footfall.storage.warehouse import Star, Warehouse
-from tests.helpers import measured, rows, settings
+from tests.helpers import NO_BROADCAST, measured, rows, settings
 
 N_ROWS = 20_000
 SMALL_TASKS = {"spark.footfall.rowsPerTask": "1500"}
@@ -126,3 +127,16 @@ def test_an_increment_is_shuffled_once(spark, countries, tmp_path):
         added = star.append_events(visits(spark), countries, warehouse)
     assert rows(added, TIMES.fact_key) == [(key + 1,) for key in range(100, N_ROWS)]
     assert work.rows_shuffled < 2 * N_ROWS
+
+
+def test_a_new_day_does_not_shuffle_the_cleaned_history(spark, countries, tmp_path):
+    store = StageStore(spark, str(tmp_path))
+    store.replace_raw(visits(spark))
+    cleaning.clean_store(store, countries)
+    next_day = {"time": "TIMESTAMP_NTZ '2022-01-02 00:00:00'", "batch_id": "'20220102'"}
+    store.raw.append(visits(spark, 1, ha_user_id="'7'", endpoint_id="1L", **next_day))
+    with settings(spark, NO_BROADCAST), measured(spark) as work:
+        changes = updates.update_stage(store, {"20220102"}, countries)
+    assert rows(changes, "ha_user_id", "delta") == [("", -1)] * 40 + [("7", 1)] * 41
+    assert store.preprocess.read().count() == N_ROWS + 1
+    assert work.rows_shuffled < N_ROWS / 4
