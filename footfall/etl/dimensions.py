@@ -14,6 +14,7 @@ from footfall.operators.concurrency import for_each
 from footfall.operators.constraints import Rules, enforce, null_rows, repeated_ids, repeated_keys
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
+from footfall.operators.locality import lookup_few
 from footfall.operators.numbering import number_rows
 from footfall.operators.spines import extent
 from footfall.schemas import (
@@ -139,7 +140,7 @@ def plan_extension(
     key, stored = list(dimension.natural_key), warehouse.dimension(dimension).read()
     named = events.where(names_member(dimension)).select(*key, F.col("time").alias("first_seen"))
     if dimension == TIMES:
-        stored = within_times_of(events, stored)
+        stored = lookup_few(within_times_of(events, stored), named.select(key), key, "left_semi")
     elif dimension == USERS:
         stored = lookup(stored, named.select(key).distinct(), key, "left_semi")
     members = materialize(

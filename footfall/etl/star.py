@@ -21,7 +21,6 @@ from footfall.etl.dimensions import (
     with_keys,
     within_times_of,
 )
-from footfall.functions.moments import moment
 from footfall.functions.users import user_type
 from footfall.operators.concurrency import for_each, side_by_side
 from footfall.operators.constraints import (
@@ -163,17 +162,6 @@ def _chosen(cleaned: DataFrame) -> DataFrame:
     return by_key.agg(F.max(F.struct(*_PRECEDENCE)).alias("row")).select(*EVENT_KEY, "row.*")
 
 
-def _facts_near(events: DataFrame, star: Star) -> DataFrame | None:
-    """The stored facts within the events' stretch of time, with their ``time``; None if none."""
-    times = within_times_of(events, star.dimensions[TIMES])
-    times = times.select(F.col("id").alias(TIMES.fact_key), "time")
-    first_key, last_key = extent(times, TIMES.fact_key)
-    if first_key is None:
-        return None
-    nearby = star.facts.where(F.col(TIMES.fact_key).between(first_key, last_key))
-    return lookup(nearby, times, [TIMES.fact_key], "inner")
-
-
 def _stored_times(events: DataFrame, star: Star) -> DataFrame:
     """Every stored key of the times at which some events happened, with its ``time``."""
     times = within_times_of(events, star.dimensions[TIMES])
@@ -278,12 +266,10 @@ def revise_facts(
     }
     wanted = wanted.withColumns(read_back).select(*key, F.struct(*values).alias("new"))
 
-    stored = _facts_near(events, star)
-    if stored is None:
-        stored = star.facts.limit(0).withColumn("time", moment(None))
-    stored = lookup(stored, events, key, "left_semi")
+    simultaneous = _facts_at(_stored_times(events, star), star)
+    stored = lookup(simultaneous, events, key, "left_semi")
     for dimension in _LOOKED_UP:
-        stored = star.attach(stored, star.members(dimension))
+        stored = lookup(stored, star.members(dimension), [dimension.fact_key], like=simultaneous)
     stored = stored.select(*key, TIMES.fact_key, F.struct(*values).alias("old"))
 
     outcome = F.expr("if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))")

@@ -140,3 +140,14 @@ def test_a_new_day_does_not_shuffle_the_cleaned_history(spark, countries, tmp_pa
     assert rows(changes, "ha_user_id", "delta") == [("", -1)] * 40 + [("7", 1)] * 41
     assert store.preprocess.read().count() == N_ROWS + 1
     assert work.rows_shuffled < N_ROWS / 4
+
+
+def test_revising_a_few_facts_does_not_shuffle_the_others(spark, countries, tmp_path):
+    warehouse, columns = Warehouse(spark, str(tmp_path)), schemas.CLEAN_EVENTS.names
+    star.load_star(visits(spark).select(columns), countries, warehouse)
+    changed = visits(spark, ha_user_id="'7'").where(f"id IN (0, {N_ROWS - 1})").select(columns)
+    with settings(spark, NO_BROADCAST), measured(spark) as work:
+        revised = star.revise_facts(changed, changed, countries, warehouse)
+    assert rows(revised, "ha_user_id", "outcome") == [("7", "updated")] * 2
+    assert warehouse.facts.read().count() == N_ROWS
+    assert work.rows_shuffled < N_ROWS / 4
