@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.analytics import journeys, reach
 from footfall.etl import cleaning, star, updates
-from footfall.models import matching, newton
+from footfall.models import matching, newton, robots
 from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
@@ -151,3 +151,8 @@ def test_revising_a_few_facts_does_not_shuffle_the_others(spark, countries, tmp_
     assert rows(revised, "ha_user_id", "outcome") == [("7", "updated")] * 2
     assert warehouse.facts.read().count() == N_ROWS
     assert work.rows_shuffled < N_ROWS / 4
+
+
+def test_robot_scores_take_more_tasks_for_more_events(spark):
+    found = in_small_tasks(spark, lambda: robots.robot_scores(visits(spark)), "nevents")
+    assert found == [(40,)] * 500
