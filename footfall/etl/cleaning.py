@@ -28,7 +28,7 @@ from footfall.functions.users import user_id
 from footfall.operators.concurrency import side_by_side
 from footfall.operators.joins import lookup
 from footfall.operators.lineage import materialize
-from footfall.operators.skew import SALT, find_hot_keys
+from footfall.operators.skew import SALT, find_hot_keys, spread
 from footfall.schemas import CLEAN_EVENTS, EVENTS, UNKNOWN, VISITOR
 from footfall.storage.stages import BATCH_DAY, StageStore
 from footfall.storage.table import Table
@@ -62,9 +62,9 @@ def _distinct_rows(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     scattered by their contents, which keeps copies together, and its profile follows them.
     """
     hot = find_hot_keys(profiles, [VISITOR], weight="n_rows")
+    scattered = hot.scattered(raw.select(EVENTS.names), by=F.struct(*EVENTS.names))
     return (
-        hot.scattered(raw.select(EVENTS.names), by=F.struct(*EVENTS.names))
-        .repartition(VISITOR, SALT)
+        spread(scattered, hot.n_rows, VISITOR, SALT)
         .groupBy(*EVENTS.names, SALT)
         .agg(F.count("*").alias("n_copies"))
         .join(hot.repeated(profiles), [VISITOR, SALT], "left")

@@ -156,3 +156,7 @@ def test_revising_a_few_facts_does_not_shuffle_the_others(spark, countries, tmp_
 def test_robot_scores_take_more_tasks_for_more_events(spark):
     found = in_small_tasks(spark, lambda: robots.robot_scores(visits(spark)), "nevents")
     assert found == [(40,)] * 500
+
+
+def test_cleaning_takes_more_tasks_for_more_events(spark, countries):
+    assert len(in_small_tasks(spark, lambda: cleaning.clean(visits(spark), countries))) == N_ROWS
