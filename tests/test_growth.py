@@ -160,3 +160,8 @@ def test_robot_scores_take_more_tasks_for_more_events(spark):
 
 def test_cleaning_takes_more_tasks_for_more_events(spark, countries):
     assert len(in_small_tasks(spark, lambda: cleaning.clean(visits(spark), countries))) == N_ROWS
+
+
+def test_sessions_take_more_tasks_for_more_events(spark):
+    found = in_small_tasks(spark, lambda: journeys.sessions(visits(spark)), "nevents")
+    assert found == [(40,)] * 500
