@@ -2,13 +2,14 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -21,6 +22,7 @@ from footfall.operators.lineage import materialize
 from footfall.operators.spines import extent
 from footfall.operators.workers import expose_library
 from footfall.schemas import DATE, FLAG, LONG, MOMENT, TEXT, VISITOR, schema_of
+from footfall.storage import files
 from footfall.storage.changelog import ChangeLog
 from footfall.streaming.job import AggregateJob, StreamJob
 
@@ -74,19 +76,28 @@ def _surviving_rows(tallies: dict[str, tuple]) -> tuple[str, int]:
     return kind, n_rows + n_anonymous * (kept == first)
 
 
-def _revise_visitor(
+def _revise_visitors(
     _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Merge tallies into a visitor's state, and take back what it added to the report before."""
-    tallies = json.loads(state.get[0]) if state.exists else {}
-    kind_before, n_before = _surviving_rows(tallies)
+    """Merge tallies into a group's state, and take back what their visitors added before."""
+    visitors = json.loads(state.get[0]) if state.exists else {}
+    before = {}
     for arrived in arrivals:
-        for _, user, kind, n_rows, first, last in arrived.to_numpy().tolist():
+        for visitor, user, kind, n_rows, first, last, _ in arrived.to_numpy().tolist():
+            name = f"={visitor}" if isinstance(visitor, str) else ""
+            tallies = visitors.setdefault(name, {})
+            if name not in before:
+                before[name] = _surviving_rows(tallies)
             _, n_known, first_known, last_known = tallies.get(user, (kind, 0, first, last))
             tallies[user] = kind, n_known + n_rows, min(first_known, first), max(last_known, last)
-    state.update((json.dumps(tallies),))
-    changes = [(kind_before, -n_before), _surviving_rows(tallies)]
-    yield pd.DataFrame(changes, columns=USER_TYPES.names)
+    state.update((json.dumps(visitors, separators=(",", ":")),))
+
+    changes = Counter()
+    for name, (kind_before, n_before) in before.items():
+        kind, n_rows = _surviving_rows(visitors[name])
+        changes[kind_before] -= n_before
+        changes[kind] += n_rows
+    yield pd.DataFrame(list(changes.items()), columns=USER_TYPES.names)
 
 
 @dataclass(frozen=True)
@@ -94,10 +105,21 @@ class ReportUserTypes(StreamJob):
     """Keeps events by user type current, though a login changes what earlier events count as.
 
     Spark's state store holds each visitor's tally per user, which decides what that visitor adds to
-    the report. An increment looks up only its own visitors, takes back what they added before it,
+    the report. An increment revises only its own visitors: it takes back what they added before it,
     and adds what they add now.
+
+    A call to Python costs far more than a visitor's tallies, so visitors share ``n_groups`` states.
+    Aim at some hundred visitors for each. The number that the job first ran with stays in force.
     """
 
+    n_groups: int = 4096
+
+    def _group(self) -> Column:
+        note = f"{self.root}/_user_type_groups"
+        if not (n_groups := files.read_note(self.spark, note)):
+            files.write_note(self.spark, note, n_groups := str(self.n_groups))
+        return F.pmod(F.xxhash64(VISITOR), F.lit(int(n_groups)))
+
     @property
     def report(self) -> ChangeLog:
         """The report as it stood after each increment."""
@@ -109,9 +131,9 @@ class ReportUserTypes(StreamJob):
         events = stream.select(
             VISITOR, null_to_blank(user_id()), user_type(user_id()), micros.cast(LONG)
         ).toDF(*_TALLIES.names[:3], "time")
-        by_visitor = events.mapInArrow(_tally_batches, _TALLIES).groupBy(VISITOR)
-        return by_visitor.applyInPandasWithState(
-            _revise_visitor, USER_TYPES, "tallies string", "update", GroupStateTimeout.NoTimeout
+        tallies = events.mapInArrow(_tally_batches, _TALLIES).withColumn("group", self._group())
+        return tallies.groupBy("group").applyInPandasWithState(
+            _revise_visitors, USER_TYPES, "tallies string", "update", GroupStateTimeout.NoTimeout
         )
 
     def apply(self, increment: DataFrame, epoch: int) -> None:

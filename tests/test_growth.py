@@ -11,8 +11,10 @@ from footfall.models import matching, newton, robots
 from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
+from footfall.sources.inbox import watch_inbox
 from footfall.storage.stages import StageStore
 from footfall.storage.warehouse import Star, Warehouse
+from footfall.streaming.visitors import ReportUserTypes
 from tests.helpers import NO_BROADCAST, measured, rows, settings
 
 N_ROWS = 20_000
@@ -165,3 +167,15 @@ def test_cleaning_takes_more_tasks_for_more_events(spark, countries):
 def test_sessions_take_more_tasks_for_more_events(spark):
     found = in_small_tasks(spark, lambda: journeys.sessions(visits(spark)), "nevents")
     assert found == [(40,)] * 500
+
+
+def test_visitors_share_states_whose_number_survives_a_restart(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for n_groups, user in ((4, "''"), (9, "if(id < 400, '7', '')")):
+        arrived = visits(spark, 2000, ha_user_id=user).select(schemas.EVENTS.names)
+        arrived.write.parquet(inbox, mode="append")
+        job = ReportUserTypes(spark, str(tmp_path), n_groups)
+        query = job.start(watch_inbox(spark, inbox, schemas.EVENTS), drain=True)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert rows(job.result()) == [("Authenticated", 800), ("Unauthenticated", 3200)]
