@@ -1,13 +1,12 @@
 """Mobile or desktop, judged by what a visitor does and at what time of day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.etl.visitors import tally
 from footfall.functions.devices import DESKTOP, MOBILE, UNKNOWN_DEVICE, device_sighting, device_type
 from footfall.models.training import event_counts, score_out_of_fold, trait_of
-from footfall.operators.joins import lookup
-from footfall.operators.lineage import materialize
+from footfall.operators.skew import spread
 from footfall.schemas import VISITOR
 
 DAY_PART_HOURS = 3
@@ -20,11 +19,12 @@ def _behaviour(raw: DataFrame) -> DataFrame:
     """
     day_part = (F.hour("time") / DAY_PART_HOURS).cast("int").alias("day_part")
     counts = event_counts(raw, day_part)
-    totals = materialize(counts.groupBy(VISITOR).agg(F.sum("count").alias("nevents")))
+    counts = spread(counts, counts.count(), VISITOR)
+    totals = counts.groupBy(VISITOR).agg(F.sum("count").alias("nevents"))
 
     trait = F.explode(F.array(trait_of("event", "event"), trait_of("day_part", "day_part")))
     shares = (
-        lookup(counts, totals, [VISITOR])
+        counts.withColumn("nevents", F.sum("count").over(Window.partitionBy(VISITOR)))
         .withColumn("trait", trait)
         .groupBy(VISITOR, "trait")
         .agg(F.sqrt(F.sum("count") / F.max("nevents")).alias("value"))

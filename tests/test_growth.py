@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.analytics import journeys, reach
 from footfall.etl import cleaning, star, updates
-from footfall.models import matching, newton, robots
+from footfall.models import device_type, matching, newton, robots
 from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
@@ -179,3 +179,8 @@ def test_visitors_share_states_whose_number_survives_a_restart(spark, tmp_path):
         query.awaitTermination()
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
     assert rows(job.result()) == [("Authenticated", 800), ("Unauthenticated", 3200)]
+
+
+def test_the_device_model_takes_more_tasks_for_more_traits(spark):
+    raw = visits(spark, event="string(id % 40)")
+    assert len(in_small_tasks(spark, lambda: device_type.infer_device_types(raw))) == 500
