@@ -3,9 +3,10 @@
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import aggregate, task_rows
 from footfall.schemas import DIMENSIONS, FACT_TABLE
 from footfall.storage import files
 from footfall.storage.warehouse import Warehouse
@@ -44,22 +45,46 @@ def register(warehouse: Warehouse, name: str) -> None:
         )
 
 
+def _varied_columns(rows: DataFrame) -> dict[str, int]:
+    """The columns with more distinct values than a task should hold, and about how many."""
+    limit = task_rows(rows.sparkSession)
+    if rows.count() <= limit:
+        return {}
+    estimates = rows.agg(*(F.approx_count_distinct(name, 0.2) for name in rows.columns)).first()
+    return {name: n for name, n in zip(rows.columns, estimates) if n > limit}
+
+
 def profile_tables(spark: SparkSession, name: str) -> DataFrame:
-    """Each column of a named warehouse with its type, rows, nulls and exact distinct values."""
+    """Each column of a named warehouse with its type, rows, nulls and exact distinct values.
+
+    Columns with few values share one scan. Each of the others is grouped on its own.
+    """
 
     def profile(table: str) -> DataFrame:
         rows = spark.table(f"`{name}`.{table}")
-        columns = (
-            F.struct(
+        types, varied = dict(rows.dtypes), _varied_columns(rows)
+
+        def described(column: str, n_rows: Column, n_null: Column, n_distinct: Column) -> Column:
+            return F.struct(
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                F.count("*").alias("n_rows"),
-                F.count_if(F.isnull(column)).alias("n_null"),
-                F.count_distinct(column).alias("n_distinct"),
+                F.lit(types[column]).alias("data_type"),
+                n_rows.alias("n_rows"),
+                n_null.alias("n_null"),
+                n_distinct.alias("n_distinct"),
             )
-            for column, data_type in rows.dtypes
-        )
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+        def alone(column: str) -> DataFrame:
+            values = aggregate(rows, [column], varied[column], F.count("*").alias("_n"))
+            n_null = F.sum(F.when(F.isnull(column), F.col("_n")).otherwise(0))
+            return values.agg(F.array(described(column, F.sum("_n"), n_null, F.count(column))))
+
+        plain = [
+            described(column, F.count("*"), F.count_if(F.isnull(column)), F.count_distinct(column))
+            for column in types
+            if column not in varied
+        ]
+        parts = [*map(alone, varied), *([rows.agg(F.array(*plain))] if plain else [])]
+        return reduce(DataFrame.union, parts).toDF("columns").select(F.inline("columns"))
 
     return reduce(DataFrame.unionByName, map(profile, TABLE_NAMES))

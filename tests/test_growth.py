@@ -12,6 +12,7 @@ from footfall.operators.locality import lookup_by_range, lookup_few
 from footfall.quality.integrity import audit_star
 from footfall.schemas import TIMES, VISITOR
 from footfall.sources.inbox import watch_inbox
+from footfall.storage import catalog
 from footfall.storage.stages import StageStore
 from footfall.storage.warehouse import Star, Warehouse
 from footfall.streaming.visitors import ReportUserTypes
@@ -184,3 +185,14 @@ def test_visitors_share_states_whose_number_survives_a_restart(spark, tmp_path):
 def test_the_device_model_takes_more_tasks_for_more_traits(spark):
     raw = visits(spark, event="string(id % 40)")
     assert len(in_small_tasks(spark, lambda: device_type.infer_device_types(raw))) == 500
+
+
+def test_column_profiles_take_more_tasks_for_more_values(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.reset()
+    star.import_star(stored_star(spark), warehouse)
+    catalog.register(warehouse, "grown")
+    found = in_small_tasks(spark, lambda: catalog.profile_tables(spark, "grown"))
+    assert len(found) == 24
+    assert ("fact_events", "ha_user_key", "bigint", N_ROWS, 1, N_ROWS - 1) in found
+    assert ("fact_events", VISITOR, "string", N_ROWS, 0, 500) in found
