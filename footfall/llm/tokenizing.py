@@ -7,7 +7,7 @@ wherever a match is sure to end, and most of the resulting chunks have been seen
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from footfall.llm.batches import (
     binary_array,
     flat_bytes,
+    kept_by_worker,
     list_array,
     map_column,
     offsets_of,
@@ -208,7 +209,7 @@ class BatchTokenizer:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def load_tokenizer(tokenizer_file: str) -> BatchTokenizer:
     """The tokenizer of this Python worker, which keeps its memo from task to task."""
     return BatchTokenizer(tokenizer_file)
