@@ -76,7 +76,7 @@ def moves(raw: DataFrame) -> DataFrame:
 
     Both are null where the session ends.
     """
-    events = Timeline.of(raw.select(*EVENT_KEY), VISITOR).transform(distinct_events)
+    events = Timeline.of(raw.select(*EVENT_KEY), VISITOR, distinct=True)
     paired = events.with_next("next", ties=["event"]).rows()
     in_session = F.col("next.time") <= F.col("time") + minutes(SESSION_GAP_MINUTES)
     return paired.select(
@@ -144,10 +144,10 @@ def funnel(cleaned: DataFrame, steps: Sequence[str] = BOOKING_STEPS) -> DataFram
     return everyone.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def _rises_and_falls(raw: DataFrame) -> DataFrame:
+def _rises_and_falls(events: DataFrame) -> DataFrame:
     first_start = F.col("time") - minutes(PEAK_MINUTES) + microsecond()
     steps = F.stack(F.lit(2), first_start, F.lit(1), "time", F.lit(-1)).alias("time", "step")
-    return distinct_events(raw).select(VISITOR, steps)
+    return events.select(VISITOR, steps)
 
 
 def _peaks(swept: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def peak_rates(raw: DataFrame) -> DataFrame:
     each event raises a running sum at the first start that sees it and lowers it at its own time.
     """
     return (
-        Timeline.of(raw.select(*EVENT_KEY), VISITOR)
+        Timeline.of(raw.select(*EVENT_KEY), VISITOR, distinct=True)
         .transform(_rises_and_falls)
         .with_running_sum("n_ahead", F.col("step"), ties=[F.desc("step")])
         .transform(_peaks)

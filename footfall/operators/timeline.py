@@ -60,14 +60,15 @@ class Timeline:
     n_hot_rows: float = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Self:
+    def of(cls, rows: DataFrame, key: str, *, distinct: bool = False) -> Self:
         """Part the rows into those of ordinary and of hot keys. Pass only the columns needed.
 
         The sample and the hot rows are stored, so any number of windows take three scans at most.
+        ``distinct`` removes repeated rows, in tasks that stay small however busy a key is.
         """
         sample = materialize(sample_rows(rows))
         hot = hot_keys_of_sample(sample, [key])
-        ordinary_rows, hot_rows = hot.split(rows)
+        ordinary_rows, hot_rows = hot.split(rows, distinct)
         if not hot:
             return cls(key, ordinary_rows)
         sizes = sum(hot.pieces.values()), hot.n_hot_rows

@@ -196,3 +196,15 @@ def test_column_profiles_take_more_tasks_for_more_values(spark, tmp_path):
     assert len(found) == 24
     assert ("fact_events", "ha_user_key", "bigint", N_ROWS, 1, N_ROWS - 1) in found
     assert ("fact_events", VISITOR, "string", N_ROWS, 0, 500) in found
+
+
+def visits_with_a_robot(spark):
+    """One visitor has 8,000 of the events, and the first of them comes 6,000 more times."""
+    raw = visits(spark, unique_visitor_id="if(id < 8000, 'robot', string(id DIV 40))")
+    copies = spark.range(6000).select().crossJoin(F.broadcast(raw.where("id = 0")))
+    return raw.union(copies)
+
+
+def test_reach_takes_more_tasks_for_more_events_of_one_visitor(spark):
+    found = in_small_tasks(spark, lambda: reach.reach_probabilities(visits_with_a_robot(spark)))
+    assert found == [("confirm_booking", 10_000, 1.0), ("search", 10_000, 1.0)]
