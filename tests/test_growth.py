@@ -208,3 +208,11 @@ def visits_with_a_robot(spark):
 def test_reach_takes_more_tasks_for_more_events_of_one_visitor(spark):
     found = in_small_tasks(spark, lambda: reach.reach_probabilities(visits_with_a_robot(spark)))
     assert found == [("confirm_booking", 10_000, 1.0), ("search", 10_000, 1.0)]
+
+
+def test_transitions_take_more_tasks_for_more_events_of_one_visitor(spark):
+    raw = visits_with_a_robot(spark)
+    assert in_small_tasks(spark, lambda: journeys.transitions(raw)) == [
+        ("confirm_booking", "search", 9_699, 0.9699, 1.0),
+        ("search", "confirm_booking", 10_000, 1.0, 1.0),
+    ]
