@@ -19,7 +19,8 @@ from footfall.functions.moments import hour_start
 from footfall.functions.periods import slice_start
 from footfall.models.training import score_out_of_fold, trait_of
 from footfall.operators.joins import lookup
-from footfall.operators.lineage import materialize
+from footfall.operators.lineage import materialize, snapshot
+from footfall.operators.skew import per_key
 from footfall.schemas import VISITOR
 
 ROBOT_SCORE = 0.5
@@ -86,7 +87,9 @@ def _variety(events: DataFrame) -> DataFrame:
 
 
 def _measured(events: DataFrame) -> DataFrame:
-    return _pace(events).join(_presence(events), VISITOR).join(_variety(events), VISITOR)
+    """The measures of stored moves. Slices and names are many per visitor, so tasks go by rows."""
+    presence, variety = (per_key(events, VISITOR, steps) for steps in (_presence, _variety))
+    return _pace(events).join(presence, VISITOR).join(variety, VISITOR)
 
 
 def robot_scores(raw: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def robot_scores(raw: DataFrame) -> DataFrame:
     ``gap_variation`` is the spread of its pauses within sessions relative to their mean, and
     ``event_entropy`` the variety of its event names in bits.
     """
-    measured = _measured(materialize(moves(raw).drop("next_event")))
+    measured = _measured(snapshot(moves(raw).drop("next_event")))
 
     innocence = F.lit(1.0)
     for sign in SIGNS:

@@ -216,3 +216,11 @@ def test_transitions_take_more_tasks_for_more_events_of_one_visitor(spark):
         ("confirm_booking", "search", 9_699, 0.9699, 1.0),
         ("search", "confirm_booking", 10_000, 1.0, 1.0),
     ]
+
+
+def test_robot_scores_take_more_tasks_for_more_slices_and_names(spark):
+    hourly = "timestampadd(HOUR, id % 40, TIMESTAMP_NTZ '2022-01-01 00:00:00')"
+    raw = visits(spark, event="string(id % 40)", time=hourly)
+    measures = "nevents", "hours_per_active_day", "peak_slice_events", "event_entropy"
+    found = in_small_tasks(spark, lambda: robots.robot_scores(raw), *measures)
+    assert found == [(40, 20.0, 1, pytest.approx(np.log2(40)))] * 500
