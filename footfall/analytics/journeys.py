@@ -26,11 +26,6 @@ PEAK_MINUTES = 5
 BOOKING_STEPS = ("search", "listing_view", "start_booking", "confirm_booking")
 
 
-def distinct_events(raw: DataFrame) -> DataFrame:
-    """Each ``(event, time, unique_visitor_id)`` once, whatever its copies say otherwise."""
-    return raw.select(*EVENT_KEY).distinct()
-
-
 def number_sessions(spans: DataFrame) -> DataFrame:
     """Add ``session_number`` to stretches of activity, from ``start_time`` to ``end_time``.
 
@@ -44,12 +39,11 @@ def number_sessions(spans: DataFrame) -> DataFrame:
     return marked.withColumn("session_number", F.sum("opens").over(in_order)).drop("opens")
 
 
-def _sessions(raw: DataFrame) -> DataFrame:
+def _sessions(events: DataFrame) -> DataFrame:
     """No session can end inside a half hour of the clock, so events are reduced to those first."""
     position = F.struct("time", "event")
     spans = (
-        distinct_events(raw)
-        .groupBy(VISITOR, floor_minutes(F.col("time"), SESSION_GAP_MINUTES).alias("slot"))
+        events.groupBy(VISITOR, floor_minutes(F.col("time"), SESSION_GAP_MINUTES).alias("slot"))
         .agg(F.min(position).alias("entry"), F.max(position).alias("exit"), F.count("*").alias("n"))
         .withColumns({"start_time": F.col("entry.time"), "end_time": F.col("exit.time")})
     )
@@ -68,7 +62,7 @@ def _sessions(raw: DataFrame) -> DataFrame:
 
 def sessions(raw: DataFrame) -> DataFrame:
     """One row per session, with its first and last event."""
-    return per_key(raw, VISITOR, _sessions)
+    return per_key(raw.select(*EVENT_KEY), VISITOR, _sessions, distinct=True)
 
 
 def moves(raw: DataFrame) -> DataFrame:

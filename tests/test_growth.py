@@ -224,3 +224,8 @@ def test_robot_scores_take_more_tasks_for_more_slices_and_names(spark):
     measures = "nevents", "hours_per_active_day", "peak_slice_events", "event_entropy"
     found = in_small_tasks(spark, lambda: robots.robot_scores(raw), *measures)
     assert found == [(40, 20.0, 1, pytest.approx(np.log2(40)))] * 500
+
+
+def test_sessions_take_more_tasks_for_more_events_of_one_visitor(spark):
+    found = in_small_tasks(spark, lambda: journeys.sessions(visits_with_a_robot(spark)), "nevents")
+    assert found == [(40,)] * 300 + [(8000,)]
