@@ -229,3 +229,30 @@ def test_robot_scores_take_more_tasks_for_more_slices_and_names(spark):
 def test_sessions_take_more_tasks_for_more_events_of_one_visitor(spark):
     found = in_small_tasks(spark, lambda: journeys.sessions(visits_with_a_robot(spark)), "nevents")
     assert found == [(40,)] * 300 + [(8000,)]
+
+
+def test_matching_keeps_a_few_rows_per_visitor_however_many_clues_and_blocks(
+    spark, countries, monkeypatch
+):
+    candidates, scored = matching._candidates, []
+
+    def noted(*arguments):
+        scored.append(candidates(*arguments))
+        return scored[-1]
+
+    monkeypatch.setattr(matching, "_candidates", noted)
+    monkeypatch.setattr(matching, "BLOCK_VISITORS", 12)
+    raw = visits(
+        spark,
+        120 * 40,
+        unique_visitor_id="string(id DIV 40)",
+        ha_user_id="if(id DIV 40 % 3 = 0, '', string(id DIV 120 + 1))",
+        listing_id="id DIV 120 * 40 + id % 40",
+        browser="'browser'",
+        os="'os'",
+    ).select(schemas.TRACKED_EVENTS.names)
+    with measured(spark) as work:
+        found = rows(matching.likely_users(raw, countries), VISITOR, "user_id", "n_candidates")
+    assert found == sorted((str(3 * n), str(n + 1), 40) for n in range(40))
+    assert work.rows_written < 10 * 120
+    assert scored[0].count() <= 4 * 120
