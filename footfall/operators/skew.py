@@ -28,8 +28,8 @@ _HASH = "_key_hash"
 class HotKeys:
     """The hashes of the hot keys of a table, largest first, with the pieces that each needs.
 
-    A key is hot above half a task's rows. At most two for each shuffle partition are kept, so they
-    can be broadcast. They and the estimated numbers of rows only steer where rows go: a wrong guess
+    A key is hot above half a task's rows, so there are at most two for each task and they can be
+    broadcast. They and the estimated numbers of rows only steer where rows go: a wrong guess
     changes no result.
     """
 
@@ -159,10 +159,16 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], load: Column) -> HotKeys:
     load_of = dict(heaviest.limit(2 * width + 1).collect())
     n_rows = load_of.pop(None, 0)
     task_load = min(n_rows / width, task_rows(rows.sparkSession))
+    hot_load = max(task_load / 2, MIN_HOT_ROWS)
+    n_unlisted_rows = n_rows - sum(load_of.values())
+    if min([n_unlisted_rows, *load_of.values()]) >= hot_load:
+        # A large table takes more tasks than there are shuffle partitions, so more keys can be hot.
+        is_hot = F.isnotnull("hash") & (F.col("load") >= hot_load)
+        load_of = dict(heaviest.where(is_hot).collect())
     pieces = {
         key_hash: math.ceil(PIECES_PER_TASK * load / task_load)
         for key_hash, load in load_of.items()
-        if load >= max(task_load / 2, MIN_HOT_ROWS)
+        if load >= hot_load
     }
     return HotKeys(tuple(key), pieces, n_rows, sum(map(load_of.get, pieces)))
 

@@ -256,3 +256,14 @@ def test_matching_keeps_a_few_rows_per_visitor_however_many_clues_and_blocks(
     assert found == sorted((str(3 * n), str(n + 1), 40) for n in range(40))
     assert work.rows_written < 10 * 120
     assert scored[0].count() <= 4 * 120
+
+
+def test_transitions_split_every_busy_visitor_however_few_the_shuffle_partitions(spark):
+    raw = visits(spark, 50_000, unique_visitor_id="string(if(id < 48000, id DIV 8000, id DIV 40))")
+    repeated = raw.union(raw.where("id % 100 = 0"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = in_small_tasks(spark, lambda: journeys.transitions(repeated))
+    assert found == [
+        ("confirm_booking", "search", 24_944, 0.99776, 1.0),
+        ("search", "confirm_booking", 25_000, 1.0, 1.0),
+    ]
